@@ -1,0 +1,68 @@
+"""Stored products of the evidence files: a findings table that follows changes, and a store of payloads."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sectorsift.functions import columns as C
+from sectorsift.functions.containers import OK
+from sectorsift.functions.descent import DEFAULT_RULES, ScanRules, walk
+from sectorsift.operators.arrow import map_partitions
+from sectorsift.operators.scan import FINDINGS_SCHEMA, scan_contents, with_content
+from sectorsift.sources.scratch import spill
+from sectorsift.sources.store import StoredTable, publish
+
+_REMEMBERED_HASHES = 100_000
+
+
+def findings_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The stored findings of the evidence folder, replaceable file by file."""
+    return StoredTable(spark, folder, FINDINGS_SCHEMA, ["path"])
+
+
+def merge_file_changes(table: StoredTable, changes: DataFrame, rules: ScanRules = DEFAULT_RULES) -> None:
+    """Bring a `findings_table` up to date, scanning only the last `put` of each changed file.
+
+    Removing the old findings and adding the new ones is one write, so it can be stopped or repeated.
+    """
+    position = F.row_number().over(Window.partitionBy("path").orderBy(F.desc("changed_at"), F.desc("change_id")))
+    new_files = changes.withColumn("position", position).where("position = 1 AND change_kind = 'put'")
+    table.merge(scan_contents(new_files, rules), changes.select("path").distinct())
+
+
+def payload_store(spark: SparkSession, folder: str) -> StoredTable:
+    """The payloads that `export_payloads` keeps under `folder`; files are sorted by `md5` for lookups."""
+    return StoredTable(spark, f"{folder}/payloads", "md5 string, payload binary", ["md5"])
+
+
+def export_payloads(files: DataFrame, folder: str, rules: ScanRules = DEFAULT_RULES) -> DataFrame:
+    """Store each distinct payload once, and every place where it occurs in `folder/manifest`.
+
+    Returns one row per payload of `files`, described from the stored bytes, with its first place.
+    """
+
+    def carve(rows: Iterator[tuple]) -> Iterator[tuple]:
+        # A stock payload can occur millions of times; its bytes leave each task only about once.
+        sent = set()
+        for path, content in rows:
+            for found in walk(content, rules):
+                if found.outcome == OK:
+                    yield path, found.prefix, found.offset, found.md5, None if found.md5 in sent else found.payload
+                    sent = sent if len(sent) < _REMEMBERED_HASHES else set()
+                    sent.add(found.md5)
+
+    schema = "path string, recursion_prefix string, byte_offset bigint, md5 string, payload binary"
+    carved = spill(map_partitions(with_content(files).select("path", "content"), carve, schema))
+    store = payload_store(files.sparkSession, folder)
+    store.append_missing(carved.where("payload IS NOT NULL").dropDuplicates(["md5"]))
+    manifest = publish(carved.select("path", C.place().alias("place"), "md5"), f"{folder}/manifest")
+
+    occurrences = manifest.groupBy("md5").agg(
+        F.count("*").alias("n_occurrences"),
+        F.min("path").alias("first_path"),
+        F.expr("min(struct(path, place)).place AS first_place"),
+    )
+    return store.read().selectExpr("md5(payload) AS md5", "bigint(length(payload)) AS payload_size").join(occurrences, "md5")

@@ -1,0 +1,75 @@
+"""Run a Python generator over the rows of each partition, with Arrow batches in both directions."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, islice
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_BATCH_ROWS = 8192
+_BATCH_BYTES = 16 << 20
+
+
+def arrow_schema_of(schema: str | StructType) -> pa.Schema:
+    """The Arrow form of a Spark schema."""
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
+def to_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Turn tuples into columns."""
+    columns = zip(*rows) if rows else [()] * len(schema)
+    return pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)
+
+
+def map_partitions(
+    rows: DataFrame, generate: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str | StructType
+) -> DataFrame:
+    """Feed each partition's rows, in order and as tuples, to `generate`. Neither side is held whole."""
+    arrow_schema = arrow_schema_of(schema)
+    binary_columns = [index for index, field in enumerate(arrow_schema) if pa.types.is_binary(field.type)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inputs = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        outputs = iter(generate(inputs))
+        while batch := _next_batch(outputs, binary_columns):
+            yield to_batch(batch, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def flat_map(
+    rows: DataFrame,
+    keep: Sequence[Column | str],
+    arguments: Sequence[Column | str],
+    generate: Callable[..., Iterable[tuple]],
+    fields: str,
+) -> DataFrame:
+    """Give one row, of the `keep` columns and `fields`, per tuple that `generate(*arguments)` yields."""
+    n_kept = len(keep)
+    selected = rows.select(*keep, *arguments)
+    kept_fields = selected.schema.toNullable().fields[:n_kept]
+
+    def expand(inputs: Iterator[tuple]) -> Iterator[tuple]:
+        for row in inputs:
+            kept = row[:n_kept]
+            for generated in generate(*row[n_kept:]):
+                yield kept + generated
+
+    numbered = selected.toDF(*(f"_{index}" for index in range(n_kept + len(arguments))))
+    return map_partitions(numbered, expand, StructType(kept_fields + StructType.fromDDL(fields).fields))
+
+
+def _next_batch(rows: Iterator[tuple], binary_columns: list[int]) -> list[tuple]:
+    if not binary_columns:
+        return list(islice(rows, _BATCH_ROWS))
+    batch, n_bytes = [], 0
+    for row in islice(rows, _BATCH_ROWS):
+        batch.append(row)
+        n_bytes += sum(len(row[index] or b"") for index in binary_columns)
+        if n_bytes >= _BATCH_BYTES:
+            break
+    return batch

@@ -1,0 +1,59 @@
+"""Connected components of a graph of any size and diameter."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sectorsift.operators.joins import lookup_join
+from sectorsift.sources.scratch import checkpoint_measured
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From two string columns of edges: each `node` with a `root`, which is the same throughout its component.
+
+    Each batch of edges is collapsed onto one root per locally connected group. A node that got several
+    roots links them, which gives a smaller graph over roots only, and so on. Roots are chosen by a fresh
+    hash in every pass, so even a long chain shrinks by a constant factor each time.
+    """
+    edges, levels = edges.toDF("a", "b"), []
+    for seed in count():
+        ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
+        # A node has at most one root per batch of edges, however many neighbours it has.
+        rooted = (
+            ranked.mapInArrow(_collapse_batches, "node string, root string")
+            .groupBy("node")
+            .agg(F.expr(f"min_by(root, xxhash64(root, {seed})) AS root"), F.collect_set("root").alias("roots"))
+        )
+        rooted, counts = checkpoint_measured(rooted, n_links=F.count_if(F.size("roots") > 1))
+        levels.append(rooted.select("node", "root"))
+        if not counts["n_links"]:
+            break
+        edges = rooted.selectExpr("root AS a", "explode(array_remove(roots, root)) AS b").hint("rebalance", "a")
+    roots = levels.pop()
+    while levels:
+        renamed = lookup_join(levels.pop(), roots.toDF("root", "final_root"), ["root"], "left")
+        roots = renamed.selectExpr("node", "coalesce(final_root, root) AS root")
+    return roots
+
+
+def _collapse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        encoded = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        ends = encoded.indices.to_numpy()
+        ranks = np.empty(len(encoded.dictionary), np.int64)
+        ranks[ends] = np.concatenate([batch["rank_a"], batch["rank_b"]])
+        by_rank = np.argsort(ranks)
+        a, b = np.split(np.argsort(by_rank)[ends], 2)
+        parents = np.arange(len(ranks))
+        while (parents[a] != parents[b]).any():
+            np.minimum.at(parents, np.maximum(parents[a], parents[b]), np.minimum(parents[a], parents[b]))
+            while (parents != parents[parents]).any():
+                parents = parents[parents]
+        nodes = encoded.dictionary.take(by_rank)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(parents)})

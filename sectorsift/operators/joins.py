@@ -1,0 +1,75 @@
+"""Joins that stay balanced when one image, address or payload holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType
+
+from sectorsift.sources.scratch import checkpoint_measured
+
+MAX_BROADCAST_BYTES = 64 << 20
+ROWS_PER_SHARD = 256
+
+
+def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join so that adaptive execution is always free to split the partitions of hot keys.
+
+    Spark splits them only if neither input arrives partitioned by the key already and nothing later
+    relies on the join's partitioning. Joining on one more key, which is then dropped, ensures both.
+    """
+    key_hash = F.hash(F.col(on[0]).cast("string"))
+    joined = rows.withColumn("_key_hash", key_hash).join(other.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
+    return joined.drop("_key_hash")
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, group_size: str) -> DataFrame:
+    """An inner join for keys that repeat on both sides, where a small input can give a huge output.
+
+    The column `group_size`, on both sides, bounds the left rows of the key. They are salted into shards of
+    about `ROWS_PER_SHARD`, and the partition count is fixed so that Spark does not merge the shards again.
+    """
+    n_shards = F.ceil(F.col(group_size) / ROWS_PER_SHARD)
+    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    on = [key, group_size, "_shard"]
+    salted = left.withColumn("_shard", F.pmod(F.xxhash64(*left.columns), n_shards)).repartition(n_partitions, *on)
+    copied = right.withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1))).repartition(n_partitions, *on)
+    return salted.join(copied.hint("merge"), on).drop("_shard")
+
+
+class Lookup:
+    """A table that is computed and measured once, to be joined to much larger ones.
+
+    It is broadcast if its measured size allows, so that the large side is not shuffled at all.
+    Beyond that size the join is a `skew_join`.
+    """
+
+    def __init__(self, table: DataFrame):
+        self.table, size = checkpoint_measured(table, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(table)))
+        self.is_empty = not size["n_rows"]
+        self.n_bytes = size["n_bytes"] or 0
+        self.is_small = self.n_bytes <= MAX_BROADCAST_BYTES
+
+    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join with `rows` as the left side."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        return skew_join(rows, self.table.hint("merge"), on, how)
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a `Lookup` that is needed only once."""
+    return Lookup(table).join_to(rows, on, how)
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    fields = table.schema.fields
+    sizes = [f"{16 * (len(fields) + 1)}L"]
+    for field in fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            sizes.append(f"coalesce(octet_length(cast(`{field.name}` AS string)), 0)")
+    return F.expr(" + ".join(sizes))

@@ -1,0 +1,47 @@
+"""Running aggregates over sequences too long for one window partition.
+
+Both work in two levels: a window inside each slice of the sequence, and a carry from the earlier
+slices that is computed from one summary row per slice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sectorsift.sources.scratch import checkpoint
+
+
+def with_sum_before(rows: DataFrame, order_by: str, value: Column, name: str) -> DataFrame:
+    """Add the sum of `value` over all earlier rows, in the order of the unique column `order_by`."""
+    # The checkpoint fixes the sampled slice boundaries, so both levels and any retry see the same slices.
+    sliced = checkpoint(rows.repartitionByRange(order_by).withColumn("_slice", F.spark_partition_id()))
+    totals = sliced.groupBy("_slice").agg(F.sum(value).alias("_total"))
+    carry = F.sum("_total").over(Window.orderBy("_slice")) - F.col("_total")
+    carries = totals.select("_slice", carry.alias("_carry"))
+    in_slice = Window.partitionBy("_slice").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        # One row per shuffle partition, whatever the size of the data.
+        sliced.join(F.broadcast(carries), "_slice")
+        .withColumn(name, F.col("_carry") + F.sum(value).over(in_slice) - value)
+        .drop("_slice", "_carry")
+    )
+
+
+def with_max_before(rows: DataFrame, key: str, block: str, order_by: str, value: Column, name: str) -> DataFrame:
+    """Add the greatest `value` among the earlier rows of the same `key`, or null.
+
+    `block` must never fall along `order_by`, and bounds the rows that one task sorts.
+    """
+
+    def earlier(partition: list[str], order: str):
+        return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    peaks = rows.groupBy(key, block).agg(F.max(value).alias("_peak"))
+    carries = peaks.select(key, block, F.max("_peak").over(earlier([key], block)).alias("_carry"))
+    return (
+        rows.withColumn(name, F.max(value).over(earlier([key, block], order_by)))
+        .join(carries, [key, block])
+        .withColumn(name, F.greatest(name, "_carry"))
+        .drop("_carry")
+    )

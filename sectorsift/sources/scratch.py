@@ -1,0 +1,60 @@
+"""Intermediate results in the shared folder `spark.checkpoint.dir`, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This session's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="sectorsift-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The name of a shared folder that does not exist yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, for results that are used several times."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `checkpoint`, also returning aggregates that are gathered in the same pass."""
+    observed, observation = _observe(rows, aggregates)
+    return checkpoint(observed), observation.get
+
+
+def spill(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table.
+
+    Unlike a checkpoint, a table is read column by column and tells the optimizer its true size. That
+    suits large results, and loops, in which size estimates would otherwise multiply without end.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "spill")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def spill_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `spill`, also returning aggregates that are gathered in the same pass."""
+    observed, observation = _observe(rows, aggregates)
+    return spill(observed), observation.get
+
+
+def _observe(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
