@@ -75,8 +75,9 @@ def _salvage_view(view: View) -> Iterator[Finding]:
 
 def _salvage_long_stream(kind: str, offset: int, chunks: Iterable[bytes]) -> Iterator[Finding]:
     try:
-        _, output, n_used = _decode(kind, chunks)
-        yield from _recovered(offset, output, n_used)
+        status, output, n_used = _decode(kind, chunks)
+        if _is_stream(kind, status, output, n_used):
+            yield from _recovered(offset, output, n_used)
     except OutOfReach:
         yield "", offset, kind, None, 0, None
 

@@ -50,9 +50,10 @@ def frequent_addresses(emails: DataFrame, min_share: float = 0.002) -> DataFrame
     partial = emails.groupBy(F.spark_partition_id() % _MERGE_FAN_IN).agg(
         F.expr(f"approx_top_k_accumulate(address, {n_tracked}) AS sketch"), F.count("*").alias("n")
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"), F.sum("n").alias("n_total"))
     return (
-        merged.where("n_total > 0")
+        # Grouping by a constant gives no row where there is no sketch to combine.
+        partial.groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"), F.sum("n").alias("n_total"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {n_reported})) AS (address, approx_count)", "n_total")
         .where(F.col("approx_count") >= 0.75 * min_share * F.col("n_total"))
     )
