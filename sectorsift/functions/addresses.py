@@ -25,12 +25,14 @@ def find_addresses(data: bytes, start: int = 0) -> Iterator[tuple[int, str]]:
 
     The search jumps from one `@` to the next and looks back, so long runs of letters cost nothing.
     """
-    for tail in _AT_DOMAIN.finditer(data, start):
+    at = data.find(b"@", start)
+    while at >= 0 and (tail := _AT_DOMAIN.search(data, at)):
         at, end = tail.span()
         first = _local_part_start(data, at, start)
         if first < at:
             yield first, data[first:end].decode()
             start = end
+        at = data.find(b"@", end)
 
 
 def owned_addresses(data: bytes, start: int, end: int, is_cut: bool) -> Iterator[tuple[int, str | None]]:
@@ -53,14 +55,16 @@ def owned_addresses(data: bytes, start: int, end: int, is_cut: bool) -> Iterator
 
 
 def _local_part_start(data: bytes, at: int, floor: int) -> int:
-    floor = max(floor, at - MAX_LOCAL_BYTES)
+    if at - floor > MAX_LOCAL_BYTES:
+        floor = at - MAX_LOCAL_BYTES
     return floor + len(data[floor:at].rstrip(_LOCAL_BYTES))
 
 
 def _quiet_point(data: bytes, position: int) -> int:
-    while True:
+    while 0 < position < len(data):
         nearby = _AT_DOMAIN.finditer(data, max(0, position - MAX_ADDRESS_BYTES), position + MAX_ADDRESS_BYTES)
         ends = [tail.end() for tail in nearby if _local_part_start(data, tail.start(), 0) < position]
         if not ends or ends[-1] <= position:
-            return position
+            break
         position = ends[-1]
+    return position

@@ -65,16 +65,19 @@ def inner_prefix() -> Column:
     return F.concat_ws("-", place(), F.upper("artifact_class"))
 
 
-def prefix_depth(prefix: Column) -> Column:
-    """The number of containers that a prefix names."""
-    return F.regexp_count(prefix, F.lit("ZIP"))
+def prefix_depth(prefix: Column | str = "recursion_prefix") -> Column:
+    """The number of containers that a prefix names; each of their classes has one `Z`."""
+    return F.octet_length(prefix) - F.octet_length(F.replace(prefix, F.lit("Z")))
 
 
-def enclosing_prefixes(prefix: Column) -> Column:
-    """The beginnings of a prefix in whole layers: `512-ZIP` and `512-ZIP-16-GZIP`; null if it is empty."""
-    parts = F.split(prefix, "-")
-    layers = F.sequence(F.lit(1), prefix_depth(prefix))
-    return F.when(prefix != "", F.transform(layers, lambda n: F.array_join(F.slice(parts, 1, 2 * n), "-")))
+def each_layer(prefix: Column | str = "recursion_prefix") -> Column:
+    """One row per container that a prefix names, counting from 1; one row with null for an empty prefix."""
+    return F.explode_outer(F.sequence(F.lit(1), F.nullifzero(prefix_depth(prefix))))
+
+
+def prefix_to_layer(prefix: Column | str = "recursion_prefix") -> Column:
+    """The prefix up to the container in the column `layer`: `512-ZIP` for layer 1 of `512-ZIP-16-GZIP`."""
+    return F.call_function("substring_index", prefix, F.lit("-"), F.col("layer") * 2)
 
 
 def outermost_offset() -> Column:

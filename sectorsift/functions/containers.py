@@ -73,10 +73,12 @@ def chunks_from(data: bytes, offset: int) -> Iterator[bytes]:
 def find_signatures(data: bytes, kinds: Iterable[str], start: int, end: int) -> Iterator[tuple[int, str]]:
     """Yield the offset and class of each signature of the given classes that begins in `data[start:end]`."""
     for kind in kinds:
-        offset = data.find(SIGNATURES[kind], start)
+        signature = SIGNATURES[kind]
+        # Blank areas and text lack the last byte, and looking for one byte is fifty times faster.
+        offset = data.find(signature, start) if signature[-1] in data else -1
         while 0 <= offset < end:
             yield offset, kind
-            offset = data.find(SIGNATURES[kind], offset + 1)
+            offset = data.find(signature, offset + 1)
 
 
 def unpack(kind: str, cursor: Cursor, limit: int = MAX_PAYLOAD_BYTES) -> tuple[str, bytes]:

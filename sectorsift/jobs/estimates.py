@@ -10,7 +10,8 @@ from sectorsift.functions.descent import DEFAULT_RULES, SCANNERS, ScanRules
 from sectorsift.operators.classifiers import fit_classifier, with_hit_features, with_scores
 from sectorsift.operators.reads import RANGE_KEY, is_complete
 from sectorsift.operators.scan import account_for_ranges
-from sectorsift.sources.store import path_exists, publish
+from sectorsift.sources import hadoop
+from sectorsift.sources.store import publish
 
 
 def sample_triage(reads: DataFrame, folder: str, one_in: int = 10, rules: ScanRules = DEFAULT_RULES) -> DataFrame:
@@ -42,6 +43,6 @@ def train_hit_classifier(reviews: DataFrame, folder: str) -> None:
 
 def score_hits(hits: DataFrame, folder: str) -> DataFrame:
     """Add each hit's `score` and `predicted_genuine` from the model stored in `folder`; 0.5 if there is none."""
-    model = LogisticRegressionModel.load(folder) if path_exists(hits.sparkSession, folder) else None
+    model = LogisticRegressionModel.load(folder) if hadoop.exists(hits.sparkSession, folder) else None
     scored = with_scores(with_hit_features(hits), model).drop("features")
     return scored.withColumn("predicted_genuine", F.col("score") >= 0.5)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sectorsift.functions.columns import FINDING_KEY
 from sectorsift.operators.archive import latest_findings
-from sectorsift.operators.hash_lists import clean_hashes, drop_known_payloads, stop_list, widespread_payloads
+from sectorsift.operators.hash_lists import clean_hashes, refilter_findings, stop_list, widespread_payloads
 from sectorsift.sources.scratch import checkpoint
 from sectorsift.sources.store import StoredTable, publish
 from sectorsift.sources.tables import SCHEMAS
@@ -26,8 +26,7 @@ def compact_archive(archive: DataFrame, folder: str) -> DataFrame:
 
 def refilter_archive(archive: DataFrame, known_hashes: DataFrame, folder: str) -> DataFrame:
     """Store the findings of all runs without today's stop-listed payloads and their contents, and return them."""
-    kept = drop_known_payloads(archive, stop_list(known_hashes), ("path", "run_id"), F.col("artifact"))
-    return publish(kept, folder)
+    return publish(refilter_findings(archive, stop_list(known_hashes)), folder)
 
 
 def extend_stop_list(archive: DataFrame, catalogue: DataFrame, known_hashes: DataFrame, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorsift.functions import columns as C
@@ -10,21 +10,20 @@ from sectorsift.operators.joins import lookup_join, skew_join
 from sectorsift.sources.scratch import checkpoint
 
 
-def latest_findings(archive: DataFrame, condition: Column | None = None) -> DataFrame:
-    """The findings of each image's latest run that meet `condition`, each once.
+def latest_runs(archive: DataFrame) -> DataFrame:
+    """The rows of each image's latest run, still with their repeats."""
+    runs = archive.groupBy("path").agg(F.expr("max(struct(scanned_at, run_id)).run_id AS run_id"))
+    return lookup_join(archive, runs, ["path", "run_id"], "left_semi")
 
-    The latest run is chosen from all rows, so the condition cannot be applied to `archive` beforehand.
-    """
-    latest_runs = archive.groupBy("path").agg(F.expr("max(struct(scanned_at, run_id)).run_id AS run_id"))
-    wanted = archive if condition is None else archive.where(condition)
-    kept = lookup_join(wanted, latest_runs, ["path", "run_id"], "left_semi")
-    return kept.select(*archive.columns).distinct()
+
+def latest_findings(archive: DataFrame, *columns: str) -> DataFrame:
+    """The findings of each image's latest run, each once, with all columns or their key and the given ones."""
+    return latest_runs(archive).select(*((*C.FINDING_KEY, *columns) if columns else archive.columns)).distinct()
 
 
 def latest_emails(archive: DataFrame) -> DataFrame:
-    """The `path`, place and lower-cased `address` of each email finding of the latest runs."""
-    emails = latest_findings(archive, C.is_email() & F.isnotnull("artifact"))
-    return emails.select("path", "recursion_prefix", "byte_offset", F.lower("artifact").alias("address"))
+    """The `path`, lower-cased `address` and place of each email finding of the latest runs."""
+    return sighted_addresses(latest_runs(archive), "recursion_prefix", "byte_offset").distinct()
 
 
 def sighted_addresses(findings: DataFrame, *columns: str) -> DataFrame:
@@ -74,10 +73,11 @@ def compare_scans(archive: DataFrame) -> DataFrame:
 
 def provenance(findings: DataFrame) -> DataFrame:
     """One row per nested finding and enclosing container, outermost first, with that container's artifact."""
-    findings = checkpoint(findings.where(C.is_container() | F.expr("recursion_prefix != ''")).select(*C.FINDING_KEY, "artifact"))
+    is_involved = C.is_container() | F.expr("recursion_prefix != ''")
+    findings = checkpoint(findings.where(is_involved).select(*C.FINDING_KEY, "artifact"))
     layers = (
         findings.where("recursion_prefix != ''")
-        .withColumn("layer", F.explode(F.sequence(F.lit(1), C.prefix_depth(F.col("recursion_prefix")))))
+        .withColumn("layer", C.each_layer())
         .selectExpr(
             *C.FINDING_KEY,
             "layer",

@@ -33,7 +33,7 @@ def map_partitions(
     binary_columns = [index for index, field in enumerate(arrow_schema) if pa.types.is_binary(field.type)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        inputs = chain.from_iterable(zip(*map(_values, batch.columns)) for batch in batches)
         outputs = iter(generate(inputs))
         while batch := _next_batch(outputs, binary_columns):
             yield to_batch(batch, arrow_schema)
@@ -63,6 +63,13 @@ def flat_map(
     return map_partitions(numbered, expand, StructType(kept_fields + StructType.fromDDL(fields).fields))
 
 
+def _values(column: pa.Array) -> list:
+    # The way through NumPy is four times faster, but would turn nulls into NaN and lists into arrays.
+    if column.null_count or pa.types.is_nested(column.type) or pa.types.is_temporal(column.type):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _next_batch(rows: Iterator[tuple], binary_columns: list[int]) -> list[tuple]:
     if not binary_columns:
         return list(islice(rows, _BATCH_ROWS))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from sectorsift.operators.joins import Lookup, lookup_join
 from sectorsift.operators.watchlists import clean_terms
-from sectorsift.sources.scratch import checkpoint, checkpoint_measured
+from sectorsift.sources.scratch import checkpoint
 
 MAX_CONTACT_DISTANCE = 256
-LINKS_PER_SHARD = 20_000
+LINKS_PER_SHARD = 100_000
 
 _BLOCK_BYTES = 64 << 10
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -39,7 +39,21 @@ def address_neighbours(emails: DataFrame, max_distance: int = MAX_CONTACT_DISTAN
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge of `address_neighbours` as two links of `address`, `neighbour` and `weight`."""
-    return edges.selectExpr("stack(2, address_a, address_b, address_b, address_a) AS (address, neighbour)", "n_pairs AS weight")
+    ends = "stack(2, address_a, address_b, address_b, address_a) AS (address, neighbour)"
+    return edges.selectExpr(ends, "n_pairs AS weight")
+
+
+def _numbered_graph(edges: DataFrame) -> tuple[Lookup, DataFrame]:
+    """The graph with numbers for addresses, which makes iterations several times cheaper.
+
+    The nodes have an `address`, its number `node`, `n_neighbours` and `strength`, the sum of its weights.
+    The links have a `node`, its `neighbour`, a `weight`, and the node's `n_neighbours` and `strength`.
+    """
+    links = both_directions(checkpoint(edges.select("address_a", "address_b", "n_pairs")))
+    degrees = links.groupBy("address").agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength"))
+    nodes = Lookup(degrees.withColumn("node", F.monotonically_increasing_id()))
+    turned = nodes.join_to(links, ["address"]).selectExpr("neighbour AS address", "node AS neighbour", "weight")
+    return nodes, nodes.join_to(turned, ["address"]).drop("address")
 
 
 def address_rank(
@@ -50,32 +64,24 @@ def address_rank(
     The links of an address with very many neighbours are divided into shards, and its score is copied
     to each, so that no task carries a whole hub through every iteration.
     """
-    links = checkpoint(both_directions(edges))
-    nodes, graph = checkpoint_measured(
-        links.groupBy("address").agg(
-            F.count("*").alias("n_neighbours"),
-            F.sum("weight").alias("strength"),
-            F.ceil(F.count("*") / links_per_shard).alias("n_shards"),
-        ),
-        n_nodes=F.count("*"),
-        n_hubs=F.count_if(F.col("n_shards") > 1),
-    )
-    uniform = 1 / max(graph["n_nodes"], 1)
-    # Each link carries the facts about its receiver, which thereby come out of every aggregation again.
-    links = lookup_join(links, nodes, ["address"]).withColumnRenamed("neighbour", "sender")
-    key, sent = ["sender"], ["address AS sender", "score / strength AS flow"]
-    if graph["n_hubs"]:
-        hubs = nodes.where("n_shards > 1").selectExpr("address AS sender", "n_shards AS hub_shards")
-        links = lookup_join(links, hubs, key, "left").withColumn("shard", F.expr("pmod(xxhash64(address), nvl(hub_shards, 1))"))
-        key, sent = [*key, "shard"], [*sent, "explode(sequence(0, n_shards - 1)) AS shard"]
-    links = checkpoint(links)
-    score = ((1 - damping) * uniform + damping * F.sum(F.expr("flow * weight"))).alias("score")
-    scores = nodes.withColumn("score", F.lit(uniform))
-    for iteration in range(n_iterations):
-        if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+    nodes, links = _numbered_graph(edges)
+    n_shards = f"ceil(n_neighbours / {links_per_shard:d})"
+    hubs = Lookup(nodes.table.selectExpr("node", f"{n_shards} AS n_shards").where("n_shards > 1"))
+    shard = f"pmod(xxhash64(neighbour), {n_shards}) AS shard"
+    links = checkpoint(links.selectExpr("node", shard, "neighbour", "weight / strength AS share"))
+
+    uniform = 1 / max(nodes.n_rows, 1)
+    new_score = F.expr(f"{(1 - damping) * uniform!r}D + {damping!r}D * sum(score * share) AS score")
+    scores = nodes.table.select("node", F.lit(uniform).alias("score"))
+    for iteration in range(1, n_iterations + 1):
+        key = ["node"]
+        if not hubs.is_empty:
+            shards = F.expr("explode(sequence(0, coalesce(n_shards, 1) - 1))")
+            scores, key = hubs.join_to(scores, key, "left").withColumn("shard", shards), ["node", "shard"]
+        scores = links.join(scores.hint("shuffle_hash"), key).groupBy(F.col("neighbour").alias("node")).agg(new_score)
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
-        scores = links.join(scores.selectExpr(*sent).hint("merge"), key).groupBy(*nodes.columns).agg(score)
-    return scores.select("address", "n_neighbours", "score")
+    return nodes.join_to(scores, ["node"]).select("address", "n_neighbours", "score")
 
 
 def watchlist_distance(edges: DataFrame, watch_terms: DataFrame) -> DataFrame:
@@ -85,13 +91,14 @@ def watchlist_distance(edges: DataFrame, watch_terms: DataFrame) -> DataFrame:
     """
     links = checkpoint(both_directions(edges).drop("weight"))
     watched = clean_terms(watch_terms, "address").selectExpr("term AS address")
-    sources = lookup_join(links, watched, ["address"], "left_semi").selectExpr("address", "address AS nearest_watched")
-    levels = [Lookup(sources.distinct())]
+    sources = lookup_join(links, watched, ["address"], "left_semi")
+    levels = [Lookup(sources.selectExpr("address", "0 AS hops", "address AS nearest_watched").distinct())]
     while not levels[-1].is_empty:
-        reached = levels[-1].join_to(links, ["address"]).selectExpr("neighbour AS address", "nearest_watched")
-        reached = reached.groupBy("address").agg(F.min("nearest_watched").alias("nearest_watched"))
-        for level in levels[-2:]:
-            reached = level.join_to(reached, ["address"], "left_anti")
-        levels.append(Lookup(reached))
-    labelled = (level.table.selectExpr("address", f"{hops} AS hops", "nearest_watched") for hops, level in enumerate(levels))
-    return reduce(DataFrame.union, labelled)
+        routes = levels[-1].join_to(links, ["address"]).selectExpr("neighbour", "hops + 1", "nearest_watched")
+        best = (
+            reduce(DataFrame.union, [*(level.table for level in levels[-2:]), routes])
+            .groupBy("address")
+            .agg(F.expr("min(struct(hops, nearest_watched)) AS route"))
+        )
+        levels.append(Lookup(best.select("address", "route.*").where(f"hops = {len(levels)}")))
+    return reduce(DataFrame.union, (level.table for level in levels))

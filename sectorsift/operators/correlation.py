@@ -93,13 +93,12 @@ def review_order(archive: DataFrame, catalogue: DataFrame, n_picks: int = 5) ->
     unseen = checkpoint(with_case(sighted_addresses(archive), catalogue).distinct())
     picks = []
     for pick_no in range(1, n_picks + 1):
-        gains = unseen.groupBy("case_id", "path").count()
-        best = Lookup(gains.groupBy("case_id").agg(F.expr("min(struct(-count, path)).path AS path"), F.max("count").alias("n_new")))
+        gains = unseen.groupBy("case_id", "path").count().groupBy("case_id")
+        best = Lookup(gains.agg(F.expr("min(struct(-count, path)).path AS path"), F.max("count").alias("n_new")))
         picks.append(best.table.select("case_id", F.lit(pick_no).alias("pick_no"), "path", "n_new"))
         if best.is_empty or pick_no == n_picks:
             break
         seen = Lookup(best.join_to(unseen, ["path"], "left_semi").select("address", "case_id"))
-        unseen = seen.join_to(unseen, ["address", "case_id"], "left_anti")
-        unseen = unseen if seen.is_small else checkpoint(unseen)
+        unseen = checkpoint(seen.join_to(unseen, ["address", "case_id"], "left_anti"))
     covered = F.sum("n_new").over(Window.partitionBy("case_id").orderBy("pick_no"))
     return reduce(DataFrame.union, picks).withColumn("n_covered", covered)

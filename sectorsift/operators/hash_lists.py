@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,27 +22,16 @@ def stop_list(known_hashes: DataFrame) -> DataFrame:
     return clean_hashes(known_hashes).where("verdict = 'ignore'").select("md5").distinct()
 
 
-def drop_known_payloads(
-    findings: DataFrame, hashes: DataFrame, scan_key: Sequence[str] = ("path",), fingerprint: Column | None = None
-) -> DataFrame:
-    """The distinct findings without the containers whose payload is among `hashes`, and all that is in them.
-
-    `scan_key` names the columns that the findings of one scan of one input share. `fingerprint` is what
-    is looked up for a container, by default its payload's MD5.
-    """
-    scope_key = [*scan_key, "scope"]
-    fingerprint = C.payload_md5() if fingerprint is None else fingerprint
-    containers = findings.where(C.is_container()).select(*scan_key, C.inner_prefix().alias("scope"), fingerprint.alias("md5"))
-    known = skew_join(containers, hashes, ["md5"], "left_semi").selectExpr(*scope_key, "true AS is_known").distinct()
-    own_scope = F.when(C.is_container(), C.inner_prefix()).otherwise(F.col("recursion_prefix"))
-    scoped = findings.withColumn("scope", F.explode_outer(C.enclosing_prefixes(own_scope)))
-    return (
-        lookup_join(scoped, known, scope_key, "left")
-        .groupBy(*findings.columns)
-        .agg(F.count("is_known").alias("n_known"))
-        .where("n_known = 0")
-        .drop("n_known")
-    )
+def drop_known_payloads(findings: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The findings of one scan without the containers whose payload is among `hashes`, and all that is in them."""
+    packed = _packed_survivors(findings, hashes, ["path"], F.when(F.isnotnull("payload_size"), F.col("artifact")))
+    return findings.where(~_is_packed()).unionByName(packed)
+
+
+def refilter_findings(archive: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The same for the distinct stored findings of any number of runs, going by each container's artifact."""
+    packed = _packed_survivors(archive, hashes, ["path", "run_id"], F.col("artifact"))
+    return archive.where(~_is_packed()).distinct().unionByName(packed)
 
 
 def alert_payload_hits(findings: DataFrame, known_hashes: DataFrame) -> DataFrame:
@@ -79,3 +66,27 @@ def widespread_payloads(
         "n_cases",
         "CASE WHEN is_alert THEN 'alert' WHEN is_listed THEN 'listed' ELSE 'added' END AS outcome",
     )
+
+
+def _is_packed() -> Column:
+    return C.is_container() | (F.col("recursion_prefix") != "")
+
+
+def _packed_survivors(findings: DataFrame, hashes: DataFrame, scan_key: list[str], fingerprint: Column) -> DataFrame:
+    """The distinct containers and nested findings that neither are nor lie in a listed container of their scan."""
+    containers = findings.where(C.is_container()).withColumns({"scope": C.inner_prefix(), "md5": fingerprint})
+    listed = skew_join(containers, hashes, ["md5"], "left_semi").selectExpr(*scan_key, "scope", "true AS is_listed")
+    chain = F.when(C.is_container(), C.inner_prefix()).otherwise(F.col("recursion_prefix"))
+    scoped = (
+        findings.where(_is_packed())
+        .withColumn("chain", chain)
+        .withColumn("layer", C.each_layer("chain"))
+        .withColumn("scope", C.prefix_to_layer("chain"))
+    )
+    return (
+        lookup_join(scoped, listed.distinct(), ["scope", *scan_key], "left")
+        .groupBy(*findings.columns)
+        .agg(F.count("is_listed").alias("n_listed"))
+        .where("n_listed = 0")
+        .drop("n_listed")
+    )

@@ -25,10 +25,9 @@ from sectorsift.functions.descent import (
     finish,
     scan_view,
 )
-from sectorsift.operators.joins import Lookup, lookup_join
-from sectorsift.operators.reads import is_complete, thin_crowded_ranges
+from sectorsift.operators.joins import Lookup
 from sectorsift.operators.scan import SCANNED, error_finding, scanned_marker
-from sectorsift.operators.tiles import TILE_KEY, Tiling, cut_into_tiles, map_in_order, stitch
+from sectorsift.operators.tiles import TILE_KEY, Pieces, Tiling, cut_into_tiles, map_in_order, pieces_of, stitch
 from sectorsift.sources.scratch import spill_measured
 
 TILE_SCAN_SCHEMA = f"path string, tile bigint, {FINDING_FIELDS}"
@@ -39,7 +38,6 @@ FOLLOWED = "followed"
 
 _REACH_GROWTH = 10
 
-Pieces = Iterable[tuple[int, bytes | None]]
 Finisher = Callable[[str, int, Iterable[bytes]], Iterable[Finding]]
 
 
@@ -70,10 +68,7 @@ def sweep_images(
     """Apply a search like `scan_view` to every tile, and one like `finish` to whatever that leaves open."""
     if tiling.size < 1 or min(tiling.before, tiling.after) < MIN_MARGIN_BYTES:
         raise ValueError(f"tiles need a positive size and margins of at least {MIN_MARGIN_BYTES} bytes")
-    reads = thin_crowded_ranges(reads)
-    pieces = cut_into_tiles(reads, tiling)
-    if only is not None:
-        pieces = only.join_to(pieces, TILE_KEY, "left_semi")
+    pieces = cut_into_tiles(reads, tiling) if only is None else pieces_of(reads, only, tiling)
 
     def scan_tile(path: str, tile: int, tile_pieces: Pieces) -> Iterator[tuple]:
         key, tile_pieces = (path, tile), list(tile_pieces)
@@ -97,11 +92,10 @@ def sweep_images(
 def _follow_up(unfinished: DataFrame, reads: DataFrame, on_unfinished: Finisher, reach: int) -> DataFrame:
     """Try to complete each unfinished finding from the `reach` bytes at its offset."""
     coarse = Tiling(reach, before=0, after=0)
-    wanted = unfinished.select(
-        "path", F.col("tile").alias("owner"), "byte_offset", "artifact_class", coarse.tiles_seeing("byte_offset", f"{reach}")
-    )
-    pieces = lookup_join(cut_into_tiles(reads.where(is_complete()), coarse), wanted, TILE_KEY)
-    pieces = pieces.where(f"start + length(content) > byte_offset AND start < byte_offset + {reach}")
+    tiles = coarse.tiles_seeing("byte_offset", str(reach))
+    wanted = Lookup(unfinished.select("path", F.col("tile").alias("owner"), "byte_offset", "artifact_class", tiles))
+    in_reach = f"start + length(content) > byte_offset AND start < byte_offset + {reach}"
+    pieces = pieces_of(reads, wanted, coarse, "inner").where(in_reach)
 
     def follow(path: str, owner: int, offset: int, kind: str, later_pieces: Pieces) -> Iterator[tuple]:
         yield path, owner, "", offset, FOLLOWED, "", 0, reach

@@ -14,6 +14,11 @@ MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SHARD = 256
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Asking for it outright keeps Spark from merging small ones."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that adaptive execution is always free to split the partitions of hot keys.
 
@@ -21,8 +26,8 @@ def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "
     relies on the join's partitioning. Joining on one more key, which is then dropped, ensures both.
     """
     key_hash = F.hash(F.col(on[0]).cast("string"))
-    joined = rows.withColumn("_key_hash", key_hash).join(other.withColumn("_key_hash", key_hash), [*on, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    rows, other = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
+    return rows.join(other, [*on, "_key_hash"], how).drop("_key_hash")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, group_size: str) -> DataFrame:
@@ -32,7 +37,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, group_size: str) -
     about `ROWS_PER_SHARD`, and the partition count is fixed so that Spark does not merge the shards again.
     """
     n_shards = F.ceil(F.col(group_size) / ROWS_PER_SHARD)
-    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(left)
     on = [key, group_size, "_shard"]
     salted = left.withColumn("_shard", F.pmod(F.xxhash64(*left.columns), n_shards)).repartition(n_partitions, *on)
     copied = right.withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1))).repartition(n_partitions, *on)
@@ -48,8 +53,8 @@ class Lookup:
 
     def __init__(self, table: DataFrame):
         self.table, size = checkpoint_measured(table, n_rows=F.count("*"), n_bytes=F.sum(_row_bytes(table)))
-        self.is_empty = not size["n_rows"]
-        self.n_bytes = size["n_bytes"] or 0
+        self.n_rows, self.n_bytes = size["n_rows"], size["n_bytes"] or 0
+        self.is_empty = not self.n_rows
         self.is_small = self.n_bytes <= MAX_BROADCAST_BYTES
 
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sectorsift.operators.joins import lookup_join, skew_join
-from sectorsift.operators.ordered import with_max_before
 from sectorsift.sources.scratch import checkpoint
 
 # An address on more than this share of the images belongs to a vendor rather than to a person.
 COMMON_SHARE = 0.25
 
-_REGION_BLOCK_BYTES = 4 << 20
+_REGION_BLOCK_BYTES = 2 << 20
 
 
 def address_regions(
@@ -20,28 +19,40 @@ def address_regions(
 ) -> DataFrame:
     """The runs of top-level addresses at most `max_gap` bytes apart, as in mailboxes and address books.
 
-    An image is sorted in blocks, each of which also sees the last `max_gap` bytes before it, so neither
-    a huge image nor a huge region falls to one task.
+    An image is sorted in blocks, so neither a huge image nor a huge region falls to one task. Most runs
+    lie well inside their block and are final. The others, at most two per block, are then chained.
     """
-    seen = emails.where("recursion_prefix = ''").selectExpr(
-        "path",
-        "byte_offset",
-        "address",
-        f"explode(sequence(byte_offset div {block_bytes:d}, (byte_offset + {max_gap:d}) div {block_bytes:d})) AS block",
+    in_block = Window.partitionBy("path", "block").orderBy("byte_offset")
+    near_edge = (
+        f"first_offset % {block_bytes:d} < {max_gap:d} OR (last_offset + {max_gap:d}) div {block_bytes:d} > block"
     )
-    gap = F.col("byte_offset") - F.lag("byte_offset").over(Window.partitionBy("path", "block").orderBy("byte_offset"))
-    opening = F.when(gap <= max_gap, None).otherwise(F.col("byte_offset"))
-    hits = seen.withColumn("opening", opening).where(f"block = byte_offset div {block_bytes:d}")
-    return (
-        with_max_before(checkpoint(hits), "path", "block", "byte_offset", F.col("opening"), "earlier_opening")
-        .groupBy("path", F.coalesce("opening", "earlier_opening").alias("first_offset"))
+    runs = checkpoint(
+        emails.where("recursion_prefix = ''")
+        .withColumn("block", F.expr(f"byte_offset div {block_bytes:d}"))
+        .withColumn("first_offset", _start_of_run("byte_offset", "byte_offset", max_gap, in_block))
+        .groupBy("path", "block", "first_offset")
         .agg(
             F.max("byte_offset").alias("last_offset"),
             F.count("*").alias("n_hits"),
+            F.collect_set("address").alias("addresses"),
+        )
+        .withColumn("n_addresses", F.size("addresses").cast("bigint"))
+        .withColumn("addresses", F.when(F.expr(near_edge), F.col("addresses")))
+    )
+    edge_runs = runs.where("addresses IS NOT NULL")
+    in_image = Window.partitionBy("path").orderBy("first_offset")
+    region = _start_of_run("first_offset", "last_offset", max_gap, in_image).alias("region")
+    chained = (
+        edge_runs.join(edge_runs.select("path", "first_offset", region), ["path", "first_offset"])
+        .selectExpr("path", "region AS first_offset", "last_offset", "n_hits", "posexplode(addresses) AS (n, address)")
+        .groupBy("path", "first_offset")
+        .agg(
+            F.max("last_offset").alias("last_offset"),
+            F.expr("sum(if(n = 0, n_hits, 0)) AS n_hits"),
             F.count_distinct("address").alias("n_addresses"),
         )
-        .where(F.col("n_hits") >= min_hits)
     )
+    return runs.where("addresses IS NULL").select(*chained.columns).union(chained).where(F.col("n_hits") >= min_hits)
 
 
 def fragment_pairs(holdings: DataFrame) -> DataFrame:
@@ -99,3 +110,8 @@ def image_owners(emails: DataFrame) -> DataFrame:
             F.expr("max(n) / sum(n) AS owner_share"),
         )
     )
+
+
+def _start_of_run(first: str, last: str, max_gap: int, window: WindowSpec) -> Column:
+    continues = F.col(first) - F.lag(last).over(window) <= max_gap
+    return F.max(F.when(continues, None).otherwise(F.col(first))).over(window.rowsBetween(Window.unboundedPreceding, 0))

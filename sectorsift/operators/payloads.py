@@ -97,9 +97,12 @@ def failed_containers(findings: DataFrame) -> DataFrame:
     )
     contents = (
         findings.where("depth > 0")
-        .withColumn("scope", F.explode(C.enclosing_prefixes(F.col("recursion_prefix"))))
-        .groupBy("path", "scope")
-        .agg(F.count_if(C.is_email()).alias("n_emails_inside"), F.count_if(C.is_container()).alias("n_containers_inside"))
+        .withColumn("layer", C.each_layer())
+        .groupBy("path", C.prefix_to_layer().alias("scope"))
+        .agg(
+            F.count_if(C.is_email()).alias("n_emails_inside"),
+            F.count_if(C.is_container()).alias("n_containers_inside"),
+        )
     )
     counts = ["n_emails_inside", "n_containers_inside"]
     return failed.join(contents, ["path", "scope"], "left").select(*C.FINDING_KEY, "status", *counts).fillna(0, counts)

@@ -52,7 +52,7 @@ def reported_findings(parsed: DataFrame) -> DataFrame:
         C.unescape_field(F.expr("fields[3]")).alias("artifact"),
     )
     return findings.groupBy(*findings.columns).agg(
-        C.prefix_depth(F.col("recursion_prefix")).alias("depth"), F.count("*").alias("times_printed")
+        C.prefix_depth().alias("depth"), F.count("*").alias("times_printed")
     )
 
 

@@ -64,7 +64,7 @@ def payload_size_quantiles(findings: DataFrame, percents: Sequence[int] = (50, 9
     sizes = F.percentile_approx("payload_size", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return (
         findings.where(C.is_container() & F.isnotnull("payload_size"))
-        .groupBy("artifact_class", C.prefix_depth(F.col("recursion_prefix")).alias("depth"))
+        .groupBy("artifact_class", C.prefix_depth().alias("depth"))
         .agg(F.count("*").alias("n_payloads"), F.map_from_arrays(F.lit(list(percents)), sizes).alias("sizes"))
         .selectExpr("*", "explode(sizes) AS (pct, approx_size)")
         .select("artifact_class", "depth", "pct", "n_payloads", "approx_size")

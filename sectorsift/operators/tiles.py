@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorsift.functions.descent import View
 from sectorsift.operators.arrow import map_partitions
-from sectorsift.operators.reads import is_complete
+from sectorsift.operators.joins import Lookup
+from sectorsift.operators.reads import is_complete, thin_crowded_ranges
 
 TILE_KEY = ("path", "tile")
+# With fewer files, finding the right ones costs more than it saves; with more, the list gets too long.
+FILES_WORTH_SELECTING = range(32, 20_000)
+
+Pieces = Iterable[tuple[int, bytes | None]]
 
 
 @dataclass(frozen=True)
@@ -32,9 +39,25 @@ class Tiling:
         return F.expr(f"explode(sequence({first}, {last}))").alias("tile")
 
 
+def pieces_of(reads: DataFrame, tiles: Lookup, tiling: Tiling, how: str = "left_semi") -> DataFrame:
+    """The pieces of some tiles only, joined with the rows of `tiles`.
+
+    If the reads come straight from files, their key columns show which files hold those tiles, and no
+    bytes are read from the others.
+    """
+    with suppress(AnalysisException):
+        if len(reads.inputFiles()) >= FILES_WORTH_SELECTING.start:
+            file = reads.metadataColumn("_metadata").file_path
+            located = reads.select("path", tiling.tiles_seeing("range_start", "range_length"), file.alias("file"))
+            needed = tiles.join_to(located, TILE_KEY, "left_semi").select("file").distinct()
+            files = [row.file for row in needed.take(FILES_WORTH_SELECTING.stop)]
+            reads = reads.where(file.isin(files)) if len(files) < FILES_WORTH_SELECTING.stop else reads
+    return tiles.join_to(cut_into_tiles(reads, tiling), TILE_KEY, how)
+
+
 def cut_into_tiles(reads: DataFrame, tiling: Tiling) -> DataFrame:
     """One piece per read and tile that sees it: the `content` from `start` on, or null for a failed read."""
-    seen = reads.select(
+    seen = thin_crowded_ranges(reads).select(
         "path",
         "range_start",
         "range_length",
@@ -66,7 +89,7 @@ def map_in_order(
     return map_partitions(ordered.select(*key, "start", "content"), run, schema)
 
 
-def stitch(tile: int, pieces: Iterable[tuple[int, bytes | None]], tiling: Tiling) -> Iterator[View]:
+def stitch(tile: int, pieces: Pieces, tiling: Tiling) -> Iterator[View]:
     """Join adjoining pieces, giving one view per unbroken stretch of bytes that reaches into the tile."""
     own_start, own_end = tile * tiling.size, (tile + 1) * tiling.size
     stretches, position = [], None

@@ -97,7 +97,7 @@ WHERE change_kind != 'changed' OR o.artifact IS DISTINCT FROM n.artifact
 
 def provenance_path(spark: SparkSession, tables: str) -> DataFrame:
     """Trace each nested finding through the chain of containers that leads to it."""
-    return archive.provenance(archive.latest_findings(_archive(spark, tables)))
+    return archive.provenance(archive.latest_findings(_archive(spark, tables), "artifact"))
 
 
 PROVENANCE_PATH_SQL = f"""
@@ -115,7 +115,8 @@ FROM layers f LEFT JOIN kept c
 
 def case_totals(spark: SparkSession, tables: str) -> DataFrame:
     """The stored findings totalled by case and class, with subtotals and a grand total."""
-    return archive.case_totals(archive.latest_findings(_archive(spark, tables)), _catalogue(spark, tables))
+    findings = archive.latest_findings(_archive(spark, tables), "payload_size")
+    return archive.case_totals(findings, _catalogue(spark, tables))
 
 
 CASE_TOTALS_SQL = f"""

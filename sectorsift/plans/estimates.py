@@ -12,7 +12,7 @@ from sectorsift.jobs import estimates
 from sectorsift.operators import archive, classifiers, clustering, prefilter, sketches
 from sectorsift.sources.scratch import new_folder
 from sectorsift.sources.store import publish
-from sectorsift.sources.tables import read_table
+from sectorsift.sources.tables import read_spread, read_table
 
 REVIEWS_TO_LEARN_FROM_END = datetime(2024, 10, 1, tzinfo=timezone.utc)
 READS_TO_LEARN_FROM_END = datetime(2025, 1, 13, tzinfo=timezone.utc)
@@ -35,7 +35,7 @@ def frequent_addresses(spark: SparkSession, tables: str) -> DataFrame:
 
 def payload_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Typical and extreme payload sizes by container class and depth, for setting memory and size limits."""
-    return sketches.payload_size_quantiles(archive.latest_findings(_archive(spark, tables)))
+    return sketches.payload_size_quantiles(archive.latest_findings(_archive(spark, tables), "payload_size"))
 
 
 def known_hash_prefilter(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def sample_triage(spark: SparkSession, tables: str, output: str | None = None) -
 
 def classify_address_hits(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Learn from the analysts' earlier verdicts which hits are genuine addresses, and score all other hits."""
-    reviews = read_table(spark, tables, "hit_reviews")
+    reviews = read_spread(spark, tables, "hit_reviews")
     is_example = F.isnotnull("is_genuine") & (F.col("found_at") < REVIEWS_TO_LEARN_FROM_END)
     output = output or new_folder(spark, "model")
     estimates.train_hit_classifier(reviews.where(is_example), output)
@@ -66,4 +66,4 @@ def predict_range_yield(spark: SparkSession, tables: str) -> DataFrame:
 
 def cluster_images(spark: SparkSession, tables: str) -> DataFrame:
     """Sort the stored images into four usage types, and show how untypical each image is."""
-    return clustering.cluster_images(archive.latest_findings(_archive(spark, tables)))
+    return clustering.cluster_images(archive.latest_findings(_archive(spark, tables), "payload_size"))

@@ -11,14 +11,14 @@ from sectorsift.jobs import evidence as jobs
 from sectorsift.jobs import folder_scan
 from sectorsift.operators import excerpts, extract, payloads, scan
 from sectorsift.sources.scratch import new_folder
-from sectorsift.sources.tables import read_table
+from sectorsift.sources.tables import read_spread, read_table
 
 SCANNER_SETTINGS = (("email",), ("email", "gzip"), ("email", "zip"), ("gzip", "zip"))
 DEEP_SCAN_DEPTH = 32
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "evidence_files")
+    return read_spread(spark, tables, "evidence_files")
 
 
 def _addresses_sql(key: str, texts: str) -> str:

@@ -1,0 +1,23 @@
+"""The few file operations that PySpark lacks, on locations resolved as Spark's readers and writers resolve them."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def list_names(spark: SparkSession, location: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    filesystem, path = resolve(spark, location)
+    return [status.getPath().getName() for status in filesystem.listStatus(path)] if filesystem.exists(path) else []
+
+
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from sectorsift.sources import hadoop
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -38,7 +40,7 @@ def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFram
 
 
 def spill(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a Parquet table.
+    """Compute the rows once into a Parquet table of their own, which lasts until the application ends.
 
     Unlike a checkpoint, a table is read column by column and tells the optimizer its true size. That
     suits large results, and loops, in which size estimates would otherwise multiply without end.
@@ -46,6 +48,8 @@ def spill(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "spill")
     rows.write.parquet(folder)
+    filesystem, path = hadoop.resolve(spark, folder)
+    filesystem.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

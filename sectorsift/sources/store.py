@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sectorsift.operators.joins import lookup_join
+from sectorsift.sources import hadoop
 
 MAX_MERGES = 32
 
@@ -48,7 +49,7 @@ class StoredTable:
         """The subfolders that make up the table: the last full write and the finished ones after it."""
         current = []
         for _, name in sorted(self._writes(), reverse=True):
-            if path_exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+            if hadoop.exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
                 current.insert(0, f"{self.folder}/{name}")
                 if name.endswith("full"):
                     break
@@ -111,8 +112,7 @@ class StoredTable:
         return self.spark.read.format(self.file_format).schema(schema).option("lineSep", "\n").load(literal_paths)
 
     def _writes(self) -> list[tuple[int, str]]:
-        filesystem, path = hadoop_path(self.spark, self.folder)
-        names = [status.getPath().getName() for status in filesystem.listStatus(path)] if filesystem.exists(path) else []
+        names = hadoop.list_names(self.spark, self.folder)
         return [(int(match[1]), name) for name in names if (match := _WRITE_NAME.fullmatch(name))]
 
 
@@ -121,15 +121,3 @@ def publish(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataF
     table = StoredTable(rows.sparkSession, folder, rows.schema, file_format=file_format)
     table.replace(rows)
     return table.read()
-
-
-def path_exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at a location that Spark can read."""
-    filesystem, path = hadoop_path(spark, location)
-    return filesystem.exists(path)
-
-
-def hadoop_path(spark: SparkSession, location: str):
-    """The Hadoop file system and path for a location, resolved as Spark's readers and writers resolve it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -46,6 +46,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to process, spreading it over all cores if it has few splits."""
+    rows, n_cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(n_cores, rows.columns[0]) if 3 * rows.rdd.getNumPartitions() < n_cores else rows
+
+
 def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files that land in `inbox` as a stream with the schema of one of the lab's tables."""
     reader = spark.readStream.schema(SCHEMAS[name])

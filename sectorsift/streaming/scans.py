@@ -56,7 +56,7 @@ class LiveImageScan:
             reaches = followed.select("path", "owner", self.tiling.tiles_seeing("byte_offset", "payload_size"))
             stale = stale.union(reaches.join(stale, list(TILE_KEY)).select("path", "owner")).distinct()
         stale = Lookup(stale)
-        self.table.merge(scan_tiles(self.reads.read(), self.rules, self.tiling, only=stale))
+        self.table.merge(scan_tiles(self.reads.read(), self.rules, self.tiling, only=stale), keys=stale.table)
 
     def findings(self) -> DataFrame:
         """The findings as of the last batch."""
