@@ -114,6 +114,25 @@ def searched_buffers(data: bytes, rules: ScanRules) -> Iterator[tuple[str, bytes
             yield container.inner_prefix, container.payload
 
 
+def own_findings(container: Container, rules: ScanRules) -> Iterator[Finding]:
+    """Yield a container's own finding, unless it is dropped, and the text found directly in its payload."""
+    prefix, offset, kind, depth, outcome, md5, payload, is_entered = container
+    if outcome not in (EMPTY, KNOWN):
+        yield prefix, offset, kind, md5 or outcome, depth, len(payload) if md5 else None
+    if is_entered:
+        yield from text_findings(payload, rules, container.inner_prefix, depth + 1)
+
+
+def text_findings(payload: bytes, rules: ScanRules, prefix: str, depth: int) -> Iterator[Finding]:
+    """Yield the addresses and keywords in a payload, without descending."""
+    if "email" in rules.scanners:
+        for offset, address in find_addresses(payload):
+            yield prefix, offset, "email", address, depth, None
+    if rules.find_keywords:
+        for offset, keyword in rules.find_keywords(payload):
+            yield prefix, offset, "keyword", keyword, depth, None
+
+
 def scan_bytes(data: bytes, rules: ScanRules, base: int = 0) -> Iterator[Finding]:
     """Yield the findings of a buffer that stands alone; top-level offsets count from `base`."""
     return scan_view(View(base, data, 0, len(data), False), rules)
@@ -182,13 +201,4 @@ def _with_contents(container: Container, rules: ScanRules) -> Iterator[Container
 
 def _findings_from(outermost: Container, rules: ScanRules) -> Iterator[Finding]:
     for container in _with_contents(outermost, rules):
-        prefix, offset, kind, depth, outcome, md5, payload, is_entered = container
-        if outcome not in (EMPTY, KNOWN):
-            yield prefix, offset, kind, md5 or outcome, depth, len(payload) if md5 else None
-        inner_prefix = container.inner_prefix
-        if is_entered and "email" in rules.scanners:
-            for position, address in find_addresses(payload):
-                yield inner_prefix, position, "email", address, depth + 1, None
-        if is_entered and rules.find_keywords:
-            for position, keyword in rules.find_keywords(payload):
-                yield inner_prefix, position, "keyword", keyword, depth + 1, None
+        yield from own_findings(container, rules)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorsift.functions.descent import DEFAULT_RULES, SCANNERS, ScanRules
-from sectorsift.operators.classifiers import fit_classifier, with_hit_features, with_scores
+from sectorsift.operators.classifiers import fit_classifier, with_hit_features
 from sectorsift.operators.reads import RANGE_KEY, is_complete
 from sectorsift.operators.scan import account_for_ranges
-from sectorsift.sources import hadoop
-from sectorsift.sources.store import publish
+from sectorsift.sources.store import StoredTable, publish
 
 
 def sample_triage(reads: DataFrame, folder: str, one_in: int = 10, rules: ScanRules = DEFAULT_RULES) -> DataFrame:
@@ -24,7 +24,8 @@ def sample_triage(reads: DataFrame, folder: str, one_in: int = 10, rules: ScanRu
     scanned = account_for_ranges(complete.where(F.pmod(F.xxhash64(*RANGE_KEY), one_in) == 0), rules)
     counts = [F.expr(f"count_if(artifact_class = '{kind}') AS n_{kind}") for kind in SCANNERS]
     drawn = publish(scanned.groupBy(*RANGE_KEY).agg(*counts), folder)
-    totals = drawn.agg(F.count("*").alias("n_sampled"), *(F.expr(f"coalesce(sum(n_{kind}), 0) AS {kind}") for kind in SCANNERS))
+    sums = [F.expr(f"coalesce(sum(n_{kind}), 0) AS {kind}") for kind in SCANNERS]
+    totals = drawn.agg(F.count("*").alias("n_sampled"), *sums)
     return totals.unpivot("n_sampled", list(SCANNERS), "artifact_class", "n_found").select(
         "artifact_class",
         complete.agg(F.count_distinct(*RANGE_KEY)).scalar().alias("n_ranges"),
@@ -35,14 +36,22 @@ def sample_triage(reads: DataFrame, folder: str, one_in: int = 10, rules: ScanRu
 
 
 def train_hit_classifier(reviews: DataFrame, folder: str) -> None:
-    """Learn from the reviews that have a verdict, and store the model in a new folder if both verdicts occur."""
-    model = fit_classifier(with_hit_features(reviews.dropna(subset="is_genuine")).withColumnRenamed("is_genuine", "label"))
+    """Learn from the reviews that have a verdict, and make the result the current model under `folder`."""
+    examples = with_hit_features(reviews.dropna(subset="is_genuine")).withColumnRenamed("is_genuine", "label")
+    model, name = fit_classifier(examples), ""
     if model is not None:
-        model.save(folder)
+        name = model.uid
+        model.save(f"{folder}/{name}")
+    publish(reviews.sparkSession.range(1, numPartitions=1).select(F.lit(name).alias("name")), folder, "text")
 
 
 def score_hits(hits: DataFrame, folder: str) -> DataFrame:
-    """Add each hit's `score` and `predicted_genuine` from the model stored in `folder`; 0.5 if there is none."""
-    model = LogisticRegressionModel.load(folder) if hadoop.exists(hits.sparkSession, folder) else None
-    scored = with_scores(with_hit_features(hits), model).drop("features")
+    """Add each hit's `score` and `predicted_genuine` from the stored model; 0.5 if training saw only one verdict."""
+    current = StoredTable(hits.sparkSession, folder, "name string", file_format="text").read().first()
+    if current is None:
+        raise ValueError(f"no classifier has been trained in {folder!r}")
+    scored = hits.withColumn("score", F.lit(0.5))
+    if current.name:
+        judged = LogisticRegressionModel.load(f"{folder}/{current.name}").transform(with_hit_features(hits))
+        scored = judged.select(*hits.columns, vector_to_array("probability")[1].alias("score"))
     return scored.withColumn("predicted_genuine", F.col("score") >= 0.5)

@@ -57,7 +57,7 @@ def export_payloads(files: DataFrame, folder: str, rules: ScanRules = DEFAULT_RU
     schema = "path string, recursion_prefix string, byte_offset bigint, md5 string, payload binary"
     carved = spill(map_partitions(with_content(files).select("path", "content"), carve, schema))
     store = payload_store(files.sparkSession, folder)
-    store.append_missing(carved.where("payload IS NOT NULL").dropDuplicates(["md5"]))
+    store.append_missing(carved.where("payload IS NOT NULL").dropDuplicates(["md5"]).sortWithinPartitions("md5"))
     manifest = publish(carved.select("path", C.place().alias("place"), "md5"), f"{folder}/manifest")
 
     occurrences = manifest.groupBy("md5").agg(
@@ -65,4 +65,5 @@ def export_payloads(files: DataFrame, folder: str, rules: ScanRules = DEFAULT_RU
         F.min("path").alias("first_path"),
         F.expr("min(struct(path, place)).place AS first_place"),
     )
-    return store.read().selectExpr("md5(payload) AS md5", "bigint(length(payload)) AS payload_size").join(occurrences, "md5")
+    stored = store.read().selectExpr("md5(payload) AS md5", "bigint(length(payload)) AS payload_size")
+    return stored.join(occurrences, "md5")

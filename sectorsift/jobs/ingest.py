@@ -34,7 +34,8 @@ def ingest_ranges(reads: DataFrame, folder: str) -> DataFrame:
     complete = reads.where(is_complete())
     if clean.exists():
         held = clean.read().selectExpr(*RANGE_KEY, "read_at AS held_at")
-        clean.merge(latest_reads(lookup_join(complete, held, RANGE_KEY, "left").where("held_at IS NULL OR read_at > held_at")))
+        newer = lookup_join(complete, held, RANGE_KEY, "left").where("held_at IS NULL OR read_at > held_at")
+        clean.merge(latest_reads(newer))
     else:
         clean.replace(latest_reads(complete))
 

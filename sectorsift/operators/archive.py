@@ -116,4 +116,4 @@ def case_totals(findings: DataFrame, catalogue: DataFrame) -> DataFrame:
             F.sum("payload_bytes").alias("payload_bytes"),
         )
     )
-    return totals.select("total_level", "case_id", "artifact_class", "n_findings", "n_nested", "n_images", "payload_bytes")
+    return totals.selectExpr("total_level", "* EXCEPT (total_level)")

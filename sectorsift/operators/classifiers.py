@@ -10,7 +10,7 @@ from math import log2
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,7 @@ N_HASHED_FEATURES = 1 << 14
 
 # Upper bounds of byte values: zero, control, space, punctuation, digits, punctuation, A-Z, a-z, non-ASCII.
 _BYTE_CLASS_ENDS = (1, 32, 33, 48, 58, 65, 97, 128, 256)
+_HEADER_LINE = re.compile(rb"\n[A-Z][A-Za-z-]+: ")
 
 
 def fit_classifier(examples: DataFrame) -> LogisticRegressionModel | None:
@@ -36,13 +37,6 @@ def fit_classifier(examples: DataFrame) -> LogisticRegressionModel | None:
     return LogisticRegression(maxIter=25, tol=1e-3, regParam=0.03).fit(examples)
 
 
-def with_scores(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Add the estimated chance of a true label as `score`; 0.5 without a model."""
-    if model is None:
-        return rows.withColumn("score", F.lit(0.5))
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
-
-
 def with_hit_features(hits: DataFrame) -> DataFrame:
     """Add `features` that describe the form of the `address` and of its `bytes_before` and `bytes_after`."""
 
@@ -82,7 +76,7 @@ def sector_features(sector: bytes, range_length: int) -> list[float]:
         holds_address(sector),
         b"@" in sector,
         any(signature in sector for signature in SIGNATURES.values()),
-        re.search(rb"(?m)^[A-Z][A-Za-z-]+: ", sector) is not None,
+        _HEADER_LINE.search(sector) is not None,
         sector.endswith(bytes(16)),
         *(entropy > level for level in range(8)),
     )
@@ -109,6 +103,7 @@ def predict_range_yield(reads: DataFrame, scanned_before: datetime) -> DataFrame
     model = fit_classifier(ranges.where("label IS NOT NULL").withColumn("features", array_to_vector("evidence")))
     log_odds = "0D"
     if model is not None:
-        terms = (f"{weight!r}D * evidence[{index}]" for index, weight in enumerate(model.coefficients.toArray().tolist()))
+        weights = model.coefficients.toArray().tolist()
+        terms = (f"{weight!r}D * evidence[{index}]" for index, weight in enumerate(weights))
         log_odds = " + ".join((f"{model.intercept!r}D", *terms))
     return ranges.where("label IS NULL").selectExpr(*RANGE_KEY, f"1 / (1 + exp(-({log_odds}))) AS score")

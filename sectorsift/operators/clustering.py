@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sectorsift.sources.scratch import checkpoint, checkpoint_measured
@@ -18,69 +17,84 @@ SHARES = {
     "gzip_share": "artifact_class = 'gzip'",
 }
 
-Centres = list[list[float]]
+_FINE_GROUPS_PER_CLUSTER = 16
+_N_STARTS = 50
+_N_STEPS = 10
+
+Points = list[list[float]]
 
 
-def cluster_images(findings: DataFrame, n_clusters: int = 4, n_starts: int = 4) -> DataFrame:
+def cluster_images(findings: DataFrame, n_clusters: int = 4) -> DataFrame:
     """Each image's shares of findings, its k-means cluster, and its `distance` from that cluster's mean.
 
-    Clusters are numbered in the order of their least paths. None is empty, so there are fewer only if
-    there are fewer distinct profiles.
+    A single k-means run often ends in a poor local optimum, and each run is many passes over the data.
+    So Spark divides the profiles into a few dozen fine groups once, and many starts are tried on the
+    means of those. Clusters are numbered in the order of their least paths. None is empty, so there are
+    fewer only if there are fewer distinct profiles.
     """
     shares = [F.expr(f"count_if({condition}) / count(*) AS {name}") for name, condition in SHARES.items()]
     images = findings.where("artifact_class != 'error'").groupBy("path").agg(*shares)
     images = checkpoint(images.withColumn("profile", F.array(*SHARES)))
-    profiles, counts = checkpoint_measured(
-        images.groupBy("profile").agg(F.count("*").alias("weight"), F.min("path").alias("path")).sortWithinPartitions("profile"),
-        n_profiles=F.count("*"),
-    )
-    n_clusters = min(n_clusters, counts["n_profiles"])
-    centres = _best_centres(profiles, n_clusters, n_starts) if n_clusters > 1 else [[0.0] * len(SHARES)]
-    clusters = _summarize(profiles, centres)
-    while len(clusters) < n_clusters:
-        centres = [cluster.mean for cluster in clusters] + [max(cluster.farthest for cluster in clusters).profile]
-        clusters = _summarize(profiles, centres)
-
-    cluster_no = F.array_position(F.lit([cluster.centre_no for cluster in clusters] or [0]), _nearest(centres)["no"]) - 1
-    means = _literal([cluster.mean for cluster in clusters] or centres)
-    numbered = images.withColumn("cluster_no", cluster_no.cast("int"))
-    return numbered.withColumn("distance", F.expr(f"sqrt({_squared_distance(f'{means}[cluster_no]')})")).drop("profile")
-
-
-def _best_centres(profiles: DataFrame, n_clusters: int, n_starts: int) -> Centres:
-    points = profiles.select(array_to_vector("profile").alias("features"), "weight")
-
-    def fit(seed: int) -> tuple[float, Centres]:
-        model = KMeans(k=n_clusters, weightCol="weight", seed=seed, tol=1e-3).fit(points)
-        return model.summary.trainingCost, [centre.tolist() for centre in model.clusterCenters()]
-
-    with ThreadPoolExecutor(n_starts) as pool:
-        return min(pool.map(fit, range(n_starts)))[1]
-
-
-def _summarize(profiles: DataFrame, centres: Centres) -> list[Row]:
-    """One row per centre that is the nearest of some profile, in the order of their least paths."""
+    profiles = images.groupBy("profile").agg(F.count("*").alias("weight"), F.min("path").alias("path"))
+    profiles, counts = checkpoint_measured(profiles.sortWithinPartitions("profile"), n_profiles=F.count("*"))
+    if not counts["n_profiles"]:
+        return images.selectExpr("path", *SHARES, "0 AS cluster_no", "0D AS distance")
+
+    centres, anchors = _best_centres(_fine_groups(profiles, n_clusters), n_clusters)
+    distances = f"transform({_literal(centres)}, centre -> {_distance_to('centre')})"
+    anchored = f"nullif(array_position({_literal(anchors)}, profile), 0)"
+    nearest = f"coalesce({anchored}, array_position({distances}, array_min({distances})))"
+    clusters = _describe(profiles.withColumn("group", F.expr(nearest)))
+
+    numbers = ", ".join(f"{cluster.group}L, {number}" for number, cluster in enumerate(clusters))
+    own_mean = f"{_literal([cluster.mean for cluster in clusters])}[cluster_no]"
+    numbered = images.withColumn("cluster_no", F.expr(f"map({numbers})[{nearest}]"))
+    return numbered.withColumn("distance", F.expr(_distance_to(own_mean))).drop("profile")
+
+
+def _fine_groups(profiles: DataFrame, n_clusters: int) -> list[Row]:
+    n_groups = _FINE_GROUPS_PER_CLUSTER * n_clusters
+    # The block solver fails when there are fewer profiles than groups.
+    means = KMeans(k=n_groups, maxIter=3, solver="row", weightCol="weight", predictionCol="group", seed=0)
+    groups = _describe(means.fit(profiles.withColumn("features", array_to_vector("profile"))).summary.predictions)
+    if len(groups) < n_clusters:
+        # The seeding can overlook profiles that lie very close to others.
+        singles = _describe(profiles.orderBy("path").limit(n_clusters).withColumn("group", F.col("path")))
+        groups += [single for single in singles if all(single.commonest != group.commonest for group in groups)]
+    return groups
+
+
+def _describe(grouped_profiles: DataFrame) -> list[Row]:
+    """The weight, mean and commonest profile of each of a few groups, in the order of their least paths."""
     mean = ", ".join(f"sum(profile[{index}] * weight) / sum(weight)" for index in range(len(SHARES)))
-    clusters = (
-        profiles.withColumn("nearest", _nearest(centres))
-        .groupBy(F.col("nearest.no").alias("centre_no"))
-        .agg(
-            F.min("path").alias("path"),
-            F.expr(f"array({mean}) AS mean"),
-            F.expr("max(struct(nearest.gap, profile)) AS farthest"),
-        )
+    groups = grouped_profiles.groupBy("group").agg(
+        F.min("path").alias("path"),
+        F.sum("weight").alias("weight"),
+        F.expr(f"array({mean}) AS mean"),
+        F.expr("max(struct(weight, profile)).profile AS commonest"),
     )
-    return sorted(clusters.collect(), key=lambda cluster: cluster.path)
+    return sorted(groups.collect(), key=lambda group: group.path)
 
 
-def _nearest(centres: Centres) -> Column:
-    return F.expr(f"array_min(transform({_literal(centres)}, (centre, no) -> struct({_squared_distance('centre')} AS gap, no AS no)))")
+def _best_centres(groups: list[Row], n_clusters: int) -> tuple[Points, Points]:
+    """The centres of the best start, and for each a typical profile whose membership keeps it from being empty."""
+    points, weights = np.array([group.mean for group in groups]), np.array([group.weight for group in groups])
+    rng, outcomes = np.random.default_rng(0), []
+    for _ in range(_N_STARTS):
+        centres = rng.permutation(points)[:n_clusters]
+        for _ in range(_N_STEPS):
+            gaps = ((points[:, None] - centres) ** 2).sum(axis=2)
+            labels = gaps.argmin(axis=1)
+            centres = np.array([np.average(points, 0, weights * (labels == label)) for label in set(labels)])
+        central = [np.where(labels == label, gaps[:, label], np.inf).argmin() for label in set(labels)]
+        outcomes.append((weights @ gaps.min(axis=1), centres.tolist(), [groups[index].commonest for index in central]))
+    return min(outcomes)[1:]
 
 
-def _squared_distance(centre: str) -> str:
-    return " + ".join(f"pow(profile[{index}] - {centre}[{index}], 2)" for index in range(len(SHARES)))
+def _distance_to(centre: str) -> str:
+    return f"sqrt({' + '.join(f'pow(profile[{index}] - {centre}[{index}], 2)' for index in range(len(SHARES)))})"
 
 
-def _literal(centres: Centres) -> str:
-    rows = (", ".join(f"{value!r}D" for value in centre) for centre in centres)
+def _literal(points: Points) -> str:
+    rows = (", ".join(f"{value!r}D" for value in point) for point in points)
     return f"array({', '.join(f'array({row})' for row in rows)})"

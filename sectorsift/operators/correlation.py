@@ -18,14 +18,15 @@ MAX_IMAGES_OF_RARE_ADDRESS = 10
 
 def artifact_values(findings: DataFrame, *columns: str) -> DataFrame:
     """The `path`, `artifact_kind` and comparable `artifact` of each address and each fingerprinted payload."""
-    kind = F.when(C.is_email(), "address").otherwise("payload")
-    value = F.coalesce(C.address(), C.payload_md5())
-    return findings.select("path", kind.alias("artifact_kind"), value.alias("artifact"), *columns).dropna(subset="artifact")
+    kind = F.when(C.is_email(), "address").otherwise("payload").alias("artifact_kind")
+    value = F.coalesce(C.address(), C.payload_md5()).alias("artifact")
+    return findings.select("path", kind, value, *columns).dropna(subset="artifact")
 
 
 def prior_sightings(findings: DataFrame, archive: DataFrame) -> DataFrame:
     """The addresses and payloads on each new image that earlier scans saw too, on how many images and since when."""
-    new = artifact_values(findings).groupBy("path", "artifact_kind", "artifact").agg(F.count("*").alias("n_occurrences"))
+    new = artifact_values(findings)
+    new = new.groupBy(*new.columns).agg(F.count("*").alias("n_occurrences"))
     old = (
         artifact_values(archive, "scanned_at")
         .groupBy("artifact_kind", "artifact")

@@ -30,7 +30,8 @@ def email_context(files: DataFrame, width: int = CONTEXT_BYTES, rules: ScanRules
         for prefix, buffer in searched_buffers(data, rules):
             for start, address in find_addresses(buffer):
                 end = start + len(address)
-                yield prefix, start, address, buffer[max(0, start - width) : start].hex(), buffer[end : end + width].hex()
+                before, after = buffer[max(0, start - width) : start], buffer[end : end + width]
+                yield prefix, start, address, before.hex(), after.hex()
 
     fields = f"{_ADDRESS_FIELDS}, before_hex string, after_hex string"
     return flat_map(with_content(files), ["path"], ["content"], search, fields)

@@ -28,7 +28,8 @@ MAX_PLACES_OF_CUT_FORM = 2
 
 _UNTAGGED = "substring_index(substring_index(address, '@', 1), '+', 1)"
 _DOMAIN = f"regexp_replace(substring_index(address, '@', -1), '^({'|'.join(MAIL_HOSTS)})[0-9]*[.](?=.*[.])', '')"
-_MAILBOX = f"if({_UNTAGGED} RLIKE '[a-z0-9]', concat(regexp_replace({_UNTAGGED}, '[._-]', ''), '@', {_DOMAIN}), address)"
+_BARE_NAME = f"regexp_replace({_UNTAGGED}, '[._-]', '')"
+_MAILBOX = f"if({_BARE_NAME} = '', address, concat({_BARE_NAME}, '@', {_DOMAIN}))"
 
 
 def resolve_identities(archive: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def disguised_archives(files: DataFrame) -> DataFrame:
         named_as = F.when(F.col("path").rlike(rf"(?i)\.({'|'.join(NAME_ENDINGS[kind])})\z"), kind).otherwise(named_as)
         starts_as = F.when(F.startswith("content", F.lit(signature)), kind).otherwise(starts_as)
     keep = ["path", named_as.alias("named_as"), starts_as.alias("starts_as")]
-    flag = "CASE WHEN named_as != starts_as THEN 'misnamed' WHEN named_as = 'other' AND n_payloads > 0 THEN 'embedded' END"
+    flag = """CASE WHEN named_as != starts_as THEN 'misnamed'
+                   WHEN named_as = 'other' AND n_payloads > 0 THEN 'embedded' END"""
     counted = flat_map(with_content(files), keep, ["content"], count_payloads, "n_payloads bigint")
     return counted.withColumn("flag", F.expr(flag)).where("flag IS NOT NULL")
 

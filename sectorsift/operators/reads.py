@@ -123,6 +123,7 @@ def byte_entropy(content: bytes) -> tuple[int, float]:
 
 def range_entropy(reads: DataFrame) -> DataFrame:
     """Class each readable range as `blank`, `dense` (compressed or encrypted) or `mixed` by its entropy."""
-    area_kind = f"CASE WHEN n_values = 1 THEN 'blank' WHEN entropy > {DENSE_BITS_PER_BYTE} THEN 'dense' ELSE 'mixed' END"
-    measured = flat_map_ranges(reads.where(is_complete()), lambda content: [byte_entropy(content)], "n_values int, entropy double")
-    return measured.selectExpr(*RANGE_KEY, "n_values", "entropy", f"{area_kind} AS area_kind")
+    complete = reads.where(is_complete())
+    measured = flat_map_ranges(complete, lambda content: [byte_entropy(content)], "n_values int, entropy double")
+    area_kind = F.when(F.col("n_values") == 1, "blank").when(F.col("entropy") > DENSE_BITS_PER_BYTE, "dense")
+    return measured.withColumn("area_kind", area_kind.otherwise("mixed"))

@@ -33,7 +33,7 @@ def salvage_damaged_streams(reads: DataFrame, tiling: Tiling = Tiling()) -> Data
     """The addresses in deflate data that no container's header leads to.
 
     `stream_offset` is the image offset of the first recovered block. Prefixes start with
-    `<stream_offset>-DEFLATE`. `is_whole` is false where unknown bytes adjoin the address.
+    `<stream_offset>-DEFLATE`. `is_whole` is false where unknown bytes adjoin the address, which may thus be cut.
     """
     swept = sweep_images(reads, _salvage_view, _salvage_long_stream, tiling)
     # A tile cannot tell that its first blocks belong to a stream that began in an earlier tile.
@@ -48,9 +48,8 @@ def salvage_damaged_streams(reads: DataFrame, tiling: Tiling = Tiling()) -> Data
     return (
         lookup_join(found, entering, TILE_KEY, "left")
         .where("stream_offset >= coalesce(decoded_until, 0)")
-        .selectExpr(
-            "path", "stream_offset", "recursion_prefix", "byte_offset", "artifact AS address", "artifact_class = 'email' AS is_whole"
-        )
+        .withColumns({"address": F.col("artifact"), "is_whole": C.is_email()})
+        .select("path", "stream_offset", "recursion_prefix", "byte_offset", "address", "is_whole")
     )
 
 

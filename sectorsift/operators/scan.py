@@ -55,7 +55,9 @@ def scan_contents(files: DataFrame, rules: ScanRules = DEFAULT_RULES) -> DataFra
     return flat_map(with_content(files), ["path"], ["content"], lambda data: scan_bytes(data, rules), FINDING_FIELDS)
 
 
-def compare_scanners(files: DataFrame, settings: Sequence[Sequence[str]], rules: ScanRules = DEFAULT_RULES) -> DataFrame:
+def compare_scanners(
+    files: DataFrame, settings: Sequence[Sequence[str]], rules: ScanRules = DEFAULT_RULES
+) -> DataFrame:
     """Scan whole files once per choice of scanners, named in the column `scanners`, reading them once."""
     named_rules = {",".join(scanners): replace(rules, scanners=tuple(scanners)) for scanners in settings}
 

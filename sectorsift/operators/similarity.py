@@ -27,9 +27,8 @@ def similar_images(holdings: DataFrame, threshold: float = 0.5, min_addresses: i
     images = checkpoint(_describe_images(tokens, threshold).where(F.col("size") >= min_addresses))
 
     # Images with equal addresses are compared once, through the least of them.
-    originals = Lookup(
-        images.groupBy("digest", "size", "probe_band", "index_band").agg(F.min("path").alias("path"), F.count("*").alias("n_copies"))
-    )
+    equals = images.groupBy("digest", "size", "probe_band", "index_band")
+    originals = Lookup(equals.agg(F.min("path").alias("path"), F.count("*").alias("n_copies")))
     shared_tokens = checkpoint(originals.join_to(tokens.where("n_images > 1"), ["path"]).drop("digest"))
     matches = _verified_pairs(shared_tokens, threshold).unionByName(
         originals.table.where("n_copies > 1").selectExpr(
@@ -81,6 +80,7 @@ def _verified_pairs(tokens: DataFrame, threshold: float) -> DataFrame:
         .join(tokens.selectExpr("path AS large", "address"), ["large", "address"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))
-        .selectExpr("small", "large", "n_copies", "n_shared", "n_shared / (small_size + large_size - n_shared) AS similarity")
+        .withColumn("similarity", F.expr("n_shared / (small_size + large_size - n_shared)"))
         .where(F.col("similarity") >= threshold)
+        .drop("small_size", "large_size")
     )

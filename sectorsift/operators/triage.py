@@ -45,8 +45,9 @@ def top_domains(findings: DataFrame, catalogue: DataFrame, n_domains: int = 10)
         with_case(emails, catalogue, "left")
         .groupBy("case_id", C.domain_of("address").alias("domain"))
         .agg(F.count_distinct("address").alias("n_addresses"), F.count("*").alias("n_occurrences"))
-        .select("case_id", "domain", F.row_number().over(best_first).alias("domain_rank"), "n_addresses", "n_occurrences")
+        .withColumn("domain_rank", F.row_number().over(best_first))
         .where(F.col("domain_rank") <= n_domains)
+        .select("case_id", "domain", "domain_rank", "n_addresses", "n_occurrences")
     )
 
 
@@ -73,7 +74,7 @@ def boundary_losses(whole: DataFrame, alone: DataFrame) -> DataFrame:
     """Where scanning each range `alone` has `lost`, `invented` or `altered` a finding of the `whole` scan."""
     expected = whole.where("artifact_class != 'error'").selectExpr(*C.FINDING_KEY, "artifact AS whole_artifact")
     actual = alone.selectExpr(*C.FINDING_KEY, "artifact AS alone_artifact")
-    effect = "CASE WHEN alone_artifact IS NULL THEN 'lost' WHEN whole_artifact IS NULL THEN 'invented' ELSE 'altered' END"
+    effect = "if(alone_artifact IS NULL, 'lost', if(whole_artifact IS NULL, 'invented', 'altered'))"
     return (
         expected.join(actual, list(C.FINDING_KEY), "full")
         .where("NOT whole_artifact <=> alone_artifact")

@@ -65,7 +65,7 @@ def lookalike_domains(archive: DataFrame, watch_terms: DataFrame, max_edits: int
         .groupBy("domain")
         .agg(F.count_distinct("address").alias("n_addresses"), F.count_distinct("path").alias("n_images"))
     )
-    return near_misses.join_to(reach, ["domain"]).select("term_id", "domain", "edit_distance", "n_addresses", "n_images")
+    return near_misses.join_to(reach, ["domain"]).select(*near_misses.table.columns, "n_addresses", "n_images")
 
 
 def scan_keywords(

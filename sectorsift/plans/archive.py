@@ -82,7 +82,8 @@ def compare_scans(spark: SparkSession, tables: str) -> DataFrame:
 
 
 COMPARE_SCANS_SQL = """
-WITH runs AS (SELECT path, run_id, row_number() OVER (PARTITION BY path ORDER BY max(scanned_at) DESC, run_id DESC) AS age
+WITH runs AS (SELECT path, run_id,
+                     row_number() OVER (PARTITION BY path ORDER BY max(scanned_at) DESC, run_id DESC) AS age
               FROM archived_findings GROUP BY path, run_id),
      aged AS (SELECT DISTINCT * FROM archived_findings JOIN runs USING (path, run_id)
               WHERE path IN (SELECT path FROM runs WHERE age = 2))

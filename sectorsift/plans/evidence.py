@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorsift.functions.addresses import ADDRESS
-from sectorsift.functions.descent import MAX_DEPTH, ScanRules
 from sectorsift.jobs import evidence as jobs
 from sectorsift.jobs import folder_scan
-from sectorsift.operators import excerpts, extract, payloads, scan
+from sectorsift.operators import deep, excerpts, extract, payloads, scan
 from sectorsift.sources.scratch import new_folder
 from sectorsift.sources.tables import read_spread, read_table
 
 SCANNER_SETTINGS = (("email",), ("email", "gzip"), ("email", "zip"), ("gzip", "zip"))
-DEEP_SCAN_DEPTH = 32
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
@@ -23,9 +21,10 @@ def _files(spark: SparkSession, tables: str) -> DataFrame:
 
 def _addresses_sql(key: str, texts: str) -> str:
     return f"""
-    WITH parts AS (SELECT *, regexp_extract_all(text, '{ADDRESS}') AS hits, regexp_split_to_array(text, '{ADDRESS}') AS gaps
-                   FROM ({texts})),
-         hits AS (SELECT {key}, generate_subscripts(hits, 1) AS n, unnest(hits) AS address, unnest(gaps) AS gap FROM parts)
+    WITH parts AS (SELECT *, regexp_extract_all(text, '{ADDRESS}') AS hits,
+                          regexp_split_to_array(text, '{ADDRESS}') AS gaps FROM ({texts})),
+         hits AS (SELECT {key}, generate_subscripts(hits, 1) AS n, unnest(hits) AS address, unnest(gaps) AS gap
+                  FROM parts)
     SELECT {key}, (sum(strlen(gap) + strlen(address)) OVER (PARTITION BY {key} ORDER BY n) - strlen(address))::BIGINT
            AS byte_offset, address
     FROM hits WHERE address IS NOT NULL
@@ -49,9 +48,10 @@ EXTRACT_EMAILS_SQL = _addresses_sql(
 
 def extract_emails_text(spark: SparkSession, tables: str) -> DataFrame:
     """Every address in documents and web pages, with its offset in UTF-8 bytes."""
-    documents = read_table(spark, tables, "documents").selectExpr("'documents' AS source_table", "doc_id AS row_id", "text")
-    pages = read_table(spark, tables, "pages").selectExpr("'pages'", "page_id", "html")
-    return extract.extract_emails(documents.union(pages), ["source_table", "row_id"], "text")
+    documents = read_table(spark, tables, "documents").select(F.lit("documents"), "doc_id", "text")
+    pages = read_table(spark, tables, "pages").select(F.lit("pages"), "page_id", "html")
+    texts = documents.union(pages).toDF("source_table", "row_id", "text")
+    return extract.extract_emails(texts, ["source_table", "row_id"], "text")
 
 
 EXTRACT_EMAILS_TEXT_SQL = _addresses_sql(
@@ -93,7 +93,7 @@ def select_scanners(spark: SparkSession, tables: str) -> DataFrame:
 
 def scan_all_layers(spark: SparkSession, tables: str) -> DataFrame:
     """What is nested deeper than the standard scan looks, down to 32 layers."""
-    return scan.scan_contents(_files(spark, tables), ScanRules(max_depth=DEEP_SCAN_DEPTH)).where(F.col("depth") > MAX_DEPTH)
+    return deep.scan_deeper(_files(spark, tables))
 
 
 def container_outcomes(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,9 @@ from sectorsift.sources.tables import read_table
 TRIAL_FILE_CAPS = (1, 100)
 
 _FILES_SQL = "SELECT DISTINCT * FROM store_listing WHERE listed_at = (SELECT max(listed_at) FROM store_listing)"
-_RUNNING_BYTES_SQL = f"SELECT path, length, (sum(length) OVER (ORDER BY path))::BIGINT AS running_bytes FROM ({_FILES_SQL})"
+_RUNNING_BYTES_SQL = f"""
+SELECT path, length, (sum(length) OVER (ORDER BY path))::BIGINT AS running_bytes FROM ({_FILES_SQL})
+"""
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:

@@ -31,7 +31,8 @@ SELECT run_id, {_unescaped_sql("f[1]")} AS path, regexp_extract(f[2], '(.*)-', 1
 FROM lines
 WHERE len(f) = 4 AND f[1] != '' AND regexp_full_match(f[2], '([0-9]{{1,18}}-G?ZIP-)*[0-9]{{1,18}}')
   AND CASE WHEN f[3] = 'email' THEN regexp_full_match(f[4], '{ADDRESS}')
-           WHEN f[3] IN ('zip', 'gzip') THEN regexp_full_match(f[4], '[0-9a-f]{{32}}|truncated|corrupt|unsupported|too_large')
+           WHEN f[3] IN ('zip', 'gzip')
+           THEN regexp_full_match(f[4], '[0-9a-f]{{32}}|truncated|corrupt|unsupported|too_large')
            ELSE f[3] = 'error' AND f[4] != '' END
 GROUP BY ALL
 """

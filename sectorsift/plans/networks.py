@@ -37,7 +37,8 @@ def similar_images(spark: SparkSession, tables: str) -> DataFrame:
 
 SIMILAR_IMAGES_SQL = f"""
 WITH held AS ({IMAGE_ADDRESSES_SQL}),
-     uncommon AS (FROM held QUALIFY 4 * count(*) OVER (PARTITION BY address) <= (SELECT count(DISTINCT path) FROM held)),
+     uncommon AS (FROM held
+                  QUALIFY 4 * count(*) OVER (PARTITION BY address) <= (SELECT count(DISTINCT path) FROM held)),
      sized AS (SELECT *, count(*) OVER (PARTITION BY path) AS n FROM uncommon QUALIFY n >= 5)
 SELECT a.path AS path_a, b.path AS path_b, count(*) AS n_shared, count(*) / (a.n + b.n - count(*)) AS similarity
 FROM sized a JOIN sized b ON a.address = b.address AND a.path < b.path

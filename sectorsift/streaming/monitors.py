@@ -32,12 +32,9 @@ def progress_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def follow_read_progress(reads: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Count distinct attempts, failures, bytes and images per UTC hour."""
-    micros = "unix_micros(read_at)"
-    attempts = reads.select(
-        F.expr(f"{micros} - pmod({micros}, {_MICROS_PER_HOUR}) AS hour"),
-        "path",
-        F.struct("range_start", F.expr(f"{micros} AS time"), F.when(is_complete(), F.col("range_length")).alias("n_bytes")).alias("attempt"),
-    )
+    attempts = reads.withColumns(
+        {"time": F.unix_micros("read_at"), "n_bytes": F.when(is_complete(), F.col("range_length"))}
+    ).selectExpr(f"time - pmod(time, {_MICROS_PER_HOUR}) AS hour", "path", "(range_start, time, n_bytes) AS attempt")
     # Each read states two facts: that this attempt was made and, with nulls, that its image was seen this hour.
     facts = _first_occurrences(attempts.selectExpr("hour", "path", "inline(array(attempt, NULL))"))
     totals = facts.groupBy(F.timestamp_micros("hour").alias("hour_start")).agg(

@@ -109,7 +109,7 @@ def report_line(finding: Finding) -> str:
 def range_contents(reads) -> dict[tuple[str, int], bytes | None]:
     contents = {}
     for key, attempts in sorted(grouped(reads, lambda read: tuple(read[:2])).items()):
-        complete = [(time, data) for _, _, length, data, _, time in attempts if data is not None and len(data) == length]
+        complete = [(time, data) for _, _, length, data, _, time in attempts if len(data or b"") == length]
         contents[key] = max(complete)[1] if complete else None
     return contents
 
@@ -130,7 +130,7 @@ def unreadable(reads) -> list[Finding]:
 
 
 def scan_reads(reads) -> list[Finding]:
-    return [finding for path, start, data in stretches(reads) for finding in scan(path, data, start)] + unreadable(reads)
+    return [row for path, start, data in stretches(reads) for row in scan(path, data, start)] + unreadable(reads)
 
 
 def file_contents(tables: str) -> dict[str, bytes]:
@@ -164,5 +164,16 @@ def watched(tables: str, findings: list[Finding]) -> list[tuple[int, Finding]]:
     for row in (row for row in findings if row.kind == "email"):
         address = row.artifact.lower()
         hits += [(term_id, row) for term_id, term in terms(tables, "address") if term == address]
-        hits += [(term_id, row) for term_id, term in terms(tables, "domain") if address.endswith((f"@{term}", f".{term}"))]
+        domain = "." + address.split("@")[1]
+        hits += [(term_id, row) for term_id, term in terms(tables, "domain") if domain.endswith(f".{term}")]
     return hits
+
+
+def alerts(tables: str) -> list[tuple]:
+    hits = [
+        (term_id, read.path, read.read_at, finding[1:3])
+        for read in table_rows(tables, "image_ranges")
+        if len(read.content or b"") == read.range_length
+        for term_id, finding in watched(tables, scan(read.path, read.content, read.range_start))
+    ]
+    return [(*min(rows)[:3], len({row[3] for row in rows})) for rows in grouped(hits, lambda hit: hit[:2]).values()]

@@ -18,7 +18,8 @@ def spark():
         # A zone with a half-hour offset shows that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session("sectorsift tests", "local[*]", settings)
+    # A task may fail once, as it may on a cluster.
+    session = build_session("sectorsift tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -93,10 +93,12 @@ def all_rows() -> dict[str, list[tuple]]:
             ("c" * 32, None, None),
         ],
         "watch_terms": [
-            *((n, "address", term) for n, term in enumerate([" BOB@example.org ", "bob@example.org", None, "c0@x.test"])),
+            *((n, "address", term) for n, term in enumerate([" BOB@example.org ", "bob@example.org", None])),
+            (3, "address", "c0@x.test"),
             (4, "address", "c6@x.test"),
             *((10 + n, "domain", term) for n, term in enumerate(["watched.test", "atched.test", "org", " ", "y.test"])),
-            *((20 + n, "keyword", term) for n, term in enumerate([" SECRET garden", "größe", "GRÖßE", "aaa", "aaa", ""])),
+            *((20 + n, "keyword", term) for n, term in enumerate([" SECRET garden", "größe", "GRÖßE", "aaa", "aaa"])),
+            (25, "keyword", ""),
         ],
         "hit_reviews": [
             (1, "a@b.test", None, None, at(-4000), True),
@@ -150,10 +152,11 @@ def _store_listing() -> list[tuple]:
         ("/old/1", 2**27 + 1, None, at(0)),
         ("/old/2", 5, 2**63 - 1, at(50)),
         ("/old/rescanned", 5, -1, None),
-        ("/￿/.x", 3, None, None),
+        ("/\uffff/.x", 3, None, None),
         ("/😀/_y", 5000 * 2**20, 2**20, None),
     ]
-    return [("/ancient", 9, None, None, at(0))] + [(*file, at(1)) for file in old * 2] + [(*file, at(2)) for file in new * 2]
+    listings = [[("/ancient", 9, None, None)], old * 2, new * 2]
+    return [(*file, at(hours)) for hours, files in enumerate(listings) for file in files]
 
 
 def _archived_findings() -> list[tuple]:

@@ -21,11 +21,12 @@ address_like = st.lists(
     st.sampled_from([b"@", b".", b"a", b"bc", b"1", b"_", b"-", b" ", b"\xff", b"@b.cc", b"x" * 63, b"y." * 126]),
     max_size=60,
 ).map(b"".join)
+container_parts = st.sampled_from([b"\x1f\x8b\x08", GZIP_HEADER, zip_of(INNER)[:26], zip_of(INNER)])
 
 
 def lines(data: bytes, **rules) -> list[str]:
     findings = scan_bytes(data, ScanRules(**rules))
-    return sorted(f"{brute_force.place(prefix, offset)} {kind} {artifact}" for prefix, offset, kind, artifact, *_ in findings)
+    return sorted(f"{brute_force.place(prefix, offset)} {kind} {text}" for prefix, offset, kind, text, *_ in findings)
 
 
 def slices(data: bytes, size: int) -> list[bytes]:
@@ -37,9 +38,13 @@ def scan_in_parts(data: bytes, part_size: int, chunk_size: int) -> list[tuple]:
     for start in range(0, len(data), part_size):
         end = min(start + part_size, len(data))
         base, view_end = max(0, start - MIN_MARGIN_BYTES), end + MIN_MARGIN_BYTES
-        for finding in scan_view(View(base, data[base:view_end], start - base, end - base, view_end < len(data)), DEFAULT_RULES):
+        view = View(base, data[base:view_end], start - base, end - base, view_end < len(data))
+        for finding in scan_view(view, DEFAULT_RULES):
             _, offset, kind, artifact, *_ = finding
-            findings += [finding] if artifact else finish(kind, offset, slices(data[offset:], chunk_size), DEFAULT_RULES)
+            if artifact:
+                findings.append(finding)
+            else:
+                findings += finish(kind, offset, slices(data[offset:], chunk_size), DEFAULT_RULES)
     return sorted(findings)
 
 
@@ -81,7 +86,9 @@ def test_a_scanner_that_is_off_hides_what_its_containers_hold():
     assert lines(zip_of(INNER), scanners=("email", "zip")) == [f"0 zip {md5(INNER)}"]
 
 
-@pytest.mark.parametrize("rules", [{"scanners": ("email", "rar")}, {"scanners": ()}, {"scanners": "zip"}, {"max_depth": -1}])
+@pytest.mark.parametrize(
+    "rules", [{"scanners": ("email", "rar")}, {"scanners": ()}, {"scanners": "zip"}, {"max_depth": -1}]
+)
 def test_wrong_rules_are_refused(rules):
     with pytest.raises(ValueError):
         ScanRules(**rules)
@@ -117,7 +124,10 @@ def test_addresses_are_the_matches_of_the_pattern(data):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.tuples(address_like.map(lambda text: text[:400]), st.integers(1, 40)), max_size=4), st.integers(40, 3000))
+@given(
+    st.lists(st.tuples(address_like.map(lambda text: text[:400]), st.integers(1, 40)), max_size=4),
+    st.integers(40, 3000),
+)
 def test_cutting_text_changes_no_finding(repeats, part_size):
     data = b"".join(text * count for text, count in repeats)
     assert scan_in_parts(data, part_size, 700) == sorted(finding[1:] for finding in brute_force.scan("", data))
@@ -131,7 +141,7 @@ def test_glued_addresses_are_exact_however_long_the_run(link, part_size, chunk_s
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.binary(max_size=40) | st.sampled_from([b"\x1f\x8b\x08", GZIP_HEADER, zip_of(INNER)[:26], zip_of(INNER)])))
+@given(st.lists(st.binary(max_size=40) | container_parts))
 def test_any_bytes_give_the_same_statuses_as_brute_force(parts):
     data = b"".join(parts)
     for offset, kind in brute_force.signatures(data):

@@ -16,7 +16,7 @@ from sectorsift.plans import estimates
 from sectorsift.sources.store import publish
 from sectorsift.sources.tables import read_table
 from tests.brute_force import range_findings
-from tests.builders import archived
+from tests.builders import archived, at
 from tests.helpers import assert_same_rows, frame, grouped, rows_of, table_rows
 
 
@@ -29,11 +29,12 @@ def addresses(rows) -> list[str]:
 
 
 def payload_hashes(rows) -> set[str]:
-    return {row.artifact for row in rows if "zip" in row.artifact_class and re.fullmatch("[0-9a-f]{32}", row.artifact or "")}
+    labels = {row.artifact or "" for row in rows if "zip" in row.artifact_class}
+    return {label for label in labels if re.fullmatch("[0-9a-f]{32}", label)}
 
 
 def area_under_curve(scores, labels) -> float:
-    true, false = (np.array([score for score, label in zip(scores, labels) if label is wanted]) for wanted in (True, False))
+    true, false = (np.array(scores)[[label is wanted for label in labels]] for wanted in (True, False))
     return float((np.sign(true[:, None] - false) + 1).mean() / 2)
 
 
@@ -71,7 +72,8 @@ def test_frequent_addresses(spark, tables):
 
 
 def test_frequent_addresses_among_far_more_than_the_sketch_tracks(spark):
-    emails = spark.range(1_000_000).selectExpr("CASE WHEN id % 500 = 0 THEN 'a' WHEN id % 1001 = 0 THEN 'b' ELSE string(id) END AS address")
+    address = "CASE WHEN id % 500 = 0 THEN 'a' WHEN id % 1001 = 0 THEN 'b' ELSE string(id) END AS address"
+    emails = spark.range(1_000_000).selectExpr(address)
     assert rows_of(sketches.frequent_addresses(emails)) == [("a", pytest.approx(2000, abs=500), 1_000_000)]
 
 
@@ -79,11 +81,13 @@ def test_payload_size_quantiles(spark, tables):
     payloads = [row for row in latest(spark, tables) if "zip" in row.artifact_class and row.payload_size is not None]
     groups = grouped(payloads, lambda row: (row.artifact_class, row.recursion_prefix.count("ZIP")))
     result = rows_of(estimates.payload_size_quantiles(spark, tables))
-    assert_same_rows([row[:4] for row in result], [(*key, pct, len(groups[key])) for key in groups for pct in (50, 90, 99)])
+    expected = [(*key, pct, len(groups[key])) for key in groups for pct in (50, 90, 99)]
+    assert_same_rows([row[:4] for row in result], expected)
     for row in result:
         sizes = np.array([payload.payload_size for payload in groups[row[:2]]])
         assert row.approx_size in sizes
-        assert 100 * (sizes <= row.approx_size).mean() >= row.pct - 1 and 100 * (sizes < row.approx_size).mean() <= row.pct + 1
+        assert 100 * (sizes <= row.approx_size).mean() >= row.pct - 1
+        assert 100 * (sizes < row.approx_size).mean() <= row.pct + 1
 
 
 def test_known_hash_prefilter(spark, tables):
@@ -108,13 +112,16 @@ def test_sample_triage(spark, tables, tmp_path):
     population = range_findings(tables)
     found = Counter(finding.kind for key in drawn for finding in population[key])
     assert abs(len(drawn) - len(population) / 10) <= 1 + 1.5 * math.sqrt(len(population))
-    assert_same_rows(result, [(kind, len(population), len(drawn), found[kind], 10 * found[kind]) for kind in ("email", "gzip", "zip")])
-    assert_same_rows(result, jobs.sample_triage(read_table(spark, tables, "image_ranges").repartition(5), str(tmp_path)))
+    expected = [(kind, len(population), len(drawn), found[kind], 10 * found[kind]) for kind in ("email", "gzip", "zip")]
+    assert_same_rows(result, expected)
+    reordered = read_table(spark, tables, "image_ranges").repartition(5)
+    assert_same_rows(jobs.sample_triage(reordered, str(tmp_path)), expected)
 
 
 def test_genuine_hits_outscore_false_ones(spark, sample_tables):
     reviews = table_rows(sample_tables, "hit_reviews")
-    held_out = {r.review_id: r.is_genuine for r in reviews if r.is_genuine is None or r.found_at >= estimates.REVIEWS_TO_LEARN_FROM_END}
+    cutoff = estimates.REVIEWS_TO_LEARN_FROM_END
+    held_out = {hit.review_id: hit.is_genuine for hit in reviews if hit.is_genuine is None or hit.found_at >= cutoff}
     result = rows_of(estimates.classify_address_hits(spark, sample_tables))
     assert sorted(row.review_id for row in result) == sorted(held_out)
     assert all(0 <= row.score <= 1 and row.predicted_genuine == (row.score >= 0.5) for row in result)
@@ -125,6 +132,17 @@ def test_hits_score_one_half_if_only_one_verdict_was_seen(spark, handmade_tables
     assert_same_rows(estimates.classify_address_hits(spark, handmade_tables), [(2, 0.5, True), (3, 0.5, True)])
 
 
+def test_scoring_uses_the_model_that_was_trained_last(spark, sample_tables, tmp_path):
+    reviews = read_table(spark, sample_tables, "hit_reviews")
+    with pytest.raises(ValueError, match="no classifier"):
+        jobs.score_hits(reviews, str(tmp_path))
+    jobs.train_hit_classifier(reviews.where("is_genuine"), str(tmp_path))
+    jobs.train_hit_classifier(reviews, str(tmp_path))
+    hits = [(1, "ann.lee@corp.test", None, b"", at(0), False), (2, "ann.lee@corp.test", b"", None, at(9), True)]
+    first, second = rows_of(jobs.score_hits(frame(spark, "hit_reviews", hits), str(tmp_path)))
+    assert first.score == second.score > 0.5
+
+
 def test_fruitful_ranges_outscore_barren_ones_by_their_first_sector(spark, sample_tables):
     result = rows_of(estimates.predict_range_yield(spark, sample_tables))
     labels = [any(finding.kind == "email" for finding in range_findings(sample_tables)[row[:2]]) for row in result]
@@ -132,7 +150,9 @@ def test_fruitful_ranges_outscore_barren_ones_by_their_first_sector(spark, sampl
 
     cutoff = estimates.READS_TO_LEARN_FROM_END
     blanked = [
-        read._replace(content=read.content[:512].ljust(len(read.content))) if read.content and read.read_at >= cutoff else read
+        read._replace(content=read.content[:512].ljust(len(read.content)))
+        if read.content and read.read_at >= cutoff
+        else read
         for read in table_rows(sample_tables, "image_ranges")
     ]
     again = classifiers.predict_range_yield(frame(spark, "image_ranges", list(map(tuple, blanked))), cutoff)
@@ -152,8 +172,11 @@ def checked_spread(result) -> float:
 def test_cluster_images(spark, tables):
     result = rows_of(estimates.cluster_images(spark, tables))
     expected = []
-    for path, rows in grouped((row for row in latest(spark, tables) if row.artifact_class != "error"), lambda row: row.path).items():
-        kinds = Counter("nested" if row.artifact_class == "email" and row.recursion_prefix else row.artifact_class for row in rows)
+    findings = [row for row in latest(spark, tables) if row.artifact_class != "error"]
+    for path, rows in grouped(findings, lambda row: row.path).items():
+        kinds = Counter(row.artifact_class for row in rows)
+        kinds["nested"] = sum(row.artifact_class == "email" for row in rows if row.recursion_prefix)
+        kinds["email"] -= kinds["nested"]
         expected.append((path, *(kinds[kind] / len(rows) for kind in ("email", "nested", "zip", "gzip"))))
     assert_same_rows([row[:5] for row in result], expected)
 
@@ -172,3 +195,14 @@ def test_few_profiles_give_as_many_clusters_as_possible(spark, n_profiles):
     rows = [archived(f"/{n}", 0, None, "zip") for n in range(300)]
     rows += [archived(f"/{n}", offset + 1, None) for n in range(n_profiles) for offset in range(n)]
     checked_spread(rows_of(clustering.cluster_images(frame(spark, "archived_findings", rows))))
+
+
+def test_profiles_at_very_different_distances_still_give_four_clusters(spark):
+    zips_among_rows = {"far": (1, 1), "near": (1, 200), "nearer": (1, 40_000), "base": (0, 1)}
+    rows = [
+        (path, "zip" if n < n_zips else "email", "")
+        for path, (n_zips, n_rows) in zips_among_rows.items()
+        for n in range(n_rows)
+    ]
+    findings = spark.createDataFrame(rows, "path string, artifact_class string, recursion_prefix string")
+    assert checked_spread(rows_of(clustering.cluster_images(findings))) == 0

@@ -9,7 +9,7 @@ import pytest
 
 from sectorsift.functions.descent import ScanRules
 from sectorsift.jobs import evidence as jobs
-from sectorsift.operators import excerpts, extract, payloads, scan
+from sectorsift.operators import deep, excerpts, extract, payloads, scan
 from sectorsift.plans import evidence
 from sectorsift.sources.store import StoredTable
 from sectorsift.sources.tables import read_table
@@ -27,7 +27,8 @@ def carved(tables):
     for path, data in file_contents(tables).items():
         for offset, kind in brute_force.signatures(data):
             status, payload = brute_force.unpack(data, offset, kind)
-            yield path, offset, kind, status, *((len(payload), md5(payload)) if status == "ok" else (None, None)), payload
+            fingerprint = (len(payload), md5(payload)) if status == "ok" else (None, None)
+            yield path, offset, kind, status, *fingerprint, payload
 
 
 def fetched(tables):
@@ -53,10 +54,21 @@ def test_scan(spark, tables):
 
 
 def test_scan_all_layers(spark, tables):
-    findings = [row for path, data in file_contents(tables).items() for row in brute_force.scan(path, data, max_depth=32)]
+    files = file_contents(tables)
+    findings = [row for path, data in files.items() for row in brute_force.scan(path, data, max_depth=32)]
     assert_same_rows(evidence.scan_all_layers(spark, tables), [row for row in findings if row.depth > 8])
 
 
+def test_equal_deep_payloads_give_findings_at_each_of_their_places(spark, as_if_large):
+    data = b"deep@example.org " + gzip_of(MESSAGE)[:31]
+    for _ in range(7):
+        data = (gzip_of(data + b" " * 999) + b" here@example.org ") * 2
+    files = frame(spark, "evidence_files", [("a", None, data), ("b", None, b"x" + data)])
+    expected = brute_force.scan("a", data, max_depth=7) + brute_force.scan("b", b"x" + data, max_depth=7)
+    found = deep.scan_deeper(files, max_depth=7, rules=ScanRules(max_depth=2))
+    assert_same_rows(found, [row for row in expected if row.depth > 2])
+
+
 def test_select_scanners(spark, tables):
     expected = [
         (",".join(scanners), *finding)
@@ -79,7 +91,8 @@ def test_carve_payloads(spark, tables):
 
 
 def test_carving_hands_out_whole_and_partial_payloads(spark, handmade_tables):
-    assert_same_rows(payloads.carve_payloads(read_table(spark, handmade_tables, "evidence_files")), carved(handmade_tables))
+    files = read_table(spark, handmade_tables, "evidence_files")
+    assert_same_rows(payloads.carve_payloads(files), carved(handmade_tables))
 
 
 def test_built_in_extraction_agrees_with_the_pattern_on_tangled_text(spark):
@@ -96,7 +109,7 @@ def test_built_in_extraction_needs_no_python(spark, handmade_tables):
 
 def test_email_context(spark, tables):
     expected = [
-        (path, buffer.prefix, start, address, buffer.data[max(0, start - 16) : start].hex(), buffer.data[end : end + 16].hex())
+        (path, buffer.prefix, start, address, buffer.data[:start][-16:].hex(), buffer.data[end : end + 16].hex())
         for path, buffer in searched(tables)
         for start, address in brute_force.addresses(buffer.data)
         for end in [start + len(address)]
@@ -162,7 +175,8 @@ def test_disguised_archives(spark, tables):
         starts_as = dict(brute_force.signatures(data)).get(0, "other")
         n_payloads = sum(bool(row[4]) for row in containers[path])
         if data and (named_as != starts_as or (named_as == "other" and n_payloads)):
-            expected.append((path, named_as, starts_as, n_payloads, "embedded" if named_as == starts_as else "misnamed"))
+            flag = "embedded" if named_as == starts_as else "misnamed"
+            expected.append((path, named_as, starts_as, n_payloads, flag))
     assert_same_rows(evidence.disguised_archives(spark, tables), expected)
 
 
@@ -173,9 +187,11 @@ def test_a_second_report_replaces_the_first(spark, tables, tmp_path):
 
 
 def test_payloads_are_exported_once(spark, tables, tmp_path):
-    places = [(row.path, brute_force.place(row.prefix, row.offset), row.artifact) for row in file_findings(tables) if row.size]
+    containers = [row for row in file_findings(tables) if row.size]
+    places = [(row.path, brute_force.place(row.prefix, row.offset), row.artifact) for row in containers]
     sizes = {row.artifact: row.size for row in file_findings(tables)}
-    expected = [(key, sizes[key], len(rows), *min(rows)[:2]) for key, rows in grouped(places, lambda row: row[2]).items()]
+    by_hash = grouped(places, lambda row: row[2])
+    expected = [(key, sizes[key], len(rows), *min(rows)[:2]) for key, rows in by_hash.items()]
     for _ in range(2):
         assert_same_rows(evidence.export_payloads(spark, tables, str(tmp_path)), expected)
     stored = rows_of(jobs.payload_store(spark, str(tmp_path)).read())

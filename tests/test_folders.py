@@ -35,7 +35,8 @@ def folder(tmp_path_factory):
 
 @pytest.mark.parametrize("scheme, entries_per_task", [("", 1000), ("file:", 1), ("file://", 3)])
 def test_listing_finds_every_file_under_its_exact_name(spark, folder, scheme, entries_per_task):
-    assert_same_rows(list_files(spark, scheme + folder, entries_per_task), [(path, len(data)) for path, data in FILES.items()])
+    listed = list_files(spark, scheme + folder, entries_per_task)
+    assert_same_rows(listed, [(path, len(data)) for path, data in FILES.items()])
 
 
 def test_ranges_are_read_with_their_margins(spark, folder):
@@ -57,7 +58,12 @@ def test_findings_do_not_depend_on_the_range_size(spark, folder, tmp_path, range
 
 @pytest.mark.parametrize(
     "caps, names",
-    [({"max_files": 2}, "ab"), ({"max_files": 0}, ""), ({"max_bytes": 9}, "a"), ({"max_files": 3, "max_bytes": 10}, "ab")],
+    [
+        ({"max_files": 2}, "ab"),
+        ({"max_files": 0}, ""),
+        ({"max_bytes": 9}, "a"),
+        ({"max_files": 3, "max_bytes": 10}, "ab"),
+    ],
 )
 def test_caps_take_files_in_path_order(spark, tmp_path, caps, names):
     (tmp_path / "in").mkdir()
@@ -88,7 +94,8 @@ def test_offsets_beyond_two_gibibytes(spark, tmp_path):
         file.seek(2**31 - 5)
         file.write(b"far@example.com")
     ranges = scheduling.file_ranges(list_files(spark, str(tmp_path)), 32 << 20).repartition(8)
-    assert_same_rows(scan_file_ranges(ranges, str(tmp_path)), [("sparse", "", 2**31 - 5, "email", "far@example.com", 0, None)])
+    findings = scan_file_ranges(ranges, str(tmp_path))
+    assert_same_rows(findings, [("sparse", "", 2**31 - 5, "email", "far@example.com", 0, None)])
 
 
 def test_the_scan_command_stores_findings_and_reports_its_total(spark, folder, tmp_path, capsys):
@@ -122,4 +129,5 @@ def test_wrong_arguments_are_refused_before_anything_is_written(spark, folder, t
 @pytest.mark.parametrize("plan", ["audit_runs", "load_reports"])
 def test_the_run_command_stores_a_plans_result(spark, handmade_tables, tmp_path, plan):
     cli.main(["run", plan, handmade_tables, str(tmp_path)])
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/result/000001-full"), cli.plans_by_name()[plan](spark, handmade_tables))
+    stored = spark.read.parquet(f"{tmp_path}/result/000001-full")
+    assert_same_rows(stored, cli.plans_by_name()[plan](spark, handmade_tables))

@@ -67,7 +67,7 @@ def test_findings_are_whole_however_many_tiles_they_span(spark):
         "endless name": gzip_of(b"", flags=8)[:10] + b"\xff" * 50_000,
     }
     rng = random.Random(5)
-    reads = [read for path, data in long_things.items() for read in cut_into_reads(path, data, [1, 5000, 333], 2**32 - 7)]
+    reads = [read for thing in long_things.items() for read in cut_into_reads(*thing, [1, 5000, 333], 2**32 - 7)]
     reads += [read for read in cut_into_reads("gap", gzip_of(mailbox(2000)), [3600]) if read[1] != 36_000]
     rng.shuffle(reads)
     scanned = scan_tiles(frame(spark, "image_ranges", reads + reads[::3]), tiling=SMALL_TILES)
@@ -87,14 +87,16 @@ def test_scan_recursive(spark, tables):
 
 def test_absolute_offsets(spark, handmade_tables):
     placed = [(*row, brute_force.place(row.prefix, row.offset)) for row in image_findings(handmade_tables)]
-    assert_same_rows(images.absolute_offsets(spark, handmade_tables), [(*row, int(row[-1].split("-")[0])) for row in placed])
+    expected = [(*row, int(row[-1].split("-")[0])) for row in placed]
+    assert_same_rows(images.absolute_offsets(spark, handmade_tables), expected)
 
 
 def test_range_report(spark, tables):
     def reading_order(row):
         return [int(number) for number in brute_force.place(row.prefix, row.offset).split("-")[::2]]
 
-    ranges = range_findings(tables) | {(row.path, row.offset): [row] for row in brute_force.unreadable(reads_of(tables))}
+    errors = {(row.path, row.offset): [row] for row in brute_force.unreadable(reads_of(tables))}
+    ranges = range_findings(tables) | errors
     expected = [
         (*key, "".join(brute_force.report_line(row) + "\n" for row in sorted(findings, key=reading_order)))
         for key, findings in ranges.items()
@@ -119,7 +121,8 @@ def test_range_entropy(spark, tables):
     for key, data in brute_force.range_contents(reads_of(tables)).items():
         if data:
             entropy = sum(n / len(data) * math.log2(len(data) / n) for n in Counter(data).values())
-            expected.append((*key, len(set(data)), entropy, "dense" if entropy > 7.5 else "mixed" if entropy else "blank"))
+            area_kind = "dense" if entropy > 7.5 else "mixed" if entropy else "blank"
+            expected.append((*key, len(set(data)), entropy, area_kind))
     assert_same_rows(images.range_entropy(spark, tables), expected)
 
 
@@ -131,8 +134,9 @@ def test_gaps_are_whole_across_blocks(spark, handmade_tables):
 def test_boundary_losses(spark, tables):
     whole = {row[:4]: row.artifact for row in image_findings(tables) if row.kind != "error"}
     alone = {row[:4]: row.artifact for findings in range_findings(tables).values() for row in findings}
+    effects = {(True, False): "lost", (False, True): "invented", (True, True): "altered"}
     expected = [
-        (*key, "lost" if key not in alone else "invented" if key not in whole else "altered", whole.get(key), alone.get(key))
+        (*key, effects[key in whole, key in alone], whole.get(key), alone.get(key))
         for key in whole | alone
         if whole.get(key) != alone.get(key)
     ]
@@ -148,7 +152,8 @@ def test_image_summary(spark, tables):
         emails, containers = findings[path, "email"], findings[path, "zip"] + findings[path, "gzip"]
         counts = len(emails), len({row.artifact.lower() for row in emails}), len(containers)
         max_depth = max((row.depth for row in emails + containers), default=None)
-        expected.append((path, size, len(findings[path, "error"]), *counts, sum(not row.size for row in containers), max_depth))
+        n_failed = sum(not row.size for row in containers)
+        expected.append((path, size, len(findings[path, "error"]), *counts, n_failed, max_depth))
     assert_same_rows(images.image_summary(spark, tables), expected)
 
 
@@ -225,7 +230,8 @@ def test_scan_keywords(spark, tables):
 
 def test_a_long_keyword_list_is_divided_over_several_scans(spark, handmade_tables):
     reads, terms = (read_table(spark, handmade_tables, name) for name in ("image_ranges", "watch_terms"))
-    assert_same_rows(watchlists.scan_keywords(reads, terms, SMALL_TILES, bytes_per_scan=200), keyword_hits(handmade_tables))
+    hits = watchlists.scan_keywords(reads, terms, SMALL_TILES, bytes_per_scan=200)
+    assert_same_rows(hits, keyword_hits(handmade_tables))
 
 
 def test_prior_sightings(spark, tables):
@@ -247,7 +253,8 @@ def test_a_resumed_scan_equals_an_unbroken_one(spark, tables):
     expected = []
     for key, data in brute_force.range_contents(reads_of(tables)).items():
         kinds = Counter(row.kind for row in range_findings(tables).get(key, []))
-        expected.append((*key, "done" if data else "failed", len(data or b""), kinds["email"], kinds["zip"] + kinds["gzip"]))
+        counts = kinds["email"], kinds["zip"] + kinds["gzip"]
+        expected.append((*key, "done" if data else "failed", len(data or b""), *counts))
     assert_same_rows(images.resume_scan(spark, tables), expected)
 
 

@@ -41,7 +41,7 @@ def assert_ranks(ranks, graph):
     scores = dict.fromkeys(graph, 1 / len(graph))
     for _ in range(20):
         scores = {
-            node: 0.15 / len(graph) + 0.85 * sum(scores[other] * weight / strengths[other] for other, weight in links.items())
+            node: 0.15 / len(graph) + 0.85 * sum(scores[other] * links[other] / strengths[other] for other in links)
             for node, links in graph.items()
         }
     assert_same_rows(ranks, [(node, len(graph[node]), score) for node, score in scores.items()])
@@ -61,12 +61,14 @@ def checked_modularity(division, graph) -> float:
 def test_image_groups(spark, tables):
     graph = adjacency(rows_of(networks.linked_images(spark, tables)))
     groups = {row.path: distances(graph, row.path) for row in table_rows(tables, "archived_findings")}
-    assert_same_rows(networks.image_groups(spark, tables), [(path, min(group), len(group)) for path, group in groups.items()])
+    expected = [(path, min(group), len(group)) for path, group in groups.items()]
+    assert_same_rows(networks.image_groups(spark, tables), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, as_if_large):
     rng = random.Random(2)
-    edges = [(f"chain{n:04}", f"chain{n + 1:04}", 1) for n in range(1500)] + [("hub", f"leaf{n}", 1) for n in range(1000)]
+    edges = [(f"chain{n:04}", f"chain{n + 1:04}", 1) for n in range(1500)]
+    edges += [("hub", f"leaf{n}", 1) for n in range(1000)]
     edges += [(f"x{rng.randrange(900)}", f"x{rng.randrange(900)}", 1) for _ in range(500)] + [("loop", "loop", 1)]
     rng.shuffle(edges)
     rooted = rows_of(components.connected_components(spark.createDataFrame(edges, EDGES).drop("n_pairs")))
@@ -115,7 +117,8 @@ def test_communities_of_awkward_graphs(spark, edges, at_least):
 def test_planted_circles_are_found_whatever_the_row_order(spark, as_if_large):
     edges = [(f"c{circle}.{a}", f"c{circle}.{b}", 3) for circle in range(12) for a, b in combinations(range(5), 2)]
     edges += [(f"c{circle}.0", f"c{(circle + 1) % 12}.1", 1) for circle in range(12)]
-    first, second = (rows_of(communities.address_communities(spark.createDataFrame(rows, EDGES))) for rows in (edges, edges[::-1]))
+    forward, backward = (spark.createDataFrame(rows, EDGES) for rows in (edges, edges[::-1]))
+    first, second = (rows_of(communities.address_communities(graph)) for graph in (forward, backward))
     assert checked_modularity(first, adjacency(edges)) >= 0.85
     assert_same_rows(first, second)
 
@@ -124,7 +127,10 @@ def test_planted_circles_are_found_whatever_the_row_order(spark, as_if_large):
 def test_similar_images_misses_no_pair(spark, as_if_large, threshold):
     rng = random.Random(4)
     books = [rng.sample(range(400), rng.randrange(4, 30)) for _ in range(40)]
-    images = {f"i{n}": set(rng.choice(books)[rng.randrange(3) :] + rng.sample(range(400), rng.choice([0, 0, 3, 9]))) for n in range(200)}
+    images = {
+        f"i{n}": set(rng.choice(books)[rng.randrange(3) :] + rng.sample(range(400), rng.choice([0, 0, 3, 9])))
+        for n in range(200)
+    }
     expected = [
         (a, b, len(images[a] & images[b]), len(images[a] & images[b]) / len(images[a] | images[b]))
         for a, b in combinations(sorted(path for path in images if len(images[path]) >= 5), 2)
@@ -168,7 +174,7 @@ def test_identities_join_one_persons_addresses_and_keep_others_apart(spark):
     rows = [archived(path, n, address) for n, (path, address) in enumerate(sightings)]
     resolved = rows_of(identities.resolve_identities(frame(spark, "archived_findings", rows * 2)))
     people["jane.doe@elsewhere.test"] = []
-    expected = [(address.lower(), name, len(others) + 1) for name, others in people.items() for address in [name, *others]]
+    expected = [(form.lower(), name, len(others) + 1) for name, others in people.items() for form in [name, *others]]
     assert_same_rows([(row.address, row.identity, row.n_addresses) for row in resolved], expected)
     relations = Counter(row.relation for row in resolved if row.identity == jane)
     assert relations == {"self": 1, "variant": 2, "cut_off": 3, "other_mailbox": 1}

@@ -65,20 +65,14 @@ def test_read_progress(spark, tables, feed):
     for start, reads in grouped(set(table_rows(tables, "image_ranges")), hour).items():
         sizes = [read.range_length for read in reads if len(read.content or b"") == read.range_length]
         expected.append((start, len(reads), len(reads) - len(sizes), sum(sizes), len({read.path for read in reads})))
-    assert_same_rows(monitors.progress_table(spark, feed("image_ranges", monitors.follow_read_progress)).read(), expected)
+    folder = feed("image_ranges", monitors.follow_read_progress)
+    assert_same_rows(monitors.progress_table(spark, folder).read(), expected)
 
 
 def test_watchlist_alerts(spark, tables, feed):
-    hits = [
-        (term_id, read.path, read.read_at, finding[1:3])
-        for read in table_rows(tables, "image_ranges")
-        if len(read.content or b"") == read.range_length
-        for term_id, finding in brute_force.watched(tables, brute_force.scan(read.path, read.content, read.range_start))
-    ]
-    expected = [(*min(rows)[:3], len({row[3] for row in rows})) for rows in grouped(hits, lambda hit: hit[:2]).values()]
     terms = read_table(spark, tables, "watch_terms")
     folder = feed("image_ranges", lambda reads, folder: monitors.raise_watchlist_alerts(reads, terms, folder))
-    assert_same_rows(monitors.alerts_table(spark, folder).read(), expected)
+    assert_same_rows(monitors.alerts_table(spark, folder).read(), brute_force.alerts(tables))
 
 
 def test_address_index(spark, tables, feed):
@@ -87,4 +81,5 @@ def test_address_index(spark, tables, feed):
     for address, rows in grouped(emails, lambda row: row.artifact.lower()).items():
         sightings = sorted((row.scanned_at, row.path) for row in rows)
         expected.append((address, sightings[0][0], sightings[-1][0], sightings[0][1], len({row.path for row in rows})))
-    assert_same_rows(monitors.address_index_table(spark, feed("archived_findings", monitors.index_addresses)).read(), expected)
+    folder = feed("archived_findings", monitors.index_addresses)
+    assert_same_rows(monitors.address_index_table(spark, folder).read(), expected)
