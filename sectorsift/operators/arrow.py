@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 _BATCH_ROWS = 8192
 _BATCH_BYTES = 16 << 20
+_REMEMBERED_ROWS = 100_000
 
 
 def arrow_schema_of(schema: str | StructType) -> pa.Schema:
@@ -47,14 +48,19 @@ def flat_map(
     arguments: Sequence[Column | str],
     generate: Callable[..., Iterable[tuple]],
     fields: str,
+    n_identifying: int = 0,
 ) -> DataFrame:
-    """Give one row, of the `keep` columns and `fields`, per tuple that `generate(*arguments)` yields."""
+    """Give one row, of the `keep` columns and `fields`, per tuple that `generate(*arguments)` yields.
+
+    Rows that agree in the first `n_identifying` columns are copies. A task skips the copies of rows that it
+    has seen lately, which saves work but is no substitute for deduplicating the result.
+    """
     n_kept = len(keep)
     selected = rows.select(*keep, *arguments)
     kept_fields = selected.schema.toNullable().fields[:n_kept]
 
     def expand(inputs: Iterator[tuple]) -> Iterator[tuple]:
-        for row in inputs:
+        for row in _without_recent_copies(inputs, n_identifying) if n_identifying else inputs:
             kept = row[:n_kept]
             for generated in generate(*row[n_kept:]):
                 yield kept + generated
@@ -63,6 +69,16 @@ def flat_map(
     return map_partitions(numbered, expand, StructType(kept_fields + StructType.fromDDL(fields).fields))
 
 
+def _without_recent_copies(rows: Iterator[tuple], n_identifying: int) -> Iterator[tuple]:
+    seen = set()
+    for row in rows:
+        if row[:n_identifying] not in seen:
+            if len(seen) >= _REMEMBERED_ROWS:
+                seen.clear()
+            seen.add(row[:n_identifying])
+            yield row
+
+
 def _values(column: pa.Array) -> list:
     # The way through NumPy is four times faster, but would turn nulls into NaN and lists into arrays.
     if column.null_count or pa.types.is_nested(column.type) or pa.types.is_temporal(column.type):

@@ -36,7 +36,8 @@ TILE_SCAN_SCHEMA = f"path string, tile bigint, {FINDING_FIELDS}"
 # bytes from `byte_offset` on, beyond its margin.
 FOLLOWED = "followed"
 
-_REACH_GROWTH = 10
+# With the default tiles, the second follow-up reaches past any stream that stays within the payload limit.
+_REACH_GROWTH = 5
 
 Finisher = Callable[[str, int, Iterable[bytes]], Iterable[Finding]]
 

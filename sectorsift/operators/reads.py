@@ -60,11 +60,12 @@ def flat_map_ranges(
     """
     keep = [
         *RANGE_KEY,
-        is_complete().alias("_is_complete"),
         F.unix_micros("read_at").alias("_time"),
+        is_complete().alias("_is_complete"),
         F.monotonically_increasing_id().alias("_copy"),
     ]
-    rows = flat_map(reads, keep, [F.when(is_complete(), F.col("content")), *arguments], generate, fields)
+    content = F.when(is_complete(), F.col("content"))
+    rows = flat_map(reads, keep, [content, *arguments], generate, fields, n_identifying=3)
     best_first = Window.partitionBy(*RANGE_KEY).orderBy(F.desc("_is_complete"), F.desc("_time"), "_copy")
     best = rows.withColumn("_rank", F.rank().over(best_first)).where("_rank = 1")
     return best.drop("_rank", "_is_complete", "_time", "_copy")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,10 @@ from sectorsift.operators.images import sweep_images
 from sectorsift.operators.joins import lookup_join
 from sectorsift.operators.tiles import TILE_KEY, Tiling
 
+# Noise decodes cleanly for a few bytes now and then, but hardly ever for this many.
 MIN_STREAM_BYTES = 24
 
+_GZIP_HEADER_BYTES = 10
 # A flush marker, or a gzip header with reserved flags: a block of any type may follow on the next byte.
 _BEFORE_BLOCK = re.compile(rb"\x00\x00\xff\xff|\x1f\x8b\x08[\x20-\xff].{6}", re.DOTALL)
 
@@ -54,22 +57,28 @@ def salvage_damaged_streams(reads: DataFrame, tiling: Tiling = Tiling()) -> Data
 
 
 def _salvage_view(view: View) -> Iterator[Finding]:
-    base, data, start, end, is_cut = view
-    entries = heapq.merge(
-        sorted(find_signatures(data, SIGNATURES, start, end)),
+    """Go through the view in order, searching only the bytes that no earlier stream has used."""
+    base, data, position, end, is_cut = view
+    for stop, container_kind in [*sorted(find_signatures(data, SIGNATURES, position, end)), (end, None)]:
+        for offset, kind in chain(_possible_blocks(data, position, stop), [(stop, container_kind)]):
+            if not position <= offset < end:
+                continue
+            status, output, n_used = _decode(kind, chunks_from(data, offset))
+            if is_cut and status == TRUNCATED:
+                yield "", base + offset, kind, None, 0, None
+                return
+            if _is_stream(kind, status, output, n_used):
+                yield from _recovered(base + offset, output, n_used)
+                position = offset + n_used
+
+
+def _possible_blocks(data: bytes, start: int, end: int) -> Iterator[tuple[int, str]]:
+    """The offsets at which a block may start, each with the evidence and the bit, like `dynamic 3`."""
+    marks = _BEFORE_BLOCK.finditer(data, max(start - _GZIP_HEADER_BYTES, 0), end - 1)
+    return heapq.merge(
         ((offset, f"dynamic {bit}") for offset, bit in dynamic_block_starts(data, start, end)),
-        ((mark.end(), "guessed 0") for mark in _BEFORE_BLOCK.finditer(data, 0, end - 1)),
+        ((mark.end(), "guessed 0") for mark in marks),
     )
-    for offset, kind in entries:
-        if offset < start:
-            continue
-        status, output, n_used = _decode(kind, chunks_from(data, offset))
-        if is_cut and status == TRUNCATED:
-            yield "", base + offset, kind, None, 0, None
-            return
-        if _is_stream(kind, status, output, n_used):
-            yield from _recovered(base + offset, output, n_used)
-            start = offset + n_used
 
 
 def _salvage_long_stream(kind: str, offset: int, chunks: Iterable[bytes]) -> Iterator[Finding]:

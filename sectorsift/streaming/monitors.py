@@ -61,10 +61,11 @@ def raise_watchlist_alerts(
     """
     findings = flat_map(
         reads.where(is_complete()),
-        ["path", F.unix_micros("read_at").alias("time")],
+        ["path", "range_start", F.unix_micros("read_at").alias("time")],
         ["content", "range_start"],
         lambda content, range_start: scan_bytes(content, rules, range_start),
         FINDING_FIELDS,
+        n_identifying=3,
     )
     # Each hit states two facts, where it lies and when it was read, so that re-reads add no places.
     facts = watchlist_hits(findings, watch_terms).selectExpr(
