@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorsift.operators.joins import lookup_join
-from sectorsift.sources.scratch import checkpoint_measured
+from sectorsift.common.joins import lookup_join
+from sectorsift.common.scratch import checkpoint_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

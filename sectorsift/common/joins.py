@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
-from sectorsift.sources.scratch import checkpoint_measured
+from sectorsift.common.scratch import checkpoint_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SHARD = 256

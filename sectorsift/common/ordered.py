@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorsift.sources.scratch import checkpoint
+from sectorsift.common.scratch import checkpoint
 
 
 def with_sum_before(rows: DataFrame, order_by: str, value: Column, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from sectorsift.sources import hadoop
+from sectorsift.common import hadoop
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorsift.functions.descent import DEFAULT_RULES, SCANNERS, ScanRules
+from sectorsift.common.scratch import checkpoint
+from sectorsift.functions.descent import DEFAULT_RULES, SCANNERS, ScanRules, scan_bytes
 from sectorsift.operators.classifiers import fit_classifier, with_hit_features
-from sectorsift.operators.reads import RANGE_KEY, is_complete
-from sectorsift.operators.scan import account_for_ranges
+from sectorsift.operators.reads import RANGE_KEY, flat_map_ranges, is_complete
 from sectorsift.sources.store import StoredTable, publish
 
 
@@ -20,19 +23,22 @@ def sample_triage(reads: DataFrame, folder: str, one_in: int = 10, rules: ScanRu
     The draw hashes path and start, so it is repeatable and blind to the bytes. The drawn ranges and
     their counts are stored under `folder`.
     """
-    complete = reads.where(is_complete())
-    scanned = account_for_ranges(complete.where(F.pmod(F.xxhash64(*RANGE_KEY), one_in) == 0), rules)
-    counts = [F.expr(f"count_if(artifact_class = '{kind}') AS n_{kind}") for kind in SCANNERS]
-    drawn = publish(scanned.groupBy(*RANGE_KEY).agg(*counts), folder)
+
+    def count_findings(content: bytes | None) -> Iterator[tuple]:
+        found = Counter(kind for _, _, kind, *_ in scan_bytes(content, rules)) if content else Counter()
+        yield content is not None, *(found[kind] for kind in SCANNERS)
+
+    # Ranges that are not drawn go on without their bytes, so that the same pass also counts the population.
+    drawn_content = F.when(F.pmod(F.xxhash64(*RANGE_KEY), one_in) == 0, F.col("content"))
+    population = reads.where(is_complete()).withColumn("content", drawn_content)
+    fields = ", ".join(["is_drawn boolean", *(f"n_{kind} bigint" for kind in SCANNERS)])
+    ranges = checkpoint(flat_map_ranges(population, count_findings, fields))
+    publish(ranges.where("is_drawn").drop("is_drawn"), folder)
+
     sums = [F.expr(f"coalesce(sum(n_{kind}), 0) AS {kind}") for kind in SCANNERS]
-    totals = drawn.agg(F.count("*").alias("n_sampled"), *sums)
-    return totals.unpivot("n_sampled", list(SCANNERS), "artifact_class", "n_found").select(
-        "artifact_class",
-        complete.agg(F.count_distinct(*RANGE_KEY)).scalar().alias("n_ranges"),
-        "n_sampled",
-        "n_found",
-        (F.col("n_found") * one_in).alias("approx_findings"),
-    )
+    totals = ranges.agg(F.count("*").alias("n_ranges"), F.count_if("is_drawn").alias("n_sampled"), *sums)
+    by_class = totals.unpivot(["n_ranges", "n_sampled"], list(SCANNERS), "artifact_class", "n_found")
+    return by_class.withColumn("approx_findings", F.col("n_found") * one_in)
 
 
 def train_hit_classifier(reviews: DataFrame, folder: str) -> None:

@@ -7,12 +7,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sectorsift.common.arrow import map_partitions
+from sectorsift.common.scratch import spill
 from sectorsift.functions import columns as C
 from sectorsift.functions.containers import OK
 from sectorsift.functions.descent import DEFAULT_RULES, ScanRules, walk
-from sectorsift.operators.arrow import map_partitions
 from sectorsift.operators.scan import FINDINGS_SCHEMA, scan_contents, with_content
-from sectorsift.sources.scratch import spill
 from sectorsift.sources.store import StoredTable, publish
 
 _REMEMBERED_HASHES = 100_000

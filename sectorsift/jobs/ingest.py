@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorsift.operators.joins import lookup_join
+from sectorsift.common.joins import lookup_join
+from sectorsift.common.scratch import checkpoint
 from sectorsift.operators.reads import RANGE_KEY, is_complete, latest_reads
 from sectorsift.operators.reports import parse_report_lines, reported_findings
-from sectorsift.sources.scratch import checkpoint
 from sectorsift.sources.store import StoredTable, publish
 from sectorsift.sources.tables import SCHEMAS
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.scratch import checkpoint
 from sectorsift.functions.columns import FINDING_KEY
 from sectorsift.operators.archive import latest_findings
 from sectorsift.operators.hash_lists import clean_hashes, refilter_findings, stop_list, widespread_payloads
-from sectorsift.sources.scratch import checkpoint
 from sectorsift.sources.store import StoredTable, publish
 from sectorsift.sources.tables import SCHEMAS
 

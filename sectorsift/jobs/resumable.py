@@ -7,9 +7,9 @@ from itertools import islice, zip_longest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorsift.common.joins import lookup_join
 from sectorsift.functions import columns as C
 from sectorsift.functions.descent import DEFAULT_RULES, ScanRules
-from sectorsift.operators.joins import lookup_join
 from sectorsift.operators.reads import RANGE_KEY
 from sectorsift.operators.scan import FINDINGS_SCHEMA, SCANNED, account_for_ranges
 from sectorsift.sources.store import StoredTable

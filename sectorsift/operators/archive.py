@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorsift.common.joins import lookup_join, skew_join
+from sectorsift.common.scratch import checkpoint
 from sectorsift.functions import columns as C
-from sectorsift.operators.joins import lookup_join, skew_join
-from sectorsift.sources.scratch import checkpoint
 
 
 def latest_runs(archive: DataFrame) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.scratch import checkpoint, checkpoint_measured
 from sectorsift.functions.containers import SIGNATURES
 from sectorsift.functions.descent import DEFAULT_RULES, scan_bytes
 from sectorsift.operators.reads import RANGE_KEY, byte_entropy, flat_map_ranges, is_complete
-from sectorsift.sources.scratch import checkpoint, checkpoint_measured
 
 SECTOR_BYTES = 512
 N_HASHED_FEATURES = 1 << 14

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sectorsift.sources.scratch import checkpoint, checkpoint_measured
+from sectorsift.common.scratch import checkpoint, checkpoint_measured
 
 SHARES = {
     "raw_email_share": "artifact_class = 'email' AND recursion_prefix = ''",

@@ -7,9 +7,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.joins import Lookup, lookup_join
+from sectorsift.common.scratch import checkpoint, checkpoint_measured, spill, spill_measured
 from sectorsift.operators.contacts import both_directions
-from sectorsift.operators.joins import Lookup, lookup_join
-from sectorsift.sources.scratch import checkpoint, checkpoint_measured, spill, spill_measured
 
 MIN_MODULARITY_GAIN = 0.02
 

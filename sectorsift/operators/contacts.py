@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorsift.operators.joins import Lookup, lookup_join
+from sectorsift.common.joins import Lookup, lookup_join
+from sectorsift.common.scratch import checkpoint
 from sectorsift.operators.watchlists import clean_terms
-from sectorsift.sources.scratch import checkpoint
 
 MAX_CONTACT_DISTANCE = 256
 LINKS_PER_SHARD = 100_000

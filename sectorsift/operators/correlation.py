@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorsift.common.components import connected_components
+from sectorsift.common.joins import Lookup, lookup_join, skew_join
+from sectorsift.common.scratch import checkpoint
 from sectorsift.functions import columns as C
 from sectorsift.operators.archive import image_addresses, sighted_addresses, with_case
-from sectorsift.operators.components import connected_components
-from sectorsift.operators.joins import Lookup, lookup_join, skew_join
-from sectorsift.sources.scratch import checkpoint
 
 MAX_IMAGES_OF_RARE_ADDRESS = 10
 

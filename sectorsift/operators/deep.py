@@ -16,6 +16,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.arrow import flat_map
+from sectorsift.common.joins import skew_join
+from sectorsift.common.scratch import spill_measured
 from sectorsift.functions.columns import FINDING_COLUMNS
 from sectorsift.functions.descent import (
     DEFAULT_RULES,
@@ -26,10 +29,7 @@ from sectorsift.functions.descent import (
     text_findings,
     walk,
 )
-from sectorsift.operators.arrow import flat_map
-from sectorsift.operators.joins import skew_join
 from sectorsift.operators.scan import with_content
-from sectorsift.sources.scratch import spill_measured
 
 DEEP_SCAN_DEPTH = 32
 

@@ -9,12 +9,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.arrow import flat_map
+from sectorsift.common.joins import Lookup
 from sectorsift.functions import columns as C
 from sectorsift.functions.addresses import find_addresses
 from sectorsift.functions.containers import SIGNATURES, Cursor, chunks_from, unpack
 from sectorsift.functions.descent import DEFAULT_RULES, ScanRules, searched_buffers
-from sectorsift.operators.arrow import flat_map
-from sectorsift.operators.joins import Lookup
 from sectorsift.operators.scan import with_content
 
 CONTEXT_BYTES = 16

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.joins import lookup_join, skew_join
 from sectorsift.functions import columns as C
 from sectorsift.operators.archive import with_case
-from sectorsift.operators.joins import lookup_join, skew_join
 
 MIN_CASES_FOR_STOP_LIST = 3
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.components import connected_components
+from sectorsift.common.joins import lookup_join, skew_join
+from sectorsift.common.scratch import checkpoint
 from sectorsift.operators.archive import sighted_addresses
-from sectorsift.operators.components import connected_components
-from sectorsift.operators.joins import lookup_join, skew_join
 from sectorsift.operators.mailboxes import fragment_pairs
-from sectorsift.sources.scratch import checkpoint
 
 # Host names that stand before a mail domain without changing whose mailbox it is.
 MAIL_HOSTS = ("imap", "mail", "mx", "pop", "smtp", "webmail")

@@ -13,6 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.joins import Lookup
+from sectorsift.common.scratch import spill_measured
 from sectorsift.functions.addresses import MIN_MARGIN_BYTES
 from sectorsift.functions.columns import FINDING_COLUMNS
 from sectorsift.functions.descent import (
@@ -25,10 +27,8 @@ from sectorsift.functions.descent import (
     finish,
     scan_view,
 )
-from sectorsift.operators.joins import Lookup
 from sectorsift.operators.scan import SCANNED, error_finding, scanned_marker
 from sectorsift.operators.tiles import TILE_KEY, Pieces, Tiling, cut_into_tiles, map_in_order, pieces_of, stitch
-from sectorsift.sources.scratch import spill_measured
 
 TILE_SCAN_SCHEMA = f"path string, tile bigint, {FINDING_FIELDS}"
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sectorsift.operators.joins import lookup_join, skew_join
-from sectorsift.sources.scratch import checkpoint
+from sectorsift.common.joins import lookup_join, skew_join
+from sectorsift.common.scratch import checkpoint
 
 # An address on more than this share of the images belongs to a vendor rather than to a person.
 COMMON_SHARE = 0.25

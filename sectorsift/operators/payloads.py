@@ -7,10 +7,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.arrow import flat_map
 from sectorsift.functions import columns as C
 from sectorsift.functions.containers import OK, SIGNATURES, TOO_LARGE
 from sectorsift.functions.descent import DEFAULT_RULES, MAX_DEPTH, ScanRules, walk
-from sectorsift.operators.arrow import flat_map
 from sectorsift.operators.scan import with_content
 
 NAME_ENDINGS = {"gzip": ("gz", "tgz"), "zip": ("zip", "jar", "docx")}

@@ -11,10 +11,10 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.joins import lookup_join
+from sectorsift.common.scratch import checkpoint_measured
 from sectorsift.functions import columns as C
 from sectorsift.operators.hash_lists import clean_hashes
-from sectorsift.operators.joins import lookup_join
-from sectorsift.sources.scratch import checkpoint_measured
 
 BYTES_PER_HASH = 3
 WORDS_PER_SHARD = 1024

@@ -12,10 +12,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorsift.operators.arrow import flat_map
-from sectorsift.operators.joins import Lookup
-from sectorsift.operators.ordered import with_max_before
-from sectorsift.sources.scratch import checkpoint
+from sectorsift.common.arrow import flat_map
+from sectorsift.common.joins import Lookup
+from sectorsift.common.ordered import with_max_before
+from sectorsift.common.scratch import checkpoint
 
 RANGE_KEY = ("path", "range_start")
 DENSE_BITS_PER_BYTE = 7.5

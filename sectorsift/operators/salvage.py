@@ -15,13 +15,13 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.joins import lookup_join
 from sectorsift.functions import columns as C
 from sectorsift.functions.addresses import find_addresses
 from sectorsift.functions.containers import OK, SIGNATURES, TRUNCATED, Cursor, chunks_from, find_signatures, unpack
 from sectorsift.functions.descent import DEFAULT_RULES, Finding, OutOfReach, View, searched_buffers
 from sectorsift.functions.recovery import UNKNOWN, dynamic_block_starts, inflate_from_bit
 from sectorsift.operators.images import sweep_images
-from sectorsift.operators.joins import lookup_join
 from sectorsift.operators.tiles import TILE_KEY, Tiling
 
 # Noise decodes cleanly for a few bytes now and then, but hardly ever for this many.

@@ -13,6 +13,7 @@ from dataclasses import replace
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from sectorsift.common.arrow import flat_map
 from sectorsift.functions.columns import FINDING_COLUMNS
 from sectorsift.functions.descent import (
     DEFAULT_RULES,
@@ -23,7 +24,6 @@ from sectorsift.functions.descent import (
     scan_bytes,
     scan_view,
 )
-from sectorsift.operators.arrow import flat_map
 from sectorsift.operators.reads import flat_map_ranges, is_complete
 from sectorsift.sources.folders import MARGIN_BYTES, Folder, read_view
 

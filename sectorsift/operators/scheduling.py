@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorsift.operators.ordered import with_sum_before
+from sectorsift.common.ordered import with_sum_before
 
 DEFAULT_BLOCK_BYTES = 128 << 20
 MIN_BLOCK_BYTES = 1 << 20

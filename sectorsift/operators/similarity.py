@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorsift.operators.joins import Lookup, fan_out_join, lookup_join
+from sectorsift.common.joins import Lookup, fan_out_join, lookup_join
+from sectorsift.common.scratch import checkpoint
 from sectorsift.operators.mailboxes import address_spread
-from sectorsift.sources.scratch import checkpoint
 
 _BANDS_PER_DOUBLING = 16
 

@@ -12,9 +12,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.arrow import map_partitions
+from sectorsift.common.joins import Lookup
 from sectorsift.functions.descent import View
-from sectorsift.operators.arrow import map_partitions
-from sectorsift.operators.joins import Lookup
 from sectorsift.operators.reads import is_complete, thin_crowded_ranges
 
 TILE_KEY = ("path", "tile")

@@ -11,11 +11,11 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectorsift.common.joins import Lookup, lookup_join
 from sectorsift.functions import columns as C
 from sectorsift.functions.descent import CONTAINERS_ONLY
 from sectorsift.operators.archive import sighted_addresses
 from sectorsift.operators.images import scan_images
-from sectorsift.operators.joins import Lookup, lookup_join
 from sectorsift.operators.tiles import Tiling
 
 KEYWORD_BYTES_PER_SCAN = 1 << 20

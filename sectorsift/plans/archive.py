@@ -6,9 +6,9 @@ import string
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorsift.common.scratch import new_folder
 from sectorsift.jobs import maintenance
 from sectorsift.operators import archive, correlation, identities, mailboxes, watchlists
-from sectorsift.sources.scratch import new_folder
 from sectorsift.sources.tables import read_table
 
 LATEST_FINDINGS_SQL = """

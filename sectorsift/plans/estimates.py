@@ -7,10 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorsift.common.scratch import new_folder
 from sectorsift.functions.columns import payload_md5
 from sectorsift.jobs import estimates
 from sectorsift.operators import archive, classifiers, clustering, prefilter, sketches
-from sectorsift.sources.scratch import new_folder
 from sectorsift.sources.store import publish
 from sectorsift.sources.tables import read_table
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorsift.common.scratch import new_folder
 from sectorsift.functions.addresses import ADDRESS
-from sectorsift.jobs import evidence as jobs
 from sectorsift.jobs import folder_scan
+from sectorsift.jobs import evidence as jobs
 from sectorsift.operators import deep, excerpts, extract, payloads, scan
-from sectorsift.sources.scratch import new_folder
 from sectorsift.sources.tables import read_spread, read_table
 
 SCANNER_SETTINGS = (("email",), ("email", "gzip"), ("email", "zip"), ("gzip", "zip"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorsift.common.scratch import new_folder
 from sectorsift.functions.descent import CONTAINERS_ONLY
 from sectorsift.jobs import ingest
 from sectorsift.jobs.resumable import ResumableScan
@@ -21,7 +22,6 @@ from sectorsift.operators import (
     triage,
     watchlists,
 )
-from sectorsift.sources.scratch import new_folder
 from sectorsift.sources.store import publish
 from sectorsift.sources.tables import read_table
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sectorsift.common.scratch import new_folder
 from sectorsift.functions.addresses import ADDRESS
 from sectorsift.jobs import ingest
 from sectorsift.operators import reports
-from sectorsift.sources.scratch import new_folder
 from sectorsift.sources.tables import read_table
 
 

@@ -1 +1 @@
-"""Where data comes from and goes to: input tables, evidence folders, stored results and scratch space."""
+"""Where data comes from and goes to: input tables, evidence folders and stored results."""

@@ -18,9 +18,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorsift.common.arrow import flat_map, map_partitions
+from sectorsift.common.scratch import checkpoint_measured
 from sectorsift.functions.descent import View
-from sectorsift.operators.arrow import flat_map, map_partitions
-from sectorsift.sources.scratch import checkpoint_measured
 
 ENTRIES_PER_TASK = 50_000
 MARGIN_BYTES = 4096

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sectorsift.operators.joins import lookup_join
-from sectorsift.sources import hadoop
+from sectorsift.common import hadoop
+from sectorsift.common.joins import lookup_join
 
 MAX_MERGES = 32
 

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sectorsift.common.arrow import flat_map
 from sectorsift.functions.descent import DEFAULT_RULES, FINDING_FIELDS, ScanRules, scan_bytes
 from sectorsift.operators.archive import sighted_addresses
-from sectorsift.operators.arrow import flat_map
 from sectorsift.operators.reads import is_complete
 from sectorsift.operators.watchlists import watchlist_hits
 from sectorsift.sources.store import StoredTable

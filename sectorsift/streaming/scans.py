@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sectorsift.common.joins import Lookup
 from sectorsift.functions.descent import DEFAULT_RULES, ScanRules
 from sectorsift.operators.images import FOLLOWED, TILE_SCAN_SCHEMA, findings_only, scan_tiles
-from sectorsift.operators.joins import Lookup
 from sectorsift.operators.scan import FINDINGS_SCHEMA, scan_contents
 from sectorsift.operators.tiles import TILE_KEY, Tiling
 from sectorsift.sources.store import StoredTable

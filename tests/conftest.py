@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from sectorsift.operators import joins
+from sectorsift.common import joins
 from sectorsift.session import build_session
 from tests import odd_tables
 

@@ -8,8 +8,9 @@ from itertools import combinations
 
 import pytest
 
+from sectorsift.common import components
+from sectorsift.operators import communities, contacts, identities, mailboxes, similarity
 from sectorsift.operators import archive as archive_operators
-from sectorsift.operators import communities, components, contacts, identities, mailboxes, similarity
 from sectorsift.plans import archive, networks
 from sectorsift.sources.tables import read_table
 from tests import brute_force

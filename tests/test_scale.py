@@ -10,14 +10,14 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from sectorsift.operators import joins
+from sectorsift.common import joins
+from sectorsift.common.ordered import with_sum_before
+from sectorsift.common.scratch import shared_folder
 from sectorsift.operators.images import scan_images
-from sectorsift.operators.ordered import with_sum_before
 from sectorsift.operators.reads import thin_crowded_ranges
 from sectorsift.operators.scan import scan_ranges_alone
 from sectorsift.operators.tiles import TILE_KEY, Tiling, cut_into_tiles, pieces_of
 from sectorsift.plans import images
-from sectorsift.sources.scratch import shared_folder
 from sectorsift.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, executed_plan, rows_of
