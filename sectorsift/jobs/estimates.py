@@ -38,7 +38,8 @@ def sample_triage(reads: DataFrame, folder: str, one_in: int = 10, rules: ScanRu
     sums = [F.expr(f"coalesce(sum(n_{kind}), 0) AS {kind}") for kind in SCANNERS]
     totals = ranges.agg(F.count("*").alias("n_ranges"), F.count_if("is_drawn").alias("n_sampled"), *sums)
     by_class = totals.unpivot(["n_ranges", "n_sampled"], list(SCANNERS), "artifact_class", "n_found")
-    return by_class.withColumn("approx_findings", F.col("n_found") * one_in)
+    estimate = (F.col("n_found") * one_in).alias("approx_findings")
+    return by_class.select("artifact_class", "n_ranges", "n_sampled", "n_found", estimate)
 
 
 def train_hit_classifier(reviews: DataFrame, folder: str) -> None:

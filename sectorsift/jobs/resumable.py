@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import islice, zip_longest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +36,8 @@ class ResumableScan:
         """
         finished = self.table.read().where(_IS_PROGRESS).select(*RANGE_KEY)
         pending = reads.select(*RANGE_KEY).distinct().join(finished, list(RANGE_KEY), "left_anti")
-        sample = sorted(pending.orderBy(F.xxhash64(*RANGE_KEY)).limit(n_slices * _SAMPLES_PER_SLICE).collect())
-        starts = sorted({sample[len(sample) * n // n_slices] for n in range(n_slices)}) if sample else []
-        slices = list(islice(zip_longest(starts, starts[1:]), stop_after))
-        for start, end in slices:
-            in_slice = F.lit(start == starts[0]) | _from(*start)
-            if end:
-                in_slice &= ~_from(*end)
+        slices = _slices_of(pending, n_slices)[:stop_after]
+        for in_slice in slices:
             todo = lookup_join(reads.where(in_slice), finished.where(in_slice), RANGE_KEY, "left_anti")
             self.table.append(account_for_ranges(todo, self.rules))
         return len(slices)
@@ -65,5 +60,15 @@ class ResumableScan:
         )
 
 
-def _from(path: str, range_start: int) -> Column:
-    return (F.col("path") > path) | ((F.col("path") == path) & (F.col("range_start") >= range_start))
+def _slices_of(ranges: DataFrame, n_slices: int) -> list[Column]:
+    """Conditions that divide the ranges into at most `n_slices` intervals of about equal size."""
+    at_random = ranges.orderBy(F.xxhash64(*RANGE_KEY)).limit(n_slices * _SAMPLES_PER_SLICE)
+    sample = sorted(ranges.orderBy(*RANGE_KEY).limit(1).union(at_random).collect())
+    if not sample:
+        return []
+    path, range_start = map(F.col, RANGE_KEY)
+    from_here_on = [
+        (path > first.path) | ((path == first.path) & (range_start >= first.range_start))
+        for first in sorted({sample[len(sample) * n // n_slices] for n in range(n_slices)})
+    ]
+    return [this & ~following for this, following in pairwise(from_here_on)] + from_here_on[-1:]

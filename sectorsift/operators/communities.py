@@ -47,7 +47,9 @@ def address_communities(edges: DataFrame, min_gain: float = MIN_MODULARITY_GAIN)
 
 def _best_neighbours(links: DataFrame, strengths: Lookup, total: float, pass_no: int) -> DataFrame:
     """One row per community with its inner weight, its best gain, and the `target` it wants to join, if any."""
-    swapped = strengths.join_to(links, ["node"]).toDF("neighbour", "node", "weight", "other_strength")
+    swapped = strengths.join_to(links, ["node"]).selectExpr(
+        "neighbour AS node", "node AS neighbour", "weight", "strength AS other_strength"
+    )
     gain = F.expr(f"weight - double(strength) * other_strength / {total}")
     gains = strengths.join_to(swapped, ["node"]).withColumn("gain", gain)
     best = gains.groupBy("node", "strength").agg(

@@ -9,6 +9,7 @@ place where they occur.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import reduce
@@ -58,18 +59,24 @@ def scan_deeper(files: DataFrame, max_depth: int = DEEP_SCAN_DEPTH, rules: ScanR
 
 
 def _scan_layers(buffers: DataFrame, depth: int, rules: ScanRules, hands_on: bool) -> DataFrame:
-    """The findings of buffers at `depth`, unless that is 0, and the `digest` of each payload left unentered."""
+    """Scan buffers that lie at `depth`, giving findings and, if it `hands_on`, the payloads left unentered.
+
+    Such a payload has a row with its prefix and a `digest` instead of a finding, and travels compressed.
+    Findings of the first pass are those of the standard scan, and are not even looked for.
+    """
+    no_finding, no_payload = (None,) * 5, (None, None)
 
     def scan(data: bytes) -> Iterator[tuple]:
-        sent = set()
-        if depth:
-            yield from ((*finding, None, None) for finding in text_findings(data, rules, "", depth))
+        data, sent = zlib.decompress(data) if depth else data, set()
+        for finding in text_findings(data, rules, "", depth) if depth else ():
+            yield finding + no_payload
         for container in walk(data, rules, "", depth):
-            if depth:
-                yield from ((*finding, None, None) for finding in own_findings(container, rules))
+            for finding in own_findings(container, rules) if depth else ():
+                yield finding + no_payload
             if hands_on and container.payload and container.outcome != KNOWN and not container.is_entered:
                 digest = hashlib.sha256(container.payload).hexdigest()
-                yield container.inner_prefix, *[None] * 5, digest, None if digest in sent else container.payload
+                packed = None if digest in sent else zlib.compress(container.payload, 1)
+                yield container.inner_prefix, *no_finding, digest, packed
                 sent.add(digest)
 
     return flat_map(buffers, ["source"], ["payload"], scan, f"{FINDING_FIELDS}, digest string, payload binary")

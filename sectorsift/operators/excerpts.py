@@ -18,7 +18,7 @@ from sectorsift.functions.descent import DEFAULT_RULES, ScanRules, searched_buff
 from sectorsift.operators.scan import with_content
 
 CONTEXT_BYTES = 16
-REQUESTS_PER_BUNDLE = 4096
+REQUESTS_PER_BUNDLE = 20_000
 
 _ADDRESS_FIELDS = "recursion_prefix string, byte_offset bigint, address string"
 

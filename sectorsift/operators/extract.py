@@ -83,6 +83,7 @@ def _trailing_local_part(text: Column) -> Column:
 
 
 def _signature_marks(kind: str, signature: bytes) -> Column:
+    """A range's evidence for one signature: `n_seen` of its bytes, at the sum of the `step`s so far plus `shift`."""
     size = len(signature)
 
     def mark(step: str, shift: str, n_seen: str) -> str:

@@ -88,6 +88,24 @@ def unreadable_ranges(reads: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_reads(reads: DataFrame) -> DataFrame:
+    """The ranges whose complete reads disagree, a sign of failing media or of an image changed in between."""
+    versions = (
+        reads.where(is_complete())
+        .groupBy(*RANGE_KEY, F.md5("content").alias("md5"))
+        .agg(F.min("read_at").alias("first_at"), F.max("read_at").alias("last_at"))
+    )
+    return (
+        versions.groupBy(*RANGE_KEY)
+        .agg(
+            F.count("*").alias("n_versions"),
+            F.min_by("md5", "first_at").alias("first_md5"),
+            F.max_by("md5", "last_at").alias("scanned_md5"),
+        )
+        .where("n_versions > 1")
+    )
+
+
 def image_gaps(reads: DataFrame, catalogue: DataFrame, block_bytes: int = _GAP_BLOCK_BYTES) -> DataFrame:
     """Each maximal run of an image's bytes that no complete read covers, and how much of it failed.
 

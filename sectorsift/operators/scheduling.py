@@ -66,6 +66,7 @@ def folder_totals(files: DataFrame) -> DataFrame:
 def limit_files(files: DataFrame, max_files: int) -> DataFrame:
     """The first `max_files` files in path order, numbered from 1 in `file_no`."""
     if max_files <= _MAX_TOP_N:
+        # The window sees only the rows that the top-N has kept.
         position = F.row_number().over(Window.orderBy("path")).cast("bigint")
         return files.orderBy("path").limit(max_files).withColumn("file_no", position)
     numbered = with_sum_before(files, "path", F.lit(1), "file_no").withColumn("file_no", F.col("file_no") + 1)
@@ -93,6 +94,7 @@ def listing_changes(listings: DataFrame) -> DataFrame:
     last_two = listings.select("listed_at").distinct().orderBy(F.desc("listed_at")).limit(2)
     last_two = last_two.withColumn("is_new", F.row_number().over(Window.orderBy(F.desc("listed_at"))) == 1)
     sides = (
+        # Two rows, however many listings there are.
         listings.join(F.broadcast(last_two), "listed_at")
         .groupBy("path")
         .agg(

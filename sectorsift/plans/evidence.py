@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sectorsift.common.scratch import new_folder
 from sectorsift.functions.addresses import ADDRESS
-from sectorsift.jobs import folder_scan
-from sectorsift.jobs import evidence as jobs
+from sectorsift.jobs import folder_scan, rescan
+from sectorsift.jobs.payload_store import PayloadStore
 from sectorsift.operators import deep, excerpts, extract, payloads, scan
 from sectorsift.sources.tables import read_spread, read_table
 
@@ -106,6 +106,11 @@ def expansion_totals(spark: SparkSession, tables: str) -> DataFrame:
     return payloads.expansion_totals(scan_evidence(spark, tables))
 
 
+def checksum_failures(spark: SparkSession, tables: str) -> DataFrame:
+    """The containers that fail their own checksum, so that their MD5 may not be that of the packed file."""
+    return payloads.checksum_failures(_files(spark, tables))
+
+
 def disguised_archives(spark: SparkSession, tables: str) -> DataFrame:
     """The files whose names hide that they are, or carry, compressed data."""
     return payloads.disguised_archives(_files(spark, tables))
@@ -118,13 +123,13 @@ def write_report(spark: SparkSession, tables: str, output: str | None = None) ->
 
 def export_payloads(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Carve every payload into a store that holds each once, under its hash."""
-    return jobs.export_payloads(_files(spark, tables), output or new_folder(spark, "payloads"))
+    return PayloadStore(spark, output or new_folder(spark, "payloads")).export(_files(spark, tables))
 
 
 def rescan_changed_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Scan the evidence files into a table unless that is done already, then merge the later changes into it."""
-    table = jobs.findings_table(spark, output or new_folder(spark, "findings"))
+    table = rescan.findings_table(spark, output or new_folder(spark, "findings"))
     if not table.exists():
         table.replace(scan_evidence(spark, tables))
-    jobs.merge_file_changes(table, read_table(spark, tables, "file_changes"))
+    rescan.merge_file_changes(table, read_table(spark, tables, "file_changes"))
     return table.read()

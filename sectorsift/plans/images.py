@@ -67,6 +67,18 @@ HAVING NOT bool_or(coalesce(octet_length(content) = image_ranges.range_length, f
 """
 
 
+def conflicting_reads(spark: SparkSession, tables: str) -> DataFrame:
+    """The ranges that gave different bytes when read again, so that their findings deserve less trust."""
+    return reads.conflicting_reads(_reads(spark, tables))
+
+
+CONFLICTING_READS_SQL = f"""
+SELECT path, range_start, count(DISTINCT content) AS n_versions, md5(arg_min(content, read_at)) AS first_md5,
+       md5(arg_max(content, read_at)) AS scanned_md5
+FROM image_ranges WHERE {_IS_COMPLETE_SQL} GROUP BY ALL HAVING n_versions > 1
+"""
+
+
 def image_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """The bytes of each image that no scan could see."""
     return reads.image_gaps(_reads(spark, tables), read_table(spark, tables, "disk_images"))

@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit scanning. The library works with any other session too."""
+"""Spark sessions with settings that suit scanning. The library works with any other session too."""
 
 from __future__ import annotations
 
@@ -10,12 +10,22 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Rows hold whole ranges or files, so the default of 4096 per batch can take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Addresses and hashes are ASCII, and loading the ICU tables costs every JVM seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For small data on one machine, where setting up a task costs more than running it.
+SMALL_DATA_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; without `master` the choice is left to `spark-submit`."""

@@ -90,7 +90,7 @@ def index_addresses(findings: DataFrame, folder: str, interval: str | None = Non
     sightings = sighted_addresses(findings, "scanned_at")
     new_holdings = _first_occurrences(sightings.drop("scanned_at"))
     index = (
-        sightings.unionByName(new_holdings, allowMissingColumns=True)
+        new_holdings.unionByName(sightings, allowMissingColumns=True)
         .groupBy("address")
         .agg(
             F.min("scanned_at").alias("first_seen_at"),

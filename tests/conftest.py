@@ -5,16 +5,15 @@ import os
 import pytest
 
 from sectorsift.common import joins
-from sectorsift.session import build_session
+from sectorsift.session import SMALL_DATA_SETTINGS, build_session
 from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        **SMALL_DATA_SETTINGS,
         "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset shows that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }

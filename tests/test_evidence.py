@@ -8,14 +8,15 @@ import re
 import pytest
 
 from sectorsift.functions.descent import ScanRules
-from sectorsift.jobs import evidence as jobs
+from sectorsift.jobs import rescan
+from sectorsift.jobs.payload_store import PayloadStore
 from sectorsift.operators import deep, excerpts, extract, payloads, scan
 from sectorsift.plans import evidence
 from sectorsift.sources.store import StoredTable
 from sectorsift.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import file_contents, file_findings
-from tests.builders import MESSAGE, gzip_of, md5
+from tests.builders import MESSAGE, gzip_of, mailbox, md5, zip_of
 from tests.helpers import assert_same_rows, executed_plan, frame, grouped, rows_of, table_rows
 
 
@@ -167,6 +168,22 @@ def test_expansion_totals(spark, tables):
     assert_same_rows(evidence.expansion_totals(spark, tables), expected)
 
 
+def test_checksum_failures(spark):
+    # Made up for the test: a stored block with one changed letter still decodes, to other bytes.
+    altered = gzip_of(MESSAGE, level=0).replace(b"bob", b"rob")
+    entry = zip_of(MESSAGE, flags=8)
+    unstated = entry[:14] + bytes(12) + entry[26:]
+    contents = {
+        "sound": gzip_of(MESSAGE) + zip_of(MESSAGE) + gzip_of(b"") + zip_of(MESSAGE, flags=1) + gzip_of(MESSAGE)[:-8],
+        "descriptors": unstated + entry[14:26] + unstated + b"PK\x07\x08" + entry[14:26],
+        "nested": b"x" + zip_of(bytes(500) + altered),
+        "entry": unstated + bytes(16),
+        "lost": None,
+    }
+    files = frame(spark, "evidence_files", [(path, None, data) for path, data in contents.items()])
+    assert_same_rows(payloads.checksum_failures(files), [("nested", "1-ZIP", 500, "gzip"), ("entry", "", 0, "zip")])
+
+
 def test_disguised_archives(spark, tables):
     endings = {"gz": "gzip", "tgz": "gzip", "zip": "zip", "jar": "zip", "docx": "zip"}
     containers, expected = grouped(carved(tables), lambda row: row[0]), []
@@ -194,11 +211,20 @@ def test_payloads_are_exported_once(spark, tables, tmp_path):
     expected = [(key, sizes[key], len(rows), *min(rows)[:2]) for key, rows in by_hash.items()]
     for _ in range(2):
         assert_same_rows(evidence.export_payloads(spark, tables, str(tmp_path)), expected)
-    stored = rows_of(jobs.payload_store(spark, str(tmp_path)).read())
-    assert len(stored) == len(expected) and all(row.md5 == md5(row.payload) for row in stored)
+    stored = rows_of(PayloadStore(spark, str(tmp_path)).parts.read())
+    assert sum(len(row.part) for row in stored) == sum(row[1] for row in expected)
+    for key, parts in grouped(sorted(stored), lambda row: row.md5).items():
+        assert md5(b"".join(row.part for row in parts)) == key
     assert_same_rows(StoredTable(spark, f"{tmp_path}/manifest", "path string, place string, md5 string").read(), places)
 
 
+def test_a_long_payload_is_stored_once_whatever_its_container_and_comes_back_whole(spark, tmp_path):
+    payload, store = mailbox(2000), PayloadStore(spark, str(tmp_path))
+    files = frame(spark, "evidence_files", [("b", None, gzip_of(payload, level=1)), ("a", None, zip_of(payload))])
+    assert rows_of(store.export(files)) == [(md5(payload), len(payload), 2, "a", "0")]
+    assert store.fetch(md5(payload)) == payload and store.fetch(md5(MESSAGE)) == b""
+
+
 def test_merged_changes_equal_a_fresh_scan(spark, tables, tmp_path):
     files = file_contents(tables)
     for change in sorted(table_rows(tables, "file_changes"), key=lambda change: (change.changed_at, change.change_id)):
@@ -208,6 +234,6 @@ def test_merged_changes_equal_a_fresh_scan(spark, tables, tmp_path):
 
     # Without its marker the merge looks as if it had been stopped just before the end.
     (tmp_path / "000002-merge" / "_SUCCESS").unlink()
-    assert_same_rows(jobs.findings_table(spark, str(tmp_path)).read(), file_findings(tables))
+    assert_same_rows(rescan.findings_table(spark, str(tmp_path)).read(), file_findings(tables))
     for _ in range(2):
         assert_same_rows(evidence.rescan_changed_files(spark, tables, str(tmp_path)), expected)

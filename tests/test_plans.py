@@ -21,6 +21,7 @@ PLANS_WITH_SQL = {
     evidence.extract_emails_text: evidence.EXTRACT_EMAILS_TEXT_SQL,
     images.ingest_ranges: images.INGEST_RANGES_SQL,
     images.scan_errors: images.SCAN_ERRORS_SQL,
+    images.conflicting_reads: images.CONFLICTING_READS_SQL,
     images.image_gaps: images.IMAGE_GAPS_SQL,
     logs.load_reports: logs.LOAD_REPORTS_SQL,
     logs.audit_runs: logs.AUDIT_RUNS_SQL,
