@@ -7,17 +7,18 @@ import string
 from collections.abc import Iterator
 
 # An address is a leftmost, greedy, non-overlapping match of ADDRESS, with one byte per character.
+LOCAL_PART = "[A-Za-z0-9._%+-]{1,64}"
+DOMAIN = r"[A-Za-z0-9.-]{1,253}\.[A-Za-z]{2,24}"
+ADDRESS = f"{LOCAL_PART}@{DOMAIN}"
 LOCAL_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 MAX_LOCAL_BYTES = 64
-AT_DOMAIN = r"@[A-Za-z0-9.-]{1,253}\.[A-Za-z]{2,24}"
-ADDRESS = "[A-Za-z0-9._%+-]{1,64}" + AT_DOMAIN
 MAX_ADDRESS_BYTES = 343
 
 # Bytes that `owned_addresses` has to see on each side of the part it answers for.
 MIN_MARGIN_BYTES = 3 * MAX_ADDRESS_BYTES
 
 _LOCAL_BYTES = LOCAL_CHARACTERS.encode()
-_AT_DOMAIN = re.compile(AT_DOMAIN.encode())
+_AT_DOMAIN = re.compile(f"@{DOMAIN}".encode())
 
 
 def find_addresses(data: bytes, start: int = 0) -> Iterator[tuple[int, str]]:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorsift.functions.addresses import AT_DOMAIN, LOCAL_CHARACTERS, MAX_LOCAL_BYTES
+from sectorsift.functions.addresses import DOMAIN, LOCAL_CHARACTERS, MAX_ADDRESS_BYTES, MAX_LOCAL_BYTES
 from sectorsift.functions.containers import SIGNATURES
 from sectorsift.operators.reads import RANGE_KEY, is_complete, latest_reads
 
@@ -20,40 +20,34 @@ from sectorsift.operators.reads import RANGE_KEY, is_complete, latest_reads
 def extract_emails(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
     """One row of `key`, `byte_offset` and `address` per address in a binary or text column.
 
-    The text is split at each `@domain`, which is far cheaper than trying the whole pattern at every
-    letter. The local part is then taken from the characters that the previous address left over.
+    The text is split at each `@` that a domain follows, which is far cheaper than trying the whole pattern
+    at every letter. A piece then starts with one address's domain and ends with the next one's local part.
     """
     content = F.col(column).cast("binary")
-    texts = rows.where(F.contains(content, F.lit(b"@"))).select(*key, F.decode(content, "ISO-8859-1").alias("text"))
-    gaps_and_tails = F.arrays_zip(
-        F.split("text", AT_DOMAIN).alias("gap"), F.regexp_extract_all("text", F.lit(AT_DOMAIN), 0).alias("tail")
-    )
-    tails = (
-        texts.select(*key, F.posexplode(gaps_and_tails).alias("no", "part"))
-        .where("part.tail IS NOT NULL")
-        .select(
-            *key,
-            "no",
-            "part.tail",
-            F.expr("length(part.gap)").alias("gap_length"),
-            _trailing_local_part(F.col("part.gap")).alias("lead"),
-        )
+    split = F.split(F.decode(content, "ISO-8859-1"), f"@(?={DOMAIN})")
+    domain = F.regexp_extract(F.left("piece", F.lit(MAX_ADDRESS_BYTES)), rf"\A{DOMAIN}", 0)
+    local = F.regexp_replace(F.right("piece", F.lit(MAX_LOCAL_BYTES)), rf"(?s)\A.*[^{re.escape(LOCAL_CHARACTERS)}]", "")
+    pieces = (
+        rows.where(F.contains(content, F.lit(b"@")))
+        .select(*key, F.posexplode(split).alias("no", "piece"))
+        .withColumns({"size": F.length("piece"), "domain": F.when(F.col("no") > 0, domain), "local": local})
+        .drop("piece")
     )
     in_order = Window.partitionBy(*key).orderBy("no")
-    # Where tails follow each other without a gap, every second one has lost its local part to the one before.
-    first_of_run = F.expr("CASE WHEN gap_length > 0 OR no = 0 THEN no + int(lead = '') END")
-    placed = tails.withColumns(
+    # In a run of pieces that are all domain, every second `@` has lost its local part to the address before.
+    first_of_run = F.expr("CASE WHEN no = 0 OR length(domain) < size THEN no + int(local = '') END")
+    placed = pieces.withColumns(
         {
-            "end": F.sum(F.expr("gap_length + length(tail)")).over(in_order),
-            "is_address": (F.col("no") - F.max(first_of_run).over(in_order)) % 2 == 0,
+            "at": F.sum(F.col("size") + 1).over(in_order) - 1,
+            "next_domain": F.lead("domain").over(in_order),
+            "has_local_part": (F.col("no") - F.max(first_of_run).over(in_order)) % 2 == 0,
         }
     )
-    unused_tail = F.when(F.expr("gap_length = length(lead)"), F.lag(F.expr("if(is_address, '', tail)")).over(in_order))
-    address = F.concat(_trailing_local_part(F.concat_ws("", unused_tail, "lead")), "tail")
+    n_taken = F.when(F.lag("has_local_part").over(in_order), F.length("domain")).otherwise(0)
     return (
-        placed.withColumn("address", address)
-        .where("is_address")
-        .select(*key, F.expr("end - length(address)").alias("byte_offset"), "address")
+        placed.withColumn("local", F.right("local", F.col("size") - n_taken))
+        .where("has_local_part AND next_domain IS NOT NULL")
+        .select(*key, F.expr("at - length(local) AS byte_offset"), F.expr("concat(local, '@', next_domain) AS address"))
     )
 
 
@@ -77,11 +71,6 @@ def find_containers(reads: DataFrame) -> DataFrame:
     )
 
 
-def _trailing_local_part(text: Column) -> Column:
-    last = F.right(text, F.lit(MAX_LOCAL_BYTES))
-    return F.regexp_replace(last, rf"(?s)\A.*[^{re.escape(LOCAL_CHARACTERS)}]", "")
-
-
 def _signature_marks(kind: str, signature: bytes) -> Column:
     """A range's evidence for one signature: `n_seen` of its bytes, at the sum of the `step`s so far plus `shift`."""
     size = len(signature)

@@ -53,14 +53,14 @@ def assert_same_rows(actual, expected) -> None:
     assert (unexpected, missing) == ([], [])
 
 
-def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, tables: str) -> None:
     with duckdb.connect() as database:
         database.execute("SET timezone = 'UTC'")
         for name in SCHEMAS:
             database.register(name, pq.read_table(f"{tables}/{name}.parquet"))
         expected = database.sql(sql).to_arrow_table()
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(result, expected)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 from sectorsift.cli import plans_by_name
 from sectorsift.plans import archive, evidence, images, listings, logs, networks
@@ -47,17 +47,27 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.mark.parametrize("plan", PLANS_WITH_SQL)
-def test_plan_matches_its_sql(spark, tables, plan):
-    assert_matches_sql(plan(spark, tables), PLANS_WITH_SQL[plan], tables)
+def run_together(plans, spark, tables) -> dict:
+    """Run the plans side by side, since small Spark jobs mostly wait, and return the future of each."""
+    with ThreadPoolExecutor(6) as pool:
+        return {plan: pool.submit(lambda plan=plan: plan(spark, tables).toArrow()) for plan in plans}
 
 
-@pytest.mark.parametrize("plan", PLANS_WITH_SQL)
-def test_plan_matches_its_sql_without_broadcasts(spark, handmade_tables, as_if_large, plan):
-    assert_matches_sql(plan(spark, handmade_tables), PLANS_WITH_SQL[plan], handmade_tables)
+def check_against_sql(spark, tables, subtests) -> None:
+    for plan, future in run_together(PLANS_WITH_SQL, spark, tables).items():
+        with subtests.test(plan.__name__):
+            assert_matches_sql(future.result(), PLANS_WITH_SQL[plan], tables)
 
 
-@pytest.mark.parametrize("name", plans_by_name())
-def test_plan_copes_with_empty_tables(spark, tmp_path, name):
-    result = plans_by_name()[name](spark, write_tables(tmp_path, {}))
-    assert sorted(rows_of(result)) == ROWS_WITHOUT_INPUT.get(name, [])
+def test_plans_match_their_sql(spark, tables, subtests):
+    check_against_sql(spark, tables, subtests)
+
+
+def test_plans_match_their_sql_without_broadcasts(spark, handmade_tables, as_if_large, subtests):
+    check_against_sql(spark, handmade_tables, subtests)
+
+
+def test_plans_cope_with_empty_tables(spark, tmp_path, subtests):
+    for plan, future in run_together(plans_by_name().values(), spark, write_tables(tmp_path, {})).items():
+        with subtests.test(plan.__name__):
+            assert sorted(rows_of(future.result())) == ROWS_WITHOUT_INPUT.get(plan.__name__, [])
