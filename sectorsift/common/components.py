@@ -24,9 +24,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, levels = edges.toDF("a", "b"), []
     for seed in count():
         ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
-        # A node has at most one root per batch of edges, however many neighbours it has.
         rooted = (
-            ranked.mapInArrow(_collapse_batches, "node string, root string")
+            # Sorted, a task that is run again forms the same batches, so its old and new output can be mixed.
+            ranked.sortWithinPartitions("a", "b")
+            .mapInArrow(_collapse_batches, "node string, root string")
+            # A node has at most one root per batch of edges, however many neighbours it has.
             .groupBy("node")
             .agg(F.expr(f"min_by(root, xxhash64(root, {seed})) AS root"), F.collect_set("root").alias("roots"))
         )

@@ -6,7 +6,7 @@ slices that is computed from one summary row per slice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sectorsift.common.scratch import checkpoint
@@ -34,7 +34,7 @@ def with_max_before(rows: DataFrame, key: str, block: str, order_by: str, value:
     `block` must never fall along `order_by`, and bounds the rows that one task sorts.
     """
 
-    def earlier(partition: list[str], order: str):
+    def earlier(partition: list[str], order: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
     peaks = rows.groupBy(key, block).agg(F.max(value).alias("_peak"))

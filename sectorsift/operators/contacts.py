@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorsift.common.joins import Lookup, lookup_join
+from sectorsift.common.joins import Lookup, lookup_join, skew_join
 from sectorsift.common.scratch import checkpoint
 from sectorsift.operators.watchlists import clean_terms
 
@@ -16,6 +16,7 @@ LINKS_PER_SHARD = 100_000
 
 _BLOCK_BYTES = 64 << 10
 _ITERATIONS_PER_CHECKPOINT = 5
+_HOPS_PER_PRUNING = 12
 
 
 def address_neighbours(emails: DataFrame, max_distance: int = MAX_CONTACT_DISTANCE) -> DataFrame:
@@ -101,4 +102,8 @@ def watchlist_distance(edges: DataFrame, watch_terms: DataFrame) -> DataFrame:
             .agg(F.expr("min(struct(hops, nearest_watched)) AS route"))
         )
         levels.append(Lookup(best.select("address", "route.*").where(f"hops = {len(levels)}")))
+        if len(levels) % _HOPS_PER_PRUNING == 0:
+            # Far from the sources only thin chains are left, which should not cost a pass over all links each hop.
+            passed = reduce(DataFrame.union, (level.table for level in levels[-_HOPS_PER_PRUNING - 1 : -1]))
+            links = checkpoint(skew_join(links, passed, ["address"], "left_anti").hint("rebalance", "address"))
     return reduce(DataFrame.union, (level.table for level in levels))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorsift.functions import columns as C
@@ -59,7 +59,7 @@ def reported_findings(parsed: DataFrame) -> DataFrame:
 def audit_runs(run_logs: DataFrame) -> DataFrame:
     """Whether each run finished, and whether the total it reported equals the sizes of the files it added."""
 
-    def number_in(pattern: str):
+    def number_in(pattern: str) -> Column:
         return F.regexp_extract("line_text", rf"(?s)\A{pattern}\z", 1).try_cast("bigint")
 
     in_schedule = F.col("log_name") == SCHEDULE_LOG

@@ -12,6 +12,7 @@ from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sectorsift.common.arrow import flat_map
 from sectorsift.functions.columns import FINDING_COLUMNS
@@ -46,12 +47,12 @@ def error_finding(offset: int, cause: str = "unreadable") -> Finding:
 
 
 def with_content(files: DataFrame) -> DataFrame:
-    """The rows that have bytes to scan."""
-    return files.where("length(content) > 0")
+    """The rows that have something to scan; text is taken as its UTF-8 bytes."""
+    return files.withColumn("content", F.col("content").cast("binary")).where("length(content) > 0")
 
 
 def scan_contents(files: DataFrame, rules: ScanRules = DEFAULT_RULES) -> DataFrame:
-    """Scan a table or stream in which each row is a whole file, with a `path` and a binary `content`."""
+    """Scan a table or stream in which each row is a whole file, with a `path` and a binary or text `content`."""
     return flat_map(with_content(files), ["path"], ["content"], lambda data: scan_bytes(data, rules), FINDING_FIELDS)
 
 

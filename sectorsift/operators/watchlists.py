@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from functools import reduce
 from math import ceil
@@ -89,7 +89,8 @@ def scan_keywords(
     return terms.join_to(hits, ["artifact"]).select("term_id", "path", "recursion_prefix", "byte_offset", "depth")
 
 
-def _keyword_finder(keywords: set[str]):
+def _keyword_finder(keywords: set[str]) -> Callable[[bytes], Iterator[tuple[int, str]]]:
+    """A search for all keywords at once. It goes slice by slice, because the automaton widens its input."""
     automaton = ahocorasick.Automaton()
     for keyword in keywords:
         automaton.add_word(keyword.encode().decode("latin-1"), (keyword, len(keyword.encode())))

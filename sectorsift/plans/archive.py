@@ -39,7 +39,7 @@ def _catalogue(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def compact_archive(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store each image's latest scan without the copies that retried tasks left, as in `LATEST_FINDINGS_SQL`."""
+    """Store each image's latest scan without the copies that retried tasks left."""
     return maintenance.compact_archive(_archive(spark, tables), output or new_folder(spark, "archive"))
 
 

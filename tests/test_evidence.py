@@ -54,6 +54,11 @@ def test_scan(spark, tables):
     assert_same_rows(evidence.scan_evidence(spark, tables), file_findings(tables))
 
 
+def test_text_is_scanned_as_its_bytes(spark):
+    texts = spark.createDataFrame([("a", "é ann@example.com"), ("b", None)], "path string, content string")
+    assert rows_of(scan.scan_contents(texts)) == [("a", "", 3, "email", "ann@example.com", 0, None)]
+
+
 def test_scan_all_layers(spark, tables):
     files = file_contents(tables)
     findings = [row for path, data in files.items() for row in brute_force.scan(path, data, max_depth=32)]
