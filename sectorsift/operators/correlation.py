@@ -68,7 +68,7 @@ def linked_images(holdings: DataFrame, max_images: int = MAX_IMAGES_OF_RARE_ADDR
         "path_a", "explode(slice(paths, n + 2, size(paths))) AS path_b", "size(paths) AS n_images"
     )
     # Decimals add up exactly, so the score does not depend on the order of the rows.
-    score = "double(sum(cast(1 AS decimal(20, 19)) / n_images))"
+    score = "double(sum(cast(1 / n_images AS decimal(18, 17))))"
     return (
         pairs.groupBy("path_a", "path_b")
         .agg(F.count("*").alias("n_shared"), F.expr(score).alias("link_score"))

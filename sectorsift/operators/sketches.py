@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def frequent_addresses(emails: DataFrame, min_share: float = 0.002) -> DataFrame
     Each task keeps a frequent-items sketch whose error is below a quarter of `min_share`; only the
     sketches are shuffled, and they are merged in two levels.
     """
-    n_tracked, n_reported = round(16 / min_share), round(2 / min_share)
+    n_tracked, n_reported = ceil(16 / min_share), ceil(2 / min_share)
     partial = emails.groupBy(F.spark_partition_id() % _MERGE_FAN_IN).agg(
         F.expr(f"approx_top_k_accumulate(address, {n_tracked}) AS sketch"), F.count("*").alias("n")
     )

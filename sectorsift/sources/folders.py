@@ -49,10 +49,17 @@ class Folder:
         return _normalized(location).startswith(self.location)
 
     def entries(self, subfolder: str) -> Iterator[tuple[str, int | None]]:
-        """Yield the relative path and size of each entry; subfolders have no size."""
+        """Yield the relative path and size of each entry; subfolders have no size.
+
+        Links to folders are left out: in copied evidence they lead in circles, or into the lab's own disks.
+        """
         for entry in self.filesystem.get_file_info(fs.FileSelector(self.root + subfolder)):
-            if entry.type in (fs.FileType.File, fs.FileType.Directory):
-                yield entry.path[len(self.root) :], entry.size if entry.is_file else None
+            path = entry.path[len(self.root) :]
+            if entry.is_file:
+                yield path, entry.size
+            elif entry.type == fs.FileType.Directory:
+                if self.filesystem.type_name != "local" or not os.path.islink(entry.path):
+                    yield path, None
 
     def open(self, path: str) -> pa.NativeFile:
         return self.filesystem.open_input_file(self.root + path)

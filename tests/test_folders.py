@@ -30,6 +30,8 @@ def folder(tmp_path_factory):
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(data)
     (root / "no files here").mkdir()
+    (root / "no files here" / "circle").symlink_to(root)
+    (root / "no files here" / "dangling").symlink_to(root / "missing")
     return str(root)
 
 
