@@ -67,12 +67,13 @@ def _scan_layers(buffers: DataFrame, depth: int, rules: ScanRules, hands_on: boo
     no_finding, no_payload = (None,) * 5, (None, None)
 
     def scan(data: bytes) -> Iterator[tuple]:
-        data, sent = zlib.decompress(data) if depth else data, set()
-        for finding in text_findings(data, rules, "", depth) if depth else ():
-            yield finding + no_payload
+        sent = set()
+        if depth > 0:
+            data = zlib.decompress(data)
+            yield from (finding + no_payload for finding in text_findings(data, rules, "", depth))
         for container in walk(data, rules, "", depth):
-            for finding in own_findings(container, rules) if depth else ():
-                yield finding + no_payload
+            if depth > 0:
+                yield from (finding + no_payload for finding in own_findings(container, rules))
             if hands_on and container.payload and container.outcome != KNOWN and not container.is_entered:
                 digest = hashlib.sha256(container.payload).hexdigest()
                 packed = None if digest in sent else zlib.compress(container.payload, 1)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorsift.common.joins import Lookup, fan_out_join, lookup_join
+from sectorsift.common.joins import Lookup, fan_out_join, lookup_join, skew_join
 from sectorsift.common.scratch import checkpoint
 from sectorsift.operators.mailboxes import address_spread
 
@@ -65,6 +65,7 @@ def _describe_images(tokens: DataFrame, threshold: float) -> DataFrame:
 
 
 def _verified_pairs(tokens: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a `small` and a `large` image whose prefixes meet, if their exact overlap is high enough."""
     probes = tokens.where("band <= probe_band").selectExpr(
         "address", "n_images", "path AS large", "size AS large_size", "n_copies"
     )
@@ -75,9 +76,9 @@ def _verified_pairs(tokens: DataFrame, threshold: float) -> DataFrame:
         .drop("address", "n_images")
         .distinct()
     )
+    offered = lookup_join(tokens.selectExpr("path AS small", "address"), candidates, ["small"])
     return (
-        lookup_join(tokens.selectExpr("path AS small", "address"), candidates, ["small"])
-        .join(tokens.selectExpr("path AS large", "address"), ["large", "address"], "left_semi")
+        skew_join(offered, tokens.selectExpr("path AS large", "address"), ["large", "address"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))
         .withColumn("similarity", F.expr("n_shared / (small_size + large_size - n_shared)"))

@@ -19,7 +19,8 @@ from sectorsift.operators.reads import is_complete, thin_crowded_ranges
 
 TILE_KEY = ("path", "tile")
 # With fewer files, finding the right ones costs more than it saves; with more, the list gets too long.
-FILES_WORTH_SELECTING = range(32, 20_000)
+MIN_FILES_TO_SELECT_FROM = 32
+MAX_SELECTED_FILES = 20_000
 
 Pieces = Iterable[tuple[int, bytes | None]]
 
@@ -40,19 +41,8 @@ class Tiling:
 
 
 def pieces_of(reads: DataFrame, tiles: Lookup, tiling: Tiling, how: str = "left_semi") -> DataFrame:
-    """The pieces of some tiles only, joined with the rows of `tiles`.
-
-    If the reads come straight from files, their key columns show which files hold those tiles, and no
-    bytes are read from the others.
-    """
-    with suppress(AnalysisException):
-        if len(reads.inputFiles()) >= FILES_WORTH_SELECTING.start:
-            file = reads.metadataColumn("_metadata").file_path
-            located = reads.select("path", tiling.tiles_seeing("range_start", "range_length"), file.alias("file"))
-            needed = tiles.join_to(located, TILE_KEY, "left_semi").select("file").distinct()
-            files = [row.file for row in needed.take(FILES_WORTH_SELECTING.stop)]
-            reads = reads.where(file.isin(files)) if len(files) < FILES_WORTH_SELECTING.stop else reads
-    return tiles.join_to(cut_into_tiles(reads, tiling), TILE_KEY, how)
+    """The pieces of some tiles only, joined with the rows of `tiles`."""
+    return tiles.join_to(cut_into_tiles(_from_files_holding(reads, tiles, tiling), tiling), TILE_KEY, how)
 
 
 def cut_into_tiles(reads: DataFrame, tiling: Tiling) -> DataFrame:
@@ -72,10 +62,7 @@ def cut_into_tiles(reads: DataFrame, tiling: Tiling) -> DataFrame:
 
 
 def map_in_order(
-    pieces: DataFrame,
-    key: tuple[str, ...],
-    generate: Callable[..., Iterable[tuple]],
-    schema: str,
+    pieces: DataFrame, key: tuple[str, ...], generate: Callable[..., Iterable[tuple]], schema: str
 ) -> DataFrame:
     """Call `generate(*key, pieces)` per key, streaming it (start, content) of each range's best read in order."""
     n_keys = len(key)
@@ -104,3 +91,16 @@ def stitch(tile: int, pieces: Pieces, tiling: Tiling) -> Iterator[View]:
         start, end = max(own_start - base, 0), min(own_end - base, len(data))
         if start < end:
             yield View(base, data, start, end, is_cut=base + len(data) == own_end + tiling.after)
+
+
+def _from_files_holding(reads: DataFrame, tiles: Lookup, tiling: Tiling) -> DataFrame:
+    """Skip the files whose key columns show that they hold none of the tiles, if the reads come straight from files."""
+    if len(reads.inputFiles()) < MIN_FILES_TO_SELECT_FROM:
+        return reads
+    try:
+        file = reads.metadataColumn("_metadata").file_path
+    except AnalysisException:
+        return reads
+    located = reads.select("path", tiling.tiles_seeing("range_start", "range_length"), file.alias("file"))
+    needed = tiles.join_to(located, TILE_KEY, "left_semi").select("file").distinct().take(MAX_SELECTED_FILES + 1)
+    return reads.where(file.isin([row.file for row in needed])) if len(needed) <= MAX_SELECTED_FILES else reads

@@ -21,6 +21,7 @@ from sectorsift.common.joins import lookup_join
 MAX_MERGES = 32
 
 _WRITE_NAME = re.compile(r"(\d+)-(?:full|append|merge)")
+# A merged row that `_clears_key` hides the rows of earlier writes with its key; a marker does nothing else.
 _BOOKKEEPING = "_write_no bigint, _clears_key boolean, _is_marker boolean"
 
 
@@ -65,6 +66,8 @@ class StoredTable:
         merges = [folder for folder in folders if folder.endswith("merge")]
         if not merges:
             return self._load(folders, self.schema)
+        if not self.key:
+            raise ValueError(f"{self.folder} holds merges, so reading it takes its key")
         schema = StructType(self.schema.fields + StructType.fromDDL(_BOOKKEEPING).fields)
         clearing = self._load(merges, schema).where("_clears_key")
         cleared = clearing.groupBy(*self.key).agg(F.max("_write_no").alias("_cleared_by"))

@@ -80,6 +80,22 @@ def test_fetching_some_tiles_reads_only_their_files(spark, tmp_path):
     assert sorted(row.start for row in rows_of(pieces)) == list(range(300_000, 400_000, 1000))
 
 
+@pytest.mark.parametrize(
+    "derive, n_pieces",
+    [
+        (lambda reads, extra: reads.union(extra), 101),
+        (lambda reads, extra: reads.distinct(), 100),
+        (lambda reads, extra: reads.withColumn("range_start", F.col("range_start") + 350_000), 50),
+    ],
+    ids=["union", "aggregate", "projection"],
+)
+def test_tiles_can_be_fetched_from_derived_reads(spark, tmp_path, derive, n_pieces):
+    blank_reads(spark, 4000).write.option("maxRecordsPerFile", 50).parquet(f"{tmp_path}/reads")
+    reads = derive(spark.read.parquet(f"{tmp_path}/reads"), blank_reads(spark, 1, "300"))
+    tiles = joins.Lookup(spark.createDataFrame([("image", 3)], "path string, tile bigint"))
+    assert pieces_of(reads, tiles, Tiling(100_000, 0, 0)).count() == n_pieces
+
+
 def test_running_sums_carry_over_between_slices(spark, as_if_large):
     summed = with_sum_before(spark.range(5000).repartition(7), "id", F.col("id"), "before")
     assert_same_rows(summed, [(n, n * (n - 1) // 2) for n in range(5000)])
