@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 from sectorsift.functions.addresses import MIN_MARGIN_BYTES, find_addresses, owned_addresses
@@ -38,6 +38,8 @@ FINDING_FIELDS = (
 )
 Finding = tuple[str, int, str, str | None, int, int | None]
 
+_REMEMBERED_FINDINGS = 100_000
+
 
 @dataclass(frozen=True)
 class ScanRules:
@@ -102,8 +104,10 @@ class OutOfReach(Exception):
 
 def walk(data: bytes, rules: ScanRules, prefix: str = "", depth: int = 0) -> Iterator[Container]:
     """Yield every container that a scan meets, dropped ones too, each before its contents."""
-    for offset, kind in find_signatures(data, rules.container_kinds, 0, len(data)):
-        yield from _with_contents(_open(kind, chunks_from(data, offset), rules, prefix, offset, depth), rules)
+    for container in _containers_in(data, rules, prefix, depth):
+        yield container
+        if container.is_entered:
+            yield from walk(container.payload, rules, container.inner_prefix, depth + 1)
 
 
 def searched_buffers(data: bytes, rules: ScanRules) -> Iterator[tuple[str, bytes]]:
@@ -193,12 +197,31 @@ def _open(kind: str, chunks: Iterable[bytes], rules: ScanRules, prefix: str, off
     return Container(prefix, offset, kind, depth, outcome, md5, payload, is_entered)
 
 
-def _with_contents(container: Container, rules: ScanRules) -> Iterator[Container]:
-    yield container
-    if container.is_entered:
-        yield from walk(container.payload, rules, container.inner_prefix, container.depth + 1)
+def _containers_in(data: bytes, rules: ScanRules, prefix: str, depth: int) -> Iterator[Container]:
+    for offset, kind in find_signatures(data, rules.container_kinds, 0, len(data)):
+        yield _open(kind, chunks_from(data, offset), rules, prefix, offset, depth)
+
 
+def _findings_from(container: Container, rules: ScanRules) -> Iterator[Finding]:
+    return chain(own_findings(container, rules), _deeper_findings(container, rules))
 
-def _findings_from(outermost: Container, rules: ScanRules) -> Iterator[Finding]:
-    for container in _with_contents(outermost, rules):
-        yield from own_findings(container, rules)
+
+def _deeper_findings(parent: Container, rules: ScanRules) -> Iterator[Finding]:
+    """Yield the findings of the containers in a payload.
+
+    Decompression bombs hold the same archive many times at every layer. So where a payload equals the one
+    before it, the containers inside are not unpacked again: their findings are repeated under the new prefix.
+    """
+    if not parent.is_entered:
+        return
+    last_md5, last_prefix, last_findings = None, "", []
+    for child in _containers_in(parent.payload, rules, parent.inner_prefix, parent.depth + 1):
+        yield from own_findings(child, rules)
+        if child.md5 and child.md5 == last_md5 and len(last_findings) < _REMEMBERED_FINDINGS:
+            for prefix, *rest in last_findings:
+                yield child.inner_prefix + prefix.removeprefix(last_prefix), *rest
+        else:
+            deeper = _deeper_findings(child, rules)
+            last_md5, last_prefix = child.md5, child.inner_prefix
+            last_findings = list(islice(deeper, _REMEMBERED_FINDINGS))
+            yield from chain(last_findings, deeper)

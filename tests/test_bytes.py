@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sectorsift.functions import descent
 from sectorsift.functions.addresses import MIN_MARGIN_BYTES, find_addresses
 from sectorsift.functions.containers import Cursor, chunks_from, inflate, unpack
 from sectorsift.functions.descent import DEFAULT_RULES, ScanRules, View, finish, scan_bytes, scan_view
@@ -82,6 +83,23 @@ def test_containers_at_the_depth_limit_are_reported_but_not_entered(n_layers, n_
     assert (kinds.count("gzip"), kinds.count("email")) == (n_containers, n_emails)
 
 
+def test_repeated_archives_give_the_findings_of_each_copy():
+    data = b"ann@example.com " + gzip_of(MESSAGE)[:31]
+    for _ in range(4):
+        padded = data + bytes(2000)
+        data = gzip_of(padded) + zip_of(padded) + gzip_of(INNER) + gzip_of(padded) + b" bob@example.org"
+    assert sorted(scan_bytes(data, DEFAULT_RULES)) == sorted(finding[1:] for finding in brute_force.scan("", data))
+
+
+def test_a_bomb_of_repeated_archives_is_unpacked_once_per_layer(monkeypatch):
+    data, opened = MESSAGE, []
+    for _ in range(4):
+        data = gzip_of(data + bytes(2000)) * 16
+    monkeypatch.setattr(descent, "unpack", lambda *arguments: opened.append(1) or unpack(*arguments))
+    assert sum(finding[2] == "email" for finding in scan_bytes(gzip_of(data), DEFAULT_RULES)) == 16**4
+    assert len(opened) == 1 + 4 * 16
+
+
 def test_a_scanner_that_is_off_hides_what_its_containers_hold():
     assert lines(zip_of(INNER), scanners=("email", "zip")) == [f"0 zip {md5(INNER)}"]
 
