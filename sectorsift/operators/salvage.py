@@ -29,7 +29,8 @@ MIN_STREAM_BYTES = 24
 
 _GZIP_HEADER_BYTES = 10
 # A flush marker, or a gzip header with reserved flags: a block of any type may follow on the next byte.
-_BEFORE_BLOCK = re.compile(rb"\x00\x00\xff\xff|\x1f\x8b\x08[\x20-\xff].{6}", re.DOTALL)
+# The marker is matched from its end, so that blank areas are passed over quickly.
+_BEFORE_BLOCK = re.compile(rb"\xff\xff(?<=\x00\x00\xff\xff)|\x1f\x8b\x08[\x20-\xff].{6}", re.DOTALL)
 
 
 def salvage_damaged_streams(reads: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
