@@ -12,6 +12,7 @@ from sectorsift.common.scratch import checkpoint_measured
 
 MAX_BROADCAST_BYTES = 64 << 20
 ROWS_PER_SHARD = 256
+N_SALTS = 16
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -20,14 +21,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join so that adaptive execution is always free to split the partitions of hot keys.
+    """An inner or left-sided join in which the `rows` of a hot key are shared between tasks.
 
-    Spark splits them only if neither input arrives partitioned by the key already and nothing later
-    relies on the join's partitioning. Joining on one more key, which is then dropped, ensures both.
+    Adaptive execution splits hot partitions only if neither input arrives partitioned by the key and
+    nothing later relies on the join's partitioning. Joining on one more key, which is then dropped,
+    ensures both. In a session without it, that key is a salt and `other` is copied for each value.
     """
-    key_hash = F.hash(F.col(on[0]).cast("string"))
-    rows, other = rows.withColumn("_key_hash", key_hash), other.withColumn("_key_hash", key_hash)
-    return rows.join(other, [*on, "_key_hash"], how).drop("_key_hash")
+    settings = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if all(rows.sparkSession.conf.get(name).lower() == "true" for name in settings):
+        extra = other_extra = F.hash(F.col(on[0]).cast("string"))
+    else:
+        extra, other_extra = F.pmod(F.hash(*rows.columns), N_SALTS), F.expr(f"explode(sequence(0, {N_SALTS - 1}))")
+    rows, other = rows.withColumn("_extra_key", extra), other.withColumn("_extra_key", other_extra)
+    return rows.join(other, [*on, "_extra_key"], how).drop("_extra_key")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, group_size: str) -> DataFrame:

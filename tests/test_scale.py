@@ -54,6 +54,15 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, as_if_l
     assert "skew=true" in executed_plan(joined.groupBy("key", "value").max("count"))
 
 
+@pytest.mark.parametrize("how, n_rows", [("inner", 6000), ("left", 9000), ("left_semi", 6000), ("left_anti", 3000)])
+def test_a_hot_key_is_salted_without_adaptive_execution(spark, as_if_large, configure, how, n_rows):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    joined = joins.skew_join(rows, spark.range(0, 9000, 2).toDF("key"), ["key"], how)
+    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == n_rows and max(sizes) < 1000
+
+
 @pytest.mark.parametrize(
     "plan", [images.scan_recursive, images.range_entropy, images.find_containers, images.scan_errors]
 )
