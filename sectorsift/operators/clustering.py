@@ -18,6 +18,7 @@ SHARES = {
 }
 
 _FINE_GROUPS_PER_CLUSTER = 16
+_PROFILES_PER_TASK = 20_000
 _N_STARTS = 50
 _N_STEPS = 10
 
@@ -36,11 +37,13 @@ def cluster_images(findings: DataFrame, n_clusters: int = 4) -> DataFrame:
     images = findings.where("artifact_class != 'error'").groupBy("path").agg(*shares)
     images = checkpoint(images.withColumn("profile", F.array(*SHARES)))
     profiles = images.groupBy("profile").agg(F.count("*").alias("weight"), F.min("path").alias("path"))
-    profiles, counts = checkpoint_measured(profiles.sortWithinPartitions("profile"), n_profiles=F.count("*"))
+    profiles, counts = checkpoint_measured(profiles, n_profiles=F.count("*"))
     if not counts["n_profiles"]:
         return images.selectExpr("path", *SHARES, "0 AS cluster_no", "0D AS distance")
 
-    centres, anchors = _best_centres(_fine_groups(profiles, n_clusters), n_clusters)
+    # The seeding samples by position, so results repeat only if the layout depends on nothing but the data.
+    laid_out = profiles.repartition(counts["n_profiles"] // _PROFILES_PER_TASK + 1, "profile")
+    centres, anchors = _best_centres(_fine_groups(laid_out.sortWithinPartitions("profile"), n_clusters), n_clusters)
     distances = f"transform({_literal(centres)}, centre -> {_distance_to('centre')})"
     anchored = f"nullif(array_position({_literal(anchors)}, profile), 0)"
     nearest = f"coalesce({anchored}, array_position({distances}, array_min({distances})))"

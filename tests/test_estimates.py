@@ -190,6 +190,12 @@ def test_cluster_images(spark, tables):
     assert checked_spread(result) <= 1.2 * best
 
 
+def test_clusters_do_not_depend_on_the_partitioning(spark, sample_tables, configure):
+    first = rows_of(estimates.cluster_images(spark, sample_tables))
+    configure({"spark.sql.adaptive.enabled": False})
+    assert_same_rows(estimates.cluster_images(spark, sample_tables), first)
+
+
 @pytest.mark.parametrize("n_profiles", [1, 3, 4, 5])
 def test_few_profiles_give_as_many_clusters_as_possible(spark, n_profiles):
     rows = [archived(f"/{n}", 0, None, "zip") for n in range(300)]

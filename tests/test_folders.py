@@ -133,3 +133,10 @@ def test_the_run_command_stores_a_plans_result(spark, handmade_tables, tmp_path,
     cli.main(["run", plan, handmade_tables, str(tmp_path)])
     stored = spark.read.parquet(f"{tmp_path}/result/000001-full")
     assert_same_rows(stored, cli.plans_by_name()[plan](spark, handmade_tables))
+
+
+def test_the_plans_command_describes_every_plan(capsys):
+    cli.main(["plans"])
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(cli.plans_by_name())
+    assert all(line.endswith(".") for line in lines)

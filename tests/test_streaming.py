@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import timezone
 
 import pyarrow.parquet as pq
 import pytest
 
+from sectorsift import cli
 from sectorsift.operators.tiles import Tiling
 from sectorsift.sources.tables import read_table, stream_table
 from sectorsift.streaming import monitors, scans
@@ -83,3 +85,12 @@ def test_address_index(spark, tables, feed):
         expected.append((address, sightings[0][0], sightings[-1][0], sightings[0][1], len({row.path for row in rows})))
     folder = feed("archived_findings", monitors.index_addresses)
     assert_same_rows(monitors.address_index_table(spark, folder).read(), expected)
+
+
+@pytest.mark.parametrize("job", cli.STREAM_INPUTS)
+def test_the_stream_command_works_off_its_inbox(spark, handmade_tables, tmp_path, job):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(f"{handmade_tables}/{cli.STREAM_INPUTS[job]}.parquet", tmp_path / "inbox")
+    terms = f"{handmade_tables}/watch_terms.parquet"
+    cli.main(["stream", job, f"{tmp_path}/inbox", f"{tmp_path}/job", "--watch-terms", terms])
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("job/table/**/*.parquet")) > 0
