@@ -12,6 +12,11 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Rows hold whole ranges or files, so the default of 4096 per batch can take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The streaming totals keep state for every key, more than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Addresses and hashes are ASCII, and loading the ICU tables costs every JVM seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression slows the building of plans.

@@ -1,7 +1,7 @@
 """Running totals over arriving reads and findings, kept in Spark's state store and upserted into tables.
 
 There is no watermark: reads can be days late and must still count, so state is kept for every key.
-Use the RocksDB state store on a cluster.
+`build_session` therefore chooses the RocksDB state store.
 """
 
 from __future__ import annotations

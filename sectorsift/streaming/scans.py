@@ -32,8 +32,9 @@ class LiveImageScan:
     """The findings of images whose ranges arrive in any order, equal to a full scan after every batch.
 
     Reads are kept, and findings are stored by tile. A batch rescans only the tiles that see one of its
-    ranges, or that followed a long stream into one, and replaces their findings. Cut addresses,
-    `truncated` labels and error rows thus vanish when later arrivals disprove them.
+    ranges, or that followed a long stream into one, reading just the stored files that hold them. Their
+    findings are replaced, so cut addresses, `truncated` labels and error rows vanish when later arrivals
+    disprove them.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: ScanRules = DEFAULT_RULES, tiling: Tiling = Tiling()):
