@@ -15,19 +15,20 @@ from sectorsift.common.scratch import checkpoint_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From two string columns of edges: each `node` with a `root`, which is the same throughout its component.
+    """From two columns of edges: each `node` with a `root`, which is the same throughout its component.
 
     Each batch of edges is collapsed onto one root per locally connected group. A node that got several
     roots links them, which gives a smaller graph over roots only, and so on. Roots are chosen by a fresh
     hash in every pass, so even a long chain shrinks by a constant factor each time.
     """
     edges, levels = edges.toDF("a", "b"), []
+    node_type = edges.schema["a"].dataType.simpleString()
     for seed in count():
         ranked = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS rank_a", f"xxhash64(b, {seed}) AS rank_b")
         rooted = (
             # Sorted, a task that is run again forms the same batches, so its old and new output can be mixed.
             ranked.sortWithinPartitions("a", "b")
-            .mapInArrow(_collapse_batches, "node string, root string")
+            .mapInArrow(_collapse_batches, f"node {node_type}, root {node_type}")
             # A node has at most one root per batch of edges, however many neighbours it has.
             .groupBy("node")
             .agg(F.expr(f"min_by(root, xxhash64(root, {seed})) AS root"), F.collect_set("root").alias("roots"))
