@@ -1,5 +1,6 @@
 """A text classifier on learned subword embeddings (Joulin et al., "Bag of Tricks for Efficient Text
-Classification", 2016): the mean vector of a text's hashed words and character n-grams, under a softmax.
+Classification", 2016): the mean vector of a text's hashed words, word pairs and character n-grams, under a
+softmax. Each text also has one end mark, whose share of the mean tells the model how short the text is.
 """
 
 from __future__ import annotations
@@ -7,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ N_BUCKETS = 1 << 18
 N_DIMENSIONS = 8
 N_STEPS = 12_000
 LEARNING_RATE = 0.5
+_END_BUCKET = 1
 
 
 @dataclass(frozen=True)
@@ -32,12 +35,13 @@ class QualityModel:
     bias: np.ndarray
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the probability of label 1. A text without words is judged by the bias alone."""
+        """For each text, the probability of label 1. A text without words is judged by its end mark."""
         words = Words(texts)
         subwords = Subwords(words, GRAM_SIZES)
-        margins = np.add.reduceat(self._margins[_buckets(subwords)], subwords.offsets[:-1])
-        n_features = np.bincount(words.owners, subwords.counts[subwords.kinds], len(texts))
-        mean_margin = np.bincount(words.owners, margins[subwords.kinds], len(texts)) / np.maximum(n_features, 1)
+        margins = np.add.reduceat(self._margins[_buckets(subwords.features)], subwords.offsets[:-1])
+        margins = margins[subwords.kinds] + self._margins[_pair_buckets(words)]
+        n_features = np.bincount(words.owners, subwords.counts[subwords.kinds] + 1, len(texts)) + 1
+        mean_margin = (np.bincount(words.owners, margins, len(texts)) + self._margins[_END_BUCKET]) / n_features
         return np.exp(-np.logaddexp(0, self.bias[0] - self.bias[1] - mean_margin))
 
     @cached_property
@@ -87,12 +91,20 @@ def _bags(sample: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for chunk in chunks(sample.to_batches()):
         words = Words(chunk["text"])
         subwords = Subwords(words, GRAM_SIZES)
-        all_buckets = _buckets(subwords)
-        for kinds in np.split(subwords.kinds, words.offsets[1:-1]):
-            features = all_buckets[spread_ranges(subwords.offsets[kinds], subwords.counts[kinds])]
-            buckets, counts = np.unique(features, return_counts=True)
-            yield buckets, (counts / max(len(features), 1)).astype(np.float32)
+        of_subwords, of_pairs = _buckets(subwords.features), _pair_buckets(words)
+        for first, end in pairwise(words.offsets):
+            kinds = subwords.kinds[first:end]
+            own = of_subwords[spread_ranges(subwords.offsets[kinds], subwords.counts[kinds])]
+            buckets, counts = np.unique(np.r_[own, of_pairs[first:end], np.int32(_END_BUCKET)], return_counts=True)
+            yield buckets, (counts / counts.sum()).astype(np.float32)
 
 
-def _buckets(subwords: Subwords) -> np.ndarray:
-    return (subwords.features % np.uint64(N_BUCKETS)).astype(np.int32)
+def _pair_buckets(words: Words) -> np.ndarray:
+    """Each word with the one before. As a difference of hashes, all doubled words are one and the same pair."""
+    before = np.roll(words.hashes, 1)
+    before[words.offsets[:-1][words.counts > 0]] = 0
+    return _buckets(words.hashes - before)
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & np.uint64(N_BUCKETS - 1)).astype(np.int32)
