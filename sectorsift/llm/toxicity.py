@@ -25,7 +25,11 @@ MAX_CUES = 1000
 MIN_EVIDENCE = 4.0
 N_STEPS = 400
 LEARNING_RATE = 0.1
-SPARSITY = 1e-5
+# Weights start from, and are drawn back to, a common value, so that a cue seen only a few times still counts.
+USUAL_WEIGHT, SHRINKAGE = 2.5, 3e-5
+_FIRST_BIAS = -5.0
+_FADE_WORDS = 200
+_FAMILY_SHINGLE = 5
 
 
 @dataclass(frozen=True)
@@ -61,23 +65,24 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit(positives: pa.Table, unlabelled: pa.Table, prior: float) -> ToxicityModel:
-    """Minimise the non-negative risk on two tables of `text`, by Adam steps under the logistic loss."""
-    prior_odds = float(np.log(prior / (1 - prior)))
+    """Minimise the non-negative risk on two tables of `text`, by Adam steps under the squared loss."""
     if not len(positives) or not len(unlabelled):
-        return ToxicityModel(pd.Index([], np.uint64), np.zeros(0), prior_odds)
+        return ToxicityModel(pd.Index([], np.uint64), np.zeros(0), float(np.log(prior / (1 - prior))))
+    positives, unlabelled = _one_per_family(positives), _one_per_family(unlabelled)
     cues = _find_cues(positives, unlabelled, prior)
     rows, columns, values = _stacked_cue_matrix(pa.concat_tables([positives, unlabelled]), cues)
     is_positive = np.arange(len(positives) + len(unlabelled)) < len(positives)
     as_toxic = is_positive * prior / len(positives)
     as_clean = ~is_positive / len(unlabelled) - as_toxic
-    parameters = np.append(np.zeros(len(cues)), prior_odds)
+    parameters = np.append(np.full(len(cues), USUAL_WEIGHT), _FIRST_BIAS)
     momentum, power = np.zeros((2, len(parameters)))
     for step in range(1, N_STEPS + 1):
-        margins = np.bincount(rows, values * parameters[columns], len(is_positive)) + parameters[-1]
-        toxic = _sigmoid(margins)
-        has_overfitted = as_clean @ np.logaddexp(0, margins) < 0
-        slopes = -as_clean * toxic if has_overfitted else as_toxic * (toxic - 1) + as_clean * toxic
-        gradient = np.append(np.bincount(columns, values * slopes[rows], len(cues)) + SPARSITY, slopes.sum())
+        toxic = _sigmoid(np.bincount(rows, values * parameters[columns], len(is_positive)) + parameters[-1])
+        has_overfitted = as_clean @ toxic**2 < 0
+        errors = -as_clean * toxic if has_overfitted else as_clean * toxic - as_toxic * (1 - toxic)
+        slopes = errors * toxic * (1 - toxic)
+        gradient = np.append(np.bincount(columns, values * slopes[rows], len(cues)), slopes.sum())
+        gradient[:-1] += SHRINKAGE * (parameters[:-1] - USUAL_WEIGHT)
         momentum += 0.1 * (gradient - momentum)
         power += 0.01 * (gradient**2 - power)
         parameters -= LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(power / (1 - 0.99**step)) + 1e-8)
@@ -86,6 +91,17 @@ def fit(positives: pa.Table, unlabelled: pa.Table, prior: float) -> ToxicityMode
     return ToxicityModel(cues, parameters[:-1], float(parameters[-1]))
 
 
+def _one_per_family(sample: pa.Table) -> pa.Table:
+    """Keep one text per least shingle hash. Every word of a family of near copies would pass for a cue."""
+    least = []
+    for chunk in chunks(sample.to_batches()):
+        words = Words(chunk["text"], BARE)
+        firsts, shingles = words.windows(_FAMILY_SHINGLE)
+        least += [part.min() if len(part) else None for part in np.split(shingles, firsts.searchsorted(words.offsets[1:-1]))]
+    families = pd.Series(least, dtype=object)
+    return sample.filter(pa.array(families.isna() | ~families.duplicated()))
+
+
 def _find_cues(positives: pa.Table, unlabelled: pa.Table, prior: float) -> pd.Index:
     """The features that are significantly commoner among the positives, by a likelihood-ratio test."""
     found = [features[first_in_document(owners, features)] for owners, features in _occurrences(positives)]
@@ -119,7 +135,7 @@ def _cue_matrix(texts: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.ndarray
     cells = np.repeat(words.owners, n_cues) << 32 | columns[matched[spread_ranges(firsts[subwords.kinds], n_cues)]]
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, 1 << 32)
-    return rows, columns, np.sqrt(counts / (1 + words.counts[rows] / 200))
+    return rows, columns, np.sqrt(counts / (1 + words.counts[rows] / _FADE_WORDS))
 
 
 def _stacked_cue_matrix(sample: pa.Table, cues: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
