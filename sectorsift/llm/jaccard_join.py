@@ -78,6 +78,20 @@ def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, width: int =
     return grouped.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, text_id) AS component_id")
 
 
+def keep_one_per_group(docs: DataFrame, threshold: float = THRESHOLD, width: int = WIDTH) -> DataFrame:
+    """One row, with all its columns, of the document with the least id in each of the `duplicate_groups`."""
+    later = duplicate_groups(docs, threshold, width).where("doc_id != component_id").selectExpr("doc_id", "true AS goes")
+    docs = docs.where(F.isnotnull("doc_id"))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id", "false AS goes")
+    special = Lookup(later.union(repeated).groupBy("doc_id").agg(F.bool_or("goes").alias("goes")))
+    kept, repeated = special.join_to(docs, ["doc_id"], "left_anti"), special.table.where("NOT goes")
+    if not repeated.isEmpty():
+        rows = lookup_join(docs, repeated, ["doc_id"], "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
+        first = rows.groupBy("doc_id").agg(F.min_by("row", F.struct(F.md5(text_or_empty()), F.to_json("row"))).alias("row"))
+        kept = kept.unionByName(first.select("row.*"))
+    return kept.to(docs.schema.toNullable())
+
+
 # What a prefix shingle says of its set. `rest` counts the shingles from this one on.
 _POSTING = ("text_id", "size", "rest", "component")
 
