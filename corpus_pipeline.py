@@ -18,7 +18,7 @@ from sectorsift.llm import bpe
 from sectorsift.llm.boilerplate import remove_boilerplate
 from sectorsift.llm.columns import WORD
 from sectorsift.llm.decontamination import find_leaks
-from sectorsift.llm.jaccard_join import duplicate_groups
+from sectorsift.llm.jaccard_join import keep_one_per_group
 from sectorsift.llm.plans import load_vocabulary
 from sectorsift.llm.quality_rules import verdict
 from sectorsift.llm.tables import read_documents, read_table
@@ -38,8 +38,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
-    later_copies = duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return lookup_join(docs, later_copies, ["doc_id"], "left_anti")
+    return keep_one_per_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
