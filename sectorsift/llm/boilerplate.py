@@ -47,7 +47,7 @@ def remove_boilerplate(
     cleaned = F.col("row").withField("text", text)
     if count_as:
         cleaned = cleaned.withField(count_as, F.coalesce(F.array_size("cut"), F.lit(0)).cast("long"))
-    return rows.select(F.inline(F.array(cleaned)))
+    return rows.select(cleaned.alias("row")).select("row.*")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
