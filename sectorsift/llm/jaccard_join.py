@@ -30,8 +30,8 @@ from sectorsift.llm.words import LOWER_CASE, RollingHash, Words, lists, spread_r
 
 WIDTH = 5
 THRESHOLD = 0.75
-# Buckets are joined outright once that compares no more than this many pairs per prefix shingle.
-PAIRS_PER_POSTING = 32
+# Buckets are joined outright once that compares no more than this many pairs per shingle of the candidates.
+PAIRS_PER_SHINGLE = 8
 _SUFFIX_PARTS = 64
 
 _SETS_SCHEMA = "text_id bigint, size bigint, suffix array<bigint>, parts array<int>"
@@ -58,21 +58,20 @@ def similar_texts(docs: DataFrame, threshold: float = THRESHOLD, width: int = WI
 def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, width: int = WIDTH) -> DataFrame:
     """Each `doc_id` with `n_shingles` and `component_id`, the least id that a chain of similar texts reaches.
 
-    Texts that are already connected need no comparing. So, while buckets are crowded, each text is first tried
-    against one hub of its buckets, which connects a family of near copies at a linear cost. All pairs that
-    still lie in different components are then joined, so the result is that of the full join.
+    Texts that are already connected need no comparing. So each text is first tried against one hub of its
+    buckets, and again while those stay crowded, which connects a family of near copies at a linear cost. All
+    pairs that still lie in different components are then joined, so the result is that of the full join.
     """
     join = _PrefixJoin(docs, threshold, width)
-    tested = docs.sparkSession.range(0).selectExpr("id AS a", "id AS b", "double(id) AS jaccard")
-    postings, cost = join.undecided(join.postings())
-    affordable, n_pairs_before = PAIRS_PER_POSTING * cost["n_postings"], math.inf
+    tested = docs.sparkSession.range(0).selectExpr("id AS a", "id AS b", "double(id) AS jaccard").limit(0)
+    postings, n_pairs = join.postings(), math.inf
     for attempt in count():
-        if cost["n_pairs"] <= affordable or cost["n_pairs"] > 0.8 * n_pairs_before:
-            break
-        n_pairs_before = cost["n_pairs"]
         tested = tested.union(spill(join.verify(join.hub_pairs(postings, attempt), skip=tested)))
         relabelled = _components(tested).join_to(postings.select("shingle", *_POSTING[:-1]), ["text_id"], "left")
-        postings, cost = join.undecided(relabelled.withColumn("component", F.coalesce("component", "text_id")))
+        relabelled = relabelled.withColumn("component", F.coalesce("component", "text_id"))
+        n_pairs_before, (postings, n_pairs) = n_pairs, join.undecided(relabelled)
+        if n_pairs <= PAIRS_PER_SHINGLE * join.n_shared or n_pairs > 0.8 * n_pairs_before:
+            break
     tested = tested.union(spill(join.verify(join.all_pairs(postings), skip=tested)))
     grouped = _components(tested).join_to(join.members(), ["text_id"], "left")
     return grouped.selectExpr("doc_id", "size AS n_shingles", "coalesce(component, text_id) AS component_id")
@@ -112,7 +111,8 @@ class _PrefixJoin:
         copies = skew_join(digests, firsts.where("n_docs > 1"), ["digest"]).where("doc_id != text_id")
         self.copies = spill(copies.select("doc_id", "text_id"))
         blocks = Blocks(docs, total["n_bytes"] or 0, without=self.copies)
-        self.sets = spill(_ordered_sets(blocks, self.threshold, width))
+        self.sets, total = spill_measured(_ordered_sets(blocks, self.threshold, width), n=F.sum(F.size("suffix")))
+        self.n_shared = total["n"] or 0
 
     def members(self) -> DataFrame:
         """Each `doc_id` with `text_id` and `size`. Copies of a text without words stay apart."""
@@ -130,8 +130,8 @@ class _PrefixJoin:
         postings = sets.select("text_id", "size", "n_shared", F.posexplode(prefix).alias("position", "shingle"))
         return postings.selectExpr("shingle", "text_id", "size", "n_shared - position AS rest", "text_id AS component")
 
-    def undecided(self, postings: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-        """The postings of the buckets that might still link two components, and what joining them would cost."""
+    def undecided(self, postings: DataFrame) -> tuple[DataFrame, int]:
+        """The postings of the buckets that might still link two components, and how many pairs they hold."""
         # The smaller set of a pair needs at least the overlap that two sets of its own size would.
         may_be_smaller = F.bool_or(self._suffices(F.col("rest"), F.col("size"), F.col("size")))
         parts = postings.groupBy("shingle", "component").agg(F.count("*").alias("n"), may_be_smaller.alias("viable"))
@@ -143,7 +143,8 @@ class _PrefixJoin:
         buckets = buckets.where("viable AND largest.n < n_postings")
         kept = skew_join(postings, buckets.selectExpr("shingle", "n_postings", "largest.component AS main"), ["shingle"])
         n_pairs = F.expr("coalesce(sum(if(component = main, 0, n_postings)), 0)")
-        return spill_measured(kept, n_postings=F.count("*"), n_pairs=n_pairs)
+        kept, total = spill_measured(kept, n_pairs=n_pairs)
+        return kept, total["n_pairs"]
 
     def hub_pairs(self, postings: DataFrame, attempt: int) -> DataFrame:
         """At most one candidate per text. The first hubs are the least altered texts, the later ones random."""

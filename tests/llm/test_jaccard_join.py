@@ -76,7 +76,7 @@ def test_the_filters_lose_no_pair(spark):
 
 
 def test_hub_rounds_change_no_group(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(jaccard_join, "PAIRS_PER_POSTING", 8)
+    monkeypatch.setattr(jaccard_join, "PAIRS_PER_SHINGLE", 0)
     texts = crowded_texts()
     found = duplicate_groups(documents(spark, texts), threshold=0.8, width=1)
     assert_same_rows(found, groups_of(dict(enumerate(texts)), percent=80, width=1))
