@@ -26,6 +26,8 @@ _GZIP_CRC, _GZIP_EXTRA, _GZIP_NAME, _GZIP_COMMENT, _GZIP_RESERVED = 0x02, 0x04,
 # Flags, method, name length and extra length of a zip local header, and the values that matter.
 _ZIP_HEADER = "<6xHH16xHH"
 _ZIP_ENCRYPTED, _ZIP_STORED, _ZIP_DEFLATED = 0x01, 0, 8
+# With this flag a zip entry states its checksum and sizes after its data, behind an optional signature.
+_ZIP_DESCRIBED_AFTER, _ZIP_DESCRIPTOR = 0x08, b"PK\x07\x08"
 
 
 class Cursor:
@@ -54,6 +56,15 @@ class Cursor:
         self.unread(data[size:])
         return data[:size]
 
+    def peek(self, size: int) -> bytes:
+        """The next `size` bytes, or as many as there are, without moving on."""
+        data = b""
+        with suppress(EOFError):
+            while len(data) < size:
+                data += self.read()
+        self.unread(data)
+        return data[:size]
+
     def skip_past_zero(self) -> None:
         zero = b""
         while not zero:
@@ -118,6 +129,27 @@ def inflate(cursor: Cursor, limit: int, history: bytes = b"") -> tuple[str, byte
     return status, b"".join(parts)
 
 
+def stated_checksum(header: bytes, trailer: bytes) -> int | None:
+    """The CRC-32 that a container claims, from its first bytes and those after its data; None if it is cut off."""
+    return _stated(header, trailer, 0)
+
+
+def stated_size(header: bytes, trailer: bytes) -> int | None:
+    """Likewise the size of its payload, modulo 2^32."""
+    return _stated(header, trailer, 8 if header.startswith(SIGNATURES["zip"]) else 4)
+
+
+def stated_packed_size(header: bytes) -> int | None:
+    """The size of the deflate data, which only the header of some zip entries gives."""
+    return _stated(header, b"", 4)
+
+
+def _stated(header: bytes, trailer: bytes, offset: int) -> int | None:
+    if header.startswith(SIGNATURES["zip"]):
+        trailer = trailer.removeprefix(_ZIP_DESCRIPTOR) if header[6] & _ZIP_DESCRIBED_AFTER else header[14:26]
+    return int.from_bytes(trailer[offset : offset + 4], "little") if len(trailer) >= offset + 4 else None
+
+
 def _decoded_before_error(decoder, chunk: bytes) -> bytes:
     # `decompress` discards its output when it raises, whereas `flush` stops at bad data and keeps it.
     with suppress(zlib.error):

@@ -7,8 +7,10 @@ their containers, so only findings, never payloads, are handed back to Spark.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, islice
 from typing import NamedTuple
 
@@ -21,6 +23,7 @@ from sectorsift.functions.containers import (
     Cursor,
     chunks_from,
     find_signatures,
+    stated_checksum,
     unpack,
 )
 
@@ -38,7 +41,9 @@ FINDING_FIELDS = (
 )
 Finding = tuple[str, int, str, str | None, int, int | None]
 
-_REMEMBERED_FINDINGS = 100_000
+_REMEMBERED_FINDINGS = 200_000
+_REMEMBERED_BYTES = 4 * MAX_PAYLOAD_BYTES
+_BYTES_PER_CONTAINER = 256
 
 
 @dataclass(frozen=True)
@@ -47,7 +52,7 @@ class ScanRules:
 
     A container class that is not among `scanners` is neither reported nor entered. Containers found at
     `max_depth` are reported but not entered. `find_keywords`, if given, maps bytes to (offset, keyword)
-    pairs, which become findings of class `keyword`.
+    pairs, which become findings of class `keyword`. CRC-32 values are compared only with `checks_sums`.
     """
 
     scanners: tuple[str, ...] = SCANNERS
@@ -55,6 +60,7 @@ class ScanRules:
     stop_hashes: frozenset[str] = STOP_HASHES
     max_payload_bytes: int = MAX_PAYLOAD_BYTES
     find_keywords: Callable[[bytes], Iterable[tuple[int, str]]] | None = None
+    checks_sums: bool = False
 
     def __post_init__(self):
         if not self.scanners or not set(self.scanners) <= set(SCANNERS):
@@ -79,10 +85,16 @@ class Container(NamedTuple):
     kind: str
     depth: int
     outcome: str
-    md5: str | None
+    digest: str
     payload: bytes
+    fails_checksum: bool
     is_entered: bool
 
+    @property
+    def md5(self) -> str | None:
+        """The `digest` of what decoded, if that is the whole payload."""
+        return self.digest if self.outcome in (OK, EMPTY, KNOWN) else None
+
     @property
     def inner_prefix(self) -> str:
         return f"{self.prefix}-{self.offset}-{self.kind.upper()}".removeprefix("-")
@@ -102,39 +114,104 @@ class OutOfReach(Exception):
     """Raised by a source of chunks that has no more at hand although the input may go on."""
 
 
-def walk(data: bytes, rules: ScanRules, prefix: str = "", depth: int = 0) -> Iterator[Container]:
-    """Yield every container that a scan meets, dropped ones too, each before its contents."""
-    for container in _containers_in(data, rules, prefix, depth):
+class Descent:
+    """Goes through nested containers, opening and searching each distinct payload once.
+
+    A decompression bomb holds the same few archives many times, in any order, at every layer. What a payload
+    holds is therefore remembered under its digest. When that memory is full it is emptied, which costs time
+    but never a finding.
+    """
+
+    def __init__(self, rules: ScanRules, search: Callable[[bytes], Iterable[tuple]] | None = None):
+        self._rules, self._search = rules, search or partial(search_text, rules=rules)
+        self._children: dict[str, list[Container]] = {}
+        self._payloads: dict[str, bytes] = {}
+        self._hits: dict[str, list[tuple]] = {}
+        self._n_bytes = self._n_hits = 0
+
+    def walk(self, data: bytes, depth: int = 0) -> Iterator[Container]:
+        """Yield every container in a buffer at `depth` and below, dropped ones too, each before its contents."""
+        for container in _containers_in(data, self._rules, "", depth):
+            yield from self._with_contents(container)
+
+    def hits_in(self, container: Container) -> Iterable[tuple]:
+        """What the search finds directly in the payload, if that is entered."""
+        if not container.is_entered:
+            return ()
+        if container.digest in self._hits:
+            return self._hits[container.digest]
+        hits = iter(self._search(container.payload))
+        first_hits = list(islice(hits, _REMEMBERED_FINDINGS))
+        self._n_hits += len(first_hits) + 1
+        if self._n_hits > _REMEMBERED_FINDINGS:
+            self._hits, self._n_hits = {}, 0
+        else:
+            self._hits[container.digest] = first_hits
+        return chain(first_hits, hits)
+
+    def own_findings(self, container: Container) -> Iterator[Finding]:
+        """Yield a container's own finding, unless it is dropped, and the text found directly in its payload."""
+        prefix, offset, kind, depth, outcome, *_ = container
+        if outcome not in (EMPTY, KNOWN):
+            yield prefix, offset, kind, container.md5 or outcome, depth, container.md5 and len(container.payload)
+        inner_prefix = container.inner_prefix
+        for hit in self.hits_in(container):
+            yield inner_prefix, *hit, depth + 1, None
+
+    def findings_from(self, container: Container) -> Iterator[Finding]:
+        """Yield the findings of a container and of everything inside it."""
+        return chain.from_iterable(map(self.own_findings, self._with_contents(container)))
+
+    def _with_contents(self, container: Container) -> Iterator[Container]:
         yield container
         if container.is_entered:
-            yield from walk(container.payload, rules, container.inner_prefix, depth + 1)
+            for child in self._children_of(container):
+                yield from self._with_contents(child)
+
+    def _children_of(self, parent: Container) -> Iterator[Container]:
+        prefix, depth = parent.inner_prefix, parent.depth + 1
+        if parent.digest in self._children:
+            for child in self._children[parent.digest]:
+                is_entered = _is_entered(child.outcome, child.payload, depth, self._rules)
+                yield child._replace(prefix=prefix, depth=depth, is_entered=is_entered)
+            return
+        memory, children = self._children, []
+        for child in _containers_in(parent.payload, self._rules, prefix, depth):
+            self._make_room(0 if child.digest in self._payloads else len(child.payload))
+            if memory is self._children:
+                children.append(child := child._replace(payload=self._payloads.setdefault(child.digest, child.payload)))
+            else:
+                children.clear()
+            yield child
+        memory[parent.digest] = children
+        self._make_room(0)
 
+    def _make_room(self, n_bytes: int) -> None:
+        self._n_bytes += n_bytes + _BYTES_PER_CONTAINER
+        if self._n_bytes > _REMEMBERED_BYTES:
+            self._children.clear()
+            self._children, self._payloads, self._n_bytes = {}, {}, 0
 
-def searched_buffers(data: bytes, rules: ScanRules) -> Iterator[tuple[str, bytes]]:
-    """Yield the recursion prefix and bytes of the buffer itself and of every payload that a scan enters."""
-    yield "", data
-    for container in walk(data, rules):
-        if container.is_entered:
-            yield container.inner_prefix, container.payload
 
+def walk(data: bytes, rules: ScanRules) -> Iterator[Container]:
+    """Yield every container that a scan meets, dropped ones too, each before its contents."""
+    return Descent(rules).walk(data)
 
-def own_findings(container: Container, rules: ScanRules) -> Iterator[Finding]:
-    """Yield a container's own finding, unless it is dropped, and the text found directly in its payload."""
-    prefix, offset, kind, depth, outcome, md5, payload, is_entered = container
-    if outcome not in (EMPTY, KNOWN):
-        yield prefix, offset, kind, md5 or outcome, depth, len(payload) if md5 else None
-    if is_entered:
-        yield from text_findings(payload, rules, container.inner_prefix, depth + 1)
 
+def search_layers(data: bytes, rules: ScanRules, search: Callable[[bytes], Iterable[tuple]]) -> Iterator[tuple]:
+    """Yield what `search` finds in the buffer and in every payload that a scan enters, after its prefix."""
+    yield from (("", *hit) for hit in search(data))
+    descent = Descent(rules, search)
+    for container in descent.walk(data):
+        yield from ((container.inner_prefix, *hit) for hit in descent.hits_in(container))
 
-def text_findings(payload: bytes, rules: ScanRules, prefix: str, depth: int) -> Iterator[Finding]:
-    """Yield the addresses and keywords in a payload, without descending."""
+
+def search_text(data: bytes, rules: ScanRules) -> Iterator[tuple[int, str, str]]:
+    """Yield the offset, class and text of the addresses and keywords in a buffer, without descending."""
     if "email" in rules.scanners:
-        for offset, address in find_addresses(payload):
-            yield prefix, offset, "email", address, depth, None
+        yield from ((offset, "email", address) for offset, address in find_addresses(data))
     if rules.find_keywords:
-        for offset, keyword in rules.find_keywords(payload):
-            yield prefix, offset, "keyword", keyword, depth, None
+        yield from ((offset, "keyword", keyword) for offset, keyword in rules.find_keywords(data))
 
 
 def scan_bytes(data: bytes, rules: ScanRules, base: int = 0) -> Iterator[Finding]:
@@ -148,7 +225,7 @@ def scan_view(view: View, rules: ScanRules) -> Iterator[Finding]:
     A container or a glued run of addresses that goes on past a cut view gives one finding without an
     artifact, which `finish` completes.
     """
-    base, data, start, end, is_cut = view
+    (base, data, start, end, is_cut), descent = view, Descent(rules)
     if "email" in rules.scanners:
         for offset, address in owned_addresses(data, start, end, is_cut):
             yield "", base + offset, "email", address, 0, None
@@ -161,14 +238,14 @@ def scan_view(view: View, rules: ScanRules) -> Iterator[Finding]:
         if is_cut and container.outcome == TRUNCATED:
             yield "", base + offset, kind, None, 0, None
         else:
-            yield from _findings_from(container, rules)
+            yield from descent.findings_from(container)
 
 
 def finish(kind: str, offset: int, chunks: Iterable[bytes], rules: ScanRules) -> Iterator[Finding]:
     """Complete an unfinished finding from the bytes at its offset, without holding all of them at once."""
     try:
         if kind != "email":
-            yield from _findings_from(_open(kind, chunks, rules, "", offset, 0), rules)
+            yield from Descent(rules).findings_from(_open(kind, chunks, rules, "", offset, 0))
             return
         data = b""
         for chunk in chain(chunks, [b""]):
@@ -187,41 +264,24 @@ def finish(kind: str, offset: int, chunks: Iterable[bytes], rules: ScanRules) ->
 
 
 def _open(kind: str, chunks: Iterable[bytes], rules: ScanRules, prefix: str, offset: int, depth: int) -> Container:
-    outcome, payload = unpack(kind, Cursor(chunks), rules.max_payload_bytes)
-    md5 = hashlib.md5(payload, usedforsecurity=False).hexdigest() if outcome == OK else None
+    cursor = Cursor(chunks)
+    header = cursor.peek(30) if rules.checks_sums else b""
+    outcome, payload = unpack(kind, cursor, rules.max_payload_bytes)
+    digest = hashlib.md5(payload, usedforsecurity=False).hexdigest()
+    fails = bool(header and payload) and outcome == OK
+    fails = fails and stated_checksum(header, cursor.peek(8)) not in (None, zlib.crc32(payload))
     if outcome == OK and not payload:
         outcome = EMPTY
-    elif md5 in rules.stop_hashes:
+    elif outcome == OK and digest in rules.stop_hashes:
         outcome = KNOWN
-    is_entered = bool(payload) and outcome != KNOWN and depth < rules.max_depth
-    return Container(prefix, offset, kind, depth, outcome, md5, payload, is_entered)
+    is_entered = _is_entered(outcome, payload, depth, rules)
+    return Container(prefix, offset, kind, depth, outcome, digest, payload, fails, is_entered)
+
+
+def _is_entered(outcome: str, payload: bytes, depth: int, rules: ScanRules) -> bool:
+    return bool(payload) and outcome != KNOWN and depth < rules.max_depth
 
 
 def _containers_in(data: bytes, rules: ScanRules, prefix: str, depth: int) -> Iterator[Container]:
     for offset, kind in find_signatures(data, rules.container_kinds, 0, len(data)):
         yield _open(kind, chunks_from(data, offset), rules, prefix, offset, depth)
-
-
-def _findings_from(container: Container, rules: ScanRules) -> Iterator[Finding]:
-    return chain(own_findings(container, rules), _deeper_findings(container, rules))
-
-
-def _deeper_findings(parent: Container, rules: ScanRules) -> Iterator[Finding]:
-    """Yield the findings of the containers in a payload.
-
-    Decompression bombs hold the same archive many times at every layer. So where a payload equals the one
-    before it, the containers inside are not unpacked again: their findings are repeated under the new prefix.
-    """
-    if not parent.is_entered:
-        return
-    last_md5, last_prefix, last_findings = None, "", []
-    for child in _containers_in(parent.payload, rules, parent.inner_prefix, parent.depth + 1):
-        yield from own_findings(child, rules)
-        if child.md5 and child.md5 == last_md5 and len(last_findings) < _REMEMBERED_FINDINGS:
-            for prefix, *rest in last_findings:
-                yield child.inner_prefix + prefix.removeprefix(last_prefix), *rest
-        else:
-            deeper = _deeper_findings(child, rules)
-            last_md5, last_prefix = child.md5, child.inner_prefix
-            last_findings = list(islice(deeper, _REMEMBERED_FINDINGS))
-            yield from chain(last_findings, deeper)

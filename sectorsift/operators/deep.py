@@ -8,7 +8,6 @@ place where they occur.
 
 from __future__ import annotations
 
-import hashlib
 import zlib
 from collections.abc import Iterator
 from dataclasses import replace
@@ -21,15 +20,7 @@ from sectorsift.common.arrow import flat_map
 from sectorsift.common.joins import skew_join
 from sectorsift.common.scratch import spill_measured
 from sectorsift.functions.columns import FINDING_COLUMNS
-from sectorsift.functions.descent import (
-    DEFAULT_RULES,
-    FINDING_FIELDS,
-    KNOWN,
-    ScanRules,
-    own_findings,
-    text_findings,
-    walk,
-)
+from sectorsift.functions.descent import DEFAULT_RULES, FINDING_FIELDS, KNOWN, Descent, ScanRules, search_text
 from sectorsift.operators.scan import with_content
 
 DEEP_SCAN_DEPTH = 32
@@ -67,17 +58,16 @@ def _scan_layers(buffers: DataFrame, depth: int, rules: ScanRules, hands_on: boo
     no_finding, no_payload = (None,) * 5, (None, None)
 
     def scan(data: bytes) -> Iterator[tuple]:
-        sent = set()
+        descent, sent = Descent(rules), set()
         if depth > 0:
             data = zlib.decompress(data)
-            yield from (finding + no_payload for finding in text_findings(data, rules, "", depth))
-        for container in walk(data, rules, "", depth):
+            yield from (("", *hit, depth, None, *no_payload) for hit in search_text(data, rules))
+        for container in descent.walk(data, depth):
             if depth > 0:
-                yield from (finding + no_payload for finding in own_findings(container, rules))
+                yield from (finding + no_payload for finding in descent.own_findings(container))
             if hands_on and container.payload and container.outcome != KNOWN and not container.is_entered:
-                digest = hashlib.sha256(container.payload).hexdigest()
-                packed = None if digest in sent else zlib.compress(container.payload, 1)
-                yield container.inner_prefix, *no_finding, digest, packed
-                sent.add(digest)
+                packed = None if container.digest in sent else zlib.compress(container.payload, 1)
+                yield container.inner_prefix, *no_finding, container.digest, packed
+                sent.add(container.digest)
 
     return flat_map(buffers, ["source"], ["payload"], scan, f"{FINDING_FIELDS}, digest string, payload binary")

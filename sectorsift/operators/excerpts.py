@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from sectorsift.common.joins import Lookup
 from sectorsift.functions import columns as C
 from sectorsift.functions.addresses import find_addresses
 from sectorsift.functions.containers import SIGNATURES, Cursor, chunks_from, unpack
-from sectorsift.functions.descent import DEFAULT_RULES, ScanRules, searched_buffers
+from sectorsift.functions.descent import DEFAULT_RULES, ScanRules, search_layers
 from sectorsift.operators.scan import with_content
 
 CONTEXT_BYTES = 16
@@ -26,28 +26,28 @@ _ADDRESS_FIELDS = "recursion_prefix string, byte_offset bigint, address string"
 def email_context(files: DataFrame, width: int = CONTEXT_BYTES, rules: ScanRules = DEFAULT_RULES) -> DataFrame:
     """Each address at any depth, with up to `width` bytes before and after it in hex."""
 
-    def search(data: bytes) -> Iterator[tuple]:
-        for prefix, buffer in searched_buffers(data, rules):
-            for start, address in find_addresses(buffer):
-                end = start + len(address)
-                before, after = buffer[max(0, start - width) : start], buffer[end : end + width]
-                yield prefix, start, address, before.hex(), after.hex()
+    def search(buffer: bytes) -> Iterator[tuple]:
+        for start, address in find_addresses(buffer):
+            end = start + len(address)
+            yield start, address, buffer[max(0, start - width) : start].hex(), buffer[end : end + width].hex()
 
-    fields = f"{_ADDRESS_FIELDS}, before_hex string, after_hex string"
-    return flat_map(with_content(files), ["path"], ["content"], search, fields)
+    return _search_files(files, rules, search, f"{_ADDRESS_FIELDS}, before_hex string, after_hex string")
 
 
 def extract_emails_utf16(files: DataFrame, rules: ScanRules = DEFAULT_RULES) -> DataFrame:
     """Each address stored as little-endian UTF-16, at an even or odd offset and at any depth."""
 
-    def search(data: bytes) -> Iterator[tuple]:
-        for prefix, buffer in searched_buffers(data, rules):
-            for shift in {at.start() % 2 for at in re.finditer(b"@\0", buffer)}:
-                units = np.frombuffer(buffer, "<u2", (len(buffer) - shift) // 2, shift)
-                for index, address in find_addresses(np.minimum(units, 0xFF).astype(np.uint8).tobytes()):
-                    yield prefix, shift + 2 * index, address
+    def search(buffer: bytes) -> Iterator[tuple]:
+        for shift in {at.start() % 2 for at in re.finditer(b"@\0", buffer)}:
+            units = np.frombuffer(buffer, "<u2", (len(buffer) - shift) // 2, shift)
+            for index, address in find_addresses(np.minimum(units, 0xFF).astype(np.uint8).tobytes()):
+                yield shift + 2 * index, address
 
-    return flat_map(with_content(files), ["path"], ["content"], search, _ADDRESS_FIELDS)
+    return _search_files(files, rules, search, _ADDRESS_FIELDS)
+
+
+def _search_files(files: DataFrame, rules: ScanRules, search: Callable[[bytes], Iterator], fields: str) -> DataFrame:
+    return flat_map(with_content(files), ["path"], ["content"], lambda data: search_layers(data, rules, search), fields)
 
 
 def fetch_located_bytes(requests: DataFrame, files: DataFrame, bundle_size: int = REQUESTS_PER_BUNDLE) -> DataFrame:

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorsift.common.arrow import flat_map
 from sectorsift.functions import columns as C
-from sectorsift.functions.containers import OK, SIGNATURES, TOO_LARGE, chunks_from, find_signatures
-from sectorsift.functions.descent import DEFAULT_RULES, MAX_DEPTH, ScanRules, searched_buffers, walk
-from sectorsift.functions.recovery import BAD_CHECKSUM, unpack_checked
+from sectorsift.functions.containers import OK, SIGNATURES, TOO_LARGE
+from sectorsift.functions.descent import DEFAULT_RULES, MAX_DEPTH, ScanRules, walk
 from sectorsift.operators.scan import with_content
 
 NAME_ENDINGS = {"gzip": ("gz", "tgz"), "zip": ("zip", "jar", "docx")}
@@ -62,12 +62,12 @@ def container_outcomes(files: DataFrame, rules: ScanRules = DEFAULT_RULES) -> Da
 
 def checksum_failures(files: DataFrame, rules: ScanRules = DEFAULT_RULES) -> DataFrame:
     """The containers, at any depth, that decompress cleanly but not to the bytes that their CRC-32 describes."""
+    checking = replace(rules, checks_sums=True)
 
     def verify(data: bytes) -> Iterator[tuple]:
-        for prefix, buffer in searched_buffers(data, rules):
-            for offset, kind in find_signatures(buffer, rules.container_kinds, 0, len(buffer)):
-                if unpack_checked(kind, chunks_from(buffer, offset))[0] == BAD_CHECKSUM:
-                    yield prefix, offset, kind
+        for found in walk(data, checking):
+            if found.fails_checksum:
+                yield found.prefix, found.offset, found.kind
 
     fields = "recursion_prefix string, byte_offset bigint, artifact_class string"
     return flat_map(with_content(files), ["path"], ["content"], verify, fields)
