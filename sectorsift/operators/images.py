@@ -1,7 +1,8 @@
 """Scan disk images that arrive as byte ranges, finding everything whole and once across range edges.
 
-The bytes are shuffled once, into tiles of a few MiB with a margin. Nearly every finding ends within that
-margin. The few that do not are followed up: a join fetches just the ranges after each of them, and
+The inside of a range is scanned where it lies. Only its two edges and its findings are shuffled, to the tile
+that joins them to those of its neighbours and discards what superseded reads gave. Ranges of a few KiB are
+all edge. A stream that runs on is followed up: a join fetches just the bytes up to where it seems to end, and
 streams them in order through one task. Nothing spans a gap between ranges.
 """
 
@@ -9,11 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import count, groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorsift.common.joins import Lookup
+from sectorsift.common.arrow import flat_map, map_partitions
+from sectorsift.common.joins import Lookup, lookup_join
 from sectorsift.common.scratch import spill_measured
 from sectorsift.functions.addresses import MIN_MARGIN_BYTES
 from sectorsift.functions.columns import FINDING_COLUMNS
@@ -28,7 +32,7 @@ from sectorsift.functions.descent import (
     scan_view,
 )
 from sectorsift.operators.scan import SCANNED, error_finding, scanned_marker
-from sectorsift.operators.tiles import TILE_KEY, Pieces, Tiling, cut_into_tiles, map_in_order, pieces_of, stitch
+from sectorsift.operators.tiles import TILE_KEY, Pieces, Reads, Tiling, cut_into_tiles, map_in_order, pieces_of, stitch
 
 TILE_SCAN_SCHEMA = f"path string, tile bigint, {FINDING_FIELDS}"
 
@@ -36,8 +40,15 @@ TILE_SCAN_SCHEMA = f"path string, tile bigint, {FINDING_FIELDS}"
 # bytes from `byte_offset` on, beyond its margin.
 FOLLOWED = "followed"
 
-# With the default tiles, the second follow-up reaches past any stream that stays within the payload limit.
+# Class of the rows by which a search other than the scan records a stream of `payload_size` packed bytes.
+SPAN = "span"
+
+# Class of the passing rows that mark the first blank or text after compressed-looking bytes.
+_PLAIN = "plain"
+_SECTOR_BYTES = 512
+# With the default tiles, the last of three follow-ups reaches past any stream within the payload limit.
 _REACH_GROWTH = 5
+_NO_FINDING = (None,) * 6
 
 Finisher = Callable[[str, int, Iterable[bytes]], Iterable[Finding]]
 
@@ -53,57 +64,136 @@ def findings_only(scanned: DataFrame) -> DataFrame:
 
 
 def scan_tiles(
-    reads: DataFrame, rules: ScanRules = DEFAULT_RULES, tiling: Tiling = Tiling(), only: Lookup | None = None
+    reads: Reads, rules: ScanRules = DEFAULT_RULES, tiling: Tiling = Tiling(), only: Lookup | None = None
 ) -> DataFrame:
     """Findings and bookkeeping rows under the tile that owns them, for all tiles or `only` some."""
     return sweep_images(reads, partial(scan_view, rules=rules), partial(finish, rules=rules), tiling, only)
 
 
 def sweep_images(
-    reads: DataFrame,
+    reads: Reads,
     on_view: Callable[[View], Iterable[Finding]],
     on_unfinished: Finisher,
     tiling: Tiling,
     only: Lookup | None = None,
 ) -> DataFrame:
     """Apply a search like `scan_view` to every tile, and one like `finish` to whatever that leaves open."""
-    if tiling.size < 1 or min(tiling.before, tiling.after) < MIN_MARGIN_BYTES:
+    if tiling.size < 1 or min(tiling.before, tiling.after, tiling.edge or tiling.after) < MIN_MARGIN_BYTES:
         raise ValueError(f"tiles need a positive size and margins of at least {MIN_MARGIN_BYTES} bytes")
     pieces = cut_into_tiles(reads, tiling) if only is None else pieces_of(reads, only, tiling)
-
-    def scan_tile(path: str, tile: int, tile_pieces: Pieces) -> Iterator[tuple]:
-        key, tile_pieces = (path, tile), list(tile_pieces)
-        yield from (key + error_finding(start) for start, content in tile_pieces if content is None)
-        for view in stitch(tile, tile_pieces, tiling):
-            yield key + scanned_marker(view.base + view.start, view.end - view.start)
-            for finding in on_view(view):
-                yield key + finding
-
-    step = map_in_order(pieces, TILE_KEY, scan_tile, TILE_SCAN_SCHEMA)
-    result, reach = None, 2 * (tiling.size + tiling.after)
-    while True:
+    step, result = _scan_edges(_scan_insides(pieces, on_view, tiling), on_view, tiling), None
+    for n_follow_ups in count():
         step, counts = spill_measured(step, n_unfinished=F.count_if(F.isnull("artifact")))
         result = step if result is None else result.union(step)
         if not counts["n_unfinished"]:
-            return result.where("artifact IS NOT NULL")
-        step = _follow_up(step.where("artifact IS NULL"), reads, on_unfinished, reach)
-        reach *= _REACH_GROWTH
-
-
-def _follow_up(unfinished: DataFrame, reads: DataFrame, on_unfinished: Finisher, reach: int) -> DataFrame:
+            return result.where(f"artifact IS NOT NULL AND artifact_class != '{_PLAIN}'")
+        reach = 2 * (tiling.size + tiling.after) * _REACH_GROWTH ** max(n_follow_ups - 1, 0)
+        unfinished = step.where("artifact IS NULL").withColumn("reach", F.lit(reach).cast("bigint"))
+        step = _follow_up(unfinished if n_follow_ups else _to_likely_ends(step, reach), reads, on_unfinished, reach)
+
+
+def with_decoded_until(swept: DataFrame, tiling: Tiling) -> DataFrame:
+    """Add how far into the row's tile the spans of earlier tiles reach, which the tile itself cannot tell."""
+    entering = (
+        swept.where(f"artifact_class = '{SPAN}' AND (byte_offset + payload_size) div {tiling.size} > tile")
+        .selectExpr("path", "tile + 1 AS first", "byte_offset + payload_size AS span_end")
+        .withColumn("tile", F.expr(f"explode(sequence(first, span_end div {tiling.size}))"))
+        .groupBy(*TILE_KEY)
+        .agg(F.max("span_end").alias("decoded_until"))
+    )
+    return lookup_join(swept, entering, TILE_KEY, "left").fillna(0, "decoded_until")
+
+
+def _scan_insides(pieces: DataFrame, on_view: Callable[[View], Iterable[Finding]], tiling: Tiling) -> DataFrame:
+    """Replace each long piece by its two edges and the findings in between."""
+    edge = tiling.edge
+
+    def hollow(tile: int, start: int, content: bytes | None) -> Iterator[tuple]:
+        if edge and content:
+            first = max(edge, tile * tiling.size - start)
+            end = min(len(content) - edge, (tile + 1) * tiling.size - start)
+            if end - first > 8 * edge:
+                yield start, content[: first + edge], *_NO_FINDING
+                yield start + end - edge, content[end - edge :], *_NO_FINDING
+                yield from ((None, None, *row) for row in _search(View(start, content, first, end, True), on_view))
+                return
+        yield start, content, *_NO_FINDING
+
+    # Of the rows that one range gives, only those of one copy of its best read must count.
+    failed, age = F.isnull("content").alias("failed"), (-F.unix_micros("read_at")).alias("age")
+    keep = [*TILE_KEY, "start", failed, age, F.monotonically_increasing_id().alias("copy")]
+    fields = f"piece_start bigint, piece binary, {FINDING_FIELDS}"
+    return flat_map(pieces, keep, ["tile", "start", "content"], hollow, fields)
+
+
+def _scan_edges(hollowed: DataFrame, on_view: Callable[[View], Iterable[Finding]], tiling: Tiling) -> DataFrame:
+    def scan_tile(tile: int, rows: Iterator[tuple]) -> Iterator[Finding]:
+        pieces, inside_starts, inside_ends = [], set(), set()
+        for _, of_range in groupby(rows, itemgetter(2)):
+            for _, _, _, _, start, content, *finding in next(groupby(of_range, itemgetter(3)))[1]:
+                if content is not None:
+                    pieces.append((start, content))
+                    continue
+                yield tuple(finding) if start is None else error_finding(start)
+                if finding[2] == SCANNED:
+                    inside_starts.add(finding[1] + tiling.edge)
+                    inside_ends.add(finding[1] + finding[5] - tiling.edge)
+        for view in stitch(tile, sorted(pieces), tiling):
+            if view.base in inside_ends:
+                view = view._replace(start=tiling.edge)
+            if view.base + len(view.data) in inside_starts:
+                view = view._replace(end=len(view.data) - tiling.edge, is_cut=True)
+            if view.start < view.end:
+                yield from _search(view, on_view)
+
+    def scan_tiles_in_order(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for key, of_tile in groupby(rows, itemgetter(0, 1)):
+            yield from (key + finding for finding in scan_tile(key[1], of_tile))
+
+    ordered = hollowed.repartition(*TILE_KEY).sortWithinPartitions(*TILE_KEY, "start", "failed", "age", "copy")
+    return map_partitions(ordered.drop("failed", "age"), scan_tiles_in_order, TILE_SCAN_SCHEMA)
+
+
+def _search(view: View, on_view: Callable[[View], Iterable[Finding]]) -> Iterator[Finding]:
+    yield scanned_marker(view.base + view.start, view.end - view.start)
+    yield from on_view(view)
+    for offset in range(view.start, view.end, _SECTOR_BYTES):
+        if view.data[offset : offset + _SECTOR_BYTES].isascii():
+            yield "", view.base + offset, _PLAIN, "", 0, None
+            break
+
+
+def _to_likely_ends(swept: DataFrame, reach: int) -> DataFrame:
+    """The unfinished findings, each with a `reach` no further than the next stream, blank or text.
+
+    Neighbouring streams then fetch different bytes. A wrong guess only costs another follow-up.
+    """
+    is_open = "artifact IS NULL"
+    is_whole = "depth = 0 AND artifact_class IN ('zip', 'gzip') AND payload_size IS NOT NULL"
+    landmarks = swept.where(f"{is_open} OR {is_whole} OR artifact_class = '{_PLAIN}'").selectExpr(
+        *TILE_KEY, "byte_offset", "artifact_class", f"{is_open} AS is_open", "explode(array(0, 1)) AS back"
+    )
+    ahead = Window.partitionBy("path", F.expr(f"byte_offset div {reach} - back")).orderBy("byte_offset")
+    distance = F.lead("byte_offset").over(ahead) - F.col("byte_offset") + _SECTOR_BYTES
+    return landmarks.withColumn("reach", F.least(distance, F.lit(reach))).where("is_open AND back = 0")
+
+
+def _follow_up(unfinished: DataFrame, reads: Reads, on_unfinished: Finisher, max_reach: int) -> DataFrame:
     """Try to complete each unfinished finding from the `reach` bytes at its offset."""
-    coarse = Tiling(reach, before=0, after=0)
-    tiles = coarse.tiles_seeing("byte_offset", str(reach))
-    wanted = Lookup(unfinished.select("path", F.col("tile").alias("owner"), "byte_offset", "artifact_class", tiles))
-    in_reach = f"start + length(content) > byte_offset AND start < byte_offset + {reach}"
-    pieces = pieces_of(reads, wanted, coarse, "inner").where(in_reach)
-
-    def follow(path: str, owner: int, offset: int, kind: str, later_pieces: Pieces) -> Iterator[tuple]:
+    coarse, key = Tiling(max_reach, before=0, after=0), ("path", "owner", "byte_offset", "artifact_class", "reach")
+    wanted = unfinished.withColumnRenamed("tile", "owner").select(*key, coarse.tiles_seeing("byte_offset", "reach"))
+    pieces = pieces_of(reads, Lookup(wanted), coarse, "inner")
+    first, end = "greatest(start, byte_offset)", "least(start + length(content), byte_offset + reach)"
+    pieces = pieces.where(f"content IS NOT NULL AND {first} < {end}").selectExpr(
+        *key, "read_at", f"{first} AS start", f"substr(content, int({first} - start) + 1, int({end} - {first})) AS content"
+    )
+
+    def follow(path: str, owner: int, offset: int, kind: str, reach: int, later_pieces: Pieces) -> Iterator[tuple]:
         yield path, owner, "", offset, FOLLOWED, "", 0, reach
         for finding in on_unfinished(kind, offset, _unbroken_bytes(later_pieces, offset, offset + reach)):
             yield path, owner, *finding
 
-    return map_in_order(pieces, ("path", "owner", "byte_offset", "artifact_class"), follow, TILE_SCAN_SCHEMA)
+    return map_in_order(pieces, key, follow, TILE_SCAN_SCHEMA)
 
 
 def _unbroken_bytes(pieces: Pieces, position: int, horizon: int) -> Iterator[bytes]:

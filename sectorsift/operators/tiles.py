@@ -17,20 +17,22 @@ from sectorsift.functions.descent import View
 from sectorsift.operators.reads import is_complete, thin_crowded_ranges
 
 TILE_KEY = ("path", "tile")
-# With fewer files, finding the right ones costs more than it saves; with more, the list gets too long.
-MIN_FILES_TO_SELECT_FROM = 32
-MAX_SELECTED_FILES = 20_000
 
 Pieces = Iterable[tuple[int, bytes | None]]
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """Tile n owns the `size` bytes from `n * size` on, and also sees `before` and `after` bytes around them."""
+    """Tile n owns the `size` bytes from `n * size` on, and also sees `before` and `after` bytes around them.
+
+    A search needs `edge` bytes of context, so a range can be scanned where it lies but for that much at each
+    end. With None, every range goes to its tile whole.
+    """
 
     size: int = 8 << 20
     before: int = 2048
-    after: int = 256 << 10
+    after: int = 64 << 10
+    edge: int | None = 1280
 
     def tiles_seeing(self, start: str, length: str) -> Column:
         """One row for each tile that sees some of the bytes which two SQL expressions describe."""
@@ -39,9 +41,14 @@ class Tiling:
         return F.expr(f"explode(sequence({first}, {last}))").alias("tile")
 
 
-def pieces_of(reads: DataFrame, tiles: Lookup, tiling: Tiling, how: str = "left_semi") -> DataFrame:
+# A table of reads, or a function that gives at least the reads which some tiles see.
+Reads = DataFrame | Callable[[Lookup, Tiling], DataFrame]
+
+
+def pieces_of(reads: Reads, tiles: Lookup, tiling: Tiling, how: str = "left_semi") -> DataFrame:
     """The pieces of some tiles only, joined with the rows of `tiles`."""
-    return tiles.join_to(cut_into_tiles(_from_files_holding(reads, tiles, tiling), tiling), TILE_KEY, how)
+    nearby = reads(tiles, tiling) if callable(reads) else _from_files_holding(reads, tiles, tiling)
+    return tiles.join_to(cut_into_tiles(nearby, tiling), TILE_KEY, how)
 
 
 def cut_into_tiles(reads: DataFrame, tiling: Tiling) -> DataFrame:
@@ -94,12 +101,13 @@ def stitch(tile: int, pieces: Pieces, tiling: Tiling) -> Iterator[View]:
 
 def _from_files_holding(reads: DataFrame, tiles: Lookup, tiling: Tiling) -> DataFrame:
     """Skip the files whose key columns show that they hold none of the tiles, if the reads come straight from files."""
-    if len(reads.inputFiles()) < MIN_FILES_TO_SELECT_FROM:
+    if len(reads.inputFiles()) < 2:
         return reads
     try:
         file = reads.metadataColumn("_metadata").file_path
     except AnalysisException:
         return reads
     located = reads.select("path", tiling.tiles_seeing("range_start", "range_length"), file.alias("file"))
-    needed = tiles.join_to(located, TILE_KEY, "left_semi").select("file").distinct().take(MAX_SELECTED_FILES + 1)
-    return reads.where(file.isin([row.file for row in needed])) if len(needed) <= MAX_SELECTED_FILES else reads
+    # No more names than Spark's own listing of the table already holds.
+    needed = tiles.join_to(located, TILE_KEY, "left_semi").select("file").distinct().collect()
+    return reads.where(file.isin([row.file for row in needed]))

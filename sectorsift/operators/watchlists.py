@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
-from functools import reduce
-from math import ceil
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -18,7 +16,7 @@ from sectorsift.operators.archive import sighted_addresses
 from sectorsift.operators.images import scan_images
 from sectorsift.operators.tiles import Tiling
 
-KEYWORD_BYTES_PER_SCAN = 1 << 20
+AUTOMATON_BYTES = 2 << 20
 
 _SEARCH_SLICE_BYTES = 1 << 20
 
@@ -69,39 +67,40 @@ def lookalike_domains(archive: DataFrame, watch_terms: DataFrame, max_edits: int
 
 
 def scan_keywords(
-    reads: DataFrame, watch_terms: DataFrame, tiling: Tiling = Tiling(), bytes_per_scan: int = KEYWORD_BYTES_PER_SCAN
+    reads: DataFrame, watch_terms: DataFrame, tiling: Tiling = Tiling(), automaton_bytes: int = AUTOMATON_BYTES
 ) -> DataFrame:
-    """Every occurrence of a keyword in the images, across range edges and inside containers.
+    """Every occurrence of a keyword in the images, across range edges and inside containers, in one scan.
 
-    Keywords are literal and ignore the case of ASCII letters. Every task needs the keywords it looks
-    for, so a list of more than `bytes_per_scan` is divided over several scans.
+    Keywords are literal and ignore the case of ASCII letters. Tasks look for as much of their beginnings as
+    fits in `automaton_bytes`, and a join with the whole keywords confirms what they find.
     """
-    terms = Lookup(clean_terms(watch_terms, "keyword").select("term_id", F.col("term").alias("artifact")))
-    n_scans = max(1, ceil(terms.n_bytes / bytes_per_scan))
-    scans = []
-    for scan_no in range(n_scans):
-        share = terms.table.where(F.pmod(F.hash("artifact"), n_scans) == scan_no)
-        keywords = {row.artifact for row in share.collect()}
-        rules = replace(CONTAINERS_ONLY, find_keywords=_keyword_finder(keywords) if keywords else None)
-        margin = max([tiling.after, *(len(keyword.encode()) for keyword in keywords)])
-        scans.append(scan_images(reads if keywords else reads.limit(0), rules, replace(tiling, after=margin)))
-    hits = reduce(DataFrame.union, scans).where("artifact_class = 'keyword'")
+    keywords = clean_terms(watch_terms, "keyword")
+    terms = Lookup(keywords.select("term_id", F.decode(F.col("term").cast("binary"), "ISO-8859-1").alias("artifact")))
+    width = longest = terms.table.select(F.max(F.length("artifact"))).first()[0] or 1
+    while True:
+        openings = terms.table.select(F.substring("artifact", 1, width).alias("opening"), F.length("artifact")).distinct()
+        if width == 1 or (openings.select(F.sum(F.length("opening"))).first()[0] or 0) <= automaton_bytes:
+            break
+        width //= 2
+    rules = replace(CONTAINERS_ONLY, find_keywords=None if terms.is_empty else _keyword_finder(openings.collect()))
+    tiling = replace(tiling, after=max(tiling.after, longest), edge=tiling.edge and max(tiling.edge, longest))
+    hits = scan_images(reads.limit(0) if terms.is_empty else reads, rules, tiling).where("artifact_class = 'keyword'")
     return terms.join_to(hits, ["artifact"]).select("term_id", "path", "recursion_prefix", "byte_offset", "depth")
 
 
-def _keyword_finder(keywords: set[str]) -> Callable[[bytes], Iterator[tuple[int, str]]]:
-    """A search for all keywords at once. It goes slice by slice, because the automaton widens its input."""
-    automaton = ahocorasick.Automaton()
-    for keyword in keywords:
-        automaton.add_word(keyword.encode().decode("latin-1"), (keyword, len(keyword.encode())))
+def _keyword_finder(openings: Iterable[tuple[str, int]]) -> Callable[[bytes], Iterator[tuple[int, str]]]:
+    """A search for the texts of given beginnings and lengths. It goes by slices, as the automaton widens its input."""
+    automaton, overlap = ahocorasick.Automaton(), 0
+    for opening, length in openings:
+        automaton.add_word(opening, (len(opening), [*automaton.get(opening, (0, []))[1], length]))
+        overlap = max(overlap, length)
     automaton.make_automaton()
-    overlap = max(len(keyword.encode()) for keyword in keywords)
 
     def find(data: bytes) -> Iterator[tuple[int, str]]:
         for base in range(0, len(data), _SEARCH_SLICE_BYTES):
             text = data[base : base + _SEARCH_SLICE_BYTES + overlap].lower().decode("latin-1")
-            for last, (keyword, size) in automaton.iter(text):
-                if last + 1 - size < _SEARCH_SLICE_BYTES:
-                    yield base + last + 1 - size, keyword
+            for last, (size, lengths) in automaton.iter(text):
+                if (start := last + 1 - size) < _SEARCH_SLICE_BYTES:
+                    yield from ((base + start, text[start : start + n]) for n in lengths if start + n <= len(text))
 
     return find

@@ -228,9 +228,9 @@ def test_scan_keywords(spark, tables):
     assert_same_rows(images.scan_keywords(spark, tables), keyword_hits(tables))
 
 
-def test_a_long_keyword_list_is_divided_over_several_scans(spark, handmade_tables):
+def test_a_long_keyword_list_is_found_by_its_beginnings(spark, handmade_tables):
     reads, terms = (read_table(spark, handmade_tables, name) for name in ("image_ranges", "watch_terms"))
-    hits = watchlists.scan_keywords(reads, terms, SMALL_TILES, bytes_per_scan=200)
+    hits = watchlists.scan_keywords(reads, terms, SMALL_TILES, automaton_bytes=20)
     assert_same_rows(hits, keyword_hits(handmade_tables))
 
 

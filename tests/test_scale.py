@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from types import SimpleNamespace
 
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from sectorsift.common import joins
 from sectorsift.common.ordered import with_sum_before
 from sectorsift.common.scratch import shared_folder
+from sectorsift.functions import descent
+from sectorsift.functions.addresses import find_addresses
+from sectorsift.functions.descent import DEFAULT_RULES, scan_bytes
 from sectorsift.operators.images import scan_images
 from sectorsift.operators.reads import thin_crowded_ranges
 from sectorsift.operators.scan import scan_ranges_alone
@@ -20,7 +24,9 @@ from sectorsift.operators.tiles import TILE_KEY, Tiling, cut_into_tiles, pieces_
 from sectorsift.plans import images
 from sectorsift.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_same_rows, executed_plan, rows_of
+from tests.builders import MESSAGE, at, cut_into_reads, gzip_of, mailbox, nested, zip_of
+from tests.helpers import assert_same_rows, executed_plan, frame, rows_of
+from tests.odd_tables import write_tables
 
 
 def blank_reads(spark, n_rows: int, range_no: str = "id"):
@@ -72,6 +78,58 @@ def test_work_on_single_ranges_shuffles_no_bytes(spark, handmade_tables, capsys,
     assert shuffled and not any("content" in columns for columns in shuffled)
 
 
+def shuffled_bytes(spark) -> int:
+    """All that the session has written for shuffles so far, by the counters of its one executor."""
+    (source,) = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
+        spark._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    )
+    return source.metricRegistry().counter("shuffleBytesWritten").getCount()
+
+
+@pytest.mark.parametrize("n_streams, most", [(0, 0.1), (12, 1.2)])
+def test_the_image_scan_shuffles_little_more_than_open_streams(spark, tmp_path, n_streams, most):
+    rng = random.Random(n_streams)
+    image = b"".join(gzip_of(rng.randbytes(1_000_000), level=1) for _ in range(n_streams)) or rng.randbytes(12 << 20)
+    reads = cut_into_reads("image", image, [128 << 10])
+    table = read_table(spark, write_tables(tmp_path, {"image_ranges": reads}), "image_ranges")
+    before = shuffled_bytes(spark)
+    assert_same_rows(scan_images(table), [("image", *finding) for finding in scan_bytes(image, DEFAULT_RULES)])
+    assert 0 < shuffled_bytes(spark) - before < most * len(image)
+
+
+@pytest.mark.parametrize("sizes", [[13_001], [700, 40_000, 1, 15_000]])
+def test_scanning_ranges_where_they_lie_changes_no_finding(spark, sizes):
+    noise = random.Random(5).randbytes(50_000)
+    image = mailbox(900) + b"a" + b"@b.cc" * 9000 + gzip_of(MESSAGE) * 600 + noise + gzip_of(mailbox(2000), level=0)
+    reads = cut_into_reads("image", image + zip_of(mailbox(3000, 1)) + mailbox(500), sizes, start=77)
+    # The superseded and failed reads are made up for the test.
+    reads += reads[::3] + [(*read[:3], read[3][::-1], None, at(-1)) for read in reads[::2]]
+    reads += [(*read[:3], None, "timeout", at(9)) for read in reads[:20:5]]
+    findings = scan_images(frame(spark, "image_ranges", reads), tiling=Tiling(100_000, 2000, 30_000))
+    assert_same_rows(findings, brute_force.scan_reads(reads))
+
+
+@pytest.mark.parametrize("n_kinds", [1, 2])
+def test_a_bomb_is_unpacked_once_per_distinct_payload(monkeypatch, n_kinds):
+    layer = [gzip_of(MESSAGE + bytes([kind])) for kind in range(n_kinds)]
+    for _ in range(4):
+        layer = [gzip_of(b"".join(layer * (10 // n_kinds)) + bytes(300 + kind)) for kind in range(n_kinds)]
+    calls, unpack = [], descent.unpack
+    monkeypatch.setattr(descent, "unpack", lambda *arguments: calls.append(1) or unpack(*arguments))
+    assert sum(finding[2] == "email" and finding[4] == 5 for finding in scan_bytes(layer[0], DEFAULT_RULES)) == 10**4
+    assert sum(container.depth == 4 for container in descent.walk(layer[0], DEFAULT_RULES)) == 10**4
+    assert len(list(descent.search_layers(layer[0], DEFAULT_RULES, find_addresses))) == 10**4
+    assert len(calls) <= 3 * (1 + 40 * n_kinds)
+
+
+def test_a_full_memory_changes_no_finding(monkeypatch):
+    bomb = gzip_of((gzip_of((gzip_of(MESSAGE) + nested(MESSAGE * 2, 2)) * 3) + nested(MESSAGE, 9)) * 3)
+    monkeypatch.setattr(descent, "_REMEMBERED_FINDINGS", 3)
+    for n_bytes in (0, 2000, 5000, 10**6):
+        monkeypatch.setattr(descent, "_REMEMBERED_BYTES", n_bytes)
+        assert_same_rows([("", *finding) for finding in scan_bytes(bomb, DEFAULT_RULES)], brute_force.scan("", bomb))
+
+
 def test_no_tile_grows_with_the_image_or_with_copies_of_a_range(spark):
     reads = blank_reads(spark, 30_000, "if(id % 3 = 0, 7, id)")
     assert thin_crowded_ranges(reads).count() == 20_000
