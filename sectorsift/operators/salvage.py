@@ -1,8 +1,8 @@
 """Recover addresses from compressed data that the ordinary scan cannot reach.
 
-Decoding stops at a damaged spot, and never starts if the header is lost, yet the blocks that follow are
-intact. They are found by their own headers at any bit, after flush markers, and behind a gzip header
-with impossible flags. Text that they copy from the lost part stays unknown.
+Decoding stops at a damaged spot, and never starts if the header is lost, yet what follows is intact. Dynamic
+and stored blocks are found by their own headers, fixed blocks by the text that they spell, and any block after
+a flush marker or a gzip header with impossible flags. Text that they copy from the lost part stays unknown.
 """
 
 from __future__ import annotations
@@ -10,104 +10,122 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sectorsift.common.joins import lookup_join
 from sectorsift.functions import columns as C
 from sectorsift.functions.addresses import find_addresses
-from sectorsift.functions.containers import OK, SIGNATURES, TRUNCATED, Cursor, chunks_from, find_signatures, unpack
-from sectorsift.functions.descent import DEFAULT_RULES, Finding, OutOfReach, View, searched_buffers
-from sectorsift.functions.recovery import UNKNOWN, dynamic_block_starts, inflate_from_bit
-from sectorsift.operators.images import sweep_images
-from sectorsift.operators.tiles import TILE_KEY, Tiling
-
-# Noise decodes cleanly for a few bytes now and then, but hardly ever for this many.
-MIN_STREAM_BYTES = 24
+from sectorsift.functions.containers import SIGNATURES, TRUNCATED, Cursor, chunks_from, find_signatures, unpack
+from sectorsift.functions.descent import DEFAULT_RULES, Finding, OutOfReach, ScanRules, View, search_layers
+from sectorsift.functions.recovery import (
+    UNKNOWN,
+    dynamic_block_starts,
+    fixed_code_text,
+    inflate_from_bit,
+    stored_block_starts,
+)
+from sectorsift.operators.images import SPAN, sweep_images, with_decoded_until
+from sectorsift.operators.tiles import Tiling
+
+# Noise decodes to a few letters now and then, but not to an address within this many.
+SURE_TEXT_BYTES = 20
 
 _GZIP_HEADER_BYTES = 10
 # A flush marker, or a gzip header with reserved flags: a block of any type may follow on the next byte.
 # The marker is matched from its end, so that blank areas are passed over quickly.
 _BEFORE_BLOCK = re.compile(rb"\xff\xff(?<=\x00\x00\xff\xff)|\x1f\x8b\x08[\x20-\xff].{6}", re.DOTALL)
+_TEXT = re.compile(rb"[\t\n\r\x20-\x7e]{%d}" % SURE_TEXT_BYTES)
 
 
-def salvage_damaged_streams(reads: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
+def salvage_damaged_streams(reads: DataFrame, tiling: Tiling = Tiling(), rules: ScanRules = DEFAULT_RULES) -> DataFrame:
     """The addresses in deflate data that no container's header leads to.
 
-    `stream_offset` is the image offset of the first recovered block. Prefixes start with
-    `<stream_offset>-DEFLATE`. `is_whole` is false where unknown bytes adjoin the address, which may thus be cut.
+    `stream_offset` is the image offset at which decoding took up, and prefixes start with
+    `<stream_offset>-DEFLATE`. `stream_end` tells why it stopped: `ok`, `truncated`, `corrupt` or `too_large`.
+    `is_whole` is false where unknown bytes adjoin the address, which may thus be cut. `is_sure` is false where
+    neither a dynamic block's header nor enough text around the address rules out that noise decoded to it.
     """
-    swept = sweep_images(reads, _salvage_view, _salvage_long_stream, tiling)
-    # A tile cannot tell that its first blocks belong to a stream that began in an earlier tile.
-    entering = (
-        swept.where(f"artifact_class = 'span' AND (byte_offset + payload_size) div {tiling.size} > tile")
-        .selectExpr("path", "tile + 1 AS first", "byte_offset + payload_size AS span_end")
-        .withColumn("tile", F.expr(f"explode(sequence(first, span_end div {tiling.size}))"))
-        .groupBy(*TILE_KEY)
-        .agg(F.max("span_end").alias("decoded_until"))
-    )
-    found = swept.where("artifact_class IN ('email', 'partial')").withColumn("stream_offset", C.outermost_offset())
+    tiling = replace(tiling, edge=None)
+    swept = sweep_images(reads, partial(_salvage_view, rules=rules), partial(_salvage_long_stream, rules=rules), tiling)
     return (
-        lookup_join(found, entering, TILE_KEY, "left")
-        .where("stream_offset >= coalesce(decoded_until, 0)")
-        .withColumns({"address": F.col("artifact"), "is_whole": C.is_email()})
-        .select("path", "stream_offset", "recursion_prefix", "byte_offset", "address", "is_whole")
+        with_decoded_until(swept, tiling)
+        .where("artifact_class LIKE 'email %'")
+        .withColumn("stream_offset", C.outermost_offset())
+        .where("stream_offset >= decoded_until")
+        .selectExpr(
+            *("path", "stream_offset", "recursion_prefix", "byte_offset", "artifact AS address"),
+            "boolean(split_part(artifact_class, ' ', 2)) AS is_whole",
+            "boolean(split_part(artifact_class, ' ', 3)) AS is_sure",
+            "split_part(artifact_class, ' ', 4) AS stream_end",
+        )
     )
 
 
-def _salvage_view(view: View) -> Iterator[Finding]:
+def _salvage_view(view: View, rules: ScanRules) -> Iterator[Finding]:
     """Go through the view in order, searching only the bytes that no earlier stream has used."""
     base, data, position, end, is_cut = view
     for stop, container_kind in [*sorted(find_signatures(data, SIGNATURES, position, end)), (end, None)]:
         for offset, kind in chain(_possible_blocks(data, position, stop), [(stop, container_kind)]):
             if not position <= offset < end:
                 continue
-            status, output, n_used = _decode(kind, chunks_from(data, offset))
-            if is_cut and status == TRUNCATED:
-                yield "", base + offset, kind, None, 0, None
-                return
-            if _is_stream(kind, status, output, n_used):
-                yield from _recovered(base + offset, output, n_used)
+            status, output, n_used = _decode(kind, chunks_from(data, offset), rules)
+            findings = list(_recovered(kind, base + offset, status, output, n_used, rules))
+            yield from [("", base + offset, kind, None, 0, None)] if is_cut and status == TRUNCATED else findings
+            if findings:
                 position = offset + n_used
 
 
 def _possible_blocks(data: bytes, start: int, end: int) -> Iterator[tuple[int, str]]:
-    """The offsets at which a block may start, each with the evidence and the bit, like `dynamic 3`."""
+    """The offsets at which decoding may take up, each with the evidence and the bit, like `dynamic 3`."""
     marks = _BEFORE_BLOCK.finditer(data, max(start - _GZIP_HEADER_BYTES, 0), end - 1)
     return heapq.merge(
+        ((mark.end(), "announced 0") for mark in marks),
         ((offset, f"dynamic {bit}") for offset, bit in dynamic_block_starts(data, start, end)),
-        ((mark.end(), "guessed 0") for mark in marks),
+        ((offset, f"fixed {bit}") for offset, bit in fixed_code_text(data, start, end)),
+        ((offset, "stored 0") for offset in stored_block_starts(data, start, end)),
+        key=lambda candidate: (candidate[0], not _is_certain(candidate[1])),
     )
 
 
-def _salvage_long_stream(kind: str, offset: int, chunks: Iterable[bytes]) -> Iterator[Finding]:
+def _salvage_long_stream(kind: str, offset: int, chunks: Iterable[bytes], rules: ScanRules) -> Iterator[Finding]:
     try:
-        status, output, n_used = _decode(kind, chunks)
-        if _is_stream(kind, status, output, n_used):
-            yield from _recovered(offset, output, n_used)
+        yield from _recovered(kind, offset, *_decode(kind, chunks, rules), rules)
     except OutOfReach:
         yield "", offset, kind, None, 0, None
 
 
-def _decode(kind: str, chunks: Iterable[bytes]) -> tuple[str, bytes, int]:
+def _decode(kind: str, chunks: Iterable[bytes], rules: ScanRules) -> tuple[str, bytes, int]:
     """The status, the output that the ordinary scan has not seen, and the bytes used."""
-    if kind not in SIGNATURES:
-        return inflate_from_bit(chunks, int(kind[-1]))
     cursor = Cursor(chunks)
-    return unpack(kind, cursor)[0], b"", cursor.position
-
-
-def _is_stream(kind: str, status: str, output: bytes, n_used: int) -> bool:
     if kind in SIGNATURES:
-        return True
-    return bool(output) and n_used >= MIN_STREAM_BYTES and (status == OK or kind.startswith("dynamic"))
-
-
-def _recovered(offset: int, output: bytes, n_used: int) -> Iterator[Finding]:
-    yield "", offset, "span", "", 0, n_used
-    for prefix, buffer in searched_buffers(output, DEFAULT_RULES):
-        for position, address in find_addresses(buffer):
-            kind = "partial" if UNKNOWN in buffer[max(position - 1, 0) : position + len(address) + 1] else "email"
-            yield f"{offset}-DEFLATE-{prefix}".removesuffix("-"), position, kind, address, 0, None
+        return unpack(kind, cursor, rules.max_payload_bytes)[0], b"", cursor.position
+    # A stored block lies in the open. It matters for what later blocks copy from it.
+    n_open = int.from_bytes(cursor.peek(3)[1:], "little") if kind.startswith("stored") else 0
+    bit, limit = int(kind[-1]), rules.max_payload_bytes
+    status, output, n_used = inflate_from_bit(iter(cursor.read, b""), bit, kind.startswith("fixed"), limit)
+    return status, bytes(n_open) + output[n_open:], n_used
+
+
+def _is_certain(kind: str) -> bool:
+    return kind in SIGNATURES or kind.startswith("dynamic")
+
+
+def _recovered(kind: str, offset: int, status: str, output: bytes, n_used: int, rules: ScanRules) -> Iterator[Finding]:
+    """The addresses in a stream's output, and its span unless it may be noise."""
+
+    def search(buffer: bytes) -> Iterator[tuple]:
+        for start, address in find_addresses(buffer):
+            end = start + len(address)
+            is_whole = UNKNOWN not in buffer[max(start - 1, 0) : end + 1]
+            in_text = _TEXT.search(buffer, max(min(end - SURE_TEXT_BYTES, start), 0), start + SURE_TEXT_BYTES)
+            yield start, f"email {is_whole} {_is_certain(kind) or bool(in_text)} {status}", address
+
+    is_stream = _is_certain(kind)
+    for prefix, *hit in search_layers(output, rules, search):
+        is_stream = True
+        yield f"{offset}-DEFLATE-{prefix}".removesuffix("-"), *hit, 0, None
+    if is_stream:
+        yield "", offset, SPAN, "", 0, n_used

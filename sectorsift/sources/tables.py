@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_READS = "path string, range_start bigint, range_length bigint, content binary, error string, read_at timestamp"
+
 SCHEMAS = {
     # One attempt to read a byte range of a newly taken disk image.
-    "image_ranges": (
-        "path string, range_start bigint, range_length bigint, content binary, error string, read_at timestamp"
-    ),
+    "image_ranges": _READS,
+    # The same for worn disks that were sent in for recovery.
+    "worn_ranges": _READS,
     # One whole file of the evidence folder.
     "evidence_files": "path string, modified_at timestamp, content binary",
     # One later `put` or `delete` in the evidence folder.
@@ -41,9 +43,9 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one of the lab's tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, *alike: str) -> DataFrame:
+    """Read one of the lab's tables, or several of the same schema as one."""
+    return spark.read.schema(SCHEMAS[name]).parquet(*(f"{folder}/{table}.parquet" for table in (name, *alike)))
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
