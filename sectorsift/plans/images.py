@@ -14,8 +14,10 @@ from sectorsift.operators import (
     fragments,
     hash_lists,
     images,
+    mail,
     payloads,
     reads,
+    remnants,
     reports,
     salvage,
     scan,
@@ -203,9 +205,24 @@ def prior_sightings(spark: SparkSession, tables: str) -> DataFrame:
 
 def salvage_damaged_streams(spark: SparkSession, tables: str) -> DataFrame:
     """The addresses in compressed data beyond a damaged spot or a lost header."""
-    return salvage.salvage_damaged_streams(_reads(spark, tables))
+    return salvage.salvage_damaged_streams(_all_reads(spark, tables))
 
 
 def join_fragmented_streams(spark: SparkSession, tables: str) -> DataFrame:
-    """Look for the second piece of each stream that breaks off, and scan the streams that can be rejoined."""
-    return fragments.join_fragmented_streams(_reads(spark, tables))
+    """Look for the other pieces of each stream that breaks off, and scan the streams that can be rejoined."""
+    return fragments.join_fragmented_streams(_all_reads(spark, tables))
+
+
+def find_file_remnants(spark: SparkSession, tables: str) -> DataFrame:
+    """The images that once held an evidence file, judging by the sectors of it that remain."""
+    return remnants.find_file_remnants(read_table(spark, tables, "evidence_files"), _all_reads(spark, tables))
+
+
+def mail_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    """Who wrote to whom, by the mail headers in the images and their containers."""
+    return mail.mail_traffic(_reads(spark, tables))
+
+
+def _all_reads(spark: SparkSession, tables: str) -> DataFrame:
+    """New and worn images together; no path is in both."""
+    return read_table(spark, tables, "image_ranges", "worn_ranges")
