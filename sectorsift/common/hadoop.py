@@ -21,3 +21,22 @@ def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with the scheme, host and working folder that the cluster's settings imply."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def setting(spark: SparkSession, name: str) -> str | None:
+    """One of the cluster's file-system settings."""
+    return spark._jsc.hadoopConfiguration().get(name)
+
+
+def put_in_place(spark: SparkSession, source: str, target: str) -> None:
+    """Give `target` the content of the file `source`: by a rename if the name is free, else by writing over it."""
+    (filesystem, source_path), (_, target_path) = resolve(spark, source), resolve(spark, target)
+    if filesystem.exists(target_path) or not filesystem.rename(source_path, target_path):
+        copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        copy(filesystem.open(source_path), filesystem.create(target_path, True), spark._jsc.hadoopConfiguration())

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sectorsift.common import hadoop
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
@@ -30,7 +35,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for results that are used several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.checkpoint() if _scoped_folders.get() is None else spill(rows)
 
 
 def checkpoint_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -48,8 +53,11 @@ def spill(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "spill")
     rows.write.parquet(folder)
-    filesystem, path = hadoop.resolve(spark, folder)
-    filesystem.deleteOnExit(path)
+    if (scope := _scoped_folders.get()) is None:
+        filesystem, path = hadoop.resolve(spark, folder)
+        filesystem.deleteOnExit(path)
+    else:
+        scope.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -59,6 +67,20 @@ def spill_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, di
     return spill(observed), observation.get
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the intermediate results made within, so that an endless job does not pile them up."""
+    folders = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            filesystem, path = hadoop.resolve(spark, folder)
+            filesystem.delete(path, True)
+
+
 def _observe(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation

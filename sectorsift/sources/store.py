@@ -9,7 +9,8 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from sectorsift.common.joins import lookup_join
 MAX_MERGES = 32
 
 _WRITE_NAME = re.compile(r"(\d+)-(?:full|append|merge)")
+_REPORT_NAME = re.compile(r"report-\d{6,}\.txt")
 # A merged row that `_clears_key` hides the rows of earlier writes with its key; a marker does nothing else.
 _BOOKKEEPING = "_write_no bigint, _clears_key boolean, _is_marker boolean"
 
@@ -109,18 +111,61 @@ class StoredTable:
         return folder
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in folders]
-        return self.spark.read.format(self.file_format).schema(schema).option("lineSep", "\n").load(literal_paths)
+        return _load(self.spark, folders, schema, self.file_format)
 
     def _writes(self) -> list[tuple[int, str]]:
         names = hadoop.list_names(self.spark, self.folder)
         return [(int(match[1]), name) for name in names if (match := _WRITE_NAME.fullmatch(name))]
 
 
+class BucketedLog:
+    """An append-only table with a subfolder per value of `bucket`, so that reading some opens no other."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self.spark, self.folder, self.schema = spark, folder.rstrip("/"), StructType.fromDDL(schema)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, in one file per bucket. A reader thus sees all or none of a write's rows in a bucket."""
+        rows = rows.select(*self.schema.names, "bucket").repartition("bucket")
+        rows.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("bucket").parquet(self.folder)
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of some buckets, by default of all."""
+        names = {name for name in hadoop.list_names(self.spark, self.folder) if name.startswith("bucket=")}
+        wanted = names if buckets is None else names & {f"bucket={bucket}" for bucket in buckets}
+        return _load(self.spark, [f"{self.folder}/{name}" for name in sorted(wanted)], self.schema, "parquet")
+
+
 def publish(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Make `rows` the whole table under `folder`, and return them as read back from there."""
     table = StoredTable(rows.sparkSession, folder, rows.schema, file_format=file_format)
     table.replace(rows)
     return table.read()
+
+
+def publish_text(lines: DataFrame, folder: str) -> DataFrame:
+    """Make one column of lines the content of `folder/report-*.txt`, and return them as read back from there.
+
+    Text is read with ordinary tools, which know nothing of versions. So the files of an earlier call are written
+    over, once the new ones are complete, and any to spare are left empty. Nothing else in the folder is touched.
+    """
+    spark, staging = lines.sparkSession, f"{folder}/_staging-{uuid.uuid4().hex}"
+    filesystem, staging_path = hadoop.resolve(spark, staging)
+    try:
+        lines.write.text(staging, compression="none")
+        parts = sorted(name for name in hadoop.list_names(spark, staging) if name.startswith("part-"))
+        names = [f"report-{number:06d}.txt" for number in range(len(parts))]
+        for name in set(filter(_REPORT_NAME.fullmatch, hadoop.list_names(spark, folder))).difference(names):
+            filesystem.create(hadoop.resolve(spark, f"{folder}/{name}")[1], True).close()
+        for part, name in zip(parts, names):
+            hadoop.put_in_place(spark, f"{staging}/{part}", f"{folder}/{name}")
+    finally:
+        filesystem.delete(staging_path, True)
+    return _load(spark, [f"{folder}/{name}" for name in names], lines.schema, "text")
+
+
+def _load(spark: SparkSession, locations: list[str], schema: StructType, file_format: str) -> DataFrame:
+    if not locations:
+        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location) for location in locations]
+    return spark.read.format(file_format).schema(schema).option("lineSep", "\n").load(literal_paths)

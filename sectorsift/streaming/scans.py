@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sectorsift.common.joins import Lookup
+from sectorsift.common.joins import Lookup, lookup_join
+from sectorsift.common.scratch import scratch_scope
 from sectorsift.functions.descent import DEFAULT_RULES, ScanRules
 from sectorsift.operators.images import FOLLOWED, TILE_SCAN_SCHEMA, findings_only, scan_tiles
 from sectorsift.operators.scan import FINDINGS_SCHEMA, scan_contents
 from sectorsift.operators.tiles import TILE_KEY, Tiling
-from sectorsift.sources.store import StoredTable
+from sectorsift.sources.store import BucketedLog
 from sectorsift.sources.tables import SCHEMAS
 from sectorsift.streaming.sinks import start
 
+N_BUCKETS = 4096
+_TILES_PER_REGION = 32
+
 
 def scan_arriving_files(
     files: DataFrame, folder: str, interval: str | None = None, rules: ScanRules = DEFAULT_RULES
@@ -31,18 +36,23 @@ def file_findings(spark: SparkSession, folder: str) -> DataFrame:
 class LiveImageScan:
     """The findings of images whose ranges arrive in any order, equal to a full scan after every batch.
 
-    Reads are kept, and findings are stored by tile. A batch rescans only the tiles that see one of its
-    ranges, or that followed a long stream into one, reading just the stored files that hold them. Their
-    findings are replaced, so cut addresses, `truncated` labels and error rows vanish when later arrivals
-    disprove them.
+    Reads and findings are kept in buckets, each of which holds whole regions of neighbouring tiles. A batch
+    rescans only the tiles that see one of its ranges, or that followed a long stream into one, and opens only
+    their buckets. A tile's latest scan hides its earlier ones, so cut addresses, `truncated` labels and error
+    rows vanish when later arrivals disprove them. `tiling` and `n_buckets` must stay the same for a folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: ScanRules = DEFAULT_RULES, tiling: Tiling = Tiling()):
-        self.folder = folder
-        self.rules = rules
-        self.tiling = tiling
-        self.reads = StoredTable(spark, f"{folder}/reads", SCHEMAS["image_ranges"])
-        self.table = StoredTable(spark, f"{folder}/table", TILE_SCAN_SCHEMA, TILE_KEY)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: ScanRules = DEFAULT_RULES,
+        tiling: Tiling = Tiling(),
+        n_buckets: int = N_BUCKETS,
+    ):
+        self.folder, self.rules, self.tiling, self.n_buckets = folder, rules, tiling, n_buckets
+        self.reads = BucketedLog(spark, f"{folder}/reads", SCHEMAS["image_ranges"])
+        self.table = BucketedLog(spark, f"{folder}/table", f"{TILE_SCAN_SCHEMA}, scan_no bigint")
 
     def start(self, reads: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of reads."""
@@ -50,15 +60,41 @@ class LiveImageScan:
 
     def absorb(self, arrivals: DataFrame) -> None:
         """Take in one batch. Doing so twice only stores copies of its reads, which change no finding."""
-        arrivals = self.reads.append(arrivals)
-        stale = arrivals.select("path", self.tiling.tiles_seeing("range_start", "range_length")).distinct()
-        if self.table.exists():
-            followed = self.table.read().where(f"artifact_class = '{FOLLOWED}'").withColumnRenamed("tile", "owner")
-            reaches = followed.select("path", "owner", self.tiling.tiles_seeing("byte_offset", "payload_size"))
-            stale = stale.union(reaches.join(stale, list(TILE_KEY)).select("path", "owner")).distinct()
-        stale = Lookup(stale)
-        self.table.merge(scan_tiles(self.reads.read(), self.rules, self.tiling, only=stale), keys=stale.table)
+        with scratch_scope(arrivals.sparkSession):
+            self.reads.append(arrivals.withColumn("bucket", self._buckets("range_start", "range_length")))
+            stale = self._stale_tiles(arrivals)
+            earlier = self.table.read(self._buckets_seen(stale, self.tiling))
+            scan_no = (earlier.select(F.max("scan_no")).first()[0] or 0) + 1
+            scanned = scan_tiles(self._reads_seen, self.rules, self.tiling, only=stale)
+            # The note that a tile depends on distant bytes is filed with those, where their arrival will find it.
+            is_note = f"artifact_class = '{FOLLOWED}'"
+            extent = f"if({is_note}, byte_offset, tile * {self.tiling.size})", f"if({is_note}, payload_size, 1)"
+            self.table.append(scanned.select("*", F.expr(f"{scan_no}L AS scan_no"), self._buckets(*extent)))
 
     def findings(self) -> DataFrame:
         """The findings as of the last batch."""
-        return findings_only(self.table.read())
+        scans = self.table.read().where(f"artifact_class != '{FOLLOWED}'")
+        latest = scans.groupBy(*TILE_KEY).agg(F.max("scan_no").alias("scan_no"))
+        return findings_only(lookup_join(scans, latest, [*TILE_KEY, "scan_no"], "left_semi"))
+
+    def _stale_tiles(self, arrivals: DataFrame) -> Lookup:
+        touched = Lookup(arrivals.select("path", self.tiling.tiles_seeing("range_start", "range_length")).distinct())
+        followed = self.table.read(self._buckets_seen(touched, self.tiling)).where(f"artifact_class = '{FOLLOWED}'")
+        reached = self.tiling.tiles_seeing("byte_offset", "payload_size")
+        reaches = followed.select("path", F.col("tile").alias("owner"), reached)
+        return Lookup(touched.table.union(touched.join_to(reaches, TILE_KEY).select("path", "owner")).distinct())
+
+    def _reads_seen(self, tiles: Lookup, tiling: Tiling) -> DataFrame:
+        return self.reads.read(self._buckets_seen(tiles, tiling))
+
+    def _buckets_seen(self, tiles: Lookup, tiling: Tiling) -> list[int]:
+        """The buckets, at most `n_buckets`, with the bytes that some tiles see."""
+        extent = f"greatest(tile * {tiling.size} - {tiling.before}, 0)", str(tiling.before + tiling.size + tiling.after)
+        return [row.bucket for row in tiles.table.select(self._buckets(*extent)).distinct().collect()]
+
+    def _buckets(self, offset: str, length: str) -> Column:
+        """One row for the bucket of each region with some of the bytes that two SQL expressions describe."""
+        size = _TILES_PER_REGION * self.tiling.size
+        regions = F.expr(f"sequence({offset} div {size}, ({offset} + {length} - 1) div {size})")
+        buckets = F.transform(regions, lambda region: F.pmod(F.xxhash64("path", region), self.n_buckets))
+        return F.explode(F.array_distinct(buckets)).alias("bucket")

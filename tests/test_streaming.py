@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import shutil
 from datetime import timezone
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from sectorsift import cli
+from sectorsift.common.scratch import shared_folder
 from sectorsift.operators.tiles import Tiling
 from sectorsift.sources.tables import read_table, stream_table
 from sectorsift.streaming import monitors, scans
@@ -55,10 +58,25 @@ def test_a_late_range_completes_a_distant_stream_without_rescanning_the_rest(spa
     for n, batch in enumerate(batches):
         job.absorb(frame(spark, "image_ranges", batch))
         assert_same_rows(job.findings(), brute_force.scan_reads(sum(batches[: n + 1], [])))
-    rescanned = spark.read.parquet(job.table.current_folders()[1]).select("path", "tile").distinct()
+    rescanned = job.table.read().where("scan_no = 2").select("path", "tile").distinct()
     assert sorted(rows_of(rescanned)) == [("long", tile) for tile in (0, 14, 15, 16)]
 
 
+def test_a_batch_opens_only_its_own_buckets_and_leaves_no_scratch(spark, tmp_path):
+    job, scratch = scans.LiveImageScan(spark, str(tmp_path)), Path(urlparse(shared_folder(spark)).path)
+    batches = [cut_into_reads(f"image {number}", mailbox(20, number), [500]) for number in range(6)]
+    saved, left_before = {}, set(scratch.iterdir())
+    for batch in batches:
+        job.absorb(frame(spark, "image_ranges", batch))
+        for file in set(tmp_path.rglob("*.parquet")) - saved.keys():
+            saved[file] = file.read_bytes()
+            file.write_bytes(b"spoiled for the test: opening this file fails")
+    assert set(scratch.iterdir()) <= left_before
+    for file, data in saved.items():
+        file.write_bytes(data)
+    assert_same_rows(job.findings(), brute_force.scan_reads(sum(batches, [])))
+
+
 def test_read_progress(spark, tables, feed):
     def hour(read):
         return read.read_at.astimezone(timezone.utc).replace(minute=0, second=0, microsecond=0)
