@@ -1,4 +1,4 @@
-"""The whole job: a folder of evidence goes in, and every address and container in it comes out."""
+"""The whole job: files and folders of evidence go in, and every address and container in them comes out."""
 
 from __future__ import annotations
 
@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorsift.common import hadoop
 from sectorsift.functions import columns as C
 from sectorsift.functions.descent import DEFAULT_RULES, ScanRules
 from sectorsift.operators.reports import ADDING_LINE
 from sectorsift.operators.scan import scan_file_ranges
 from sectorsift.operators.scheduling import file_ranges, limit_bytes, limit_files
-from sectorsift.sources.folders import Folder, list_files
-from sectorsift.sources.store import publish
+from sectorsift.sources.folders import files_among, list_entries, path_and_folders
+from sectorsift.sources.store import publish, publish_text
 
 RANGE_BYTES = 32 << 20
 BYTES_PER_TASK = 512 << 20
@@ -26,6 +27,7 @@ class FolderScan:
 
     findings: DataFrame
     schedule: DataFrame
+    files: DataFrame
     n_files: int
     total_bytes: int
 
@@ -38,17 +40,21 @@ def scan_folder(
     range_bytes: int = RANGE_BYTES,
     max_files: int | None = None,
     max_bytes: int | None = None,
+    inputs: DataFrame | None = None,
 ) -> FolderScan:
-    """Scan every file below `source` in ranges of `range_bytes`, so that workers share large files.
+    """Scan the file `source`, or every file below it, in ranges of `range_bytes` that workers share.
 
     `output/schedule` gets one text line per scheduled file, and `output/findings` the typed findings.
-    `max_files` and `max_bytes` cap a trial run, taking files in path order.
+    `max_files` and `max_bytes` cap a trial run, taking files in path order. `inputs`, a column of files and
+    folders relative to `source`, narrows the scan to them; a file under several of them is scanned once.
+    Whatever cannot be listed, read or scanned becomes an `error` finding, and the job goes on.
     """
     if range_bytes < 1 or min(max_files or 0, max_bytes or 0) < 0:
         raise ValueError("range_bytes must be positive, and max_files and max_bytes must not be negative")
-    if not output or Folder.at(source).holds(output):
-        raise ValueError("the output folder must be given, and must not lie inside the evidence")
-    files = list_files(spark, source)
+    if not source or not output or _lies_in(spark, output, source):
+        raise ValueError("source and output must be given, and the output must not lie inside the evidence")
+    entries = list_entries(spark, source, inputs)
+    files = files_among(entries)
     if max_files is not None:
         files = limit_files(files, max_files)
     if max_bytes is not None:
@@ -60,10 +66,34 @@ def scan_folder(
     # Range descriptions are tiny, so Spark cannot tell from their size how many tasks the scan deserves.
     n_tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_TASK + n_files // FILES_PER_TASK)
     ranges = file_ranges(files, range_bytes).repartition(n_tasks, "path", "range_start")
-    findings = publish(scan_file_ranges(ranges, source, rules), f"{output}/findings")
-    return FolderScan(findings, schedule, n_files, total_bytes)
+    unlisted = entries.where("error IS NOT NULL").selectExpr(
+        "path", "''", "0L", "'error'", "concat('unlisted: ', error)", "0", "bigint(NULL)"
+    )
+    findings = publish(scan_file_ranges(ranges, source, rules).union(unlisted), f"{output}/findings")
+    return FolderScan(findings, schedule, files, n_files, total_bytes)
+
+
+def summarise_inputs(scan: FolderScan, inputs: DataFrame) -> DataFrame:
+    """For each distinct input: whether it is a `file`, a `folder` or `missing`, and what was scanned under it."""
+    found = scan.findings.groupBy("path").agg(
+        F.count_if(C.is_email()).alias("n_emails"), F.count_if(C.is_container()).alias("n_containers")
+    )
+    files = scan.files.join(found, "path", "left").withColumn("input_path", path_and_folders())
+    totals = files.groupBy("input_path").agg(
+        F.expr("if(bool_or(path = input_path), 'file', 'folder') AS input_kind"),
+        F.count("*").alias("n_files"),
+        F.sum("length").alias("total_bytes"),
+        F.sum("n_emails").alias("n_emails"),
+        F.sum("n_containers").alias("n_containers"),
+    )
+    asked = inputs.toDF("input_path").dropna().distinct()
+    return asked.join(totals, "input_path", "left").fillna("missing", "input_kind").fillna(0)
 
 
 def write_report(findings: DataFrame, folder: str) -> DataFrame:
     """Write one UTF-8 text line per finding, replacing any earlier report, and return the lines as read back."""
-    return publish(findings.select(C.report_line().alias("line_text")), folder, "text")
+    return publish_text(findings.select(C.report_line().alias("line_text")), folder)
+
+
+def _lies_in(spark: SparkSession, inner: str, outer: str) -> bool:
+    return f"{hadoop.qualified(spark, inner)}/".startswith(hadoop.qualified(spark, outer).rstrip("/") + "/")

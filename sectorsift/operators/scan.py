@@ -93,9 +93,9 @@ def scan_file_ranges(ranges: DataFrame, location: str, rules: ScanRules = DEFAUL
     """Read and scan `file_ranges` of the files in a folder; the findings do not depend on the cuts.
 
     A finding belongs to the range in which it starts, and that task reads on as far as it goes.
-    A range that cannot be read gives an `error` row with the cause, and the scan carries on.
+    A range that cannot be read or scanned gives an `error` row with the cause, and the scan carries on.
     """
-    folder = Folder.at(location)
+    folder = Folder.at(ranges.sparkSession, location)
 
     def scan(path: str, range_start: int, range_length: int, file_length: int) -> Iterator[Finding]:
         try:
@@ -109,6 +109,8 @@ def scan_file_ranges(ranges: DataFrame, location: str, rules: ScanRules = DEFAUL
                         yield finding
         except OSError as error:
             yield error_finding(range_start, f"unreadable: {error}")
+        except Exception as error:
+            yield error_finding(range_start, f"scan failed: {error!r}")
 
     return flat_map(ranges, ["path"], ["path", "range_start", "range_length", "file_length"], scan, FINDING_FIELDS)
 

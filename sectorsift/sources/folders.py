@@ -7,99 +7,182 @@ Spark's `binaryFile` source will not do for evidence: it omits empty files and n
 from __future__ import annotations
 
 import os
+import posixpath
 import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectorsift.common import hadoop
 from sectorsift.common.arrow import flat_map, map_partitions
-from sectorsift.common.scratch import checkpoint_measured
+from sectorsift.common.joins import skew_join
+from sectorsift.common.scratch import checkpoint, checkpoint_measured
 from sectorsift.functions.descent import View
 
 ENTRIES_PER_TASK = 50_000
 MARGIN_BYTES = 4096
 
+_ENTRY_SCHEMA = "path string, length bigint, error string"
+# The settings of Hadoop's S3 connector, under the names that `pyarrow.fs` gives them.
+_S3_SETTINGS = {
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+}
+_UNSPELLABLE = re.compile("[\udc80-\udcff]|\ufffd(?=[89a-f][0-9a-f])")
+_ESCAPED_BYTE = re.compile("\ufffd([89a-f][0-9a-f])".encode())
+
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder that every executor can reach: a mounted path or a URI that `pyarrow.fs` understands."""
+    """A folder that every executor can reach. If the location was one file, this is its folder and `entry` its name.
+
+    In a name that is not UTF-8, each stray byte is spelled as U+FFFD and two hex digits.
+    """
 
-    location: str
     filesystem: fs.FileSystem
     root: str
+    entry: str = ""
 
     @classmethod
-    def at(cls, location: str) -> Folder:
-        """Resolve a location. Its characters are taken literally, as Hadoop takes them."""
-        location = _normalized(location)
-        filesystem, root = fs.FileSystem.from_uri(quote(location, safe=":/@"))
-        return cls(location, filesystem, root.rstrip("/") + "/")
+    def at(cls, spark: SparkSession, location: str) -> Folder:
+        """Resolve a location by the cluster's settings, as Spark's readers and writers do, but literally."""
+        hadoop_filesystem, path = hadoop.resolve(spark, location)
+        path, entry = hadoop_filesystem.makeQualified(path), ""
+        if hadoop_filesystem.isFile(path):
+            path, entry = path.getParent(), path.getName()
+        if path.toUri().getScheme() == "viewfs":
+            path = hadoop_filesystem.resolvePath(path)
+        scheme, host, root = path.toUri().getScheme(), path.toUri().getAuthority() or "", path.toUri().getPath()
+        if scheme in ("s3", "s3a", "s3n"):
+            filesystem, root = fs.S3FileSystem(**s3_options(spark, host)), host + root
+        else:
+            filesystem, root = fs.FileSystem.from_uri(f"{scheme}://{host}{quote(root)}")
+        return cls(filesystem, root.rstrip("/") + "/", entry)
+
+    def size_of(self, path: str) -> int | None:
+        """The size of a file, or None for a folder.
+
+        Links to folders are refused: in copied evidence they lead in circles, or into the lab's own disks.
+        """
+        name = self._name(path)
+        (info,) = self.filesystem.get_file_info([name])
+        if info.is_file:
+            return info.size
+        if info.type != fs.FileType.Directory:
+            raise OSError("no such file or folder" if info.type == fs.FileType.NotFound else "not a regular file")
+        if self.filesystem.type_name == "local" and os.path.islink(name):
+            raise OSError("link to a folder")
+        return None
+
+    def children(self, path: str) -> Iterator[tuple[str, int | None]]:
+        """Yield the path of each entry of a folder, and its size if that comes with the listing."""
+        if self.filesystem.type_name != "local":
+            for info in self.filesystem.get_file_info(fs.FileSelector(self.root + path)):
+                yield info.path[len(self.root) :], info.size if info.is_file else None
+            return
+        with os.scandir(self._name(path)) as entries:
+            for entry in entries:
+                yield posixpath.join(path, _spelled(entry.name)), None
 
-    def exists(self) -> bool:
-        return self.filesystem.get_file_info(self.root).type == fs.FileType.Directory
+    def open(self, path: str) -> pa.NativeFile:
+        return self.filesystem.open_input_file(self._name(path))
 
-    def holds(self, location: str) -> bool:
-        """Whether a location is this folder or lies below it."""
-        return _normalized(location).startswith(self.location)
+    def _name(self, path: str) -> os.PathLike:
+        return _RawName(self.root.encode() + _ESCAPED_BYTE.sub(lambda byte: bytes([int(byte[1], 16)]), path.encode()))
 
-    def entries(self, subfolder: str) -> Iterator[tuple[str, int | None]]:
-        """Yield the relative path and size of each entry; subfolders have no size.
 
-        Links to folders are left out: in copied evidence they lead in circles, or into the lab's own disks.
-        """
-        for entry in self.filesystem.get_file_info(fs.FileSelector(self.root + subfolder)):
-            path = entry.path[len(self.root) :]
-            if entry.is_file:
-                yield path, entry.size
-            elif entry.type == fs.FileType.Directory:
-                if self.filesystem.type_name != "local" or not os.path.islink(entry.path):
-                    yield path, None
+class _RawName(bytes):
+    """Hands `pyarrow.fs` a name as bytes, which it takes only from a path-like object."""
 
-    def open(self, path: str) -> pa.NativeFile:
-        return self.filesystem.open_input_file(self.root + path)
+    def __fspath__(self) -> bytes:
+        return bytes(self)
 
 
 def list_files(spark: SparkSession, location: str, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
-    """One row of relative `path` and `length` per file below a folder, empty and hidden ones included.
+    """One row of relative `path` and `length` per file at or below a location, empty and hidden ones included."""
+    return files_among(list_entries(spark, location, entries_per_task=entries_per_task))
+
+
+def files_among(entries: DataFrame) -> DataFrame:
+    """The rows of `list_entries` that are files."""
+    return entries.where("length IS NOT NULL").select("path", "length")
+
 
-    A task walks breadth-first until it has seen `entries_per_task` entries and hands back the subfolders
-    it did not reach. The next pass spreads those over the cluster.
+def list_entries(
+    spark: SparkSession, location: str, inputs: DataFrame | None = None, entries_per_task: int = ENTRIES_PER_TASK
+) -> DataFrame:
+    """Each file's `path` and `length`, and the `error` of each path that could not be listed.
+
+    `inputs` is a column of files and folders, relative to the location, that narrows the listing to them.
+
+    A task looks up `entries_per_task` entries and hands back the bare names of any more that it meets. The next
+    pass spreads those over the cluster, so even the files of one flat folder are measured by many tasks.
     """
-    folder = Folder.at(location)
-    if not location or not folder.exists():
-        raise ValueError(f"not a folder: {location!r}")
+    if not location or not hadoop.exists(spark, location):
+        raise ValueError(f"no such file or folder: {location!r}")
+    folder = Folder.at(spark, location)
 
-    def list_subfolders(subfolders: Iterator[tuple[str]]) -> Iterator[tuple[str, int | None]]:
+    def visit(assigned: Iterator[tuple[str, bool]]) -> Iterator[tuple]:
         n_seen = 0
-        for assigned in subfolders:
-            waiting = deque(assigned)
+        for first, descends in assigned:
+            waiting = deque([first])
             while waiting:
-                for path, length in folder.entries(waiting.popleft()):
-                    n_seen += 1
-                    if length is None:
-                        waiting.append(path)
-                    else:
-                        yield path, length
-                while waiting and n_seen >= entries_per_task:
-                    yield waiting.popleft(), None
-
-    files, subfolders = None, spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+                path = waiting.popleft()
+                try:
+                    if (size := folder.size_of(path)) is not None:
+                        yield path, size, None
+                        continue
+                    for child, size in folder.children(path) if descends else ():
+                        n_seen += 1
+                        if size is None and n_seen <= entries_per_task:
+                            waiting.append(child)
+                        else:
+                            yield child, size, None
+                except OSError as error:
+                    yield path, None, error.strerror or str(error)
+
+    if inputs is None:
+        parts, todo = [], spark.range(1, numPartitions=1).select(F.lit(folder.entry), F.lit(True))
+    else:
+        refused, todo = _starting_points(inputs)
+        parts = [refused]
+    is_left = F.isnull("length") & F.isnull("error")
     while True:
-        listed, counts = checkpoint_measured(
-            map_partitions(subfolders, list_subfolders, "path string, length bigint"),
-            n_left=F.count_if(F.isnull("length")),
-        )
-        files = listed if files is None else files.union(listed)
+        visited = map_partitions(todo.toDF("path", "descends"), visit, _ENTRY_SCHEMA)
+        visited, counts = checkpoint_measured(visited, n_left=F.count_if(is_left))
+        parts.append(visited.where(~is_left))
         if not counts["n_left"]:
-            return files.where("length IS NOT NULL")
+            entries = reduce(DataFrame.union, parts)
+            return entries if inputs is None else checkpoint(entries.distinct())
         n_tasks = min(counts["n_left"], 2 * spark.sparkContext.defaultParallelism)
-        subfolders = listed.where("length IS NULL").select("path").repartition(n_tasks, "path")
+        todo = visited.where(is_left).select("path", F.lit(True)).repartition(n_tasks, "path")
+
+
+def path_and_folders() -> Column:
+    """One row for `path` and for each folder that it lies in."""
+    return F.expr("explode(transform(split(path, '/'), (name, n) -> substring_index(path, '/', n + 1)))")
+
+
+def _starting_points(inputs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The errors of inputs that would lead out of the folder, and the others. None is walked twice."""
+    inputs = inputs.toDF("path").dropna().distinct()
+    is_illegal = F.col("path").rlike(r"(?:\A|/)\.{0,2}(?:/|\z)|\x00")
+    refused = inputs.where(is_illegal).selectExpr("path", "bigint(NULL) AS length", "'not a relative path' AS error")
+    legal = inputs.where(~is_illegal)
+    inner = legal.select("path", path_and_folders().alias("folder")).where("folder != path")
+    covered = skew_join(inner, legal.toDF("folder"), ["folder"], "left_semi").select("path", F.lit(False))
+    starts = legal.withColumn("descends", F.lit(True)).union(covered).groupBy("path").agg(F.bool_and("descends"))
+    return refused, starts.repartition(inputs.sparkSession.sparkContext.defaultParallelism, "path")
 
 
 def read_view(file: pa.NativeFile, range_start: int, range_length: int, file_length: int, margin: int) -> View:
@@ -117,7 +200,7 @@ def read_ranges(ranges: DataFrame, location: str, margin: int = MARGIN_BYTES) ->
 
     `content` starts at `base_offset`. A range that cannot be read has an `error` instead.
     """
-    folder = Folder.at(location)
+    folder = Folder.at(ranges.sparkSession, location)
 
     def read(path: str, *extent: int) -> Iterator[tuple]:
         try:
@@ -131,7 +214,17 @@ def read_ranges(ranges: DataFrame, location: str, margin: int = MARGIN_BYTES) ->
     return flat_map(ranges, columns[:3], columns, read, "base_offset bigint, content binary, error string")
 
 
-def _normalized(location: str) -> str:
-    if not re.match(r"(?!file:)[a-z][a-z0-9+.-]*://", location):
-        location = "file://" + os.path.abspath(re.sub("^file:(//)?", "", location))
-    return re.sub("^s3[an]:", "s3:", location).removesuffix("/") + "/"
+def s3_options(spark: SparkSession, bucket: str) -> dict[str, str]:
+    """The endpoint and credentials that the cluster uses for a bucket."""
+    values = {
+        option: hadoop.setting(spark, f"fs.s3a.bucket.{bucket}.{name}") or hadoop.setting(spark, f"fs.s3a.{name}")
+        for option, name in _S3_SETTINGS.items()
+    }
+    return {option: value for option, value in values.items() if value}
+
+
+def _spelled(name: bytes) -> str:
+    def escape(stray: re.Match) -> str:
+        return "".join(f"\ufffd{byte:02x}" for byte in stray.group().encode(errors="surrogateescape"))
+
+    return _UNSPELLABLE.sub(escape, name.decode(errors="surrogateescape"))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from sectorsift import cli
-from sectorsift.jobs.folder_scan import scan_folder
+from sectorsift.functions.descent import ScanRules
+from sectorsift.jobs.folder_scan import scan_folder, summarise_inputs
 from sectorsift.operators import scheduling
 from sectorsift.operators.scan import FINDINGS_SCHEMA, scan_file_ranges
-from sectorsift.sources.folders import list_files, read_ranges
+from sectorsift.sources.folders import list_files, read_ranges, s3_options
 from sectorsift.sources.store import StoredTable
 from tests import brute_force
-from tests.builders import gzip_of, mailbox
+from tests.builders import MESSAGE, gzip_of, mailbox
 from tests.helpers import assert_same_rows, rows_of
 from tests.odd_tables import CONTENTS
 
@@ -53,7 +57,10 @@ def test_ranges_are_read_with_their_margins(spark, folder):
 @pytest.mark.parametrize("range_bytes", [61, 4096, 1 << 25])
 def test_findings_do_not_depend_on_the_range_size(spark, folder, tmp_path, range_bytes):
     scan = scan_folder(spark, folder, str(tmp_path), range_bytes=range_bytes)
-    assert_same_rows(scan.findings, [row for path, data in FILES.items() for row in brute_force.scan(path, data)])
+    expected = [row for path, data in FILES.items() for row in brute_force.scan(path, data)]
+    for name, cause in (("circle", "link to a folder"), ("dangling", "no such file or folder")):
+        expected.append((f"no files here/{name}", "", 0, "error", f"unlisted: {cause}", 0, None))
+    assert_same_rows(scan.findings, expected)
     assert (scan.n_files, scan.total_bytes) == (len(FILES), sum(map(len, FILES.values())))
     assert scan.schedule.count() == len(FILES)
 
@@ -91,6 +98,68 @@ def test_an_unreadable_range_becomes_an_error_row(spark, folder):
     assert read_ranges(ranges, folder).where("content IS NULL AND error IS NOT NULL").count() == 2
 
 
+def test_one_file_is_an_input_too(spark, folder, tmp_path):
+    scan = scan_folder(spark, f"{folder}/long/glued", str(tmp_path), range_bytes=4096)
+    assert_same_rows(scan.findings, brute_force.scan("glued", FILES["long/glued"]))
+
+
+def test_odd_names_and_unlistable_folders_do_not_stop_the_job(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    monkeypatch.chdir(tmp_path / "in")
+    os.mkdir(b"d\xff")
+    for name in (b"d\xff/caf\xe9.txt", "caf\ufffde9.txt".encode()):
+        with open(name, "wb") as file:
+            file.write(b"ann@ex.org")
+    # Not even the superuser can list a folder whose path is too long.
+    for _ in range(20):
+        os.mkdir("deep" * 60)
+        os.chdir("deep" * 60)
+    findings = rows_of(scan_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out").findings)
+    expected = [("d\ufffdff/caf\ufffde9.txt", "email"), ("caf\ufffdef\ufffdbf\ufffdbde9.txt", "email"), ("deep" * 5, "error")]
+    assert_same_rows([(row.path[:20], row.artifact_class) for row in findings], expected)
+
+
+def test_a_scan_that_raises_becomes_an_error_row(spark, folder):
+    def run_out_of_memory(_):
+        raise MemoryError
+
+    ranges = spark.createDataFrame([("back\\slash/file", 0, 15, 15)], RANGES_SCHEMA)
+    findings = scan_file_ranges(ranges, folder, ScanRules(find_keywords=run_out_of_memory))
+    assert_same_rows(findings.select("artifact"), [("ann@example.com",), ("scan failed: MemoryError()",)])
+
+
+def test_the_files_of_a_flat_folder_are_measured_by_several_tasks(spark, tmp_path):
+    for number in range(300):
+        (tmp_path / str(number)).touch()
+    sizes = [n for _, n in rows_of(list_files(spark, str(tmp_path), 20).groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 300 and max(sizes) < 200
+
+
+def test_overlapping_and_missing_inputs(spark, tmp_path):
+    for path, data in {"a/b/c": b"ann@ex.org", "a/[d]": gzip_of(MESSAGE), "ab": b"", "other": b"eve@ex.org"}.items():
+        (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / path).write_bytes(data)
+    missing = ["a/d", "a/", "", "../in/other", "ab/c"]
+    inputs = spark.createDataFrame([(path,) for path in ["a", "a", "a/b", "a/[d]", "ab", None, *missing]], "path string")
+    scan, n_packed = scan_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", inputs=inputs), len(gzip_of(MESSAGE))
+    expected = [("a", "folder", 2, n_packed + 10, 2, 1), ("a/b", "folder", 1, 10, 1, 0), ("ab", "file", 1, 0, 0, 0)]
+    expected += [("a/[d]", "file", 1, n_packed, 1, 1), *((path, "missing", 0, 0, 0, 0) for path in missing)]
+    assert_same_rows(summarise_inputs(scan, inputs), expected)
+    assert sorted(row.path for row in rows_of(scan.findings)) == sorted([*missing, "a/b/c", "a/[d]", "a/[d]"])
+
+
+def test_inputs_resolve_by_the_clusters_settings(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "mail").write_bytes(b"ann@ex.org")
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.lab.link./cases", f"file://{tmp_path}")
+    assert scan_folder(spark, "viewfs://lab/cases/in", "viewfs://lab/cases/out").findings.count() == 1
+    # The endpoint and key are made up for the test.
+    settings.set("fs.s3a.bucket.cases.endpoint", "store.lab.test")
+    settings.set("fs.s3a.bucket.cases.access.key", "key")
+    assert s3_options(spark, "cases").items() >= {"endpoint_override": "store.lab.test", "access_key": "key"}.items()
+
+
 def test_offsets_beyond_two_gibibytes(spark, tmp_path):
     with open(tmp_path / "sparse", "wb") as file:
         file.seek(2**31 - 5)
@@ -103,9 +172,10 @@ def test_offsets_beyond_two_gibibytes(spark, tmp_path):
 def test_the_scan_command_stores_findings_and_reports_its_total(spark, folder, tmp_path, capsys):
     cli.main(["scan", folder, str(tmp_path), "--scanners", "email", "--report"])
     assert capsys.readouterr().out.endswith(f"total bytes processed: {sum(map(len, FILES.values()))}\nDone.\n")
-    n_addresses = sum(len(brute_force.addresses(data)) for data in FILES.values())
-    assert StoredTable(spark, f"{tmp_path}/findings", FINDINGS_SCHEMA).read().count() == n_addresses
-    assert sum(part.read_bytes().count(b"\n") for part in tmp_path.glob("report/*/part-*.txt")) == n_addresses
+    n_links = 2
+    n_findings = sum(len(brute_force.addresses(data)) for data in FILES.values()) + n_links
+    assert StoredTable(spark, f"{tmp_path}/findings", FINDINGS_SCHEMA).read().count() == n_findings
+    assert sum(part.read_bytes().count(b"\n") for part in tmp_path.glob("report/**/*.txt")) == n_findings
 
 
 @pytest.mark.parametrize(
@@ -113,7 +183,6 @@ def test_the_scan_command_stores_findings_and_reports_its_total(spark, folder, t
     [
         ["scan", "{folder}"],
         ["scan", "{folder}/missing", "{output}"],
-        ["scan", "{folder}/plain.txt", "{output}"],
         ["scan", "{folder}", "{folder}/results"],
         ["scan", "{folder}", "{output}", "--scanners", "email,rar"],
         ["scan", "{folder}", "{output}", "--max-files", "-1"],
