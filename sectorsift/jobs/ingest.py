@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorsift.common.joins import lookup_join
+from sectorsift.common.joins import Lookup, lookup_join
 from sectorsift.common.scratch import checkpoint
 from sectorsift.operators.reads import RANGE_KEY, is_complete, latest_reads
 from sectorsift.operators.reports import parse_report_lines, reported_findings
@@ -31,13 +31,18 @@ def ingest_ranges(reads: DataFrame, folder: str) -> DataFrame:
     attempts = checkpoint(judged.groupBy(*judged.columns).agg(F.count("*").alias("n_copies")))
     quarantine.append_missing(attempts.where("reason IS NOT NULL"))
 
-    complete = reads.where(is_complete())
+    # Most ranges are read once, and their bytes go straight to the table without a shuffle.
+    n_reads = attempts.where("reason IS NULL").groupBy(*RANGE_KEY).agg(F.sum("n_copies").alias("n"))
+    reread, complete = Lookup(n_reads.where("n > 1").drop("n")), reads.where(is_complete())
+    best = reread.join_to(complete, RANGE_KEY, "left_anti")
+    if not reread.is_empty:
+        best = best.unionByName(latest_reads(reread.join_to(complete, RANGE_KEY, "left_semi")))
     if clean.exists():
-        held = clean.read().selectExpr(*RANGE_KEY, "read_at AS held_at")
-        newer = lookup_join(complete, held, RANGE_KEY, "left").where("held_at IS NULL OR read_at > held_at")
-        clean.merge(latest_reads(newer))
+        delivered = Lookup(n_reads.drop("n"))
+        held = delivered.join_to(clean.read().selectExpr(*RANGE_KEY, "read_at AS held_at"), RANGE_KEY, "left_semi")
+        clean.merge(lookup_join(best, held, RANGE_KEY, "left").where("held_at IS NULL OR read_at > held_at"))
     else:
-        clean.replace(latest_reads(complete))
+        clean.replace(best)
 
     stored = clean.read().select(*ATTEMPT_KEY, F.md5("content").alias("content_md5"))
     outcome = "coalesce(reason, if(content_md5 IS NULL, 'superseded', 'kept')) AS outcome"

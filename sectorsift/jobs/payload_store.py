@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorsift.common.arrow import map_partitions
+from sectorsift.common.joins import Lookup
 from sectorsift.common.scratch import spill
 from sectorsift.functions import columns as C
 from sectorsift.functions.containers import OK
@@ -53,17 +54,19 @@ class PayloadStore:
                 F.expr("min(struct(path, place)).place AS first_place"),
             )
         )
-        return self.inventory().join(occurrences, "md5")
+        exported = Lookup(occurrences)
+        return exported.join_to(self.inventory(exported), ["md5"])
 
-    def inventory(self) -> DataFrame:
-        """The `md5` and `payload_size` of each payload, computed anew from the stored bytes."""
+    def inventory(self, only: Lookup | None = None) -> DataFrame:
+        """The `md5` and `payload_size` of each payload, or of `only` some, computed anew from the stored bytes."""
 
         def measure(parts: Iterator[tuple[str, bytes]]) -> Iterator[tuple[str, int]]:
             for _, group in groupby(parts, itemgetter(0)):
                 payload = b"".join(part for _, part in group)
                 yield hashlib.md5(payload, usedforsecurity=False).hexdigest(), len(payload)
 
-        in_order = self.parts.read().repartition("md5").sortWithinPartitions(*self.parts.key)
+        parts = self.parts.read() if only is None else only.join_to(self.parts.read(), ["md5"], "left_semi")
+        in_order = parts.repartition("md5").sortWithinPartitions(*self.parts.key)
         return map_partitions(in_order.select("md5", "part"), measure, "md5 string, payload_size bigint")
 
     def fetch(self, md5: str) -> bytes:

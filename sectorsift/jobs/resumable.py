@@ -7,10 +7,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorsift.common.joins import lookup_join
+from sectorsift.common.joins import Lookup, lookup_join
+from sectorsift.common.scratch import checkpoint
 from sectorsift.functions import columns as C
 from sectorsift.functions.descent import DEFAULT_RULES, ScanRules
-from sectorsift.operators.reads import RANGE_KEY
+from sectorsift.operators.reads import RANGE_KEY, is_complete
 from sectorsift.operators.scan import FINDINGS_SCHEMA, SCANNED, account_for_ranges
 from sectorsift.sources.store import StoredTable
 
@@ -32,9 +33,10 @@ class ResumableScan:
     def run(self, reads: DataFrame, n_slices: int = 16, stop_after: int | None = None) -> int:
         """Scan the ranges that are not finished yet, or only `stop_after` slices; return the slices stored.
 
-        Slices are intervals of (path, range_start), which Parquet statistics can skip to.
+        A range that failed is taken up again once it has a complete read. Slices are intervals of
+        (path, range_start), which Parquet statistics can skip to.
         """
-        finished = self.table.read().where(_IS_PROGRESS).select(*RANGE_KEY)
+        finished = self._finished(reads)
         pending = reads.select(*RANGE_KEY).distinct().join(finished, list(RANGE_KEY), "left_anti")
         slices = _slices_of(pending, n_slices)[:stop_after]
         for in_slice in slices:
@@ -52,13 +54,21 @@ class ResumableScan:
             self.table.read()
             .groupBy(*RANGE_KEY)
             .agg(
-                F.expr("if(bool_or(artifact_class = 'error'), 'failed', 'done') AS state"),
+                F.expr(f"if(bool_or(artifact_class = '{SCANNED}'), 'done', 'failed') AS state"),
                 F.expr(f"sum(if(artifact_class = '{SCANNED}', payload_size, 0)) AS bytes_scanned"),
                 F.count_if(C.is_email()).alias("n_emails"),
                 F.count_if(C.is_container()).alias("n_containers"),
             )
         )
 
+    def _finished(self, reads: DataFrame) -> DataFrame:
+        ranges = self.table.read().where(_IS_PROGRESS).groupBy(*RANGE_KEY)
+        ranges = ranges.agg(F.bool_or(F.col("artifact_class") == SCANNED).alias("is_done"))
+        if not self.table.exists() or (failed := Lookup(ranges.where("NOT is_done"))).is_empty:
+            return ranges.select(*RANGE_KEY)
+        recovered = checkpoint(failed.join_to(reads.where(is_complete()).select(*RANGE_KEY), RANGE_KEY, "left_semi"))
+        return ranges.select(*RANGE_KEY).join(recovered.distinct(), list(RANGE_KEY), "left_anti")
+
 
 def _slices_of(ranges: DataFrame, n_slices: int) -> list[Column]:
     """Conditions that divide the ranges into at most `n_slices` intervals of about equal size."""

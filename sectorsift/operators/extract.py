@@ -1,54 +1,23 @@
-"""Locate addresses and container signatures with built-in expressions only; nothing is decompressed.
-
-Bytes are viewed as Latin-1 text, where one character is one byte and every byte sequence is valid.
-Spark's regular expressions report no positions, so offsets are running sums of the lengths in between.
-"""
+"""Locate addresses and container signatures; nothing is decompressed and no bytes are shuffled."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorsift.functions.addresses import DOMAIN, LOCAL_CHARACTERS, MAX_ADDRESS_BYTES, MAX_LOCAL_BYTES
+from sectorsift.common.arrow import flat_map
+from sectorsift.functions.addresses import find_addresses
 from sectorsift.functions.containers import SIGNATURES
 from sectorsift.operators.reads import RANGE_KEY, is_complete, latest_reads
 
 
 def extract_emails(rows: DataFrame, key: Sequence[str], column: str) -> DataFrame:
-    """One row of `key`, `byte_offset` and `address` per address in a binary or text column.
-
-    The text is split at each `@` that a domain follows, which is far cheaper than trying the whole pattern
-    at every letter. A piece then starts with one address's domain and ends with the next one's local part.
-    """
+    """One row of `key`, `byte_offset` and `address` per address in a binary or text column, without a shuffle."""
     content = F.col(column).cast("binary")
-    split = F.split(F.decode(content, "ISO-8859-1"), f"@(?={DOMAIN})")
-    domain = F.regexp_extract(F.left("piece", F.lit(MAX_ADDRESS_BYTES)), rf"\A{DOMAIN}", 0)
-    local = F.regexp_replace(F.right("piece", F.lit(MAX_LOCAL_BYTES)), rf"(?s)\A.*[^{re.escape(LOCAL_CHARACTERS)}]", "")
-    pieces = (
-        rows.where(F.contains(content, F.lit(b"@")))
-        .select(*key, F.posexplode(split).alias("no", "piece"))
-        .withColumns({"size": F.length("piece"), "domain": F.when(F.col("no") > 0, domain), "local": local})
-        .drop("piece")
-    )
-    in_order = Window.partitionBy(*key).orderBy("no")
-    # In a run of pieces that are all domain, every second `@` has lost its local part to the address before.
-    first_of_run = F.expr("CASE WHEN no = 0 OR length(domain) < size THEN no + int(local = '') END")
-    placed = pieces.withColumns(
-        {
-            "at": F.sum(F.col("size") + 1).over(in_order) - 1,
-            "next_domain": F.lead("domain").over(in_order),
-            "has_local_part": (F.col("no") - F.max(first_of_run).over(in_order)) % 2 == 0,
-        }
-    )
-    n_taken = F.when(F.lag("has_local_part").over(in_order), F.length("domain")).otherwise(0)
-    return (
-        placed.withColumn("local", F.right("local", F.col("size") - n_taken))
-        .where("has_local_part AND next_domain IS NOT NULL")
-        .select(*key, F.expr("at - length(local) AS byte_offset"), F.expr("concat(local, '@', next_domain) AS address"))
-    )
+    candidates = rows.where(F.contains(content, F.lit(b"@")))
+    return flat_map(candidates, key, [content], find_addresses, "byte_offset bigint, address string")
 
 
 def find_containers(reads: DataFrame) -> DataFrame:

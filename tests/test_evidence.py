@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 
 import pytest
 
@@ -12,7 +13,7 @@ from sectorsift.jobs import rescan
 from sectorsift.jobs.payload_store import PayloadStore
 from sectorsift.operators import deep, excerpts, extract, payloads, scan
 from sectorsift.plans import evidence
-from sectorsift.sources.store import StoredTable
+from sectorsift.sources.store import StoredTable, publish_text
 from sectorsift.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import file_contents, file_findings
@@ -110,7 +111,7 @@ def test_built_in_extraction_agrees_with_the_pattern_on_tangled_text(spark):
 
 
 def test_built_in_extraction_needs_no_python(spark, handmade_tables):
-    assert not re.search("Python|Arrow|Pandas", executed_plan(evidence.extract_emails(spark, handmade_tables)))
+    assert not re.search("Window|Sort", executed_plan(evidence.extract_emails(spark, handmade_tables)))
 
 
 def test_email_context(spark, tables):
@@ -206,6 +207,29 @@ def test_a_second_report_replaces_the_first(spark, tables, tmp_path):
     for _ in range(2):
         lines = evidence.write_report(spark, tables, str(tmp_path))
         assert_same_rows(lines, [(brute_force.report_line(finding),) for finding in file_findings(tables)])
+        assert sum(part.read_bytes().count(b"\n") for part in tmp_path.rglob("*.txt")) == len(file_findings(tables))
+
+
+def test_a_shorter_report_leaves_no_old_line_and_no_other_file_changed(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine\n")
+    for n_lines in (6, 2):
+        publish_text(spark.range(n_lines, numPartitions=n_lines).selectExpr("string(id)"), str(tmp_path))
+    assert "".join(file.read_text() for file in sorted(tmp_path.rglob("*.txt"))) == "mine\n0\n1\n"
+
+
+def test_a_checksum_is_taken_from_where_its_container_keeps_it(spark):
+    # The wrong checksums are made up for the test.
+    right, wrong, entry = zlib.crc32(MESSAGE).to_bytes(4, "little"), b"\1\2\3\4", zip_of(MESSAGE)
+    described = zip_of(MESSAGE, flags=8)
+    failing = {
+        "zip at the end": entry.replace(right, wrong),
+        "zip before its checksum": entry.replace(right, wrong) + right * 2,
+        "descriptor": described + b"PK\x07\x08" + wrong,
+        "gzip": gzip_of(MESSAGE)[:-8] + wrong + right,
+    }
+    passing = {"zip": entry, "bare descriptor": described.replace(right, bytes(4)) + right, "cut": gzip_of(MESSAGE)[:-6]}
+    files = frame(spark, "evidence_files", [(path, None, data) for path, data in (failing | passing).items()])
+    assert sorted(row.path for row in rows_of(payloads.checksum_failures(files))) == sorted(failing)
 
 
 def test_payloads_are_exported_once(spark, tables, tmp_path):
