@@ -1,4 +1,4 @@
-"""Split the contact graph into circles by merging neighbours for as long as that raises modularity."""
+"""Split the contact graph into circles by merging and moving, for as long as that raises modularity."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorsift.common.joins import Lookup, lookup_join
-from sectorsift.common.scratch import checkpoint, checkpoint_measured, spill, spill_measured
+from sectorsift.common.joins import Lookup, lookup_join, skew_join
+from sectorsift.common.scratch import checkpoint_measured, spill, spill_measured
 from sectorsift.operators.contacts import both_directions
 
 MIN_MODULARITY_GAIN = 0.02
@@ -17,32 +17,92 @@ MIN_MODULARITY_GAIN = 0.02
 def address_communities(edges: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> DataFrame:
     """Each address with its `strength` and its `community`, named after the least address in it.
 
-    Every address starts alone. In each pass every community picks the neighbour whose merger would add
-    the most modularity, and joins it if that neighbour is the stronger one and stays where it is. The
-    graph is then contracted. Merging along edges keeps communities connected. The passes end once all
-    picks together promise less than `min_gain`. Chance is replaced by hashes, so results repeat.
+    Every address starts alone. Whole communities merge, and then single addresses move, which undoes early
+    mistakes; the two take turns until the moves add less than `min_gain`. A community that moves have cut in
+    two is split, which never lowers modularity. Chance is replaced by hashes, so results repeat.
     """
     links, graph = spill_measured(both_directions(edges).toDF("node", "neighbour", "weight"), total=F.sum("weight"))
     total = float(graph["total"] or 1)
-    members = None
+    members = links.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("address", F.col("node"))
+    contracted, has_moved = links, False
+    for turn in count():
+        members = _merge_communities(contracted, members, total, min_gain)
+        members, gain = _move_addresses(links, members, total, min_gain, turn)
+        has_moved |= gain > 0
+        if gain < min_gain:
+            break
+        contracted = _contract(links, Lookup(members.selectExpr("address AS node", "node AS target")))
+    if has_moved:
+        members = _split_disconnected(links, members)
+    names = members.groupBy("node").agg(F.min("address").alias("community"))
+    return lookup_join(members, names, ["node"]).select("address", "strength", "community")
+
+
+def _merge_communities(links: DataFrame, members: DataFrame, total: float, min_gain: float) -> DataFrame:
+    """In each pass every community picks the neighbour whose merger would add the most modularity, and joins it
+    if that neighbour is the stronger one and stays where it is. The graph is then contracted.
+    """
     for pass_no in count():
         strengths = Lookup(links.groupBy("node").agg(F.sum("weight").alias("strength")))
-        if members is None:
-            members = strengths.table.selectExpr("node", "node AS address", "strength")
         picks, quality = checkpoint_measured(
             _best_neighbours(links, strengths, total, pass_no),
             modularity=F.sum(F.col("inner") / total - (F.col("strength") / total) ** 2),
             promised=F.sum("gain") * 2 / total,
         )
         if not quality["promised"] or (quality["promised"] < min_gain and quality["modularity"] > 0):
-            break
+            return spill(members)
         moves = Lookup(_accepted_moves(picks, total, pass_no))
-        members = _renamed(members, moves, "node")
-        links = _renamed(_renamed(links, moves, "node"), moves, "neighbour")
-        links = spill(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-    members = checkpoint(members)
-    names = members.groupBy("node").agg(F.min("address").alias("community"))
-    return lookup_join(members, names, ["node"]).select("address", "strength", "community")
+        members, links = _renamed(members, moves, "node"), _contract(links, moves)
+
+
+def _move_addresses(
+    links: DataFrame, members: DataFrame, total: float, min_gain: float, turn: int
+) -> tuple[DataFrame, float]:
+    """Let addresses move to their best community for as long as that pays: the best division met, and its gain."""
+    best, qualities = members, []
+    for pass_no in count():
+        choices, quality = spill_measured(
+            _best_communities(links, members, total, pass_no),
+            modularity=F.sum(F.col("staying") - F.col("strength") ** 2 / total) / total,
+            promised=F.sum(F.greatest(F.expr("best.score - staying"), F.lit(0))) * 2 / total,
+        )
+        if qualities and quality["modularity"] <= qualities[-1]:
+            break
+        best, qualities = members, [*qualities, quality["modularity"] or 0]
+        if (quality["promised"] or 0) < min_gain / 2:
+            break
+        # Some sit out each pass, or two neighbours could swap places for ever.
+        moves = f"best.score > staying AND pmod(xxhash64(address, {turn}, {pass_no}), 4) > 0"
+        members = choices.selectExpr("address", "strength", f"if({moves}, best.target, node) AS node")
+    return best, qualities[-1] - qualities[0]
+
+
+def _best_communities(links: DataFrame, members: DataFrame, total: float, pass_no: int) -> DataFrame:
+    """Each address with what it adds to modularity by `staying`, and in the `best` neighbouring community."""
+    sizes = members.groupBy("node").agg(F.sum("strength").cast("double").alias("size"))
+    placed = Lookup(skew_join(members, sizes, ["node"]))
+    ties = placed.join_to(links.toDF("address", "neighbour", "weight"), ["address"])
+    ties = ties.groupBy("neighbour", "node", "size").sum("weight").toDF("address", "target", "target_size", "weight")
+    return placed.join_to(ties, ["address"]).groupBy("address", "strength", "node", "size").agg(
+        F.expr(f"sum(if(target = node, weight, 0)) - strength * (size - strength) / {total} AS staying"),
+        F.expr(
+            f"""max(struct(weight - strength * target_size / {total} AS score, xxhash64(target, {pass_no}), target))
+                FILTER (WHERE target != node) AS best"""
+        ),
+    )
+
+
+def _split_disconnected(links: DataFrame, members: DataFrame) -> DataFrame:
+    homes = Lookup(members.selectExpr("address AS node", "node AS target"))
+    ends = links.where("node < neighbour").selectExpr("node", "neighbour", "node AS a", "neighbour AS b")
+    inner = _renamed(_renamed(ends, homes, "node"), homes, "neighbour").where("node = neighbour")
+    parts = connected_components(inner.select("a", "b")).toDF("address", "root")
+    return spill(members.join(parts, "address", "left").selectExpr("address", "strength", "nvl(root, address) AS node"))
+
+
+def _contract(links: DataFrame, moves: Lookup) -> DataFrame:
+    renamed = _renamed(_renamed(links, moves, "node"), moves, "neighbour")
+    return spill(renamed.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
 
 
 def _best_neighbours(links: DataFrame, strengths: Lookup, total: float, pass_no: int) -> DataFrame:

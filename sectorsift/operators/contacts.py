@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import heapq
+from collections import defaultdict
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sectorsift.common.arrow import to_batch
 from sectorsift.common.joins import Lookup, lookup_join, skew_join
-from sectorsift.common.scratch import checkpoint
+from sectorsift.common.scratch import checkpoint, spill_measured
 from sectorsift.operators.watchlists import clean_terms
 
 MAX_CONTACT_DISTANCE = 256
 LINKS_PER_SHARD = 100_000
+LINKS_PER_BLOCK = 500_000
 
 _BLOCK_BYTES = 64 << 10
 _ITERATIONS_PER_CHECKPOINT = 5
-_HOPS_PER_PRUNING = 12
+_ROUTE_SCHEMA = "address string, hops int, nearest_watched string"
 
 
 def address_neighbours(emails: DataFrame, max_distance: int = MAX_CONTACT_DISTANCE) -> DataFrame:
@@ -85,25 +90,48 @@ def address_rank(
     return nodes.join_to(scores, ["node"]).select("address", "n_neighbours", "score")
 
 
-def watchlist_distance(edges: DataFrame, watch_terms: DataFrame) -> DataFrame:
-    """The `hops` from each reachable address to its `nearest_watched` address, by breadth-first search.
+def watchlist_distance(edges: DataFrame, watch_terms: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+    """The `hops` from each reachable address to its `nearest_watched` address.
 
-    Links run both ways, so a neighbour of the frontier is new unless it is on one of the last two levels.
+    The links are dealt into blocks of bounded size, and in each pass every block follows the newest routes as
+    far as its own links go. That settles at least one more hop. The links of settled addresses drop out, so
+    after the few passes that cross the core of the graph, the long thin chains share few blocks and go at once.
     """
-    links = checkpoint(both_directions(edges).drop("weight"))
+    links, size = spill_measured(both_directions(edges).drop("weight"), n=F.count("*"))
     watched = clean_terms(watch_terms, "address").selectExpr("term AS address")
-    sources = lookup_join(links, watched, ["address"], "left_semi")
-    levels = [Lookup(sources.selectExpr("address", "0 AS hops", "address AS nearest_watched").distinct())]
-    while not levels[-1].is_empty:
-        routes = levels[-1].join_to(links, ["address"]).selectExpr("neighbour", "hops + 1", "nearest_watched")
-        best = (
-            reduce(DataFrame.union, [*(level.table for level in levels[-2:]), routes])
-            .groupBy("address")
-            .agg(F.expr("min(struct(hops, nearest_watched)) AS route"))
-        )
-        levels.append(Lookup(best.select("address", "route.*").where(f"hops = {len(levels)}")))
-        if len(levels) % _HOPS_PER_PRUNING == 0:
-            # Far from the sources only thin chains are left, which should not cost a pass over all links each hop.
-            passed = reduce(DataFrame.union, (level.table for level in levels[-_HOPS_PER_PRUNING - 1 : -1]))
-            links = checkpoint(skew_join(links, passed, ["address"], "left_anti").hint("rebalance", "address"))
-    return reduce(DataFrame.union, (level.table for level in levels))
+    sources = lookup_join(links, watched, ["address"], "left_semi").select("address").distinct()
+    routes = Lookup(sources.selectExpr("address", "0 AS hops", "address AS nearest_watched", "true AS is_new"))
+    while True:
+        block = F.pmod(F.xxhash64("address", "neighbour"), max(ceil(size["n"] / links_per_block), 1))
+        blocks = routes.join_to(links, ["address"], "left").withColumn("block", block).groupBy("block")
+        found = blocks.applyInArrow(_extend_routes, _ROUTE_SCHEMA).withColumn("is_new", F.lit(True))
+        best = routes.table.withColumn("is_new", F.lit(False)).union(found).groupBy("address")
+        best = best.agg(F.expr("min(struct(hops, nearest_watched, is_new)) AS route"))
+        routes = Lookup(best.select("address", "route.*"))
+        frontier = routes.table.where("is_new").agg(F.min("hops")).first()[0]
+        if frontier is None or size["n"] <= links_per_block:
+            return routes.table.drop("is_new")
+        settled = routes.table.where(F.col("hops") < frontier).select("address")
+        links, size = spill_measured(skew_join(links, settled, ["address"], "left_anti"), n=F.count("*"))
+
+
+def _extend_routes(links: pa.Table) -> pa.Table:
+    """The routes that improve on the known ones, going from the new ones along these links only."""
+    neighbours, known, queue = defaultdict(list), {}, []
+    columns = (links[name].to_pylist() for name in ("address", "neighbour", "hops", "nearest_watched", "is_new"))
+    for address, neighbour, hops, source, is_new in zip(*columns):
+        neighbours[address].append(neighbour)
+        if hops is not None:
+            known[address] = hops, source
+        if is_new:
+            queue.append((hops + 1, source, neighbour))
+    heapq.heapify(queue)
+    improved = []
+    while queue:
+        hops, source, address = heapq.heappop(queue)
+        if address not in known or (hops, source) < known[address]:
+            known[address] = hops, source
+            improved.append((address, hops, source))
+            for neighbour in neighbours[address]:
+                heapq.heappush(queue, (hops + 1, source, neighbour))
+    return pa.table(to_batch(improved, links.select(["address", "hops", "nearest_watched"]).schema))

@@ -22,9 +22,8 @@ ROLE_NAMES = (
 )
 # Endings of file names that merely look like addresses, as in `icon@2x.png`.
 FILE_ENDINGS = ("css", "gif", "gz", "jpeg", "jpg", "js", "png", "svg", "tgz", "webp")
-MIN_NAME_LETTERS = 6
-# A cut is an accident, so an address found at more places than this stands for itself.
-MAX_PLACES_OF_CUT_FORM = 2
+# A name with fewer letters, and of one part, may be a mere first name that colleagues share.
+DISTINCTIVE_NAME_LETTERS = 6
 
 _UNTAGGED = "substring_index(substring_index(address, '@', 1), '+', 1)"
 _DOMAIN = f"regexp_replace(substring_index(address, '@', -1), '^({'|'.join(MAIL_HOSTS)})[0-9]*[.](?=.*[.])', '')"
@@ -38,18 +37,20 @@ def resolve_identities(archive: DataFrame) -> DataFrame:
     Three kinds of evidence link addresses, and links are followed transitively:
 
     - the same mailbox, apart from `+tags`, the separators `._-` and a leading mail host;
-    - a rare cut-off form that only ever appears beside longer addresses of one single mailbox;
-    - the same personal name, its parts in any order, at different providers on the same image.
+    - a cut-off form that only ever appears beside, and no more often than, longer addresses of one mailbox;
+    - the same personal name, its parts in any order, at different providers on the same image. A short
+      name must also be unknown at any provider that this image lacks.
+
+    All counts are taken per image, so backups of an image change nothing.
 
     `relation` tells how an address relates to its identity: `self`, `variant`, `cut_off` or `other_mailbox`.
     """
     places = sighted_addresses(archive, "recursion_prefix", "byte_offset").distinct()
     holdings = checkpoint(places.groupBy("path", "address").count())
-    addresses = holdings.groupBy("address").agg(F.count("*").alias("n_images"), F.sum("count").alias("n_places"))
-    is_cut_off = f"full_mailbox IS NOT NULL AND n_places <= {MAX_PLACES_OF_CUT_FORM}"
+    addresses = holdings.groupBy("address").agg(F.count("*").alias("n_images"), F.max("count").alias("n_places"))
     mailboxes = (
-        addresses.join(_cut_off_forms(holdings.drop("count")), ["address", "n_images"], "left")
-        .withColumn("is_cut_off", F.expr(is_cut_off))
+        addresses.join(_cut_off_forms(holdings), ["address", "n_images"], "left")
+        .withColumn("is_cut_off", F.isnotnull("full_mailbox"))
         .withColumn("node", F.expr(f"if(is_cut_off, full_mailbox, {_MAILBOX})"))
     )
     members = lookup_join(mailboxes, connected_components(_namesake_links(holdings)), ["node"], "left")
@@ -66,12 +67,13 @@ def resolve_identities(archive: DataFrame) -> DataFrame:
 
 
 def _cut_off_forms(holdings: DataFrame) -> DataFrame:
-    """Each fragment whose longest completions all name one mailbox, and the images on which it has any."""
-    pairs = checkpoint(fragment_pairs(holdings))
+    """Each fragment whose longest completions all name one mailbox, and the images where one is as frequent."""
+    pairs = checkpoint(fragment_pairs(holdings.drop("count")))
     fragments = pairs.selectExpr("path", "fragment AS address").distinct()
+    completions = skew_join(pairs.join(fragments, ["path", "address"], "left_anti"), holdings, ["path", "address"])
     return (
-        pairs.join(fragments, ["path", "address"], "left_anti")
-        .selectExpr("path", "fragment AS address", f"{_MAILBOX} AS mailbox")
+        skew_join(completions, holdings.toDF("path", "fragment", "n_cut"), ["path", "fragment"])
+        .selectExpr("if(n_cut <= count, path, NULL) AS path", "fragment AS address", f"{_MAILBOX} AS mailbox")
         .groupBy("address")
         .agg(
             F.count_distinct("path").alias("n_images"),
@@ -83,12 +85,15 @@ def _cut_off_forms(holdings: DataFrame) -> DataFrame:
 def _namesake_links(holdings: DataFrame) -> DataFrame:
     """Link each mailbox to the least one with the same name on the same image, rather than to all of them."""
     is_personal = (
-        F.expr(f"regexp_count({_UNTAGGED}, '[a-z]') >= {MIN_NAME_LETTERS}")
+        F.expr(f"regexp_count({_UNTAGGED}, '[a-z]') > 0")
         & ~F.expr(f"regexp_replace({_UNTAGGED}, '[^a-z]', '')").isin(*ROLE_NAMES)
         & ~F.substring_index("address", ".", -1).isin(*FILE_ENDINGS)
     )
     named = holdings.where(is_personal).selectExpr(
         "path", f"array_join(array_sort(split({_UNTAGGED}, '[._-]')), '.') AS name", f"{_MAILBOX} AS mailbox"
     )
-    shared = named.groupBy("name", "path").agg(F.min("mailbox").alias("least"), F.max("mailbox").alias("greatest"))
-    return lookup_join(named, shared.where("least < greatest"), ["name", "path"]).select("least", "mailbox")
+    shared = named.groupBy("name", "path").agg(F.min("mailbox").alias("least"), F.count_distinct("mailbox").alias("n"))
+    is_short = f"NOT contains(name, '.') AND regexp_count(name, '[a-z]') < {DISTINCTIVE_NAME_LETTERS}"
+    bearers = named.where(is_short).groupBy("name").agg(F.count_distinct("mailbox").alias("n_anywhere"))
+    shared = skew_join(shared.where("n > 1"), bearers, ["name"], "left").where("n >= coalesce(n_anywhere, 0)")
+    return lookup_join(named, shared, ["name", "path"]).select("least", "mailbox")

@@ -1,12 +1,16 @@
-"""Find images that are backups or copies of each other, exactly and without comparing all pairs.
+"""Find images that are backups or copies of each other, without comparing all pairs.
 
 This is a set-similarity join with prefix filtering (Xiao et al., "Efficient similarity joins for near
 duplicate detection", 2008): with addresses ordered from rare to frequent, two similar images must share
-one of their first few addresses, so only those propose candidates.
+one of their first few addresses, so only those propose candidates. An address on hundreds of images would propose
+nearly all their pairs, so images that may share nothing rarer meet by MinHash bands instead. Every candidate is
+verified exactly; only those bands can miss a pair, one in 500 at worst.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +18,11 @@ from sectorsift.common.joins import Lookup, fan_out_join, lookup_join, skew_join
 from sectorsift.common.scratch import checkpoint
 from sectorsift.operators.mailboxes import address_spread
 
+# A power of two, so that the widespread addresses come last in the order of rarity.
+WIDESPREAD_IMAGES = 256
 _BANDS_PER_DOUBLING = 16
+_MISS_RATE = 0.002
+_LEAST_COLLISION_RATE = 1 / 32
 
 
 def similar_images(holdings: DataFrame, threshold: float = 0.5, min_addresses: int = 5) -> DataFrame:
@@ -64,18 +72,37 @@ def _describe_images(tokens: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _verified_pairs(tokens: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of a `small` and a `large` image whose prefixes meet, if their exact overlap is high enough."""
-    probes = tokens.where("band <= probe_band").selectExpr(
-        "address", "n_images", "path AS large", "size AS large_size", "n_copies"
-    )
-    index = tokens.where("band <= index_band").selectExpr("address", "n_images", "path AS small", "size AS small_size")
-    candidates = (
-        fan_out_join(probes, index, "address", "n_images")
+def _candidates(tokens: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of a `small` and a `large` image whose prefixes meet in a rare address, or whose signatures meet."""
+    image, is_rare = ("path", "size", "n_copies"), F.col("n_images") < WIDESPREAD_IMAGES
+    prefixes = tokens.where("band <= probe_band")
+    keys = prefixes.where(is_rare).selectExpr(*image, "xxhash64(address) AS key", "n_images", "band <= index_band AS indexed")
+    if not (crowded := Lookup(prefixes.where(~is_rare).select("path").distinct())).is_empty:
+        signatures = checkpoint(_signatures(crowded.join_to(tokens.where(~is_rare), ["path"]), image, threshold))
+        buckets = signatures.groupBy("key").agg(F.count("*").alias("n_images")).where("n_images > 1")
+        keys = keys.unionByName(skew_join(signatures, buckets, ["key"]).withColumn("indexed", F.lit(True)))
+    probes = keys.selectExpr("key", "n_images", "path AS large", "size AS large_size", "n_copies")
+    index = keys.where("indexed").selectExpr("key", "n_images", "path AS small", "size AS small_size")
+    return (
+        fan_out_join(probes, index, "key", "n_images")
         .where(f"(small_size, small) < (large_size, large) AND small_size / large_size >= {threshold}D")
-        .drop("address", "n_images")
+        .drop("key", "n_images")
         .distinct()
     )
+
+
+def _signatures(tokens: DataFrame, image: tuple[str, ...], threshold: float) -> DataFrame:
+    """One `key` per image and MinHash band."""
+    n_rows = max(n for n in range(1, 17) if n == 1 or threshold**n >= _LEAST_COLLISION_RATE)
+    n_bands = math.ceil(-math.log(_MISS_RATE) / threshold**n_rows)
+    least = [F.min(F.xxhash64("address", "trial", F.lit(row))) for row in range(n_rows)]
+    trials = tokens.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+    return trials.groupBy(*image, "trial").agg(F.xxhash64(*least).alias("key")).drop("trial")
+
+
+def _verified_pairs(tokens: DataFrame, threshold: float) -> DataFrame:
+    """The candidates whose exact overlap is high enough."""
+    candidates = _candidates(tokens, threshold)
     offered = lookup_join(tokens.selectExpr("path AS small", "address"), candidates, ["small"])
     return (
         skew_join(offered, tokens.selectExpr("path AS large", "address"), ["large", "address"], "left_semi")

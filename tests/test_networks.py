@@ -96,6 +96,29 @@ def test_watchlist_distance(spark, tables):
     assert_same_rows(networks.watchlist_distance(spark, tables), map(min, grouped(routes, lambda row: row[0]).values()))
 
 
+@pytest.mark.parametrize("n_hops, links_per_block, max_passes", [(200, 1000, 1), (200, 600, 6), (6, 100, 8)])
+def test_a_chain_takes_few_passes(spark, monkeypatch, n_hops, links_per_block, max_passes):
+    passes, spill = [], contacts.spill_measured
+    monkeypatch.setattr(contacts, "spill_measured", lambda rows, **sums: passes.append(1) or spill(rows, **sums))
+    edges = [(f"n{n}", f"n{n + 1}", 1) for n in range(n_hops)] + [("n0", f"leaf{n}", 1) for n in range(150)]
+    terms = frame(spark, "watch_terms", [(1, "address", "n0")])
+    routes = contacts.watchlist_distance(spark.createDataFrame(edges, EDGES), terms, links_per_block)
+    assert_same_rows(routes, [(node, hops, "n0") for node, hops in distances(adjacency(edges), "n0").items()])
+    assert len(passes) <= max_passes
+
+
+@pytest.mark.parametrize("n_circles, size, share_between", [(20, 500, 0.145), (30, 600, 0.16)])
+def test_sparse_noisy_circles_reach_the_promised_modularity(spark, n_circles, size, share_between):
+    rng, pairs = random.Random(n_circles), set()
+    while len(pairs) < 4 * n_circles * size:
+        home, away = rng.sample(range(n_circles), 2)
+        circles = home, away if rng.random() < share_between else home
+        pairs.add(tuple(sorted(f"{circle}.{member}" for circle, member in zip(circles, rng.sample(range(size), 2)))))
+    edges = [(*pair, 1) for pair in sorted(pairs)]
+    division = rows_of(communities.address_communities(spark.createDataFrame(edges, EDGES)))
+    assert checked_modularity(division, adjacency(edges)) >= 0.75
+
+
 def test_communities_of_the_contact_graph(spark, sample_tables):
     graph = adjacency(rows_of(networks.address_neighbours(spark, sample_tables)))
     assert checked_modularity(rows_of(networks.address_communities(spark, sample_tables)), graph) >= 0.7
@@ -141,6 +164,19 @@ def test_similar_images_misses_no_pair(spark, as_if_large, threshold):
     assert_same_rows(found, [pair for pair in expected if pair[3] >= threshold])
 
 
+def test_images_of_widespread_addresses_are_not_all_compared(spark, monkeypatch):
+    proposed, propose = [], similarity._candidates
+    monkeypatch.setattr(similarity, "WIDESPREAD_IMAGES", 16)
+    monkeypatch.setattr(similarity, "_candidates", lambda *given: proposed.append(propose(*given)) or proposed[0])
+    rng = random.Random(5)
+    images = [rng.sample(range(150), 12) for _ in range(500)]
+    images += [addresses[2:] for addresses in images[:20]]
+    holdings = [(f"{n:03}", str(address)) for n, addresses in enumerate(images) for address in addresses]
+    found = similarity.similar_images(spark.createDataFrame(holdings, "path string, address string"))
+    assert_same_rows(found, [(f"{n:03}", str(500 + n), 10, 10 / 12) for n in range(20)])
+    assert proposed[0].count() < 2 * len(images)
+
+
 def test_regions_are_whole_across_blocks(spark, tables):
     emails = archive_operators.latest_emails(read_table(spark, tables, "archived_findings"))
     assert_matches_sql(mailboxes.address_regions(emails, block_bytes=3000), archive.ADDRESS_REGIONS_SQL, tables)
@@ -181,6 +217,17 @@ def test_identities_join_one_persons_addresses_and_keep_others_apart(spark):
     assert relations == {"self": 1, "variant": 2, "cut_off": 3, "other_mailbox": 1}
 
 
+def test_backups_change_no_identity_and_short_names_link_unless_common(spark):
+    addresses = ["jane.doe@corp.test"] * 4 + ["ne.doe@corp.test"] * 3 + ["ann@a.test"] * 2 + ["joann@a.test"]
+    addresses += ["li.wu@a.test", "wu_li@b.test", "zed@a.test", "zed@b.test", "tom@a.test", "tom@b.test"]
+    linked = {"ne.doe@corp.test": addresses[0], "wu_li@b.test": "li.wu@a.test", "zed@b.test": "zed@a.test"}
+    for n_copies in (1, 5):
+        rows = [archived(f"/{copy}", 7 * copy + n, name) for copy in range(n_copies) for n, name in enumerate(addresses)]
+        rows.append(archived("/elsewhere", 0, "tom@c.test"))
+        resolved = rows_of(identities.resolve_identities(frame(spark, "archived_findings", rows)))
+        assert {row.address: row.identity for row in resolved if row.relation != "self"} == linked
+
+
 def test_every_stored_address_gets_one_identity(spark, tables):
     resolved = rows_of(archive.resolve_identities(spark, tables))
     identity = {row.address: row.identity for row in resolved}
