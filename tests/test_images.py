@@ -269,6 +269,24 @@ def test_a_scan_stopped_in_the_middle_of_a_write_stores_nothing_twice(spark, han
     assert_same_rows(job.findings(), expected)
 
 
+def test_a_failed_range_is_scanned_once_a_good_read_arrives(spark, tmp_path):
+    job, failed = ResumableScan(spark, str(tmp_path)), [("a", 0, 10, None, "timeout", at(1))]
+    for reads, n_slices, outcome in [
+        (failed, 1, ("failed", 0, 0, 0)),
+        ([*failed, ("a", 0, 10, b"ann@ex.org", None, at(2))], 1, ("done", 10, 1, 0)),
+        ([*failed, ("a", 0, 10, b"ann@ex.org", None, at(2))], 0, ("done", 10, 1, 0)),
+    ]:
+        assert job.run(frame(spark, "image_ranges", reads)) == n_slices
+        assert_same_rows(job.progress(), [("a", 0, *outcome)])
+
+
+def test_ranges_that_were_read_once_are_ingested_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, replace = [], StoredTable.replace
+    monkeypatch.setattr(StoredTable, "replace", lambda self, rows: plans.append(executed_plan(rows)) or replace(self, rows))
+    ingest.ingest_ranges(frame(spark, "image_ranges", cut_into_reads("a", mailbox(9), [99])), str(tmp_path))
+    assert plans and "hashpartitioning" not in plans[0]
+
+
 def test_ingesting_again_adds_only_what_is_new(spark, tmp_path):
     first = [("a", 0, 2, b"v1", None, at(1)), ("a", 2, 2, b"v2", None, at(2)), ("a", 4, 2, b"x", "short", at(1))]
     second = [("a", 0, 2, b"v3", None, at(3)), ("a", 2, 2, b"v0", None, at(0)), ("a", 0, 2, None, None, at(4))]
