@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectorsift.common.components import connected_components
-from sectorsift.common.joins import Lookup, fan_out_join, lookup_join, skew_join
+from sectorsift.common.joins import ROWS_PER_SHARD, Lookup, fan_out_join, lookup_join, shuffle_partitions, skew_join
 from sectorsift.common.scratch import spill, spill_measured
 from sectorsift.llm.blocks import Blocks, DocumentCounts, corpus_bytes, first_in_document
 from sectorsift.llm.columns import text_or_empty
@@ -166,10 +166,14 @@ class _PrefixJoin:
         """Each distinct candidate that is not in `skip`, with its `jaccard`, which is null below the threshold."""
         pairs = candidates.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         pairs = spill(pairs if skip is None else pairs.join(skip, ["a", "b"], "left_anti"))
-        needed = pairs.selectExpr("explode(array(a, b)) AS text_id").distinct()
-        sets = lookup_join(self.sets, needed, ["text_id"], "left_semi")
-        sets = sets.select("text_id", F.struct("size", "suffix", "parts"))
-        pairs = skew_join(skew_join(pairs, sets.toDF("a", "x"), ["a"]), sets.toDF("b", "y"), ["b"])
+        # A hub's set is copied to each of its pairs. They weigh too little for Spark to see that coming.
+        degree = F.least(F.count("*"), F.lit(ROWS_PER_SHARD * shuffle_partitions(pairs))).alias("degree")
+        degrees = Lookup(pairs.selectExpr("explode(array(a, b)) AS text_id").groupBy("text_id").agg(degree))
+        sets = degrees.join_to(self.sets, ["text_id"]).select("text_id", "degree", F.struct("size", "suffix", "parts"))
+        ends = degrees.join_to(pairs.selectExpr("b AS text_id", "a"), ["text_id"]).toDF("b", "text_id", "degree_b")
+        pairs = degrees.join_to(ends, ["text_id"]).toDF("a", "b", "degree_b", "degree_a")
+        pairs = fan_out_join(pairs, sets.toDF("a", "degree_a", "x"), "a", "degree_a")
+        pairs = fan_out_join(pairs, sets.toDF("b", "degree_b", "y"), "b", "degree_b")
         sizes = F.col("x.size"), F.col("y.size")
         # The suffix filter: cut at the same pivots, two suffixes share no more than the smaller of each two parts.
         most = F.expr("aggregate(zip_with(x.parts, y.parts, (m, n) -> least(m, n)), 0L, (total, n) -> total + n)")
