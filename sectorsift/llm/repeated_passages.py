@@ -119,7 +119,8 @@ def _cut_passages(blocks: Blocks, first_occurrences: DataFrame, window: int) ->
         sources, positions = unpack(mail, "source_id")[found], unpack(mail, "position")[found]
         runs = run_starts(words.owners[firsts], sources, firsts - np.arange(len(firsts)), firsts - positions)
         ends = positions[runs] + np.diff(runs, append=len(firsts)) + window - 1
-        return pa.table([pa.repeat(docs["block"][0], len(runs)), sources[runs], positions[runs], ends], ["block", *span])
+        block = pa.repeat(docs["block"][0], len(runs))
+        return pa.table([block, sources[runs], positions[runs], ends], ["block", *span])
 
     def cut(docs: pa.Table, wanted: pa.Table) -> pa.Table:
         sources, owners = np.unique(wanted["source_id"].to_numpy(), return_inverse=True)
@@ -131,10 +132,11 @@ def _cut_passages(blocks: Blocks, first_occurrences: DataFrame, window: int) ->
     span = ("source_id", "start", "end")
     spans = blocks.apply_with(first_occurrences, borrowed_spans, "block int, source_id bigint, start int, end int")
     # A passage that every block wants leaves its source in a few copies, which other tasks then multiply.
-    wanted = spans.groupBy(*span, F.floor(F.col("block") / _BLOCKS_PER_COPY)).agg(F.collect_set("block").alias("to"))
+    receivers = F.sort_array(F.collect_set("block")).alias("to")
+    wanted = spans.groupBy(*span, F.floor(F.col("block") / _BLOCKS_PER_COPY)).agg(receivers)
     wanted = wanted.select(*span, "to", blocks.block_of("source_id").alias("block"))
     passages = blocks.apply_with(wanted, cut, "source_id bigint, passage string, to array<int>")
-    return passages.hint("rebalance").select(F.explode("to").alias("block"), "source_id", "passage")
+    return passages.repartition("source_id", "to").select(F.explode("to").alias("block"), "source_id", "passage")
 
 
 def _remove(docs: pa.Table, passages: pa.Table) -> pa.Table:
