@@ -28,7 +28,10 @@ def sample_texts(docs: DataFrame, chosen: DataFrame, bound: SampleBound) -> pa.T
     Copies of a text are taken once, so that a much-copied document cannot teach a model its own quirks.
     """
     spark = docs.sparkSession
-    chosen = chosen.dropna().distinct().orderBy(F.xxhash64("doc_id"), *chosen.columns).limit(bound.n_docs)
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # Thinned first, or every partition would send a whole sample to the task that picks the final one.
+    chosen = chosen.dropna().where(lot * chosen.count() <= 4 * bound.n_docs)
+    chosen = chosen.distinct().orderBy(lot, *chosen.columns).limit(bound.n_docs)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     measured = texts.join(F.broadcast(chosen), "doc_id").select(
         *chosen.columns, F.xxhash64("text").alias("digest"), F.octet_length("text").alias("n_bytes")
