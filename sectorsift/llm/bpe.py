@@ -100,8 +100,8 @@ class Vocabulary:
 
     def ordinary_pieces(self, text: str) -> list[str] | None:
         """The normalised pieces of a text, unless one is long or the version of Unicode could matter."""
-        if not text.isascii():
-            if not unicodedata.is_normalized("NFC", text) or "Cn" in map(unicodedata.category, _NOT_LATIN.findall(text)):
+        if not text.isascii() and (others := set(_NOT_LATIN.findall(text))):
+            if "Cn" in map(unicodedata.category, others) or not unicodedata.is_normalized("NFC", text):
                 return None
         # Letters are lower-cased one by one, so a sigma never takes its final form.
         pieces = self._piece.findall(text.replace("Σ", "σ").lower() if self._lower_cases else text)

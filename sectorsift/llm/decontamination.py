@@ -84,7 +84,8 @@ def find_leaks(
 
     keep = ["doc_id", "item_id", "needed", F.size("words").alias("n_words")]
     tiled = flat_map(pairs, keep, ["words", "hits.position", "hits.seed"], tile, _MATCH_FIELDS)
-    return tiled.where("n_covered >= needed").selectExpr("doc_id", "item_id", "n_covered / n_words AS coverage", "tiles")
+    leaks = tiled.where("n_covered >= needed")
+    return leaks.selectExpr("doc_id", "item_id", "n_covered / n_words AS coverage", "tiles")
 
 
 def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
@@ -162,7 +163,7 @@ def _mark_stock_phrases(seeds: DataFrame, width: int) -> DataFrame:
     """
     common = seeds.groupBy("seed").agg((F.count_distinct("item") > MAX_ITEMS_PER_SEED).alias("is_common"))
     seeds = skew_join(seeds, common, ["seed"])
-    words = seeds.where("is_common").selectExpr("item", "needed", f"explode(sequence(start, start + {width - 1})) AS at")
+    words = seeds.where("is_common").withColumn("at", F.expr(f"explode(sequence(start, start + {width - 1}))"))
     credit = words.groupBy("item", "needed").agg(F.count_distinct("at").alias("credit")).where("credit < needed")
     return skew_join(seeds, credit, ["item", "needed"], "left").selectExpr(
         "seed", "item", "is_common AND credit IS NOT NULL AS is_stock", "needed - coalesce(credit, 0) AS missing"
@@ -194,5 +195,5 @@ def _hits(docs: DataFrame, seed_filter: np.ndarray, width: int) -> DataFrame:
             hits = chunk.drop_columns("text").take(owners).append_column("seed", pa.array(seeds))
             yield hits.append_column("position", pa.array(firsts - words.offsets[owners], pa.int32()))
 
-    texts = docs.where(F.isnotnull("doc_id")).selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS version", "text")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS version", "text").where("doc_id IS NOT NULL")
     return texts.mapInArrow(run, "doc_id bigint, version bigint, seed bigint, position int")

@@ -79,15 +79,16 @@ def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, width: int =
 
 def keep_one_per_group(docs: DataFrame, threshold: float = THRESHOLD, width: int = WIDTH) -> DataFrame:
     """One row, with all its columns, of the document with the least id in each of the `duplicate_groups`."""
-    later = duplicate_groups(docs, threshold, width).where("doc_id != component_id").selectExpr("doc_id", "true AS goes")
     docs = docs.where(F.isnotnull("doc_id"))
-    repeated = docs.groupBy("doc_id").count().where("count > 1").selectExpr("doc_id", "false AS goes")
-    special = Lookup(later.union(repeated).groupBy("doc_id").agg(F.bool_or("goes").alias("goes")))
+    later = duplicate_groups(docs, threshold, width).where("doc_id != component_id")
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    special = later.selectExpr("doc_id", "true AS goes").union(repeated.selectExpr("doc_id", "false"))
+    special = Lookup(special.groupBy("doc_id").agg(F.bool_or("goes").alias("goes")))
     kept, repeated = special.join_to(docs, ["doc_id"], "left_anti"), special.table.where("NOT goes")
     if not repeated.isEmpty():
         rows = lookup_join(docs, repeated, ["doc_id"], "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
-        first = rows.groupBy("doc_id").agg(F.min_by("row", F.struct(F.md5(text_or_empty()), F.to_json("row"))).alias("row"))
-        kept = kept.unionByName(first.select("row.*"))
+        first = F.min_by("row", F.struct(F.md5(text_or_empty()), F.to_json("row")))
+        kept = kept.unionByName(rows.groupBy("doc_id").agg(first.alias("row")).select("row.*"))
     return kept.to(docs.schema.toNullable())
 
 
@@ -141,9 +142,9 @@ class _PrefixJoin:
             F.bool_or("viable").alias("viable"),
         )
         buckets = buckets.where("viable AND largest.n < n_postings")
-        kept = skew_join(postings, buckets.selectExpr("shingle", "n_postings", "largest.component AS main"), ["shingle"])
+        buckets = buckets.selectExpr("shingle", "n_postings", "largest.component AS main")
         n_pairs = F.expr("coalesce(sum(if(component = main, 0, n_postings)), 0)")
-        kept, total = spill_measured(kept, n_pairs=n_pairs)
+        kept, total = spill_measured(skew_join(postings, buckets, ["shingle"]), n_pairs=n_pairs)
         return kept, total["n_pairs"]
 
     def hub_pairs(self, postings: DataFrame, attempt: int) -> DataFrame:

@@ -43,8 +43,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_documents(spark, folder), _in_fold(2, 7)
     tree = suffix_tree.train(docs.where(~held_out))
     train_tokens = F.lit(tree.n_tokens).cast("long").alias("train_tokens")
-    scores = suffix_tree.score(docs, tree)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = suffix_tree.score(docs, tree).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,11 +74,11 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, learning from the confirmed cases among two in three."""
     docs, held_out = read_documents(spark, folder), _in_fold(1, 3)
-    reviewed = read_table(spark, folder, "labels").where(~held_out)
-    # The reviewed documents are a fair sample, so they tell how much of the corpus is toxic.
-    prior = reviewed.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 2)").first()[0]
+    labelled = read_table(spark, folder, "labels").where(~held_out)
+    # The labelled documents are a fair sample, so they tell how much of the corpus is toxic.
+    prior = labelled.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 2)").first()[0]
     training_docs = read_table(spark, folder, "documents").where(~held_out)
-    model = toxicity.train(training_docs, reviewed.where("toxic = 1"), prior)
+    model = toxicity.train(training_docs, labelled.where("toxic = 1"), prior)
     return _decisions(toxicity.score(docs, model), held_out)
 
 

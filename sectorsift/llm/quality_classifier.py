@@ -25,6 +25,8 @@ N_STEPS = 12_000
 LEARNING_RATE = 0.5
 _END_BUCKET = 1
 
+_Bag = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -65,7 +67,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     return score_texts(docs, model.probabilities)
 
 
-def _descend(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, random: np.random.Generator) -> QualityModel:
+def _descend(bags: list[_Bag], labels: np.ndarray, random: np.random.Generator) -> QualityModel:
     embeddings = np.zeros((N_BUCKETS, N_DIMENSIONS), np.float32)
     weights, bias = random.normal(0, N_DIMENSIONS**-0.5, (N_DIMENSIONS, 2)), np.zeros(2)
     epochs = [random.permutation(len(bags)) for _ in range(0, N_STEPS, len(bags))] if bags else [[]]
@@ -86,7 +88,7 @@ def _descend(bags: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, rand
     return QualityModel(embeddings, weights, bias)
 
 
-def _bags(sample: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _bags(sample: pa.Table) -> Iterator[_Bag]:
     """For each text, its distinct buckets and the share of its features that falls in each."""
     for chunk in chunks(sample.to_batches()):
         words = Words(chunk["text"])

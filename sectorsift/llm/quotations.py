@@ -89,7 +89,8 @@ def _passages() -> Column:
 
     def normalise(line: Column) -> Column:
         passage = F.trim(F.regexp_replace(F.lower(line["body"]), r"[^\p{L}\p{N}]+", " "))
-        return F.struct(line["level"].alias("level"), F.when(~line["introduces"], passage).otherwise("").alias("passage"))
+        passage = F.when(line["introduces"], "").otherwise(passage)
+        return F.struct(line["level"].alias("level"), passage.alias("passage"))
 
     def with_paragraphs(lines: Column) -> Column:
         def kind(index: Column) -> Column:

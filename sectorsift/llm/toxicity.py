@@ -97,7 +97,8 @@ def _one_per_family(sample: pa.Table) -> pa.Table:
     for chunk in chunks(sample.to_batches()):
         words = Words(chunk["text"], BARE)
         firsts, shingles = words.windows(_FAMILY_SHINGLE)
-        least += [part.min() if len(part) else None for part in np.split(shingles, firsts.searchsorted(words.offsets[1:-1]))]
+        by_text = np.split(shingles, firsts.searchsorted(words.offsets[1:-1]))
+        least += [part.min() if len(part) else None for part in by_text]
     families = pd.Series(least, dtype=object)
     return sample.filter(pa.array(families.isna() | ~families.duplicated()))
 
@@ -121,7 +122,8 @@ def _occurrences(sample: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words = Words(chunk["text"], BARE)
         subwords = Subwords(words, GRAM_SIZES)
         counts = subwords.counts[subwords.kinds]
-        yield np.repeat(words.owners, counts), subwords.features[spread_ranges(subwords.offsets[subwords.kinds], counts)]
+        features = subwords.features[spread_ranges(subwords.offsets[subwords.kinds], counts)]
+        yield np.repeat(words.owners, counts), features
 
 
 def _cue_matrix(texts: pa.Array, cues: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -25,10 +25,11 @@ def write_benchmark(folder, items):
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     footer, item = article(90, 12), article(91, 30)
     texts = {doc_id: f"{article(doc_id)}\n{footer}" for doc_id in range(12)}
-    texts |= {20: footer, 21: article(3), 22: altered(article(4), 1, 0), 23: f"{article(23)} {item}", 24: article(24, 30_000)}
-    texts |= dict(enumerate(ODD_TEXTS, 30))
+    texts |= {20: footer, 21: article(3), 22: altered(article(4), 1, 0), 23: f"{article(23)} {item}"}
+    texts |= {24: article(24, 30_000), **dict(enumerate(ODD_TEXTS, 30))}
     rows = [(doc_id, text, None, f"site{doc_id}" if doc_id else None, None) for doc_id, text in texts.items()]
-    docs = with_clashing_columns(documents(spark, rows, SCHEMAS["documents"]), "kept", "component_id", "n_lines_removed")
+    docs = documents(spark, rows, SCHEMAS["documents"])
+    docs = with_clashing_columns(docs, "kept", "component_id", "n_lines_removed")
     folder, columns, dropped = write_benchmark(tmp_path, [item]), docs.columns, {}
     remaining = set(texts)
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -75,7 +75,7 @@ def test_the_filters_lose_no_pair(spark):
     assert_same_rows(members.where("doc_id != text_id"), [(len(texts), 7)])
 
 
-def test_hub_rounds_change_no_group(spark, monkeypatch, as_if_large):
+def test_further_hubs_change_no_group(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(jaccard_join, "PAIRS_PER_SHINGLE", 0)
     texts = crowded_texts()
     found = duplicate_groups(documents(spark, texts), threshold=0.8, width=1)

@@ -27,7 +27,8 @@ def test_the_sample_equals_sql_and_is_read_once(spark, sample_tables):
 
 def test_odd_rows_and_passages_at_the_limit(spark):
     passage, other = prose(1, 50), prose(2, 120)
-    planted = [f"a {passage} b", f"{passage} c {passage}", passage.rsplit(" ", 1)[0], passage.upper(), f"{other} {other}"]
+    planted = [f"a {passage} b", f"{passage} c {passage}", passage.rsplit(" ", 1)[0], passage.upper()]
+    planted.append(f"{other} {other}")
     texts = dict(enumerate([*ODD_TEXTS, *planted, "z " * 3000, "z " * 70, prose(3, 60_000), prose(3, 30_000)], -2))
     docs = documents(spark, [*texts.items(), (5, texts[5]), (None, other)])
     result = remove_repeated_passages(with_clashing_columns(docs, "block", "spans", "source_id"))
