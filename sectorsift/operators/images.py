@@ -184,9 +184,8 @@ def _follow_up(unfinished: DataFrame, reads: Reads, on_unfinished: Finisher, max
     wanted = unfinished.withColumnRenamed("tile", "owner").select(*key, coarse.tiles_seeing("byte_offset", "reach"))
     pieces = pieces_of(reads, Lookup(wanted), coarse, "inner")
     first, end = "greatest(start, byte_offset)", "least(start + length(content), byte_offset + reach)"
-    pieces = pieces.where(f"content IS NOT NULL AND {first} < {end}").selectExpr(
-        *key, "read_at", f"{first} AS start", f"substr(content, int({first} - start) + 1, int({end} - {first})) AS content"
-    )
+    in_reach = f"{first} AS start", f"substr(content, int({first} - start) + 1, int({end} - {first})) AS content"
+    pieces = pieces.where(f"content IS NOT NULL AND {first} < {end}").selectExpr(*key, "read_at", *in_reach)
 
     def follow(path: str, owner: int, offset: int, kind: str, reach: int, later_pieces: Pieces) -> Iterator[tuple]:
         yield path, owner, "", offset, FOLLOWED, "", 0, reach

@@ -76,7 +76,8 @@ def _candidates(tokens: DataFrame, threshold: float) -> DataFrame:
     """The pairs of a `small` and a `large` image whose prefixes meet in a rare address, or whose signatures meet."""
     image, is_rare = ("path", "size", "n_copies"), F.col("n_images") < WIDESPREAD_IMAGES
     prefixes = tokens.where("band <= probe_band")
-    keys = prefixes.where(is_rare).selectExpr(*image, "xxhash64(address) AS key", "n_images", "band <= index_band AS indexed")
+    keys = prefixes.where(is_rare).withColumn("indexed", F.expr("band <= index_band"))
+    keys = keys.select(*image, F.xxhash64("address").alias("key"), "n_images", "indexed")
     if not (crowded := Lookup(prefixes.where(~is_rare).select("path").distinct())).is_empty:
         signatures = checkpoint(_signatures(crowded.join_to(tokens.where(~is_rare), ["path"]), image, threshold))
         buckets = signatures.groupBy("key").agg(F.count("*").alias("n_images")).where("n_images > 1")

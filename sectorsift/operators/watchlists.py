@@ -78,7 +78,7 @@ def scan_keywords(
     terms = Lookup(keywords.select("term_id", F.decode(F.col("term").cast("binary"), "ISO-8859-1").alias("artifact")))
     width = longest = terms.table.select(F.max(F.length("artifact"))).first()[0] or 1
     while True:
-        openings = terms.table.select(F.substring("artifact", 1, width).alias("opening"), F.length("artifact")).distinct()
+        openings = terms.table.selectExpr(f"left(artifact, {width}) AS opening", "length(artifact)").distinct()
         if width == 1 or (openings.select(F.sum(F.length("opening"))).first()[0] or 0) <= automaton_bytes:
             break
         width //= 2

@@ -227,7 +227,8 @@ def test_a_checksum_is_taken_from_where_its_container_keeps_it(spark):
         "descriptor": described + b"PK\x07\x08" + wrong,
         "gzip": gzip_of(MESSAGE)[:-8] + wrong + right,
     }
-    passing = {"zip": entry, "bare descriptor": described.replace(right, bytes(4)) + right, "cut": gzip_of(MESSAGE)[:-6]}
+    passing = {"zip": entry, "bare descriptor": described.replace(right, bytes(4)) + right}
+    passing["cut"] = gzip_of(MESSAGE)[:-6]
     files = frame(spark, "evidence_files", [(path, None, data) for path, data in (failing | passing).items()])
     assert sorted(row.path for row in rows_of(payloads.checksum_failures(files))) == sorted(failing)
 

@@ -63,24 +63,29 @@ EXAMPLES = {
         ],
     ),
     listings.total_bytes: (
-        {"store_listing": [*[listed("/a/b/c", 5)] * 2, listed("/a/.d", 0), listed("/A/e", 2), listed("/x/y", 9, hours=1)]},
+        {"store_listing": [listed("/a/b/c", 5), listed("/a/.d", 0), listed("/A/e", 2), listed("/x/y", 9, hours=1)] * 2},
         [("/", 3, 7), ("/a", 2, 5), ("/a/b", 1, 5), ("/A", 1, 2)],
     ),
-    listings.limit_files: (NEAR_BUDGET, [(1, 1, "/Z", BUDGET), (100, 1, "/Z", BUDGET), (100, 2, "/b", 5), (100, 3, "/c", 0)]),
+    listings.limit_files: (
+        NEAR_BUDGET,
+        [(1, 1, "/Z", BUDGET), (100, 1, "/Z", BUDGET), (100, 2, "/b", 5), (100, 3, "/c", 0)],
+    ),
     listings.limit_bytes: (NEAR_BUDGET, [("/Z", BUDGET, BUDGET), ("/b", 5, BUDGET + 5)]),
     listings.plan_scan_runs: (NEAR_BUDGET, [("/Z", BUDGET, 0, 0), ("/b", 5, BUDGET, 1), ("/c", 0, BUDGET + 5, 1)]),
     listings.listing_changes: (
         {
             "store_listing": [
                 *(listed(path, 1, hours=5) for path in ("/same", "/gone", "/touched")),
-                *(listed("/same", 1, MIB), listed("/touched", 1, modified=6), listed("/new", 2), listed("/new", 2, hours=1)),
+                *(listed("/same", 1, MIB), listed("/touched", 1, modified=6)),
+                *(listed("/new", 2), listed("/new", 2, hours=1)),
             ]
         },
         [("/gone", "removed", 1, None), ("/touched", "modified", 1, 1), ("/new", "added", None, 2)],
     ),
     listings.scan_backlog: (
         {
-            "store_listing": [listed("/a", 1), listed("/b", 2, modified=4), listed("/c", 3), listed("/d", 4), listed("/e", 0)],
+            "store_listing": [listed("/a", 1), listed("/b", 2, modified=4), listed("/c", 3), listed("/d", 4)]
+            + [listed("/empty", 0)],
             "archived_findings": OLD_RUN + NEW_RUN + holding("/b", "x@a.org") + holding("/c", "x@a.org"),
         },
         [("/a", 1, "read_errors", at(1)), ("/b", 2, "modified", at(0)), ("/d", 4, "no_record", None)],
@@ -177,7 +182,10 @@ EXAMPLES = {
         [("/a", 0, 16_384, 5, 4)],
     ),
     archive.address_fragments: (
-        {"archived_findings": holding("/a", "joann@a.org", "Ann@a.org", "n@a.org", "oann@a.or") + holding("/b", "nn@a.org")},
+        {
+            "archived_findings": holding("/a", "joann@a.org", "Ann@a.org", "n@a.org", "oann@a.or")
+            + holding("/b", "nn@a.org")
+        },
         [("/a", "ann@a.org", "joann@a.org", 1), ("/a", "n@a.org", "joann@a.org", 2)],
     ),
     archive.image_owners: (
@@ -206,7 +214,10 @@ EXAMPLES = {
         [("/a", "/b", 2, 1 / 3 + 1 / 2)],
     ),
     networks.similar_images: (
-        {"archived_findings": holding("/a", *BOOK[:6]) + holding("/b", *BOOK[2:]) + holding("/c", *BOOK[:4]) + STRANGERS},
+        {
+            "archived_findings": [*holding("/a", *BOOK[:6]), *holding("/b", *BOOK[2:]), *holding("/c", *BOOK[:4])]
+            + STRANGERS
+        },
         [("/a", "/b", 4, 0.5)],
     ),
     networks.address_neighbours: (

@@ -115,7 +115,8 @@ def test_odd_names_and_unlistable_folders_do_not_stop_the_job(spark, tmp_path, m
         os.mkdir("deep" * 60)
         os.chdir("deep" * 60)
     findings = rows_of(scan_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out").findings)
-    expected = [("d\ufffdff/caf\ufffde9.txt", "email"), ("caf\ufffdef\ufffdbf\ufffdbde9.txt", "email"), ("deep" * 5, "error")]
+    expected = [("d\ufffdff/caf\ufffde9.txt", "email"), ("caf\ufffdef\ufffdbf\ufffdbde9.txt", "email")]
+    expected.append(("deep" * 5, "error"))
     assert_same_rows([(row.path[:20], row.artifact_class) for row in findings], expected)
 
 
@@ -140,7 +141,7 @@ def test_overlapping_and_missing_inputs(spark, tmp_path):
         (tmp_path / "in" / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / path).write_bytes(data)
     missing = ["a/d", "a/", "", "../in/other", "ab/c"]
-    inputs = spark.createDataFrame([(path,) for path in ["a", "a", "a/b", "a/[d]", "ab", None, *missing]], "path string")
+    inputs = spark.createDataFrame(zip(["a", "a", "a/b", "a/[d]", "ab", None, *missing]), "path string")
     scan, n_packed = scan_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", inputs=inputs), len(gzip_of(MESSAGE))
     expected = [("a", "folder", 2, n_packed + 10, 2, 1), ("a/b", "folder", 1, 10, 1, 0), ("ab", "file", 1, 0, 0, 0)]
     expected += [("a/[d]", "file", 1, n_packed, 1, 1), *((path, "missing", 0, 0, 0, 0) for path in missing)]

@@ -282,7 +282,7 @@ def test_a_failed_range_is_scanned_once_a_good_read_arrives(spark, tmp_path):
 
 def test_ranges_that_were_read_once_are_ingested_without_a_shuffle(spark, tmp_path, monkeypatch):
     plans, replace = [], StoredTable.replace
-    monkeypatch.setattr(StoredTable, "replace", lambda self, rows: plans.append(executed_plan(rows)) or replace(self, rows))
+    monkeypatch.setattr(StoredTable, "replace", lambda *given: plans.append(executed_plan(given[1])) or replace(*given))
     ingest.ingest_ranges(frame(spark, "image_ranges", cut_into_reads("a", mailbox(9), [99])), str(tmp_path))
     assert plans and "hashpartitioning" not in plans[0]
 

@@ -222,7 +222,7 @@ def test_backups_change_no_identity_and_short_names_link_unless_common(spark):
     addresses += ["li.wu@a.test", "wu_li@b.test", "zed@a.test", "zed@b.test", "tom@a.test", "tom@b.test"]
     linked = {"ne.doe@corp.test": addresses[0], "wu_li@b.test": "li.wu@a.test", "zed@b.test": "zed@a.test"}
     for n_copies in (1, 5):
-        rows = [archived(f"/{copy}", 7 * copy + n, name) for copy in range(n_copies) for n, name in enumerate(addresses)]
+        rows = [archived(f"/{n}", *hit) for n in range(n_copies) for hit in enumerate(addresses, 7 * n)]
         rows.append(archived("/elsewhere", 0, "tom@c.test"))
         resolved = rows_of(identities.resolve_identities(frame(spark, "archived_findings", rows)))
         assert {row.address: row.identity for row in resolved if row.relation != "self"} == linked
