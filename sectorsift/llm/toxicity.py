@@ -27,6 +27,7 @@ N_STEPS = 400
 LEARNING_RATE = 0.1
 # Weights start from, and are drawn back to, a common value, so that a cue seen only a few times still counts.
 USUAL_WEIGHT, SHRINKAGE = 2.5, 3e-5
+_WELL_EXPLAINED = 0.99
 _FIRST_BIAS = -5.0
 _FADE_WORDS = 200
 _FAMILY_SHINGLE = 5
@@ -104,7 +105,11 @@ def _one_per_family(sample: pa.Table) -> pa.Table:
 
 
 def _find_cues(positives: pa.Table, unlabelled: pa.Table, prior: float) -> pd.Index:
-    """The features that are significantly commoner among the positives, by a likelihood-ratio test."""
+    """The features that are significantly commoner among the positives, by a likelihood-ratio test.
+
+    The more positives, the more features pass by chance. So weak cues are taken only if the strong ones leave
+    too many positives unexplained.
+    """
     found = [features[first_in_document(owners, features)] for owners, features in _occurrences(positives)]
     features, in_positives = np.unique(np.concatenate(found), return_counts=True)
     features, in_positives = pd.Index(features[in_positives > 1]), in_positives[in_positives > 1]
@@ -114,7 +119,10 @@ def _find_cues(positives: pa.Table, unlabelled: pa.Table, prior: float) -> pd.In
     evidence += in_unlabelled * np.log(np.maximum(in_unlabelled, 1) / (expected * len(unlabelled)))
     purity = prior * in_positives * len(unlabelled) / (np.maximum(in_unlabelled, 1) * len(positives))
     passing = np.flatnonzero((evidence >= MIN_EVIDENCE) & (purity >= (1 + prior) / 2))
-    return features[passing[np.argsort(-evidence[passing], kind="stable")[:MAX_CUES]]]
+    best = passing[np.argsort(-evidence[passing], kind="stable")[:MAX_CUES]]
+    strong = features[best[evidence[best] >= np.log(len(positives))]]
+    n_explained = len(np.unique(_stacked_cue_matrix(positives, strong)[0]))
+    return strong if n_explained >= _WELL_EXPLAINED * len(positives) else features[best]
 
 
 def _occurrences(sample: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
