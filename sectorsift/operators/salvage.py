@@ -82,7 +82,7 @@ def _possible_blocks(data: bytes, start: int, end: int) -> Iterator[tuple[int, s
     """The offsets at which decoding may take up, each with the evidence and the bit, like `dynamic 3`."""
     marks = _BEFORE_BLOCK.finditer(data, max(start - _GZIP_HEADER_BYTES, 0), end - 1)
     return heapq.merge(
-        ((mark.end(), "announced 0") for mark in marks),
+        ((mark.end(), "flushed 0" if len(mark.group()) == 2 else "headed 0") for mark in marks),
         ((offset, f"dynamic {bit}") for offset, bit in dynamic_block_starts(data, start, end)),
         ((offset, f"fixed {bit}") for offset, bit in fixed_code_text(data, start, end)),
         ((offset, "stored 0") for offset in stored_block_starts(data, start, end)),
@@ -103,7 +103,8 @@ def _decode(kind: str, chunks: Iterable[bytes], rules: ScanRules) -> tuple[str,
     if kind in SIGNATURES:
         return unpack(kind, cursor, rules.max_payload_bytes)[0], b"", cursor.position
     # A stored block lies in the open. It matters for what later blocks copy from it.
-    n_open = int.from_bytes(cursor.peek(3)[1:], "little") if kind.startswith("stored") else 0
+    is_stored = kind.startswith(("stored", "flushed")) and cursor.peek(1)[0] & 6 == 0
+    n_open = int.from_bytes(cursor.peek(3)[1:], "little") if is_stored else 0
     bit, limit = int(kind[-1]), rules.max_payload_bytes
     status, output, n_used = inflate_from_bit(iter(cursor.read, b""), bit, kind.startswith("fixed"), limit)
     return status, bytes(n_open) + output[n_open:], n_used
