@@ -94,12 +94,15 @@ def predict_range_yield(reads: DataFrame, scanned_before: datetime) -> DataFrame
     The model learns from the earlier ranges, which are scanned whole to label them.
     """
 
-    def describe(content: bytes, is_scanned: bool) -> Iterator[tuple]:
-        yield sector_features(content[:SECTOR_BYTES], len(content)), holds_address(content) if is_scanned else None
+    def describe(content: bytes, length: int, is_scanned: bool) -> Iterator[tuple]:
+        yield sector_features(content[:SECTOR_BYTES], length), holds_address(content) if is_scanned else None
 
     is_scanned = F.col("read_at") < scanned_before
-    ranges = flat_map_ranges(reads.where(is_complete()), describe, "evidence array<double>, label boolean", is_scanned)
-    ranges = checkpoint(ranges)
+    needed = F.when(is_scanned, F.col("content")).otherwise(F.substring("content", 1, SECTOR_BYTES))
+    trimmed = {"content": needed, "range_length": F.length(needed), "length": F.col("range_length")}
+    ranges = reads.where(is_complete()).withColumns(trimmed)
+    fields = "evidence array<double>, label boolean"
+    ranges = checkpoint(flat_map_ranges(ranges, describe, fields, "length", is_scanned))
     model = fit_classifier(ranges.where("label IS NOT NULL").withColumn("features", array_to_vector("evidence")))
     log_odds = "0D"
     if model is not None:
