@@ -69,8 +69,11 @@ def _lines() -> Column:
     """The lines of `text`: `level` of quotation, `body`, and whether the line only `introduces` a deeper one."""
 
     def parse(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+        def split_off(marks: Column) -> Column:
+            level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+            return F.struct(level.alias("level"), F.substr(line, F.length(marks) + 1).alias("body"))
+
+        return let(F.regexp_extract(line, _QUOTE_MARKS, 0), split_off)
 
     def mark(lines: Column) -> Column:
         def introduces(line: Column, index: Column) -> Column:
@@ -88,7 +91,7 @@ def _passages() -> Column:
     """The `level` and normalised `passage` of each line, and of each paragraph of several lines."""
 
     def normalise(line: Column) -> Column:
-        passage = F.trim(F.regexp_replace(F.lower(line["body"]), r"[^\p{L}\p{N}]+", " "))
+        passage = F.lower(F.regexp_replace(F.replace(line["body"], F.lit(" ")), r"[^\p{L}\p{N}]+", ""))
         passage = F.when(line["introduces"], "").otherwise(passage)
         return F.struct(line["level"].alias("level"), passage.alias("passage"))
 
@@ -97,7 +100,7 @@ def _passages() -> Column:
             return F.when(F.get(lines, index)["passage"] != "", F.get(lines, index)["level"]).otherwise(-1)
 
         def paragraph(first: Column, last: Column) -> Column:
-            joined = F.when(last > first, F.concat_ws(" ", F.slice(lines, first + 1, last - first + 1)["passage"]))
+            joined = F.when(last > first, F.concat_ws("", F.slice(lines, first + 1, last - first + 1)["passage"]))
             return F.struct(lines[first]["level"].alias("level"), joined.alias("passage"))
 
         indices = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda index: kind(index) >= 0)
@@ -110,9 +113,9 @@ def _passages() -> Column:
 
 def _parents(keyed: DataFrame) -> DataFrame:
     """The `id` of each message that quotes an earlier one, with that `parent`."""
-    passages = keyed.select("conv_id", "at", F.inline_outer(_passages())).where(F.isnotnull("passage"))
-    key, weight = _digest("conv_id", "passage").alias("key"), F.length("passage").alias("weight")
-    passages = spill(passages.select("at", "level", key, weight))
+    passages = keyed.select("conversation", "at", F.inline_outer(_passages())).where(F.isnotnull("passage"))
+    key = F.unhex(F.md5(F.concat("conversation", F.col("passage").cast("binary"))))
+    passages = spill(passages.select("at", "level", key.alias("key"), F.length("passage").alias("weight")))
     # One original per passage keeps the join from multiplying the rows of stock phrases.
     originals = passages.where("level = 0").groupBy("key").agg(F.min("at").alias("parent"))
     links = skew_join(passages.where("level > 0"), originals, ["key"]).where("parent < at")
