@@ -72,7 +72,9 @@ def test_findings_are_whole_however_many_tiles_they_span(spark):
     rng.shuffle(reads)
     scanned = scan_tiles(frame(spark, "image_ranges", reads + reads[::3]), tiling=SMALL_TILES)
     assert_same_rows(findings_only(scanned), brute_force.scan_reads(reads))
-    assert len({row.payload_size for row in rows_of(scanned) if row.artifact_class == FOLLOWED}) == 3
+    reaches = {row.payload_size for row in rows_of(scanned) if row.artifact_class == FOLLOWED}
+    # Shorter reaches are the first follow-up's guesses.
+    assert {reach for reach in reaches if reach >= 3600} == {3600, 18_000, 90_000}
 
 
 def test_margins_too_small_for_exact_results_are_refused(spark):
