@@ -75,3 +75,12 @@ def test_the_sample_keeps_its_bounds_and_ignores_partitioning(spark):
     assert len(set(texts)) == len(texts) and 1900 < sum(map(len, texts)) <= 2000
     assert sample == sample_texts(docs.repartition(7), docs.select("doc_id"), SampleBound(n_docs=150, n_bytes=2000))
     assert len(sample_texts(docs, docs.select("doc_id"), SampleBound(n_docs=5))) <= 5
+
+
+@pytest.mark.parametrize("texts", [[""], ["one"], ["", "a b c d e f", "a b c d e f g"]])
+def test_the_scantest_samples_give_probabilities(texts):
+    sample, blank = pa.table({"text": texts}), pa.array([None, ""], pa.string())
+    bags, labels = list(quality_classifier._bags(sample)), np.ones(len(texts), int)
+    models = toxicity.fit(sample, sample, 0.5), quality_classifier._descend(bags, labels, np.random.default_rng(0))
+    for model in models:
+        assert all(0 <= score <= 1 for batch in (blank, pa.array(texts)) for score in model.probabilities(batch))
