@@ -110,10 +110,13 @@ def _find_cues(positives: pa.Table, unlabelled: pa.Table, prior: float) -> pd.In
     The more positives, the more features pass by chance. So weak cues are taken only if the strong ones leave
     too many positives unexplained.
     """
-    found = [features[first_in_document(owners, features)] for owners, features in _occurrences(positives)]
-    features, in_positives = np.unique(np.concatenate(found), return_counts=True)
-    features, in_positives = pd.Index(features[in_positives > 1]), in_positives[in_positives > 1]
-    in_unlabelled = np.bincount(_stacked_cue_matrix(unlabelled, features)[1], minlength=len(features))
+    counts = pd.Series(index=pd.Index([], np.uint64), dtype=float)
+    for owners, found in _occurrences(positives):
+        distinct, n_texts = np.unique(found[first_in_document(owners, found)], return_counts=True)
+        counts = counts.add(pd.Series(n_texts, distinct), fill_value=0)
+    features, in_positives = counts.index[counts > 1], counts[counts > 1].to_numpy()
+    columns = (_cue_matrix(chunk["text"], features)[1] for chunk in chunks(unlabelled.to_batches()))
+    in_unlabelled = sum(np.bincount(part, minlength=len(features)) for part in columns)
     expected = (in_positives + in_unlabelled) / (len(positives) + len(unlabelled))
     evidence = in_positives * np.log(in_positives / (expected * len(positives)))
     evidence += in_unlabelled * np.log(np.maximum(in_unlabelled, 1) / (expected * len(unlabelled)))
