@@ -23,6 +23,7 @@ def remove_boilerplate(
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
     count_as: str | None = "n_lines_removed",
+    copies_once: bool = False,
 ) -> DataFrame:
     """Take out of `text` every line that occurs on at least `min_sites` sites, and count them in `count_as`.
 
@@ -30,9 +31,12 @@ def remove_boilerplate(
     does whatever a single site repeats, however often. A row without a site loses its boilerplate but does
     not count as a site.
 
+    An article that enough sites mirror has no line of its own. With `copies_once`, equal texts count only for
+    the site of the least `doc_id`, null first, so such an article stays and can be deduplicated as a whole.
+
     Every row stays, even if nothing is left of its text; a null text stays null. Other columns pass through.
     """
-    lines = spill(_hashed_lines(docs, site))
+    lines = spill(_hashed_lines_of_originals(docs, site) if copies_once else _hashed_lines(docs, site))
     boilerplate = widespread_lines(lines, min_sites, sketch_bits)
     cuts = lookup_join(lines, boilerplate, ["line"], "left_semi").groupBy("digest")
     # The rows travel as one struct, so that their own columns may have any names.
@@ -68,11 +72,30 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits:
 
 
 def _hashed_lines(docs: DataFrame, site: str) -> DataFrame:
-    site_hash = F.when(F.isnotnull(site), F.xxhash64(site))
-    keyed = docs.select(_digest().alias("digest"), site_hash.alias("site"), "text")
+    keyed = docs.select(_digest().alias("digest"), _site_hash(site), "text")
     lines = keyed.select("digest", "site", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
-    return trimmed.where(F.col("line") != "").withColumn("line", F.xxhash64("line"))
+    return lines.withColumn("line", _line_hash(F.col("line"))).where(_is_not_blank())
+
+
+def _hashed_lines_of_originals(docs: DataFrame, site: str) -> DataFrame:
+    """Like `_hashed_lines`, for the first copy of each text that has a site. Only the hashes are shuffled."""
+    hashes = F.transform(F.split("text", "\n"), _line_hash).alias("hashes")
+    copy = F.struct(F.isnull(site), "doc_id", _site_hash(site), hashes).alias("copy")
+    originals = docs.select(_digest().alias("digest"), copy).groupBy("digest").agg(F.min("copy").alias("first"))
+    lines = originals.select("digest", "first.site", F.posexplode("first.hashes").alias("position", "line"))
+    return lines.where(_is_not_blank())
+
+
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE)))
+
+
+def _is_not_blank() -> Column:
+    return F.col("line") != _line_hash(F.lit(""))
+
+
+def _site_hash(site: str) -> Column:
+    return F.when(F.isnotnull(site), F.xxhash64(site)).alias("site")
 
 
 def _digest() -> Column:

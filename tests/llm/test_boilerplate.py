@@ -1,3 +1,5 @@
+import pytest
+
 from sectorsift.llm import plans
 from sectorsift.llm.boilerplate import remove_boilerplate, widespread_lines
 from tests.helpers import assert_matches_sql, assert_same_rows, executed_plan
@@ -12,7 +14,8 @@ def test_the_sample_equals_sql_without_python(spark, sample_tables):
     assert not any(node in executed_plan(result) for node in ("Python", "Arrow", "Pandas"))
 
 
-def test_only_lines_of_enough_sites_go(spark, as_if_large):
+@pytest.mark.parametrize("copies_once", [False, True])
+def test_only_lines_of_enough_sites_go(spark, as_if_large, copies_once):
     own = "\n".join(f"line {number}" for number in range(30_000))
     cases = [
         (1, "a", "menu\nown\n\ntwo sites\n menu\r", "own\n\ntwo sites", 2),
@@ -27,11 +30,21 @@ def test_only_lines_of_enough_sites_go(spark, as_if_large):
     ]
     docs = documents(spark, [case[:3] for case in cases], SCHEMA)
     docs = with_clashing_columns(docs, "n_lines_removed", "row", "cut", "digest", "a.b")
-    cleaned = remove_boilerplate(docs, min_sites=3)
+    cleaned = remove_boilerplate(docs, min_sites=3, copies_once=copies_once)
     assert cleaned.columns == docs.columns
     assert_same_rows(cleaned, [(*case[:2], *case[3:], *["extra"] * 4) for case in cases])
 
 
+def test_a_mirrored_article_loses_only_its_boilerplate_if_copies_count_once(spark):
+    # The first copy has no site, so the second speaks for all of them and makes the menu's third site.
+    mirrors = [(doc_id, site, "title\nbody\nmenu") for doc_id, site in enumerate([None, "c", "a", "b", "d"])]
+    docs = documents(spark, [*mirrors, (5, "a", "menu\none"), (6, "b", "menu\ntwo")], SCHEMA)
+    docs = with_clashing_columns(docs, "copy", "first", "hashes", "site")
+    for copies_once, article in ((False, ""), (True, "title\nbody")):
+        cleaned = remove_boilerplate(docs, min_sites=3, copies_once=copies_once)
+        assert_same_rows(cleaned.select("doc_id", "text"), list(enumerate([*[article] * 5, "one", "two"])))
+
+
 def test_exact_counts_overrule_a_coarse_sketch(spark):
     lines = spark.range(1, 1500, 7).selectExpr("id AS line", "explode(sequence(1, 2 * id)) AS number")
     lines = lines.selectExpr("line", "xxhash64(line, number % line) AS site")
