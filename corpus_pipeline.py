@@ -1,6 +1,7 @@
 """From raw documents to training tokens: filter, strip boilerplate, deduplicate, decontaminate, tokenise.
 
 Each stage takes the session, the documents that the one before it kept, and the folder of the corpus tables.
+All but the last return the columns they were given, whatever their names, and no documents give no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 """
@@ -31,24 +32,33 @@ def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and drop the documents that have no word left."""
-    cleaned = remove_boilerplate(docs, count_as=None).where(F.col("text").rlike(WORD))
+    """Remove the lines that many sources share, and drop the documents that have no word left, or a null text.
+
+    Copies of a text count for one source, so a much-mirrored article reaches the next stage, which keeps one.
+    """
+    cleaned = remove_boilerplate(docs, count_as=None, copies_once=True).where(F.col("text").rlike(WORD))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Repeated rows give one, rows without an id go, and texts without words are copies of nothing.
+    """
     return keep_one_per_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of the table `benchmark`."""
+    """Drop the documents that give away an item of the table `benchmark`. Those without an id or a text stay."""
     leaking = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
     return lookup_join(docs, leaking, ["doc_id"], "left_anti")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each `doc_id` its `token_ids`, their number, and a digest of the text that they decode to."""
+    """Give each row's `doc_id` its `token_ids`, their number, and a digest of the text that they decode to.
+
+    A null or empty text has no tokens, and other columns are left behind.
+    """
     vocabulary = load_vocabulary()
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     return decoded.selectExpr(
