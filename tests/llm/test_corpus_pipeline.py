@@ -45,6 +45,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert tokens == {doc_id: library.encode(row.text, add_special_tokens=False).ids for doc_id, row in kept.items()}
 
 
+def test_one_copy_of_a_much_mirrored_article_survives(spark):
+    text = f"{article(1)}\n{article(2)}"
+    docs = documents(spark, [(n, text, "en", f"site{n}", len(text)) for n in range(15)], SCHEMAS["documents"])
+    kept = corpus_pipeline.drop_near_duplicates(spark, spill(corpus_pipeline.strip_boilerplate(spark, docs, "")), "")
+    assert [(row.doc_id, row.text) for row in rows_of(kept)] == [(0, text)]
+
+
 def test_repeated_rows_and_rows_without_an_id_do_not_pass_deduplication(spark):
     rows = [(1, article(1), "en", "a", 0)] * 3 + [(None, article(2), "en", "a", 0), (2, article(3), "en", "a", 0)]
     kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows, SCHEMAS["documents"]), "")
