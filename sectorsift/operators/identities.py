@@ -31,7 +31,7 @@ _BARE_NAME = f"regexp_replace({_UNTAGGED}, '[._-]', '')"
 _MAILBOX = f"if({_BARE_NAME} = '', address, concat({_BARE_NAME}, '@', {_DOMAIN}))"
 
 
-def resolve_identities(archive: DataFrame) -> DataFrame:
+def resolve_identities(archive: DataFrame, partner_hits: DataFrame | None = None) -> DataFrame:
     """Each distinct address with its `identity`, the best-attested plain address of the same person.
 
     Three kinds of evidence link addresses, and links are followed transitively:
@@ -41,12 +41,12 @@ def resolve_identities(archive: DataFrame) -> DataFrame:
     - the same personal name, its parts in any order, at different providers on the same image. A short
       name must also be unknown at any provider that this image lacks.
 
-    All counts are taken per image, so backups of an image change nothing.
+    All counts are taken per image, so backups of an image change nothing. `partner_hits` count like the
+    archive's own, but their images are other ones, even where a path is the same. Null addresses are ignored.
 
     `relation` tells how an address relates to its identity: `self`, `variant`, `cut_off` or `other_mailbox`.
     """
-    places = sighted_addresses(archive, "recursion_prefix", "byte_offset").distinct()
-    holdings = checkpoint(places.groupBy("path", "address").count())
+    holdings = checkpoint(_places(archive, partner_hits).groupBy("path", "address").count())
     addresses = holdings.groupBy("address").agg(F.count("*").alias("n_images"), F.max("count").alias("n_places"))
     mailboxes = (
         addresses.join(_cut_off_forms(holdings), ["address", "n_images"], "left")
@@ -66,6 +66,15 @@ def resolve_identities(archive: DataFrame) -> DataFrame:
     )
 
 
+def _places(archive: DataFrame, partner_hits: DataFrame | None) -> DataFrame:
+    """Each distinct place of each lower-cased address, under a `path` that also names the lab."""
+    places = sighted_addresses(archive, "recursion_prefix", "byte_offset").withColumn("path", F.expr("'own:' || path"))
+    if partner_hits is not None:
+        hits = partner_hits.where(F.isnotnull("address"))
+        places = places.union(hits.selectExpr("'partner:' || path", "lower(address)", "''", "byte_offset"))
+    return places.distinct()
+
+
 def _cut_off_forms(holdings: DataFrame) -> DataFrame:
     """Each fragment whose longest completions all name one mailbox, and the images where one is as frequent."""
     pairs = checkpoint(fragment_pairs(holdings.drop("count")))

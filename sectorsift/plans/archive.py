@@ -202,8 +202,8 @@ FROM domains JOIN ({CLEAN_TERMS_SQL}) ON term_kind = 'domain' AND levenshtein(te
 
 
 def resolve_identities(spark: SparkSession, tables: str) -> DataFrame:
-    """Group the addresses of one person, across spellings, tags, providers and cut-off forms."""
-    return identities.resolve_identities(_archive(spark, tables))
+    """Group one person's addresses, ours and the partner lab's, across spellings, tags, providers and cut-off forms."""
+    return identities.resolve_identities(_archive(spark, tables), read_table(spark, tables, "partner_hits"))
 
 
 def review_order(spark: SparkSession, tables: str) -> DataFrame:

@@ -28,6 +28,8 @@ SCHEMAS = {
         "path string, run_id bigint, scanned_at timestamp, recursion_prefix string, byte_offset bigint, "
         "artifact_class string, artifact string, payload_size bigint"
     ),
+    # One address that a partner lab found on one of its own images.
+    "partner_hits": "hit_id bigint, path string, byte_offset bigint, address string",
     # One line printed by an old scan run.
     "run_logs": "run_id bigint, log_name string, line_no bigint, line_text string",
     # One address hit with an analyst's verdict.

@@ -228,9 +228,21 @@ def test_backups_change_no_identity_and_short_names_link_unless_common(spark):
         assert {row.address: row.identity for row in resolved if row.relation != "self"} == linked
 
 
+def test_partner_hits_link_our_addresses_but_share_no_image_with_them(spark):
+    ours = [archived("/a", 0, "jane.doe@corp.test"), archived("/b", 0, "jane.doe@home.test")]
+    ours += [archived("/a", 1, "max.roe@corp.test")]
+    theirs = [("/p", "Jane_Doe@Corp.Test"), ("/p", "jane.doe@home.test"), ("/a", "max.roe@home.test"), ("/p", None)]
+    hits = frame(spark, "partner_hits", [(n, path, n, address) for n, (path, address) in enumerate(theirs)] * 2)
+    resolved = rows_of(identities.resolve_identities(frame(spark, "archived_findings", ours), hits))
+    linked = dict.fromkeys(["jane_doe@corp.test", "jane.doe@home.test"], "jane.doe@corp.test")
+    assert {row.address: row.identity for row in resolved if row.relation != "self"} == linked
+    assert len(resolved) == 5
+
+
 def test_every_stored_address_gets_one_identity(spark, tables):
     resolved = rows_of(archive.resolve_identities(spark, tables))
     identity = {row.address: row.identity for row in resolved}
     stored = {row.artifact for row in table_rows(tables, "archived_findings") if row.artifact_class == "email"} - {None}
+    stored |= {hit.address for hit in table_rows(tables, "partner_hits")} - {None}
     assert sorted(row.address for row in resolved) == sorted({address.lower() for address in stored})
     assert all(identity[name] == name for name in identity.values())
