@@ -1,11 +1,13 @@
 """Language-model scores from a probabilistic suffix tree (Ron, Singer and Tishby, "The Power of Amnesia", 1996).
 
 Tokens are the words of a text, with A-Z lower-cased, and one end token, which is also the context of the first
-word. They are told apart by 64-bit hashes.
+word. They and their n-grams are told apart by 64-bit hashes.
 
-The root is the add-one distribution of all training tokens. It grows with the corpus, so it is a table. The
-contexts below it, and the next tokens that they list, each make up at least a given share of the corpus. That
-bounds their number, so they are broadcast. All other tokens back off to the next shorter suffix.
+The root is the add-one distribution of all training tokens. A context below it lists the tokens that follow it
+at least `MIN_COUNT` times, whatever the size of the corpus. All other tokens back off to the next shorter suffix.
+
+The tree grows with the corpus, so all of it is kept in tables. A text's log probability is a sum of one weight
+for each of its n-grams. The weights of the most frequent ones are broadcast, and the others are joined.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -27,58 +30,53 @@ from sectorsift.llm.blocks import BLOCK_BYTES, by_shard, conform, count_blocks,
 from sectorsift.llm.words import LOWER_CASE, Words, chunks, lists, mix
 
 MAX_DEPTH = 3
-MIN_SHARE = 1e-6
 MIN_COUNT = 3
+BROADCAST_SHARE = 1e-6
 _DISCOUNT = 0.9
 _END = 0
+_ROOT = 1
 _BLOCKS_PER_SHARD = 4
-
-
-@dataclass(frozen=True)
-class Level:
-    """The frequent n-grams of one length, as contexts followed by a token. Indices are those of the level above."""
-
-    keys: pd.Index  # context << 32 | token; at the root, the token's hash
-    counts: np.ndarray
-    probabilities: np.ndarray  # of the token in the context
-    suffixes: np.ndarray | None = None  # the n-gram without its oldest token
-    backoffs: np.ndarray | None = None  # per context: the factor for the tokens that it does not list
-    diverges: np.ndarray | None = None  # per context: whether it predicts enough better than its suffix
+_KEYS_PER_FILTER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 22
+_FILTER_SHIFTS = (46, 52, 58)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model. `is_state[k]` tells which n-grams of `levels[k]` were retained as contexts."""
+    """A trained model. `contexts[k]` has the n-grams of `k + 1` tokens that list a next token."""
 
-    rare_counts: DataFrame  # key, n: the training tokens that are not in `levels[0]`
+    weights: DataFrame  # key, n, gain, and for single tokens log_count: what each occurrence adds to a score
     n_tokens: int
     n_distinct: int
-    levels: list[Level]
-    is_state: list[np.ndarray]
+    contexts: list[DataFrame]  # context, shorter, n_context, backoff, is_state
+    broadcast_from: int  # the least `n` of the weights that travel with the tasks
 
 
 def train(
-    docs: DataFrame, max_depth: int = MAX_DEPTH, min_share: float = MIN_SHARE, penalty: float = 1.0
+    docs: DataFrame, max_depth: int = MAX_DEPTH, broadcast_share: float = BROADCAST_SHARE, penalty: float = 1.0
 ) -> SuffixTree:
     """Grow a tree from the `text` of all rows, in one pass per depth. Repeated rows count again; null is empty.
 
-    No level has more than `1 / min_share` entries. A context is retained if its count, times its divergence in
-    nats from its suffix, exceeds `penalty` for each parameter it adds, or if a longer one that ends in it is.
+    A context is retained if its count, times its divergence in nats from its suffix, exceeds `penalty` for each
+    parameter it adds, or if a longer one that ends in it is. Scoring broadcasts at most `1 / broadcast_share`
+    n-grams of each length, which has no bearing on the scores.
     """
     texts = docs.select("text")
     n_shards = math.ceil(count_blocks(texts) / _BLOCKS_PER_SHARD)
-    counts, totals = spill_measured(_count(texts, lambda tokens: tokens, n_shards, 1), n=F.sum("n"), v=F.count("*"))
+    counts = _count(texts, lambda tokens: (np.full(len(tokens), _ROOT), tokens), n_shards, 1)
+    counts, totals = spill_measured(counts, n=F.sum("n"), v=F.count("*"))
     n_tokens, n_distinct = totals["n"] or 0, totals["v"]
-    least = max(MIN_COUNT, math.ceil(min_share * n_tokens))
-    keys, n = _collect(counts.where(F.col("n") >= least))
-    levels = [Level(keys, n, (n + 1) / (n_tokens + n_distinct + 1))]
-    while len(levels) <= max_depth and len(levels[-1].keys):
-        keys, n = _collect(_count(texts, _extensions(list(levels)), n_shards, least))
-        levels.append(_smoothed_level(levels[-1], keys, n, penalty))
-    is_state = [level.diverges.copy() for level in levels[1:]]
-    for depth in reversed(range(1, len(is_state))):
-        is_state[depth - 1][levels[depth].suffixes[is_state[depth]]] = True
-    return SuffixTree(counts.where(F.col("n") < least), n_tokens, n_distinct, levels, is_state)
+    root = {"suffix": F.col("context"), "own": (F.col("n") + 1) / (n_tokens + n_distinct + 1)}
+    above, levels = counts.where(F.col("n") >= MIN_COUNT).withColumns(root), []
+    while len(levels) < max_depth and (frequent := _KeyFilter(above)).n_keys:
+        extensions = partial(_extensions, frequent, len(levels) + 1)
+        above = spill(_discounted(_count(texts, extensions, n_shards, MIN_COUNT), above))
+        levels.append(above)
+    contexts = []
+    for level in reversed(levels):
+        contexts.insert(0, spill(_tested_contexts(level, contexts[0] if contexts else None, penalty)))
+    weights = spill(_weights(counts, levels, contexts))
+    return SuffixTree(weights, n_tokens, n_distinct, contexts, math.ceil(broadcast_share * n_tokens))
 
 
 def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -87,121 +85,159 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     A null text is empty and so has just the end token. Repeated rows and null ids are scored like any other.
     """
-    levels, is_state, denominator = tree.levels, tree.is_state, tree.n_tokens + tree.n_distinct + 1
+    depth, denominator = len(tree.contexts), tree.n_tokens + tree.n_distinct + 1
+    head = tree.weights.where(F.col("n") >= tree.broadcast_from).drop("n").fillna(0).toArrow()
+    head_keys, head_counts, head_gains = (head[name].to_numpy() for name in ("key", "log_count", "gain"))
+    tail = tree.weights.where(F.col("n") < tree.broadcast_from).drop("n")
+    in_tail = _KeyFilter(tail)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_counts = np.append(np.log10(levels[0].counts + 1), 0)
+        index, log_counts, gains = pd.Index(head_keys), np.append(head_counts, 0), np.append(head_gains, 0)
         for chunk in chunks(batches):
             tokens, lengths = _tokens(chunk["text"])
-            owners = np.repeat(np.arange(len(chunk)), lengths)
-            grams = _gram_indices(levels, tokens)
-            is_rare = grams[0] < 0
+            keys, exists = _grams(tokens, depth + 1)
+            owners = np.repeat(np.repeat(np.arange(len(chunk)), lengths), exists.sum(axis=0))
+            keys = keys.T[exists.T]
+            found = index.get_indexer(keys)
+            is_rare = (found < 0) & in_tail.may_have(keys)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "n_tokens": lengths,
-                    "log_counts": np.bincount(owners, log_counts[grams[0]]),
-                    "gain": np.bincount(owners, np.log10(_gain_over_root(levels, is_state, grams, tokens))),
-                    "rare": lists(np.bincount(owners[is_rare], minlength=len(chunk)), tokens[is_rare]),
+                    "n_known": np.bincount(owners[log_counts[found] > 0], minlength=len(chunk)),
+                    "log_counts": np.bincount(owners, log_counts[found]),
+                    "gains": np.bincount(owners, gains[found]),
+                    "rare": lists(np.bincount(owners[is_rare], minlength=len(chunk)), keys[is_rare]),
                 }
             )
 
-    # A rare token's probability is its count times factors from the tree, so only that count needs a join.
-    schema = "doc_id bigint, n_tokens bigint, log_counts double, gain double, rare array<bigint>"
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, gains double, rare array<bigint>"
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
-    scored = spill(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-    known = skew_join(scored.select("row", F.explode("rare").alias("key")), tree.rare_counts, ["key"])
-    known = known.groupBy("row").agg(F.count("*").alias("n_seen"), F.sum(F.log10(F.col("n") + 1)).alias("log_seen"))
+    scored = spill(scored.withColumn("row", F.monotonically_increasing_id()))
+    known = skew_join(scored.select("row", F.explode("rare").alias("key")), tail, ["key"])
+    known = known.groupBy("row").agg(
+        F.count("log_count").alias("n_seen"), F.sum("log_count").alias("log_seen"), F.sum("gain").alias("gain_seen")
+    )
     base_score = F.expr("log_counts + coalesce(log_seen, 0)") - F.col("n_tokens") * math.log10(denominator)
     return scored.join(known, "row", "left").select(
         "doc_id",
         "n_tokens",
-        F.expr("n_tokens - n_rare + coalesce(n_seen, 0) AS n_known"),
+        F.expr("n_known + coalesce(n_seen, 0) AS n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + F.expr("gains + coalesce(gain_seen, 0)")).alias("score"),
     )
 
 
+class _KeyFilter:
+    """A Bloom filter of bounded size over a table's `key`. It spares work, and never turns away one of them."""
+
+    def __init__(self, table: DataFrame):
+        self.n_keys = table.count()
+        self._words = np.zeros(min(self.n_keys // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS), np.int64)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _FILTER_SHIFTS)
+        place = F.expr(f"int(shiftright((key & {2**32 - 1}) * {len(self._words)}, 32)) AS place")
+        filled = table.groupBy(place).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+        self._words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+
+    def may_have(self, keys: np.ndarray) -> np.ndarray:
+        bits = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS))
+        return self._words[(keys & 2**32 - 1) * len(self._words) >> 32] & bits == bits
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of the texts, end to end, and how many each has."""
     words = Words(texts, LOWER_CASE)
     return np.insert(words.hashes.view(np.int64), words.offsets[1:], _END), words.counts + 1
 
 
-def _contexts(grams: list[np.ndarray], tokens: np.ndarray, depth: int) -> np.ndarray:
-    """For each token, the index of the n-gram of the `depth` before it, or -1. None reaches into an earlier text."""
-    return np.roll(grams[0] if depth == 1 else np.where(tokens == _END, -1, grams[depth - 1]), 1)
-
+def _key(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The hash of each context followed by its token. After the root, that is the token's own."""
+    return mix((contexts - _ROOT).view(np.uint64)).view(np.int64) + tokens
 
-def _longer_keys(grams: list[np.ndarray], tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places and keys of the n-grams, one token longer, that may be frequent because both their halves are."""
-    contexts = _contexts(grams, tokens, len(grams))
-    places = np.flatnonzero((contexts >= 0) & (grams[-1] >= 0))
-    return places, contexts[places] << 32 | grams[0][places]
 
+def _grams(tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each length and token, the key of the n-gram that ends there, and whether it lies within one text."""
+    keys, exists = [tokens], [np.ones(len(tokens), bool)]
+    for depth in range(1, longest):
+        keys.append(_key(np.roll(keys[-1], 1), tokens))
+        exists.append(exists[0] if depth == 1 else np.roll(exists[-1] & (tokens != _END), 1))
+    return np.stack(keys), np.stack(exists)
 
-def _gram_indices(levels: list[Level], tokens: np.ndarray) -> list[np.ndarray]:
-    """For each level and token, the index of the n-gram that ends there, or -1."""
-    grams = [levels[0].keys.get_indexer(tokens)]
-    for level in levels[1:]:
-        places, keys = _longer_keys(grams, tokens)
-        grams.append(np.full(len(tokens), -1))
-        grams[-1][places] = level.keys.get_indexer(keys)
-    return grams
 
+def _extensions(frequent: _KeyFilter, depth: int, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of `depth` tokens and their next tokens, where both halves of that n-gram may be frequent."""
+    keys, exists = _grams(tokens, depth + 1)
+    is_frequent = frequent.may_have(keys[-2])
+    places = np.flatnonzero(exists[-1] & is_frequent & np.roll(is_frequent, 1))
+    return keys[-2][places - 1], tokens[places]
 
-def _extensions(levels: list[Level]) -> Callable[[np.ndarray], np.ndarray]:
-    return lambda tokens: _longer_keys(_gram_indices(levels, tokens), tokens)[1]
 
+def _discounted(counts: DataFrame, above: DataFrame) -> DataFrame:
+    """The counts with each token's `own` probability, and the one `inherited` from the `shorter` context."""
+    contexts = above.selectExpr("key AS context", "n AS n_context", "suffix AS shorter")
+    suffixes = above.selectExpr("context AS shorter", "token", "key AS suffix", "own AS inherited")
+    level = skew_join(skew_join(counts, contexts, ["context"]), suffixes, ["token", "shorter"])
+    return level.withColumn("own", (F.col("n") - _DISCOUNT) / F.col("n_context"))
 
-def _smoothed_level(above: Level, keys: pd.Index, counts: np.ndarray, penalty: float) -> Level:
-    """Discount the listed tokens, and share what is left among the others as the suffix would."""
-    contexts, tokens = np.divmod(keys.to_numpy(), 1 << 32)
-    suffixes = tokens if above.suffixes is None else above.keys.get_indexer(above.suffixes[contexts] << 32 | tokens)
-    own, inherited = (counts - _DISCOUNT) / above.counts[contexts], above.probabilities[suffixes]
 
-    def per_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(contexts, values, len(above.keys))
+def _tested_contexts(level: DataFrame, longer: DataFrame | None, penalty: float) -> DataFrame:
+    """Each context's `backoff`, the factor for the tokens that it does not list, and whether it is retained."""
+    contexts = level.groupBy("context", "shorter", "n_context").agg(
+        F.expr("count(*) AS n_listed"),
+        F.expr("1 - sum(own) AS left_over"),
+        F.expr("(1 - sum(own)) / (1 - sum(inherited)) AS backoff"),
+        F.expr("sum(own * ln(own / inherited)) AS listed_divergence"),
+    )
+    is_state = F.expr("n_context * (listed_divergence + left_over * ln(backoff))") > penalty * (F.col("n_listed") + 1)
+    if longer is not None:
+        needed = longer.where("is_state").selectExpr("shorter AS context", "true AS is_needed").distinct()
+        contexts, is_state = contexts.join(needed, "context", "left"), is_state | F.isnotnull("is_needed")
+    return contexts.select("context", "shorter", "n_context", "backoff", is_state.alias("is_state"))
 
-    left_over = 1 - per_context(own)
-    backoffs = left_over / (1 - per_context(inherited))
-    divergence = per_context(own * np.log(own / inherited)) + left_over * np.log(backoffs)
-    return Level(keys, counts, own, suffixes, backoffs, above.counts * divergence > penalty * (per_context(None) + 1))
 
+def _weights(root: DataFrame, levels: list[DataFrame], contexts: list[DataFrame]) -> DataFrame:
+    """A state charges its backoff to whatever follows. A token that it lists refunds that, and trades the
+    probability under the shorter state, which lists it too, for its own.
+    """
+    weights = root.selectExpr("key", "n", "0D AS gain", "log10(n + 1) AS log_count")
+    if levels:
+        states = reduce(DataFrame.union, contexts).where("is_state")
+        listed = skew_join(reduce(DataFrame.union, levels), states.select("context", "backoff"), ["context"])
+        weights = weights.union(states.selectExpr("context", "n_context", "log10(backoff)", "NULL"))
+        weights = weights.union(listed.selectExpr("key", "n", "log10(own / inherited / backoff)", "NULL"))
+    return weights.groupBy("key", "n").agg(F.sum("gain").alias("gain"), F.max("log_count").alias("log_count"))
 
-def _gain_over_root(
-    levels: list[Level], is_state: list[np.ndarray], grams: list[np.ndarray], tokens: np.ndarray
-) -> np.ndarray:
-    """How many times likelier each token is in its longest state than at the root."""
-    gains = np.ones(len(tokens))
-    for depth, level in enumerate(levels[1:], 1):
-        contexts = _contexts(grams, tokens, depth)
-        places = np.flatnonzero(np.append(is_state[depth - 1], False)[contexts])
-        gains[places] *= level.backoffs[contexts[places]]
-        listed = places[grams[depth][places] >= 0]
-        gains[listed] = level.probabilities[grams[depth][listed]] / levels[0].probabilities[grams[0][listed]]
-    return gains
 
+def _count(
+    texts: DataFrame, pairs_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], n_shards: int, least: int
+) -> DataFrame:
+    """Each `context` and `token` that occur together at least `least` times, with their `key` and exact count `n`.
 
-def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], n_shards: int, least: int) -> DataFrame:
-    """Each `key` that occurs at least `least` times, with its exact count `n`. Tasks count before they send."""
-    schema = "shard int, key array<bigint>, n array<int>"
+    Tasks count before they send.
+    """
+    schema = "shard int, context array<bigint>, token array<bigint>, n array<int>"
     arrow_schema = arrow_schema_of(schema)
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size=BLOCK_BYTES):
-            keys, n = np.unique(keys_of(_tokens(chunk["text"])[0]), return_counts=True)
-            shards = mix(keys.view(np.uint64)) % np.uint64(n_shards)
-            yield from conform(pack("shard", shards, key=keys, n=n), arrow_schema).to_batches()
+            counted = _tally(*pairs_of(_tokens(chunk["text"])[0]))
+            # Equal tokens side by side compress well.
+            order = np.argsort(counted["token"])
+            counted = {name: values[order] for name, values in counted.items()}
+            shards = mix(counted.pop("key").view(np.uint64)) % np.uint64(n_shards)
+            packed = pack("shard", shards.astype(np.min_scalar_type(n_shards)), **counted)
+            yield from conform(packed, arrow_schema).to_batches()
 
     def add_up(packed: pa.Table) -> pa.Table:
-        codes, keys = pd.factorize(unpack(packed, "key"))
-        n = np.bincount(codes, unpack(packed, "n")).astype(np.int64)
-        return pa.table({"key": keys[n >= least], "n": n[n >= least]})
+        counted = _tally(*(unpack(packed, name) for name in ("context", "token", "n")))
+        return pa.table(counted).filter(counted["n"] >= least)
 
-    return by_shard(texts.mapInArrow(count_chunks, schema), add_up, "key bigint, n bigint")
+    return by_shard(texts.mapInArrow(count_chunks, schema), add_up, "key long, context long, token long, n long")
 
 
-def _collect(counts: DataFrame) -> tuple[pd.Index, np.ndarray]:
-    table = counts.toArrow().sort_by("key")
-    return pd.Index(table["key"].to_numpy()), table["n"].to_numpy()
+def _tally(contexts: np.ndarray, tokens: np.ndarray, n: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    codes, keys = pd.factorize(_key(contexts, tokens))
+    places = np.empty(len(keys), np.int64)
+    places[codes] = np.arange(len(codes))
+    totals = np.bincount(codes, n).astype(np.int64)
+    return {"key": keys, "context": contexts[places], "token": tokens[places], "n": totals}
