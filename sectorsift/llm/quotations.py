@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorsift.common.joins import skew_join
@@ -17,7 +17,12 @@ from sectorsift.common.scratch import spill, spill_measured
 from sectorsift.llm.columns import WHITE_SPACE, let, text_or_empty
 
 MESSAGES_PER_PART = 64
+SHINGLE_WORDS = 4
 _TURNS_PER_BLOCK = 1024
+_WHOLE, _LINES, _SENTENCES, _SHINGLES = range(4)
+_SENTENCE_END = r"[.!?…][\"'”’»)\]]*(?:\s|$)|[。！？]"
+# In the scripts that are written without spaces, each character is a word.
+_WORD = r"[\p{L}\p{N}&&[^\u0e00-\u0eff\u3040-\u9fff]]+|[\p{L}\p{N}]"
 _QUOTE_MARKS = r"^(?:[ \t>]*>)?"
 # The line that introduces a quotation, in English, German, French and Spanish.
 _ATTRIBUTION = r"(?i)(?:wrote|writes|schrieb[^:]{0,200}|a écrit|escribió) ?:\s*$"
@@ -46,8 +51,10 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     A message replies to the earlier one that first wrote the most of what it quotes. The shallowest level of
     quotation that can be traced decides, so a reply to a lost message joins the one that was quoted in that.
-    Case, punctuation and the wrapping of lines do not matter. Positions count from 0 in each conversation, with
-    every message directly followed by its replies, and otherwise in the order of turns.
+    Case, punctuation and the wrapping of lines do not matter. A trimmed quotation is traced by its sentences or
+    its runs of `SHINGLE_WORDS` words, if those written earlier make up half of the quoted paragraph or more.
+    Positions count from 0 in each conversation, with every message directly followed by its replies, and
+    otherwise in the order of turns.
 
     Repeated rows count once. Equal turns are ordered by a digest and null turns come last. A null text is
     empty, and messages with a null `conv_id` form one conversation. Other columns are ignored.
@@ -87,39 +94,82 @@ def _lines() -> Column:
     return let(F.transform(F.split(text_or_empty(), r"\r?\n"), parse), mark)
 
 
-def _passages() -> Column:
-    """The `level` and normalised `passage` of each line, and of each paragraph of several lines."""
+def _paragraphs() -> Column:
+    """Each run of lines of one `level`: its `text` unwrapped, and its `lines` normalised."""
 
     def normalise(line: Column) -> Column:
-        passage = F.lower(F.regexp_replace(F.replace(line["body"], F.lit(" ")), r"[^\p{L}\p{N}]+", ""))
-        passage = F.when(line["introduces"], "").otherwise(passage)
-        return F.struct(line["level"].alias("level"), passage.alias("passage"))
+        return line.withField("passage", F.when(line["introduces"], "").otherwise(_normalised(line["body"])))
 
-    def with_paragraphs(lines: Column) -> Column:
+    def gather(lines: Column) -> Column:
         def kind(index: Column) -> Column:
             return F.when(F.get(lines, index)["passage"] != "", F.get(lines, index)["level"]).otherwise(-1)
 
         def paragraph(first: Column, last: Column) -> Column:
-            joined = F.when(last > first, F.concat_ws("", F.slice(lines, first + 1, last - first + 1)["passage"]))
-            return F.struct(lines[first]["level"].alias("level"), joined.alias("passage"))
+            run = F.slice(lines, first + 1, last - first + 1)
+            text = F.concat_ws(" ", run["body"]).alias("text")
+            return F.struct(lines[first]["level"].alias("level"), text, run["passage"].alias("lines"))
 
         indices = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda index: kind(index) >= 0)
         firsts = F.filter(indices, lambda index: kind(index) != kind(index - 1))
         lasts = F.filter(indices, lambda index: kind(index) != kind(index + 1))
-        return F.concat(lines, F.zip_with(firsts, lasts, paragraph))
+        return F.zip_with(firsts, lasts, paragraph)
 
-    return F.filter(let(F.transform(_lines(), normalise), with_paragraphs), lambda found: found["passage"] != "")
+    return let(F.transform(_lines(), normalise), gather)
+
+
+def _normalised(text: Column) -> Column:
+    return F.lower(F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}]+", ""))
+
+
+def _passages(paragraph: Column) -> Column:
+    """A paragraph `cut` in four ways, with each passage's `key` and the `weight` of the characters it stands for."""
+
+    def keyed(cut: int, passage: Column, counted: Column | None = None) -> Column:
+        weight = F.length(passage if counted is None else counted).alias("weight")
+        return F.struct(F.lit(cut).alias("cut"), F.xxhash64(F.lit(cut <= _LINES), passage).alias("key"), weight)
+
+    def shingles(words: Column) -> Column:
+        last = F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1))
+
+        def shingle(start: Column) -> Column:
+            return F.concat_ws("", F.slice(words, start, SHINGLE_WORDS))
+
+        # An original has a shingle at every word, so those of a quotation need not overlap to be found.
+        everywhere = F.transform(F.sequence(F.lit(1), last), lambda start: keyed(_SHINGLES, shingle(start)))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(SHINGLE_WORDS))
+        end_to_end = F.transform(starts, lambda start: keyed(_SHINGLES, shingle(F.least(start, last)), shingle(start)))
+        return F.when(paragraph["level"] == 0, everywhere).otherwise(end_to_end)
+
+    return F.concat(
+        F.array(keyed(_WHOLE, F.concat_ws("", paragraph["lines"]))),
+        F.transform(paragraph["lines"], lambda line: keyed(_LINES, line)),
+        F.transform(F.split(paragraph["text"], _SENTENCE_END), lambda text: keyed(_SENTENCES, _normalised(text))),
+        let(F.regexp_extract_all(F.lower(paragraph["text"]), F.lit(_WORD), 0), shingles),
+    )
 
 
 def _parents(keyed: DataFrame) -> DataFrame:
     """The `id` of each message that quotes an earlier one, with that `parent`."""
-    passages = keyed.select("conversation", "at", F.inline_outer(_passages())).where(F.isnotnull("passage"))
-    key = F.unhex(F.md5(F.concat("conversation", F.col("passage").cast("binary"))))
-    passages = spill(passages.select("at", "level", key.alias("key"), F.length("passage").alias("weight")))
+    paragraphs = keyed.select("conversation", "at", F.posexplode_outer(_paragraphs()).alias("number", "paragraph"))
+    length = F.length(F.concat_ws("", "paragraph.lines")).alias("length")
+    paragraphs = paragraphs.where(F.isnotnull("number")).select("*", "paragraph.level", length)
+    passages = paragraphs.select("*", F.inline_outer(_passages(F.col("paragraph")))).drop("paragraph")
+    passages = spill(passages.where("weight > 0"))
     # One original per passage keeps the join from multiplying the rows of stock phrases.
-    originals = passages.where("level = 0").groupBy("key").agg(F.min("at").alias("parent"))
-    links = skew_join(passages.where("level > 0"), originals, ["key"]).where("parent < at")
-    votes = links.groupBy(F.col("at.id").alias("id"), "level", "parent").agg(F.sum("weight").alias("weight"))
+    # Grouped by conversation first, a message's rows stay close together and compress well.
+    originals = passages.groupBy("conversation", "key").agg(
+        F.min(F.when(F.col("level") == 0, F.col("at"))).alias("parent"), F.expr("bool_or(level > 0) AS is_quoted")
+    )
+    originals = originals.where("is_quoted").drop("is_quoted")
+    links = skew_join(passages.where("level > 0"), originals, ["key", "conversation"]).where("parent < at")
+    votes = links.groupBy(F.col("at.id").alias("id"), "level", "number", "length", "cut", "parent")
+    votes = votes.agg(F.sum("weight").alias("weight"))
+    # A stock phrase in a quotation from elsewhere must not pass for a trace of it.
+    votes = votes.withColumn("traced", F.sum("weight").over(Window.partitionBy("id", "number", "cut")))
+    votes = votes.where(f"cut <= {_LINES} OR 2 * traced >= length")
+    # The cuts cover the same characters, so only a paragraph's best one counts.
+    votes = votes.groupBy("id", "level", "parent", "number").agg(F.max("weight").alias("weight"))
+    votes = votes.groupBy("id", "level", "parent").agg(F.sum("weight").alias("weight"))
     return votes.groupBy("id").agg(F.max(F.struct(-F.col("level"), "weight", "parent"))["parent"].alias("parent"))
 
 
