@@ -34,9 +34,14 @@ def setting(spark: SparkSession, name: str) -> str | None:
     return spark._jsc.hadoopConfiguration().get(name)
 
 
-def put_in_place(spark: SparkSession, source: str, target: str) -> None:
-    """Give `target` the content of the file `source`: by a rename if the name is free, else by writing over it."""
+def rename_if_free(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file unless the new name is taken, and tell whether that was done."""
     (filesystem, source_path), (_, target_path) = resolve(spark, source), resolve(spark, target)
-    if filesystem.exists(target_path) or not filesystem.rename(source_path, target_path):
-        copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
-        copy(filesystem.open(source_path), filesystem.create(target_path, True), spark._jsc.hadoopConfiguration())
+    return not filesystem.exists(target_path) and filesystem.rename(source_path, target_path)
+
+
+def write_over(spark: SparkSession, source: str, target: str) -> None:
+    """Give `target` the content of the file `source`, which passes through the caller's process."""
+    (filesystem, source_path), (_, target_path) = resolve(spark, source), resolve(spark, target)
+    copy = spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    copy(filesystem.open(source_path), filesystem.create(target_path, True), spark._jsc.hadoopConfiguration())

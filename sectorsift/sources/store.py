@@ -9,18 +9,22 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import re
+import shutil
 import uuid
 from collections.abc import Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sectorsift.common import hadoop
 from sectorsift.common.joins import lookup_join
+from sectorsift.sources.folders import Folder
 
 MAX_MERGES = 32
 
+_COPY_BYTES = 8 << 20
 _WRITE_NAME = re.compile(r"(\d+)-(?:full|append|merge)")
 _REPORT_NAME = re.compile(r"report-\d{6,}\.txt")
 # A merged row that `_clears_key` hides the rows of earlier writes with its key; a marker does nothing else.
@@ -157,13 +161,39 @@ def publish_text(lines: DataFrame, folder: str) -> DataFrame:
         names = [f"report-{number:06d}.txt" for number in range(len(parts))]
         for name in set(filter(_REPORT_NAME.fullmatch, hadoop.list_names(spark, folder))).difference(names):
             filesystem.create(hadoop.resolve(spark, f"{folder}/{name}")[1], True).close()
+        taken = []
         for part, name in zip(parts, names):
-            hadoop.put_in_place(spark, f"{staging}/{part}", f"{folder}/{name}")
+            if not hadoop.rename_if_free(spark, f"{staging}/{part}", f"{folder}/{name}"):
+                taken.append((part, name))
+        if taken:
+            _write_over(spark, staging, folder, taken)
     finally:
         filesystem.delete(staging_path, True)
     return _load(spark, [f"{folder}/{name}" for name in names], lines.schema, "text")
 
 
+def _write_over(spark: SparkSession, staging: str, folder: str, pairs: list[tuple[str, str]]) -> None:
+    """Copy parts in `staging` over the named files of `folder`, in one task each."""
+    try:
+        source, target = Folder.at(spark, staging), Folder.at(spark, folder)
+    except (OSError, pa.ArrowException):
+        # The tasks cannot reach a store that only Hadoop has a connector for.
+        for part, name in pairs:
+            hadoop.write_over(spark, f"{staging}/{part}", f"{folder}/{name}")
+        return
+    # On a mounted disk Hadoop keeps a checksum beside each file, and refuses a file that does not match it.
+    staged = {name for name, _ in source.children("")}
+    checksums = {part: [(f".{part}.crc", f".{name}.crc")] for part, name in pairs if f".{part}.crc" in staged}
+    tasks = [[(part, name), *checksums.get(part, [])] for part, name in pairs]
+
+    def copy(files: list[tuple[str, str]]) -> None:
+        for part, name in files:
+            with source.open(part) as new, target.filesystem.open_output_stream(target.root + name, None) as old:
+                shutil.copyfileobj(new, old, _COPY_BYTES)
+
+    spark.sparkContext.parallelize(tasks, len(tasks)).foreach(copy)
+
+
 def _load(spark: SparkSession, locations: list[str], schema: StructType, file_format: str) -> DataFrame:
     if not locations:
         return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)

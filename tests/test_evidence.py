@@ -217,6 +217,20 @@ def test_a_shorter_report_leaves_no_old_line_and_no_other_file_changed(spark, tm
     assert "".join(file.read_text() for file in sorted(tmp_path.rglob("*.txt"))) == "mine\n0\n1\n"
 
 
+def test_an_old_report_is_written_over_by_one_task_per_part(spark, tmp_path):
+    context, n_tasks = spark.sparkContext, []
+    tracker = context.statusTracker()
+    for first in (100, 0):
+        context.setLocalProperty("spark.jobGroup.id", group := f"report from {first}")
+        lines = publish_text(spark.range(first, first + 3, numPartitions=3).selectExpr("string(id)"), str(tmp_path))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+        n_tasks.append(sum(tracker.getStageInfo(stage).numTasks for stage in stages))
+    assert_same_rows(lines, [("0",), ("1",), ("2",)])
+    assert n_tasks == [3, 6]
+
+
 def test_a_checksum_is_taken_from_where_its_container_keeps_it(spark):
     # The wrong checksums are made up for the test.
     right, wrong, entry = zlib.crc32(MESSAGE).to_bytes(4, "little"), b"\1\2\3\4", zip_of(MESSAGE)
