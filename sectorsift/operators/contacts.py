@@ -90,29 +90,38 @@ def address_rank(
     return nodes.join_to(scores, ["node"]).select("address", "n_neighbours", "score")
 
 
-def watchlist_distance(edges: DataFrame, watch_terms: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
+def watchlist_distance(
+    edges: DataFrame, watch_terms: DataFrame, links_per_block: int = LINKS_PER_BLOCK, min_blocks: int = 1
+) -> DataFrame:
     """The `hops` from each reachable address to its `nearest_watched` address.
 
     The links are dealt into blocks of bounded size, and in each pass every block follows the newest routes as
     far as its own links go. That settles at least one more hop. The links of settled addresses drop out, so
     after the few passes that cross the core of the graph, the long thin chains share few blocks and go at once.
+    There are at least `min_blocks` for as long as each pass doubles the routes or drops a quarter of the links.
     """
     links, size = spill_measured(both_directions(edges).drop("weight"), n=F.count("*"))
     watched = clean_terms(watch_terms, "address").selectExpr("term AS address")
     sources = lookup_join(links, watched, ["address"], "left_semi").select("address").distinct()
     routes = Lookup(sources.selectExpr("address", "0 AS hops", "address AS nearest_watched", "true AS is_new"))
     while True:
-        block = F.pmod(F.xxhash64("address", "neighbour"), max(ceil(size["n"] / links_per_block), 1))
-        blocks = routes.join_to(links, ["address"], "left").withColumn("block", block).groupBy("block")
+        n_links, n_routes = size["n"], routes.n_rows
+        n_blocks = max(ceil(n_links / links_per_block), min_blocks)
+        block = F.pmod(F.xxhash64("address", "neighbour"), n_blocks).cast("int")
+        blocks = routes.join_to(links, ["address"], "left").withColumn("block", block)
+        # A task for each block, because Spark would merge small ones.
+        blocks = blocks.repartitionById(n_blocks, "block").groupBy("block")
         found = blocks.applyInArrow(_extend_routes, _ROUTE_SCHEMA).withColumn("is_new", F.lit(True))
         best = routes.table.withColumn("is_new", F.lit(False)).union(found).groupBy("address")
         best = best.agg(F.expr("min(struct(hops, nearest_watched, is_new)) AS route"))
         routes = Lookup(best.select("address", "route.*"))
         frontier = routes.table.where("is_new").agg(F.min("hops")).first()[0]
-        if frontier is None or size["n"] <= links_per_block:
+        if frontier is None or n_blocks == 1:
             return routes.table.drop("is_new")
         settled = routes.table.where(F.col("hops") < frontier).select("address")
         links, size = spill_measured(skew_join(links, settled, ["address"], "left_anti"), n=F.count("*"))
+        if routes.n_rows < 2 * n_routes and size["n"] > 0.75 * n_links:
+            min_blocks = 1
 
 
 def _extend_routes(links: pa.Table) -> pa.Table:

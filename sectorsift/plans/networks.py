@@ -66,7 +66,8 @@ def address_rank(spark: SparkSession, tables: str) -> DataFrame:
 
 def watchlist_distance(spark: SparkSession, tables: str) -> DataFrame:
     """How many contacts away each address is from a watched one."""
-    return contacts.watchlist_distance(address_neighbours(spark, tables), read_table(spark, tables, "watch_terms"))
+    edges, terms = address_neighbours(spark, tables), read_table(spark, tables, "watch_terms")
+    return contacts.watchlist_distance(edges, terms, min_blocks=spark.sparkContext.defaultParallelism)
 
 
 def address_communities(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark import TaskContext
 
 from sectorsift.common import components
 from sectorsift.operators import communities, contacts, identities, mailboxes, similarity
@@ -107,6 +108,22 @@ def test_a_chain_takes_few_passes(spark, monkeypatch, n_hops, links_per_block, m
     assert len(passes) <= max_passes
 
 
+def test_a_small_graph_is_shared_out_until_only_a_chain_is_left(spark, monkeypatch, tmp_path):
+    extend = contacts._extend_routes
+
+    def recording(links):
+        (tmp_path / f"{TaskContext.get().taskAttemptId()}-{len(links)}").touch()
+        return extend(links)
+
+    monkeypatch.setattr(contacts, "_extend_routes", recording)
+    edges = [(f"n{n}", f"n{n + 1}", 1) for n in range(100)] + [("n0", f"leaf{n}", 1) for n in range(900)]
+    terms = frame(spark, "watch_terms", [(1, "address", "n0")])
+    routes = contacts.watchlist_distance(spark.createDataFrame(edges, EDGES), terms, min_blocks=4)
+    assert_same_rows(routes, [(node, hops, "n0") for node, hops in distances(adjacency(edges), "n0").items()])
+    tasks, sizes = zip(*(map(int, file.name.split("-")) for file in tmp_path.iterdir()))
+    assert 4 < len(set(tasks)) == len(tasks) <= 21 and max(sizes) < len(edges)
+
+
 @pytest.mark.parametrize("n_circles, size, share_between", [(20, 500, 0.145), (30, 600, 0.16)])
 def test_sparse_noisy_circles_reach_the_promised_modularity(spark, n_circles, size, share_between):
     rng, pairs = random.Random(n_circles), set()
