@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from sectorsift.common import hadoop
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -68,12 +71,15 @@ def spill_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, di
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the intermediate results made within, so that an endless job does not pile them up."""
-    folders = []
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, on leaving, the intermediate results made within, so that an endless job does not pile them up.
+
+    Gives a `spill` for the results that have to outlast the scope.
+    """
+    folders, outside = [], copy_context()
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield partial(outside.run, spill)
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
@@ -81,6 +87,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(path, True)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query when it ends, not at some later garbage collection."""
+    previous = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, previous)
+
+
 def _observe(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation

@@ -7,7 +7,9 @@ The root is the add-one distribution of all training tokens. A context below it
 at least `MIN_COUNT` times, whatever the size of the corpus. All other tokens back off to the next shorter suffix.
 
 The tree grows with the corpus, so all of it is kept in tables. A text's log probability is a sum of one weight
-for each of its n-grams. The weights of the most frequent ones are broadcast, and the others are joined.
+for each of its n-grams. The weights of the most frequent ones are broadcast, and the others are joined, as
+packed arrays. Those keys and weights still outweigh the text, so a large corpus is scored in a few slices, and
+each step of the work frees its scratch data before the next begins.
 """
 
 from __future__ import annotations
@@ -16,18 +18,21 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorsift.common.arrow import arrow_schema_of
 from sectorsift.common.joins import skew_join
-from sectorsift.common.scratch import spill, spill_measured
-from sectorsift.llm.blocks import BLOCK_BYTES, by_shard, conform, count_blocks, pack, unpack
-from sectorsift.llm.words import LOWER_CASE, Words, chunks, lists, mix
+from sectorsift.common.scratch import scratch_scope, short_lived_shuffles, spill, spill_measured
+from sectorsift.llm.blocks import BLOCK_BYTES, by_shard, conform, count_blocks, pack
+from sectorsift.llm.words import LOWER_CASE, Words, chunks, lists, mix, offsets_of
 
 MAX_DEPTH = 3
 MIN_COUNT = 3
@@ -36,9 +41,16 @@ _DISCOUNT = 0.9
 _END = 0
 _ROOT = 1
 _BLOCKS_PER_SHARD = 4
+_BLOCKS_PER_SLICE = 64
+_MAX_SLICES = 8
+_KEYS_PER_SHARD = 1 << 19
+_BATCHES_PER_PACK = 64
 _KEYS_PER_FILTER_WORD = 4
 _MAX_FILTER_WORDS = 1 << 22
 _FILTER_SHIFTS = (46, 52, 58)
+_ITEM_TYPES = {"key": "i8", "context": "i8", "token": "i8", "n": "i4", "rare": "i4", "log_count": "f8", "gain": "f8"}
+_SUMMED = ("n_known", "log_counts", "gains")
+_SUMS = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, gains double"
 
 
 @dataclass(frozen=True)
@@ -61,21 +73,23 @@ def train(
     parameter it adds, or if a longer one that ends in it is. Scoring broadcasts at most `1 / broadcast_share`
     n-grams of each length, which has no bearing on the scores.
     """
-    texts = docs.select("text")
+    texts, spark = docs.select("text"), docs.sparkSession
     n_shards = math.ceil(count_blocks(texts) / _BLOCKS_PER_SHARD)
-    counts = _count(texts, lambda tokens: (np.full(len(tokens), _ROOT), tokens), n_shards, 1)
-    counts, totals = spill_measured(counts, n=F.sum("n"), v=F.count("*"))
-    n_tokens, n_distinct = totals["n"] or 0, totals["v"]
-    root = {"suffix": F.col("context"), "own": (F.col("n") + 1) / (n_tokens + n_distinct + 1)}
-    above, levels = counts.where(F.col("n") >= MIN_COUNT).withColumns(root), []
-    while len(levels) < max_depth and (frequent := _KeyFilter(above)).n_keys:
-        extensions = partial(_extensions, frequent, len(levels) + 1)
-        above = spill(_discounted(_count(texts, extensions, n_shards, MIN_COUNT), above))
-        levels.append(above)
-    contexts = []
-    for level in reversed(levels):
-        contexts.insert(0, spill(_tested_contexts(level, contexts[0] if contexts else None, penalty)))
-    weights = spill(_weights(counts, levels, contexts))
+    with short_lived_shuffles(spark), scratch_scope(spark) as keep:
+        counts = _count(texts, lambda tokens: (np.full(len(tokens), _ROOT), tokens), n_shards, 1)
+        counts, totals = spill_measured(counts, n=F.sum("n"), v=F.count("*"))
+        n_tokens, n_distinct = totals["n"] or 0, totals["v"]
+        root = {"suffix": F.col("context"), "own": (F.col("n") + 1) / (n_tokens + n_distinct + 1)}
+        above, levels = counts.where(F.col("n") >= MIN_COUNT).withColumns(root), []
+        while len(levels) < max_depth and (frequent := _KeyFilter(above)).n_keys:
+            extensions = partial(_extensions, frequent, len(levels) + 1)
+            with scratch_scope(spark) as keep_level:
+                above = keep_level(_discounted(spill(_count(texts, extensions, n_shards, MIN_COUNT)), above))
+            levels.append(above)
+        contexts = []
+        for level in reversed(levels):
+            contexts.insert(0, keep(_tested_contexts(level, contexts[0] if contexts else None, penalty)))
+        weights = keep(_weights(counts, levels, contexts))
     return SuffixTree(weights, n_tokens, n_distinct, contexts, math.ceil(broadcast_share * n_tokens))
 
 
@@ -85,47 +99,138 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     A null text is empty and so has just the end token. Repeated rows and null ids are scored like any other.
     """
-    depth, denominator = len(tree.contexts), tree.n_tokens + tree.n_distinct + 1
-    head = tree.weights.where(F.col("n") >= tree.broadcast_from).drop("n").fillna(0).toArrow()
-    head_keys, head_counts, head_gains = (head[name].to_numpy() for name in ("key", "log_count", "gain"))
-    tail = tree.weights.where(F.col("n") < tree.broadcast_from).drop("n")
-    in_tail = _KeyFilter(tail)
+    docs, spark = docs.select(F.col("doc_id").cast("long"), "text"), docs.sparkSession
+    weights, is_frequent = tree.weights.fillna(0), F.col("n") >= tree.broadcast_from
+    tail, n_blocks = weights.where(~is_frequent).drop("n"), count_blocks(docs)
+    n_slices = min(math.ceil(n_blocks / _BLOCKS_PER_SLICE), _MAX_SLICES)
+    with short_lived_shuffles(spark), scratch_scope(spark) as keep:
+        in_tail = _KeyFilter(tail)
+        at_hand = spark.sparkContext.broadcast((_Weights(weights.where(is_frequent).drop("n").toArrow()), in_tail))
+        n_shards = math.ceil(max(n_blocks / n_slices / _BLOCKS_PER_SHARD, in_tail.n_keys / _KEYS_PER_SHARD))
+        shards, sums = spill(_in_shards(tail, n_shards)), []
+        for number in range(n_slices):
+            with scratch_scope(spark):
+                some = docs.where(F.pmod(F.xxhash64("doc_id", "text"), n_slices) == number)
+                blocks = spill(_frequent_sums(some, at_hand, len(tree.contexts), n_shards))
+                sums.append(keep(_with_rare_weights(blocks, shards)))
+    base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(tree.n_tokens + tree.n_distinct + 1)
+    scores = base_score.alias("base_score"), (base_score + F.col("gains")).alias("score")
+    return reduce(DataFrame.union, sums).select("doc_id", "n_tokens", "n_known", *scores)
+
+
+class _Weights:
+    """Some of the weights, by key. All other keys have the place -1, which weighs nothing."""
+
+    def __init__(self, columns: pa.Table | dict[str, np.ndarray]):
+        self.index = pd.Index(np.asarray(columns["key"]))
+        self.log_counts, self.gains = np.append(columns["log_count"], 0), np.append(columns["gain"], 0)
+
+
+def _in_shards(weights: DataFrame, n_shards: int) -> DataFrame:
+    """The weights as arrays, each for one `shard` of the keys."""
+    schema = "shard int, key binary, log_count binary, gain binary"
+    arrow_schema = arrow_schema_of(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_PER_PACK)):
+            table = pa.Table.from_batches(some)
+            columns = {name: table[name].to_numpy() for name in table.column_names}
+            packed = pack("shard", _shard_of(columns["key"], n_shards), **columns)
+            yield from conform(_as_bytes(packed), arrow_schema).to_batches()
+
+    return weights.mapInArrow(run, schema)
+
+
+def _frequent_sums(docs: DataFrame, at_hand: Broadcast, depth: int, n_shards: int) -> DataFrame:
+    """Per `block`, a row for each text with the sums of its broadcast weights, and one for each `shard` with the
+    distinct keys that are left to look up there. A text's `rare` are places among those keys, laid end to end.
+    """
+    schema = f"block bigint, shard int, key binary, {_SUMS}, rare binary"
+    arrow_schema = arrow_schema_of(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, log_counts, gains = pd.Index(head_keys), np.append(head_counts, 0), np.append(head_gains, 0)
-        for chunk in chunks(batches):
+        head, in_tail = at_hand.value
+        for block, chunk in enumerate(chunks(batches, size=BLOCK_BYTES), TaskContext.get().partitionId() << 32):
             tokens, lengths = _tokens(chunk["text"])
             keys, exists = _grams(tokens, depth + 1)
-            owners = np.repeat(np.repeat(np.arange(len(chunk)), lengths), exists.sum(axis=0))
-            keys = keys.T[exists.T]
-            found = index.get_indexer(keys)
-            is_rare = (found < 0) & in_tail.may_have(keys)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_tokens": lengths,
-                    "n_known": np.bincount(owners[log_counts[found] > 0], minlength=len(chunk)),
-                    "log_counts": np.bincount(owners, log_counts[found]),
-                    "gains": np.bincount(owners, gains[found]),
-                    "rare": lists(np.bincount(owners[is_rare], minlength=len(chunk)), keys[is_rare]),
-                }
-            )
-
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, gains double, rare array<bigint>"
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
-    scored = spill(scored.withColumn("row", F.monotonically_increasing_id()))
-    known = skew_join(scored.select("row", F.explode("rare").alias("key")), tail, ["key"])
-    known = known.groupBy("row").agg(
-        F.count("log_count").alias("n_seen"), F.sum("log_count").alias("log_seen"), F.sum("gain").alias("gain_seen")
-    )
-    base_score = F.expr("log_counts + coalesce(log_seen, 0)") - F.col("n_tokens") * math.log10(denominator)
-    return scored.join(known, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        F.expr("n_known + coalesce(n_seen, 0) AS n_known"),
-        base_score.alias("base_score"),
-        (base_score + F.expr("gains + coalesce(gain_seen, 0)")).alias("score"),
-    )
+            owners, sums = np.repeat(np.arange(len(chunk)), lengths), dict.fromkeys(_SUMMED, 0)
+            places, is_rare = np.arange(len(tokens)), np.zeros_like(exists)
+            for level in range(depth + 1):
+                places = places[exists[level][places]]
+                found = head.index.get_indexer(keys[level][places])
+                is_known = found >= 0
+                found, missed = found[is_known], places[~is_known]
+                sums = _added(sums, len(chunk), owners[places[is_known]], head.log_counts[found], head.gains[found])
+                is_known[~is_known] = is_rare[level][missed] = in_tail.may_have(keys[level][missed])
+                # An n-gram has a weight only if its suffix has one.
+                places = places[is_known]
+            codes, wanted = pd.factorize(keys.T[is_rare.T])
+            shards, ranks = _shard_of(wanted, n_shards), np.empty(len(wanted), np.int32)
+            ranks[np.argsort(shards, kind="stable")] = np.arange(len(wanted))
+            rare = lists(np.bincount(owners, is_rare.sum(axis=0)).astype(np.int64), ranks[codes])
+            texts = pa.table({"doc_id": chunk["doc_id"], "n_tokens": lengths, **sums, "rare": rare})
+            rows = map(_as_bytes, (texts, pack("shard", shards, key=wanted)))
+            rows = pa.concat_tables(rows, promote_options="default")
+            yield from conform(rows.append_column("block", pa.repeat(block, len(rows))), arrow_schema).to_batches()
+
+    return docs.mapInArrow(run, schema)
+
+
+def _with_rare_weights(blocks: DataFrame, shards: DataFrame) -> DataFrame:
+    """The whole sums of each text. The shards answer each block in the order in which it asked."""
+
+    def answer(asked: pa.Table, packed: pa.Table) -> pa.Table:
+        weights = _Weights({name: _items(packed, name) for name in ("key", "log_count", "gain")})
+        found, sizes = weights.index.get_indexer(_items(asked, "key")), _n_items(asked, "key")
+        answers = asked.select(["block", "shard"]).append_column("log_count", lists(sizes, weights.log_counts[found]))
+        return _as_bytes(answers.append_column("gain", lists(sizes, weights.gains[found])))
+
+    def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        answers, places = answers.sort_by("shard"), _items(texts, "rare")
+        owners = np.repeat(np.arange(len(texts)), _n_items(texts, "rare"))
+        sums = {name: texts[name].to_numpy() for name in _SUMMED}
+        sums = _added(sums, len(texts), owners, _items(answers, "log_count")[places], _items(answers, "gain")[places])
+        return pa.table({"doc_id": texts["doc_id"], "n_tokens": texts["n_tokens"], **sums})
+
+    asked = blocks.where("shard IS NOT NULL").select("block", "shard", "key").groupBy("shard")
+    schema = "block bigint, shard int, log_count binary, gain binary"
+    answers = asked.cogroup(shards.groupBy("shard")).applyInArrow(answer, schema)
+    texts = blocks.where("shard IS NULL").drop("shard", "key")
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, _SUMS)
+
+
+def _added(sums: dict, n_texts: int, owners: np.ndarray, log_counts: np.ndarray, gains: np.ndarray) -> dict:
+    """The texts' sums with more of their weights. Only known single tokens have a log count."""
+    return {
+        "n_known": sums["n_known"] + np.bincount(owners[log_counts > 0], minlength=n_texts),
+        "log_counts": sums["log_counts"] + np.bincount(owners, log_counts, n_texts),
+        "gains": sums["gains"] + np.bincount(owners, gains, n_texts),
+    }
+
+
+def _as_bytes(packed: pa.Table) -> pa.Table:
+    """Each array as one binary value, which Spark copies whole instead of item by item."""
+    for index, name in enumerate(packed.column_names):
+        if pa.types.is_list(packed[name].type):
+            items = pc.list_flatten(packed[name]).to_numpy().astype(_ITEM_TYPES[name], copy=False)
+            offsets = offsets_of(pc.list_value_length(packed[name]).to_numpy()) * items.itemsize
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(items)]
+            values = pa.Array.from_buffers(pa.large_binary(), len(packed), buffers)
+            packed = packed.set_column(index, name, values.cast(pa.binary()))
+    return packed
+
+
+def _items(packed: pa.Table, name: str) -> np.ndarray:
+    """The arrays of a binary column, laid end to end."""
+    return np.frombuffer(b"".join(packed[name].to_pylist()), _ITEM_TYPES[name])
+
+
+def _n_items(packed: pa.Table, name: str) -> np.ndarray:
+    return pc.binary_length(packed[name]).to_numpy() // np.dtype(_ITEM_TYPES[name]).itemsize
+
+
+def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    return (mix(keys.view(np.uint64)) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
 
 
 class _KeyFilter:
@@ -204,7 +309,8 @@ def _weights(root: DataFrame, levels: list[DataFrame], contexts: list[DataFrame]
         states = reduce(DataFrame.union, contexts).where("is_state")
         listed = skew_join(reduce(DataFrame.union, levels), states.select("context", "backoff"), ["context"])
         weights = weights.union(states.selectExpr("context", "n_context", "log10(backoff)", "NULL"))
-        weights = weights.union(listed.selectExpr("key", "n", "log10(own / inherited / backoff)", "NULL"))
+        listed = spill(listed.selectExpr("key", "n", "log10(own / inherited / backoff) AS gain"))
+        weights = weights.unionByName(listed, allowMissingColumns=True)
     return weights.groupBy("key", "n").agg(F.sum("gain").alias("gain"), F.max("log_count").alias("log_count"))
 
 
@@ -215,7 +321,7 @@ def _count(
 
     Tasks count before they send.
     """
-    schema = "shard int, context array<bigint>, token array<bigint>, n array<int>"
+    schema = "shard int, context binary, token binary, n binary"
     arrow_schema = arrow_schema_of(schema)
 
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,12 +330,11 @@ def _count(
             # Equal tokens side by side compress well.
             order = np.argsort(counted["token"])
             counted = {name: values[order] for name, values in counted.items()}
-            shards = mix(counted.pop("key").view(np.uint64)) % np.uint64(n_shards)
-            packed = pack("shard", shards.astype(np.min_scalar_type(n_shards)), **counted)
-            yield from conform(packed, arrow_schema).to_batches()
+            shards = _shard_of(counted.pop("key"), n_shards)
+            yield from conform(_as_bytes(pack("shard", shards, **counted)), arrow_schema).to_batches()
 
     def add_up(packed: pa.Table) -> pa.Table:
-        counted = _tally(*(unpack(packed, name) for name in ("context", "token", "n")))
+        counted = _tally(*(_items(packed, name) for name in ("context", "token", "n")))
         return pa.table(counted).filter(counted["n"] >= least)
 
     return by_shard(texts.mapInArrow(count_chunks, schema), add_up, "key long, context long, token long, n long")
