@@ -6,19 +6,23 @@ gathers more of one than a part of bounded length.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorsift.common.joins import skew_join
+from sectorsift.common.joins import Lookup, skew_join
 from sectorsift.common.ordered import with_max_before
-from sectorsift.common.scratch import spill, spill_measured
+from sectorsift.common.scratch import short_lived_shuffles, spill, spill_measured
+from sectorsift.llm.blocks import corpus_bytes
 from sectorsift.llm.columns import WHITE_SPACE, let, text_or_empty
 
 MESSAGES_PER_PART = 64
 SHINGLE_WORDS = 4
 _TURNS_PER_BLOCK = 1024
+_SHORT_CONVERSATION_BYTES = 1 << 20
+_TEXT_BYTES_PER_TASK = 4 << 20
 _WHOLE, _LINES, _SENTENCES, _SHINGLES = range(4)
 _SENTENCE_END = r"[.!?…][\"'”’»)\]]*(?:\s|$)|[。！？]"
 # In the scripts that are written without spaces, each character is a word.
@@ -63,8 +67,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     keyed = messages.select(*fields).withColumns({"conversation": _digest("conv_id"), "id": _digest(*fields)})
     last_if_null = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     keyed = keyed.withColumn("at", F.struct(last_if_null.alias("order"), "id", "turn"))
-    replies = keyed.select("conversation", "id", "at").distinct().join(_parents(keyed), "id", "left")
-    replies = spill(replies)
+    with short_lived_shuffles(messages.sparkSession):
+        replies = spill(keyed.select("conversation", "id", "at").distinct().join(_parents(keyed), "id", "left"))
     own_lines = F.filter(_lines(), lambda line: (line["level"] == 0) & ~line["introduces"])
     own_text = F.btrim(F.concat_ws("\n", F.transform(own_lines, lambda line: line["body"])), F.lit(WHITE_SPACE))
     unquoted = keyed.select("id", "conv_id", "turn", "role", own_text.alias("text")).distinct()
@@ -148,20 +152,45 @@ def _passages(paragraph: Column) -> Column:
     )
 
 
-def _parents(keyed: DataFrame) -> DataFrame:
-    """The `id` of each message that quotes an earlier one, with that `parent`."""
+def _all_passages(keyed: DataFrame) -> DataFrame:
+    """One row per passage of each message, with the `number`, `level` and `length` of its paragraph."""
     paragraphs = keyed.select("conversation", "at", F.posexplode_outer(_paragraphs()).alias("number", "paragraph"))
     length = F.length(F.concat_ws("", "paragraph.lines")).alias("length")
     paragraphs = paragraphs.where(F.isnotnull("number")).select("*", "paragraph.level", length)
     passages = paragraphs.select("*", F.inline_outer(_passages(F.col("paragraph")))).drop("paragraph")
-    passages = spill(passages.where("weight > 0"))
+    return passages.where("weight > 0")
+
+
+def _quoted_passages(keyed: DataFrame) -> DataFrame:
+    """The quoted passages, each with the `parent` that first wrote it in its conversation, if any did.
+
+    Passages weigh many times their text. A short conversation therefore travels as text, and is cut up in the
+    task that matches its passages. Only those of long conversations are shuffled, to be shared between tasks.
+    """
+    sizes = keyed.groupBy("conversation").agg(corpus_bytes().alias("n_bytes"))
+    sizes, total = spill_measured(sizes, n_bytes=F.sum("n_bytes"))
+    long = Lookup(sizes.where(F.col("n_bytes") > _SHORT_CONVERSATION_BYTES).select("conversation"))
+    n_cores = keyed.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil((total["n_bytes"] or 0) / _TEXT_BYTES_PER_TASK), n_cores)
+    short = long.join_to(keyed, ["conversation"], "left_anti").repartition(n_tasks, "conversation")
+    first_writer = F.min(F.when(F.col("level") == 0, F.col("at")))
+    links = _all_passages(short).withColumn("parent", first_writer.over(Window.partitionBy("key", "conversation")))
+    links = links.where("level > 0")
+    if long.is_empty:
+        return links
+    passages = spill(_all_passages(long.join_to(keyed, ["conversation"], "left_semi").repartition(n_tasks, "id")))
     # One original per passage keeps the join from multiplying the rows of stock phrases.
     # Grouped by conversation first, a message's rows stay close together and compress well.
     originals = passages.groupBy("conversation", "key").agg(
-        F.min(F.when(F.col("level") == 0, F.col("at"))).alias("parent"), F.expr("bool_or(level > 0) AS is_quoted")
+        first_writer.alias("parent"), F.expr("bool_or(level > 0) AS is_quoted")
     )
     originals = originals.where("is_quoted").drop("is_quoted")
-    links = skew_join(passages.where("level > 0"), originals, ["key", "conversation"]).where("parent < at")
+    return links.unionByName(skew_join(passages.where("level > 0"), originals, ["key", "conversation"]))
+
+
+def _parents(keyed: DataFrame) -> DataFrame:
+    """The `id` of each message that quotes an earlier one, with that `parent`."""
+    links = _quoted_passages(keyed).where("parent < at")
     votes = links.groupBy(F.col("at.id").alias("id"), "level", "number", "length", "cut", "parent")
     votes = votes.agg(F.sum("weight").alias("weight"))
     # A stock phrase in a quotation from elsewhere must not pass for a trace of it.
