@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 _BATCH_ROWS = 8192
 _BATCH_BYTES = 16 << 20
+_HELD_BYTES = 4 << 20
 _REMEMBERED_ROWS = 100_000
 
 
@@ -29,7 +31,7 @@ def to_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
 def map_partitions(
     rows: DataFrame, generate: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str | StructType
 ) -> DataFrame:
-    """Feed each partition's rows, in order and as tuples, to `generate`. Neither side is held whole."""
+    """Feed each partition's rows, in order and as tuples, to `generate`. Neither side is in memory whole."""
     arrow_schema = arrow_schema_of(schema)
     binary_columns = [index for index, field in enumerate(arrow_schema) if pa.types.is_binary(field.type)]
 
@@ -39,7 +41,7 @@ def map_partitions(
         while batch := _next_batch(outputs, binary_columns):
             yield to_batch(batch, arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(lambda batches: _held_back(run(batches), arrow_schema), schema)
 
 
 def flat_map(
@@ -69,6 +71,21 @@ def flat_map(
     return map_partitions(numbered, expand, StructType(kept_fields + StructType.fromDDL(fields).fields))
 
 
+def _held_back(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The same batches, but only after the last is made. Beyond a few megabytes they wait in a temporary file.
+
+    A worker cannot read its socket while it writes to it. If it answers while Spark is still sending, both
+    directions fill up, and the connection can then stand still for minutes.
+    """
+    with SpooledTemporaryFile(_HELD_BYTES) as held:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(held, schema, options=options) as writer:
+            for batch in batches:
+                writer.write_batch(batch)
+        held.seek(0)
+        yield from pa.ipc.open_stream(held, options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
 def _without_recent_copies(rows: Iterator[tuple], n_identifying: int) -> Iterator[tuple]:
     seen = set()
     for row in rows:

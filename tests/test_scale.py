@@ -113,6 +113,21 @@ def test_a_stream_that_outruns_its_likely_end_does_not_fetch_the_whole_image(spa
     assert shuffled_bytes(spark) - before < 5 * len(image)
 
 
+def worker_side(generate, kind):
+    """The function from batches to batches that `map_partitions` hands to Spark."""
+    rows = SimpleNamespace(mapInArrow=lambda function, _: function)
+    return map_partitions(rows, generate, StructType().add("value", kind))
+
+
+def test_a_worker_answers_only_after_it_has_read_all_its_input():
+    values = [random.Random(seed).randbytes(500) for seed in range(30_000)]
+    batches = iter(pa.table({"value": values}).to_batches(1000))
+    answers = worker_side(lambda rows: rows, BinaryType())(batches)
+    first = next(answers)
+    assert next(batches, None) is None
+    assert pa.Table.from_batches([first, *answers])["value"].to_pylist() == values
+
+
 @pytest.mark.parametrize("sizes", [[13_001], [700, 40_000, 1, 15_000]])
 def test_scanning_ranges_where_they_lie_changes_no_finding(spark, sizes):
     noise = random.Random(5).randbytes(50_000)
