@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 _BATCH_ROWS = 8192
 _BATCH_BYTES = 16 << 20
 _HELD_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _REMEMBERED_ROWS = 100_000
 
 
@@ -36,8 +37,7 @@ def map_partitions(
     binary_columns = [index for index, field in enumerate(arrow_schema) if pa.types.is_binary(field.type)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = chain.from_iterable(zip(*map(_values, batch.columns)) for batch in batches)
-        outputs = iter(generate(inputs))
+        outputs = iter(generate(chain.from_iterable(map(_tuples, batches))))
         while batch := _next_batch(outputs, binary_columns):
             yield to_batch(batch, arrow_schema)
 
@@ -96,6 +96,13 @@ def _without_recent_copies(rows: Iterator[tuple], n_identifying: int) -> Iterato
             yield row
 
 
+def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch, of which only a small slice at a time is copied into Python objects."""
+    n_rows = max(len(batch) * _SLICE_BYTES // max(batch.nbytes, 1), 1)
+    for first in range(0, len(batch), n_rows):
+        yield from zip(*map(_values, batch.slice(first, n_rows).columns))
+
+
 def _values(column: pa.Array) -> list:
     # The way through NumPy is four times faster, but would turn nulls into NaN and lists into arrays.
     if column.null_count or pa.types.is_nested(column.type) or pa.types.is_temporal(column.type):

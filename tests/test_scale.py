@@ -128,6 +128,18 @@ def test_a_worker_answers_only_after_it_has_read_all_its_input():
     assert pa.Table.from_batches([first, *answers])["value"].to_pylist() == values
 
 
+def test_a_worker_does_not_copy_a_whole_batch_into_python_objects():
+    batch = pa.record_batch({"value": [bytes(10_000 + n) for n in range(3000)]})
+    measure = worker_side(lambda rows: ((len(value),) for (value,) in rows), LongType())
+    tracemalloc.start()
+    try:
+        (lengths,), (_, peak) = list(measure(iter([batch]))), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert lengths["value"].to_pylist() == list(range(10_000, 13_000))
+    assert peak < batch.nbytes / 5
+
+
 @pytest.mark.parametrize("sizes", [[13_001], [700, 40_000, 1, 15_000]])
 def test_scanning_ranges_where_they_lie_changes_no_finding(spark, sizes):
     noise = random.Random(5).randbytes(50_000)
