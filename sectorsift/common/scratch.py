@@ -56,14 +56,25 @@ def spill(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "spill")
     rows.write.parquet(folder)
-    if (scope := _scoped_folders.get()) is None:
-        filesystem, path = hadoop.resolve(spark, folder)
-        filesystem.deleteOnExit(path)
-    else:
-        scope.append(folder)
+    _remove_later(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spill_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like `spill`, but any number of queries can then group or join by `key` without shuffling the rows again.
+
+    Spark learns of buckets only from its catalog, so the table has an entry there until it is opened.
+    """
+    spark = rows.sparkSession
+    folder, name = new_folder(spark, "spill"), f"spill_{uuid.uuid4().hex}"
+    rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=folder)
+    _remove_later(spark, folder)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def spill_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `spill`, also returning aggregates that are gathered in the same pass."""
     observed, observation = _observe(rows, aggregates)
@@ -98,6 +109,14 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, previous)
 
 
+def _remove_later(spark: SparkSession, folder: str) -> None:
+    if (scope := _scoped_folders.get()) is None:
+        filesystem, path = hadoop.resolve(spark, folder)
+        filesystem.deleteOnExit(path)
+    else:
+        scope.append(folder)
+
+
 def _observe(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation

@@ -9,7 +9,8 @@ at least `MIN_COUNT` times, whatever the size of the corpus. All other tokens ba
 The tree grows with the corpus, so all of it is kept in tables. A text's log probability is a sum of one weight
 for each of its n-grams. The weights of the most frequent ones are broadcast, and the others are joined, as
 packed arrays. Those keys and weights still outweigh the text, so a large corpus is scored in a few slices, and
-each step of the work frees its scratch data before the next begins.
+each step of the work frees its scratch data before the next begins. The weights are shuffled once, into buckets
+that all slices read where they lie.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorsift.common.arrow import arrow_schema_of
-from sectorsift.common.joins import skew_join
-from sectorsift.common.scratch import scratch_scope, short_lived_shuffles, spill, spill_measured
+from sectorsift.common.joins import shuffle_partitions, skew_join
+from sectorsift.common.scratch import scratch_scope, short_lived_shuffles, spill, spill_bucketed, spill_measured
 from sectorsift.llm.blocks import BLOCK_BYTES, by_shard, conform, count_blocks, pack
 from sectorsift.llm.words import LOWER_CASE, Words, chunks, lists, mix, offsets_of
 
@@ -107,7 +108,7 @@ def score(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         in_tail = _KeyFilter(tail)
         at_hand = spark.sparkContext.broadcast((_Weights(weights.where(is_frequent).drop("n").toArrow()), in_tail))
         n_shards = math.ceil(max(n_blocks / n_slices / _BLOCKS_PER_SHARD, in_tail.n_keys / _KEYS_PER_SHARD))
-        shards, sums = spill(_in_shards(tail, n_shards)), []
+        shards, sums = spill_bucketed(_in_shards(tail, n_shards), "shard", min(n_shards, shuffle_partitions(docs))), []
         for number in range(n_slices):
             with scratch_scope(spark):
                 some = docs.where(F.pmod(F.xxhash64("doc_id", "text"), n_slices) == number)

@@ -29,7 +29,7 @@ from sectorsift.plans import images
 from sectorsift.sources.tables import read_table
 from tests import brute_force
 from tests.builders import MESSAGE, at, cut_into_reads, gzip_of, mailbox, nested, zip_of
-from tests.helpers import assert_same_rows, executed_plan, frame, rows_of
+from tests.helpers import assert_same_rows, executed_plan, frame, rows_of, shuffled_bytes
 from tests.odd_tables import write_tables
 
 
@@ -82,14 +82,6 @@ def test_work_on_single_ranges_shuffles_no_bytes(spark, handmade_tables, capsys,
     assert shuffled and not any("content" in columns for columns in shuffled)
 
 
-def shuffled_bytes(spark) -> int:
-    """All that the session has written for shuffles so far, by the counters of its one executor."""
-    (source,) = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(
-        spark._jsc.sc().env().metricsSystem().getSourcesByName("executor")
-    )
-    return source.metricRegistry().counter("shuffleBytesWritten").getCount()
-
-
 @pytest.mark.parametrize("n_streams, most", [(0, 0.1), (12, 1.2)])
 def test_the_image_scan_shuffles_little_more_than_open_streams(spark, tmp_path, n_streams, most):
     rng = random.Random(n_streams)
