@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import chain, islice
 from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,7 @@ _BATCH_BYTES = 16 << 20
 _HELD_BYTES = 4 << 20
 _SLICE_BYTES = 1 << 20
 _REMEMBERED_ROWS = 100_000
+_INPUT_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def arrow_schema_of(schema: str | StructType) -> pa.Schema:
@@ -71,6 +73,22 @@ def flat_map(
     return map_partitions(numbered, expand, StructType(kept_fields + StructType.fromDDL(fields).fields))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark hand Python about a megabyte at a time, unless the session sets a limit of its own.
+
+    By default a batch of file or range contents grows to 64 MiB, and a worker holds two at once. A stream that
+    starts within keeps the limit for as long as it runs.
+    """
+    if is_unset := spark.conf.get(_INPUT_BATCH_LIMIT, None) is None:
+        spark.conf.set(_INPUT_BATCH_LIMIT, _SLICE_BYTES)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_INPUT_BATCH_LIMIT)
+
+
 def _held_back(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """The same batches, but only after the last is made. Beyond a few megabytes they wait in a temporary file.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sectorsift.common.arrow import flat_map
+from sectorsift.common.arrow import flat_map, small_batches
 from sectorsift.functions.descent import DEFAULT_RULES, FINDING_FIELDS, ScanRules, scan_bytes
 from sectorsift.operators.archive import sighted_addresses
 from sectorsift.operators.reads import is_complete
@@ -76,7 +76,8 @@ def raise_watchlist_alerts(
         .groupBy("term_id", "path")
         .agg(F.timestamp_micros(F.min("time")).alias("first_read_at"), F.count("offset").alias("n_places"))
     )
-    return start(upsert_into(alerts_table(reads.sparkSession, folder), alerts), folder, interval)
+    with small_batches(reads.sparkSession):
+        return start(upsert_into(alerts_table(reads.sparkSession, folder), alerts), folder, interval)
 
 
 def address_index_table(spark: SparkSession, folder: str) -> StoredTable:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sectorsift.common.arrow import small_batches
 from sectorsift.common.joins import Lookup, lookup_join
 from sectorsift.common.scratch import scratch_scope
 from sectorsift.functions.descent import DEFAULT_RULES, ScanRules
@@ -25,7 +26,8 @@ def scan_arriving_files(
 ) -> StreamingQuery:
     """Append the findings of each arriving file exactly once, which the log of Spark's file sink ensures."""
     writer = scan_contents(files, rules).writeStream.format("parquet").option("path", f"{folder}/table")
-    return start(writer, folder, interval)
+    with small_batches(files.sparkSession):
+        return start(writer, folder, interval)
 
 
 def file_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +58,8 @@ class LiveImageScan:
 
     def start(self, reads: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of reads."""
-        return start(reads.writeStream.foreachBatch(lambda batch, _: self.absorb(batch)), self.folder, interval)
+        with small_batches(reads.sparkSession):
+            return start(reads.writeStream.foreachBatch(lambda batch, _: self.absorb(batch)), self.folder, interval)
 
     def absorb(self, arrivals: DataFrame) -> None:
         """Take in one batch. Doing so twice only stores copies of its reads, which change no finding."""

@@ -16,8 +16,9 @@ from sectorsift.operators.tiles import Tiling
 from sectorsift.sources.tables import read_table, stream_table
 from sectorsift.streaming import monitors, scans
 from tests import brute_force
-from tests.builders import at, cut_into_reads, gzip_of, mailbox
+from tests.builders import MESSAGE, at, cut_into_reads, gzip_of, mailbox
 from tests.helpers import assert_same_rows, frame, grouped, rows_of, table_rows
+from tests.odd_tables import write_tables
 
 
 @pytest.fixture
@@ -95,6 +96,43 @@ def test_watchlist_alerts(spark, tables, feed):
     assert_same_rows(monitors.alerts_table(spark, folder).read(), brute_force.alerts(tables))
 
 
+def stream_refusing_large_batches(spark, folder, name, rows):
+    def passed_on(batches):
+        for batch in batches:
+            if batch.nbytes > 4 << 20:
+                raise ValueError(f"a worker was handed {batch.nbytes} bytes at once")
+            yield batch
+
+    (folder / "inbox").mkdir()
+    shutil.copy(f"{write_tables(folder, {name: rows})}/{name}.parquet", folder / "inbox")
+    stream = stream_table(spark, f"{folder}/inbox", name)
+    return stream.mapInArrow(passed_on, stream.schema)
+
+
+def test_alerts_come_from_small_batches_however_much_arrives(spark, tmp_path):
+    reads = cut_into_reads("image", MESSAGE.ljust(1 << 16) * 200, [1 << 16] * 50 + [2 << 20])
+    stream = stream_refusing_large_batches(spark, tmp_path, "image_ranges", reads)
+    terms, settings = frame(spark, "watch_terms", [(1, "domain", "example.org")]), spark.conf.getAll
+    monitors.raise_watchlist_alerts(stream, terms, f"{tmp_path}/job").awaitTermination()
+    assert_same_rows(monitors.alerts_table(spark, f"{tmp_path}/job").read(), [(1, "image", at(0), 200)])
+    assert spark.conf.getAll == settings
+
+
+def test_arriving_files_are_scanned_in_small_batches(spark, tmp_path):
+    files = [(f"file {number}", at(0), MESSAGE.ljust(1 << 16)) for number in range(200)]
+    stream = stream_refusing_large_batches(spark, tmp_path, "evidence_files", files)
+    scans.scan_arriving_files(stream, f"{tmp_path}/job").awaitTermination()
+    findings = scans.file_findings(spark, f"{tmp_path}/job").select("path", "artifact")
+    assert_same_rows(findings, [(path, "bob@example.org") for path, _, _ in files])
+
+
+def test_arriving_ranges_are_scanned_in_small_batches(spark, tmp_path):
+    reads = cut_into_reads("image", MESSAGE.ljust(1 << 16) * 100, [1 << 16])
+    job = scans.LiveImageScan(spark, f"{tmp_path}/job")
+    job.start(stream_refusing_large_batches(spark, tmp_path, "image_ranges", reads)).awaitTermination()
+    assert_same_rows(job.findings().select("byte_offset"), [((number << 16) + 4,) for number in range(100)])
+
+
 def test_address_index(spark, tables, feed):
     emails = [row for row in table_rows(tables, "archived_findings") if row.artifact_class == "email" and row.artifact]
     expected = []
