@@ -60,7 +60,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no tokens, and other columns are left behind.
     """
     vocabulary = load_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.decode(bpe.encode(docs, vocabulary, inline=True), vocabulary)
     return decoded.selectExpr(
         "doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids", "sha2(text, 256) AS decoded_sha256"
     )

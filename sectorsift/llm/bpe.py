@@ -22,6 +22,7 @@ import pyarrow as pa
 import regex
 import tokenizers
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sectorsift.llm.columns import text_or_empty
 from sectorsift.llm.words import chunks, lists
@@ -39,22 +40,26 @@ _NOT_LATIN = re.compile(r"[^\x00-\u02ff]")
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, inline: bool = False) -> DataFrame:
     """Each row's `doc_id` with the `token_ids` of its whole text, as the `tokenizers` library would give them.
 
     No special tokens are added, but those spelled out in a text are recognised. A null text has no tokens.
     Rows are encoded where they lie, so repeated rows stay repeated and a null id passes through.
+
+    With `inline`, Spark may move the encoding into whatever reads the ids. A `decode` that follows then shares
+    its Python worker, which saves a process per task, but a filter on the ids would encode the texts twice.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("array<int>")
+    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(vocabulary)
-        for chunk in chunks(batches):
-            packed = [b"".join(encoder.encode(text)) for text in chunk["text"].to_pylist()]
-            ids = lists(np.array([len(row) // 4 for row in packed]), np.frombuffer(b"".join(packed), np.int32))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": ids})
+        for texts in _column_chunks(batches):
+            packed = [b"".join(encoder.encode(text)) for text in texts.to_pylist()]
+            yield lists(np.array([len(row) // 4 for row in packed]), np.frombuffer(b"".join(packed), np.int32))
 
-    texts = docs.select(docs["doc_id"].cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(run, "doc_id bigint, token_ids array<int>")
+    # Spark neither moves nor repeats a function that is declared nondeterministic.
+    ids_of = to_ids if inline else to_ids.asNondeterministic()
+    return docs.select(docs["doc_id"].cast("long"), ids_of(text_or_empty()).alias("token_ids"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, readable: bool = False) -> DataFrame:
@@ -65,14 +70,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, readable: bool = False) -
     """
     spellings, separator = vocabulary.spellings(readable)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("token_ids array<int>, text string")
+    def with_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(spellings, separator)
-        for chunk in chunks(batches, "token_ids"):
-            texts = ["".join(decoder.decode(row.values)) if row.is_valid else "" for row in chunk["token_ids"]]
-            yield chunk.append_column("text", pa.array(texts, pa.string()))
+        for ids in _column_chunks(batches):
+            texts = ["".join(decoder.decode(row.values)) if row.is_valid else "" for row in ids]
+            yield pa.StructArray.from_arrays([ids, pa.array(texts, pa.string())], ["token_ids", "text"])
 
-    rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "cast(token_ids AS array<int>) AS token_ids")
-    return rows.mapInArrow(run, "doc_id bigint, token_ids array<int>, text string")
+    # The ids come back with the text, since Spark chains two functions only if nothing else reads the first one.
+    decoded = with_text.asNondeterministic()(F.col("token_ids").cast("array<int>")).alias("decoded")
+    return encoded.select(encoded["doc_id"].cast("long"), decoded).select("doc_id", "decoded.*")
 
 
 class Vocabulary:
@@ -281,6 +288,11 @@ def byte_symbols() -> list[str]:
     return [chr(value if chr(value).isprintable() and value != 32 else next(stand_ins)) for value in range(256)]
 
 
+def _column_chunks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    for chunk in chunks((pa.record_batch({"values": batch}) for batch in batches), "values"):
+        yield chunk["values"]
+
+
 def _packed(ids: Iterable[int]) -> bytes:
     return array("i", ids).tobytes()
 

@@ -29,7 +29,7 @@ def load_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document, and fingerprint both results."""
     vocabulary = load_vocabulary()
-    decoded = bpe.decode(bpe.encode(read_documents(spark, folder), vocabulary), vocabulary)
+    decoded = bpe.decode(bpe.encode(read_documents(spark, folder), vocabulary, inline=True), vocabulary)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict, namedtuple
 from datetime import datetime
 from functools import cache
@@ -70,6 +71,11 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def python_steps(result: DataFrame) -> int:
+    """Run the query and count the steps of its plan that each take a Python worker."""
+    return len(re.findall(r"EvalPython|InArrow|InPandas", executed_plan(result)))
+
+
 def shuffled_bytes(spark) -> int:
     """All that the session has written for shuffles so far, by the counters of its one executor."""
     (source,) = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(

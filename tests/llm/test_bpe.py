@@ -14,8 +14,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sectorsift.llm import bpe, plans
-from tests.helpers import assert_same_rows, rows_of, table_rows
-from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
+from sectorsift.llm.words import CHUNK_BYTES
+from tests.helpers import assert_same_rows, python_steps, rows_of, table_rows
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 AWKWARD_PARTS = [
@@ -109,6 +110,28 @@ def test_odd_rows_survive_a_round_trip(spark):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).count() == 0
 
 
+@pytest.mark.parametrize("inline", [False, True])
+def test_rows_keep_their_ids_across_batches_and_chunks(spark, as_if_large, inline):
+    vocabulary, _, library = load(FILES[1])
+    texts = [prose(seed, CHUNK_BYTES // 2 if seed == 20 else seed) for seed in range(40)]
+    decoded = bpe.decode(bpe.encode(documents(spark, texts).coalesce(1), vocabulary, inline), vocabulary)
+    expected = [(n, library.encode(text, add_special_tokens=False).ids, text) for n, text in enumerate(texts)]
+    assert len(expected[20][1]) > CHUNK_BYTES
+    assert sorted(rows_of(decoded)) == expected
+
+
+def test_the_digests_take_one_python_worker_per_task(spark, tmp_path):
+    documents(spark, ["one text", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert python_steps(plans.token_digests(spark, str(tmp_path))) == 1
+
+
+def test_filtering_or_exploding_the_result_does_not_repeat_the_work(spark):
+    vocabulary, docs = load(FILES[0])[0], documents(spark, ["one text", None])
+    for result in (bpe.encode(docs, vocabulary), bpe.decode(bpe.encode(docs, vocabulary, inline=True), vocabulary)):
+        assert python_steps(result.where("size(token_ids) > 1")) == 1
+        assert python_steps(result.selectExpr("explode(token_ids)")) == 1
+
+
 def test_readable_decoding_skips_null_and_unknown_ids(spark):
     vocabulary = load(FILES[0])[0]
     rows = [(0, [*ids_of(vocabulary, "Grüße  an ALLE"), None, -1, 10**6]), (1, None), (2, [])]

@@ -8,7 +8,7 @@ import corpus_pipeline
 from sectorsift.common.scratch import spill
 from sectorsift.llm.plans import VOCABULARY_FILE
 from sectorsift.llm.tables import SCHEMAS
-from tests.helpers import rows_of
+from tests.helpers import python_steps, rows_of
 from tests.llm.corpus import ODD_TEXTS, altered, documents, prose, with_clashing_columns
 
 
@@ -58,6 +58,10 @@ def test_repeated_rows_and_rows_without_an_id_do_not_pass_deduplication(spark):
     assert sorted(row.doc_id for row in rows_of(kept)) == [1, 2]
 
 
+def test_tokenising_takes_one_python_worker_per_task(spark):
+    assert python_steps(corpus_pipeline.tokenise(spark, documents(spark, [article(1), None]), "")) == 1
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     documents(spark, [], SCHEMAS["documents"]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, write_benchmark(tmp_path, [])).count() == 0
